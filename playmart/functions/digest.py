@@ -1,0 +1,19 @@
+"""Short stand-ins for wide rows."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def row_digest(columns: Iterable[str]) -> Column:
+    """The SHA-256 of a row, for telling copies from variants without shuffling the row itself.
+
+    Each value is prefixed with its length, so nulls, empty texts and shifted borders all differ.
+    """
+    texts = (F.col(name).cast("string") for name in columns)
+    parts = (
+        F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+        for text in texts
+    )
+    return F.unhex(F.sha2(F.concat(*parts), 256))

@@ -1,0 +1,67 @@
+"""Upserts whose cost follows the size of the change, not of the table."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmart.operators.joins import having_keys, union_all, without_keys
+from playmart.storage.tables import Draft, TableStore
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table whose rows are replaced by key. A key may have several rows, and may be null.
+
+    Late data touches a few rows in nearly every partition, so rewriting partitions would rewrite
+    the table. Changes are appended beside the base rows instead and win when the table is read.
+    After ``fold_after`` upserts they are folded into a new base.
+    """
+
+    store: TableStore
+    name: str
+    keys: Sequence[str]
+    fold_after: int = 24
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        base = self.store.read(self.name)
+        return self._overlay(base, self.store.read(self._log)) if self._unfolded else base
+
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> list[Draft]:
+        """Write rows that are to replace all stored ones with their keys.
+
+        Keys that occur in ``removed`` but not in ``rows`` are left without any row.
+        """
+        if not self.store.folders(self.name):
+            return [self.store.replace(self.name, rows)]
+        parts = [rows.withColumn("_present", F.lit(True))]
+        if removed is not None:
+            parts.append(removed.select(*self.keys, F.lit(False).alias("_present")))
+        changes = union_all(parts).withColumn("_version", F.lit(self.store.version).cast("bigint"))
+        if self._unfolded < self.fold_after:
+            return [self.store.append(self._log, changes)]
+        return [
+            self.store.replace(self.name, self._overlay(self.read(), changes)),
+            Draft(self._log, changes.schema, folders={}, replaced=self.store.folders(self._log)),
+        ]
+
+    def add(self, amounts: DataFrame) -> list[Draft]:
+        """Write the rows that result from adding ``amounts`` to the stored ones with their keys."""
+        sums = (F.sum(name).alias(name) for name in amounts.columns if name not in self.keys)
+        both = having_keys(self.read(), amounts, self.keys).unionByName(amounts)
+        return self.upsert(both.groupBy(*self.keys).agg(*sums))
+
+    @property
+    def _log(self) -> str:
+        return f"{self.name}_changes"
+
+    @property
+    def _unfolded(self) -> int:
+        return sum(len(folders) for folders in self.store.folders(self._log).values())
+
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
+        current = having_keys(changes.where("_present"), newest, [*self.keys, "_version"])
+        return without_keys(base, newest, self.keys).unionByName(current.select(*base.columns))

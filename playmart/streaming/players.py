@@ -1,0 +1,180 @@
+"""Live views of each player, from raw events in any order. No event is ever too late."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmart.analytics.visits import join_fragments, visit_fragments
+from playmart.concurrency import run_concurrently
+from playmart.functions.clock import HOUR, date_of, tick
+from playmart.functions.digest import row_digest
+from playmart.functions.payload import with_fields
+from playmart.models.staging import EVENTS
+from playmart.models.subsets import named, placed_events
+from playmart.operators.joins import having_keys, union_all, without_keys
+from playmart.operators.running import Running, with_running
+from playmart.storage.keyed import KeyedTable
+from playmart.storage.scratch import materialize
+from playmart.storage.tables import Draft
+from playmart.storage.timed import TimedLog
+from playmart.streaming.job import StreamJob
+
+MIN_STREAK_DEATHS = 3
+PROGRESS_EVENTS = ("checkpoint_reached", "chapter_completed")
+
+_MARKS = "player_id string, event_at timestamp_ntz, event_name string, digest binary"
+
+
+class PlayerProgress(StreamJob):
+    """A profile per player. Spark's state is one row per player, and repeats cannot change it."""
+
+    output_mode = "update"
+    tables = {
+        "profiles": (
+            "player_id string, first_event_at timestamp_ntz, last_event_at timestamp_ntz, "
+            "active_days bigint, highest_chapter bigint, best_score bigint, last_game_version string"
+        )
+    }
+
+    def result(self) -> DataFrame:
+        return self._profiles.read()
+
+    @property
+    def _profiles(self) -> KeyedTable:
+        return KeyedTable(self.store, "profiles", ["player_id"])
+
+    def _plan(self, raw_events: DataFrame) -> DataFrame:
+        completion = F.when(named("chapter_completed"), F.col("properties"))
+        events = placed_events(EVENTS.stage(raw_events)).withColumn("properties", completion)
+        versioned = F.when(F.isnotnull("game_version"), F.struct("event_at", "game_version"))
+        return (
+            with_fields(events, ["chapter_id", "score"])
+            .groupBy("player_id")
+            .agg(
+                F.min("event_at").alias("first_event_at"),
+                F.max("event_at").alias("last_event_at"),
+                F.size(F.collect_set(date_of("event_at"))).cast("bigint").alias("active_days"),
+                F.max("chapter_id").alias("highest_chapter"),
+                F.max("score").alias("best_score"),
+                F.max(versioned)["game_version"].alias("last_game_version"),
+            )
+        )
+
+    def _merge(self, batch: DataFrame) -> Sequence[Draft]:
+        return self._profiles.upsert(batch)
+
+
+class Visits(StreamJob):
+    """Each player's visits. New events extend or bridge stored visits; old ones are not reread."""
+
+    _COUNTED = {"deaths": "player_died", "kills": "enemy_killed", "chapters_completed": "chapter_completed"}
+    tables = {
+        "visits": (
+            "player_id string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+            "events bigint, deaths bigint, kills bigint, chapters_completed bigint"
+        ),
+        "seen": "event_at timestamp_ntz, digest binary",
+    }
+
+    def result(self) -> DataFrame:
+        return self._visits.read()
+
+    @property
+    def _visits(self) -> KeyedTable:
+        return KeyedTable(self.store, "visits", ["player_id", "started_at"])
+
+    def _plan(self, raw_events: DataFrame) -> DataFrame:
+        return _marks(raw_events)
+
+    def _merge(self, batch: DataFrame) -> Sequence[Draft]:
+        seen = TimedLog(self.store, "seen", "event_at")
+        events = materialize(seen.unseen(batch, ["digest"]))
+        visits, digests = run_concurrently(
+            self.spark,
+            lambda: self._extend_visits(events),
+            lambda: seen.append(events.select("event_at", "digest")),
+        )
+        return [*visits, digests]
+
+    def _extend_visits(self, events: DataFrame) -> list[Draft]:
+        counts = {name: F.count_if(named(event)) for name, event in self._COUNTED.items()}
+        counts = {"events": F.count("*"), **counts, "new_events": F.count("*")}
+        stored = having_keys(self._visits.read(), events, ["player_id"])
+        joined = materialize(
+            join_fragments(union_all([stored, visit_fragments(events, counts)]), list(counts))
+        )
+        changed = joined.where(F.col("new_events") > 0).drop("new_events")
+        return self._visits.upsert(changed, removed=without_keys(stored, joined, self._visits.keys))
+
+
+class DeathStreaks(StreamJob):
+    """Runs of deaths without progress; see :func:`death_streaks`.
+
+    Late progress can split any old streak, so deaths and progress are kept, and a batch recomputes
+    the players that it has events for.
+    """
+
+    tables = {
+        "streaks": (
+            "player_id string, first_death_at timestamp_ntz, last_death_at timestamp_ntz, "
+            "deaths bigint, resolved_at timestamp_ntz"
+        ),
+        "marks": _MARKS,
+    }
+
+    def result(self) -> DataFrame:
+        return self._streaks.read()
+
+    @property
+    def _streaks(self) -> KeyedTable:
+        return KeyedTable(self.store, "streaks", ["player_id"])
+
+    def _plan(self, raw_events: DataFrame) -> DataFrame:
+        return _marks(raw_events).where(named("player_died", *PROGRESS_EVENTS))
+
+    def _merge(self, batch: DataFrame) -> Sequence[Draft]:
+        history = having_keys(self.store.read("marks"), batch, ["player_id"])
+        streaks, marks = run_concurrently(
+            self.spark,
+            lambda: self._streaks.upsert(
+                death_streaks(history.unionByName(batch).distinct()),
+                removed=having_keys(self.result(), batch, ["player_id"]),
+            ),
+            lambda: self.store.append("marks", batch),
+        )
+        return [*streaks, marks]
+
+
+def death_streaks(events: DataFrame, min_deaths: int = MIN_STREAK_DEATHS) -> DataFrame:
+    """Each player's runs of deaths with no progress between, from distinct events with a time.
+
+    The deaths of one run are those that share their next progress, ``resolved_at``. Progress at the
+    very instant of a death comes after it.
+    """
+    instants = events.groupBy("player_id", "event_at").agg(
+        F.count_if(named("player_died")).alias("deaths"),
+        F.bool_or(named(*PROGRESS_EVENTS)).alias("progress"),
+    )
+    next_progress = Running(F.min, F.when(F.col("progress"), F.col("event_at")), backward=True)
+    resolved = with_running(
+        instants, ["player_id"], ["event_at"], tick("event_at", HOUR), resolved_at=next_progress
+    )
+    return (
+        resolved.where(F.col("deaths") > 0)
+        .groupBy("player_id", "resolved_at")
+        .agg(
+            F.min("event_at").alias("first_death_at"),
+            F.max("event_at").alias("last_death_at"),
+            F.sum("deaths").alias("deaths"),
+        )
+        .where(F.col("deaths") >= min_deaths)
+        .select("player_id", "first_death_at", "last_death_at", "deaths", "resolved_at")
+    )
+
+
+def _marks(raw_events: DataFrame) -> DataFrame:
+    """Events cut down to who did what when, and a digest by which to know copies."""
+    events = placed_events(EVENTS.stage(raw_events))
+    digest = row_digest(events.columns).alias("digest")
+    return events.select("player_id", "event_at", "event_name", digest)

@@ -121,7 +121,7 @@ class IncrementalJob(ABC):
         By default all loads are applied. Returns whether there were any.
         """
         if "applied" not in self.store.notes:
-            self.store.declare({_rejects_table(s): s.raw.delivery_schema.toDDL() for s in self.follows})
+            self.store.declare({_rejects_table(s): s.raw.delivery_schema for s in self.follows})
             with temporary_scratch(self.spark):
                 self.store.commit(*self._build(), applied={})
         applied = {name: datetime.fromisoformat(at) for name, at in self.store.notes["applied"].items()}

@@ -4,6 +4,7 @@ from threading import RLock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from playmart.plans import catalog
 from playmart.plans.project import MODELS, Model, View
@@ -77,7 +78,7 @@ class Warehouse:
             raw = model.staging.raw
             raw_name = self._name_in(RAW_SCHEMA, raw.name)
             location = table_path(self.built[model.name]["source"], raw.name)
-            catalog.point_table(self.spark, raw_name, raw.schema, location)
+            catalog.point_table(self.spark, raw_name, StructType.fromDDL(raw.schema), location)
             catalog.define_view(self.spark, name, model.staging.view_sql(raw_name))
         else:
             (location,) = self.store.paths(model.name)

@@ -3,13 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
-
-DELIVERY_FIELDS = (
-    StructField("delivery_id", LongType()),
-    StructField("loaded_at", TimestampNTZType()),
-)
-DELIVERY_COLUMNS = tuple(field.name for field in DELIVERY_FIELDS)
+DELIVERY_COLUMNS = ("delivery_id", "loaded_at")
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,14 +29,14 @@ class RawTable:
         return self.columns[0]
 
     @property
-    def schema(self) -> StructType:
-        """The schema of the raw table."""
-        return StructType([StructField(column, StringType()) for column in self.columns])
+    def schema(self) -> str:
+        """The schema of the raw table, as DDL."""
+        return ", ".join(f"{column} string" for column in self.columns)
 
     @property
-    def delivery_schema(self) -> StructType:
+    def delivery_schema(self) -> str:
         """The schema of the deliveries: the loader's columns, then the raw ones."""
-        return StructType([*DELIVERY_FIELDS, *self.schema])
+        return f"delivery_id bigint, loaded_at timestamp_ntz, {self.schema}"
 
 
 RAW_PLAYERS = RawTable(

@@ -1,18 +1,25 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 Each package keeps them in its ``sql`` folder. They favour obviousness over speed, and the tests
-hold the Spark jobs to them. ``${name}`` in a file stands for the statement of that name.
+hold the Spark jobs to them. In a file, ``${name}`` stands for the file of that name in brackets,
+and ``${name(a, b)}`` for the same with ``a`` and ``b`` in place of ``$1`` and ``$2``.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
-_INCLUDE = re.compile(r"\$\{(\w+)\}")
+_INCLUDE = re.compile(r"\$\{(\w+)(?:\(([\w., ]+)\))?\}")
 
 
 @cache
-def spec_sql(name: str) -> str:
+def spec_sql(name: str, *arguments: str) -> str:
     """Return the named statement, self-contained, over views named like the source tables."""
     (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    return _INCLUDE.sub(lambda use: f"(\n{spec_sql(use[1])})", path.read_text(encoding="utf-8"))
+    text = re.sub(r"\$(\d)", lambda use: arguments[int(use[1]) - 1], path.read_text("utf-8"))
+    return _INCLUDE.sub(_included, text)
+
+
+def _included(use: re.Match) -> str:
+    arguments = use[2].split(", ") if use[2] else ()
+    return f"(\n{spec_sql(use[1], *arguments)})"

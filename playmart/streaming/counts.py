@@ -30,7 +30,7 @@ class HourlyEventCounts(StreamJob):
 
     tables = {
         "counts": "hour_start timestamp_ntz, event_name string, events bigint, players bigint",
-        "set_aside": f"{RAW_EVENTS.delivery_schema.toDDL()}, reason string",
+        "set_aside": f"{RAW_EVENTS.delivery_schema}, reason string",
     }
     _GROUP = ("hour_start", "event_name")
     _COUNTED = {"events": "event_id", "players": "player_id"}

@@ -35,7 +35,7 @@ class StagedEvents(StreamJob):
             "event_id string, player_id string, game_version string, properties string, "
             "event_at timestamp_ntz, event_name string, platform string, digest binary"
         ),
-        "quarantine": f"{RAW_EVENTS.schema.toDDL()}, reason string",
+        "quarantine": f"{RAW_EVENTS.schema}, reason string",
     }
 
     def result(self) -> DataFrame:
@@ -71,7 +71,7 @@ class SourceChecks(StreamJob):
             "loaded_at timestamp_ntz, check_name string, column_name string, "
             "checked_rows bigint, failing_rows bigint"
         ),
-        "failing_rows": f"{RAW_EVENTS.delivery_schema.toDDL()}, check_name string, column_name string",
+        "failing_rows": f"{RAW_EVENTS.delivery_schema}, check_name string, column_name string",
     }
 
     def __init__(

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR, date_of, seconds_between, tick, tick_start
 from playmart.functions.ratios import ratio, sum_if
-from playmart.models.attribution import EVENT_IN_SESSION
+from playmart.models.attribution import EVENT_IN_SESSION, SESSION_SPAN, with_first_session
 from playmart.models.subsets import (
     distinct_events,
     is_usable,
     named,
     placed_events,
     usable_sessions,
+    without_payload,
 )
 from playmart.operators.joins import lookup, union_all
-from playmart.operators.rows import fan_out
 from playmart.operators.running import Running, with_running
 from playmart.quality.checks import Relations
+from playmart.storage.scratch import materialize
 
 # What a closing game reports: the payload field, and the events that it should equal in number.
 _REPORTED_TOTALS = {
@@ -30,35 +31,13 @@ _REPORTED_TOTALS = {
 
 
 def attribution_outcomes(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """Per day, the event rows that fall in one, several or no sessions, and the reason for none.
-
-    The number of sessions open at an instant is a running sum of their starts and ends, so no event
-    is paired with any session.
-    """
-    edges = fan_out(
-        [
-            {"event_at": F.col("session_start_at"), "change": 1},
-            {"event_at": F.col("session_end_at"), "change": -1},
-        ]
-    )
-    proper = sessions.where("player_id IS NOT NULL AND session_start_at <= session_end_at")
-    instants = events.groupBy("player_id", "event_at").agg(
-        F.lit(0).alias("change"), F.count("*").alias("events")
-    )
-    timeline = with_running(
-        union_all([instants, proper.distinct().select("player_id", edges)]),
-        ["player_id"],
-        order=["event_at", -F.col("change")],
-        chunk=tick("event_at", HOUR),
-        open_sessions=Running(F.sum, "change"),
-    )
-    holders = F.least("open_sessions", F.lit(2)).alias("holders")
+    """Per day, the event rows that fall in one, several or no sessions, and the reason for none."""
+    holders = F.least("holders", F.lit(2)).alias("holders")
     player_days = (
-        timeline.where(F.col("change") == 0)
+        EVENT_IN_SESSION.with_holders(events.select("player_id", "event_at"), sessions)
         .groupBy("player_id", date_of("event_at").alias("event_date"), holders)
-        .agg(F.sum("events").alias("events"))
+        .agg(F.count("*").alias("events"))
     )
-
     outcome = (
         F.when(F.col("event_date").isNull(), "no_time")
         .when(F.col("player_id").isNull(), "no_player_id")
@@ -82,13 +61,14 @@ def orphans_with_nearest_session(sessions: DataFrame, events: DataFrame) -> Data
     ``side`` says whether the event lies before or after that session. At equal gaps the session that
     has ended wins, then the least session id. Without a usable session the three are null.
     """
-    starts = (
-        sessions.where(is_usable())
-        .select("player_id", "session_id", "session_start_at", "session_end_at")
+    usable = sessions.where(is_usable()).select(*SESSION_SPAN)
+    starts = usable.distinct().withColumn("event_at", F.col("session_start_at"))
+    matched = with_first_session(usable, without_payload(placed_events(events)))
+    orphans = materialize(
+        matched.where("session_start_at IS NULL")
         .distinct()
-        .withColumn("event_at", F.col("session_start_at"))
+        .select("event_id", "player_id", "event_at")
     )
-    distinct = distinct_events(placed_events(events)).select("event_id", "player_id", "event_at")
     is_event = F.col("session_start_at").isNull()
 
     def candidate(rank: Column, edge: str) -> Column:
@@ -97,9 +77,9 @@ def orphans_with_nearest_session(sessions: DataFrame, events: DataFrame) -> Data
 
     latest_end_first = tick_start(F.lit(0), HOUR) - F.col("session_end_at")
     timeline = with_running(
-        union_all([distinct, starts]),
+        union_all([orphans, starts]),
         ["player_id"],
-        order=["event_at", is_event],
+        order=["event_at"],
         chunk=tick("event_at", HOUR),
         behind=Running(F.min, candidate(latest_end_first, "session_end_at")),
         ahead=Running(F.min, candidate(F.col("event_at"), "session_start_at"), backward=True),
@@ -113,12 +93,11 @@ def orphans_with_nearest_session(sessions: DataFrame, events: DataFrame) -> Data
         choice("behind", "after", seconds_between("behind.edge", "event_at")),
         choice("ahead", "before", seconds_between("event_at", "ahead.edge")),
     )
-    uncovered = F.col("behind").isNull() | (F.col("behind.edge") < F.col("event_at"))
     return (
-        timeline.where(is_event & uncovered)
+        timeline.where(is_event)
         .withColumn("nearest", nearest)
         .select(
-            *distinct.columns,
+            *orphans.columns,
             "nearest.session_id",
             "nearest.side",
             F.col("nearest.gap").cast("double").alias("gap_seconds"),
@@ -133,10 +112,11 @@ def reported_against_counted(sessions: DataFrame, events: DataFrame) -> DataFram
     total was not reported, else agrees.
     """
     fields = [field for field, _ in _REPORTED_TOTALS.values()]
-    counted = placed_events(events).where(named(*(name for _, name in _REPORTED_TOTALS.values())))
-    closings = placed_events(events).where(named("game_closed"))
-    relevant = union_all([distinct_events(closings, fields), distinct_events(counted)])
-    tallies = EVENT_IN_SESSION.tally(relevant, usable_sessions(sessions), ["event_name", *fields])
+    names = ["game_closed", *(name for _, name in _REPORTED_TOTALS.values())]
+    relevant = placed_events(events).where(named(*names))
+    relevant = distinct_events(relevant, fields, of=["game_closed"])
+    usable = usable_sessions(sessions)
+    tallies = EVENT_IN_SESSION.tally(relevant, usable, labels=["event_name"], maxima=fields)
 
     totals = {}
     for measure, (field, event_name) in _REPORTED_TOTALS.items():

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from playmart.analytics.playtime import PLAYER_SESSIONS
 from playmart.analytics.visits import VISIT_GAP_SECONDS
-from playmart.functions.clock import HOUR, date_of, seconds_between, tick
+from playmart.functions.clock import date_of, seconds_between
 from playmart.functions.ratios import ratio
 from playmart.models.daily import FUNNEL_STEPS
 from playmart.models.subsets import distinct_events, named, placed_events, usable_sessions
-from playmart.operators.rows import fan_out
-from playmart.operators.running import Running, with_running
+from playmart.operators.rows import fan_out, nulls_last
+from playmart.operators.running import close_successions
 
 
 def ordered_funnel(
@@ -50,24 +50,18 @@ def transitions(events: DataFrame, max_gap_seconds: int = VISIT_GAP_SECONDS) ->
     Events at one instant are ordered by id, nulls last, and then by name.
     """
     distinct = distinct_events(placed_events(events).where("event_name IS NOT NULL"))
-    position = ("event_at", F.isnull("event_id").alias("unnamed"), "event_id", "event_name")
-    neighbours = with_running(
-        distinct.select("player_id", F.struct(*position).alias("event")),
-        ["player_id"],
-        order=["event"],
-        chunk=tick("event.event_at", HOUR),
-        previous=Running(F.max, "event", exclusive=True),
+    neighbours = close_successions(
+        distinct, ["player_id"], "event_at", nulls_last("event_id", "event_name"), max_gap_seconds
     )
     pairs = neighbours.select(
         "player_id",
-        F.col("previous.event_name").alias("from_name"),
-        F.col("event.event_name").alias("to_name"),
-        seconds_between("previous.event_at", "event.event_at").alias("gap"),
+        F.col("previous_event_name").alias("from_name"),
+        F.col("event_name").alias("to_name"),
+        seconds_between("previous_event_at", "event_at").alias("gap"),
     )
     count = F.count("*")
     return (
-        pairs.where(F.col("gap") <= max_gap_seconds)
-        .groupBy("from_name", "to_name")
+        pairs.groupBy("from_name", "to_name")
         .agg(
             count.alias("transitions"),
             F.count_distinct("player_id").alias("players"),

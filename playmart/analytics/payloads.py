@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.concurrency import map_concurrently
-from playmart.functions.payload import EVENT_FIELDS, Kind, json_type, with_fields, with_payload
+from playmart.functions.payload import EVENT_FIELDS, Kind, json_type, with_fields, with_members
 from playmart.functions.ratios import ratio
 from playmart.models.subsets import named
 from playmart.operators.joins import union_all
@@ -59,15 +59,14 @@ def schema_drift(events: DataFrame) -> DataFrame:
     Payloads that are null or no JSON object show under a null key, as absent or invalid.
     """
     sender = ["event_name", "game_version"]
-    members = F.col("payload").try_cast("map<string, variant>")
-    flaw = F.when(F.col("properties").isNull(), "absent").when(F.col("members").isNull(), "invalid")
+    flaw = F.when(F.isnull("properties"), "absent").when(F.isnull("members"), "invalid")
+    keys = F.posexplode_outer(F.array_distinct(F.map_keys("members"))).alias("index", "field_name")
     # An empty object keeps one row, without a type, to count towards its sender's events.
     entries = (
-        with_payload(events)
-        .withColumn("members", members)
+        with_members(events)
         .withColumn("flaw", flaw)
-        .select(*sender, "flaw", F.posexplode_outer("members").alias("index", "field_name", "value"))
-        .withColumn("json_type", F.coalesce("flaw", json_type(F.col("value"))))
+        .select(*sender, "flaw", "members", keys)
+        .withColumn("json_type", F.coalesce("flaw", json_type(F.expr("members[field_name]"))))
     )
     once_per_event = F.count_if(F.zeroifnull("index") == 0)
     events_of_sender = F.sum(once_per_event).over(Window.partitionBy(*sender))

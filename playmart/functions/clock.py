@@ -62,6 +62,16 @@ def duration(seconds: int) -> Column:
     return F.expr(f"INTERVAL '{seconds}' SECOND")
 
 
+def just_after(time: ColumnOrName) -> Column:
+    """The next time that can be told from ``time``."""
+    return as_column(time) + F.expr("INTERVAL 1 MICROSECOND")
+
+
+def microseconds(time: ColumnOrName) -> Column:
+    """The serial number of a time's microsecond."""
+    return (seconds_between(F.expr(_ORIGIN), time) * 1_000_000).cast("bigint")
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed seconds as a decimal, so that sums are exact in any order."""
     return (as_column(end) - as_column(start)).cast("decimal(18, 6)")

@@ -4,7 +4,7 @@ A field is missing, and reads as null, if the payload is not a valid JSON object
 absent, or its value is null or of another type: ``"42"`` is no number and ``42.0`` no integer.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -93,34 +93,38 @@ EVENT_FIELDS = {
     },
 }
 
+EVENT_NAMES = tuple(EVENT_FIELDS)
 FIELD_KINDS = {name: kind for fields in EVENT_FIELDS.values() for name, kind in fields.items()}
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flaw",
+}
+# Spark would read any JSON value as text, so these kinds are read as variants and then tested.
+_TEXT_KINDS = (Kind.TEXT, Kind.LIST)
+
 
-def with_payload(events: DataFrame) -> DataFrame:
-    """Add ``payload``: ``properties`` as a variant, or null if it is not strictly valid JSON.
+def with_fields(events: DataFrame, fields: Iterable[str], of: Sequence[str] = ()) -> DataFrame:
+    """Add one typed column per documented payload field, parsing each payload once.
 
-    JSON permits a repeated key, and Spark has only a session setting to accept one, so this turns
-    that setting on.
+    Given event names ``of``, other events get nulls and their payloads are not parsed.
     """
-    events.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark stops reading after the first value. Parsing "[text, checksum]" and finding the checksum
-    # in second place proves that nothing trails the value.
+    kinds = {name: FIELD_KINDS[name] for name in fields}
+    if not kinds:
+        return events
+    types = (f"{name}: {'variant' if k in _TEXT_KINDS else k.value}" for name, k in kinds.items())
     text = F.col("properties")
-    checksum = F.xxhash64(text)
-    pair = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    intact = F.try_variant_get("_pair", "$[1]", "bigint") == checksum
-    # The one-element generator keeps later filters from being pushed down with a parse of their own.
-    return (
-        events.withColumn("_pair", F.explode(F.array(F.try_parse_json(pair))))
-        .withColumn("payload", F.when(intact, F.try_variant_get("_pair", "$[0]", "variant")))
-        .drop("_pair")
-    )
+    if of:
+        text = F.when(F.col("event_name").isin(*of), text)
+    parsed = _with_object(events, text, f"struct<{', '.join(types)}, _seal: bigint>", "_fields")
+    typed = {name: _typed(F.col("_fields")[name], kind) for name, kind in kinds.items()}
+    return parsed.withColumns(typed).drop("_fields")
 
 
-def with_fields(events: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """Add one typed column per documented payload field, parsing each payload once."""
-    columns = {name: _typed_field(name, FIELD_KINDS[name]) for name in fields}
-    return with_payload(events).withColumns(columns).drop("payload") if columns else events
+def with_members(events: DataFrame) -> DataFrame:
+    """Add ``members``, a map from each top-level key to a variant; null unless a valid object."""
+    return _with_object(events, F.col("properties"), "map<string, variant>", "members")
 
 
 def json_type(value: Column) -> Column:
@@ -141,15 +145,35 @@ def json_type(value: Column) -> Column:
     return lookup[F.substring(spark_type, 1, 3)]
 
 
-def _typed_field(name: str, kind: Kind) -> Column:
-    value = F.try_variant_get("payload", f"$.{name}", "variant")
-    typed = value.try_cast(kind.value)
-    spark_type = F.schema_of_variant(value)
-    if kind is Kind.NUM:
-        fits = json_type(value) == "number"
-    elif kind is Kind.LIST:
-        no_nulls = F.size(F.array_compact(typed)) == F.size(typed)
-        fits = spark_type.isin("ARRAY<STRING>", "ARRAY<VOID>") & no_nulls
-    else:
-        fits = spark_type == kind.value.upper()
-    return F.when(fits, typed)
+def _with_object(events: DataFrame, text: Column, object_type: str, name: str) -> DataFrame:
+    """Add ``text`` read as a struct or map, or null if it is not a strictly valid JSON object."""
+    seal = F.xxhash64(text)
+    # Spark stops reading after the first value. Finding the text's own hash in the place right after
+    # it proves that nothing trails the value.
+    envelope = F.concat(
+        F.lit('{"pair": ['), text, F.lit(', {"_seal": '), seal.cast("string"), F.lit("}]}")
+    )
+
+    def parsed_as(element_type: str) -> Column:
+        return F.from_json(envelope, f"pair array<{element_type}>, flaw string", _STRICT_JSON)
+
+    sealed = F.get("_parsed.pair", 1)["_seal"].try_cast("bigint") == seal
+    # A flaw is a mistyped field or broken syntax. Reading again without any field tells which.
+    syntax_error = F.when(F.isnotnull("_parsed.flaw"), parsed_as("struct<_seal: bigint>")["flaw"])
+    payload = F.when(sealed & syntax_error.isNull(), F.get("_parsed.pair", 0))
+    # The one-row generator keeps later filters from being pushed down with a parse of their own.
+    return (
+        events.withColumn("_parsed", parsed_as(object_type))
+        .withColumn(name, F.explode(F.array(payload)))
+        .drop("_parsed")
+    )
+
+
+def _typed(value: Column, kind: Kind) -> Column:
+    if kind not in _TEXT_KINDS:
+        return value
+    typed, spark_type = value.try_cast(kind.value), F.schema_of_variant(value)
+    if kind is Kind.TEXT:
+        return F.when(spark_type == "STRING", typed)
+    no_nulls = F.size(F.array_compact(typed)) == F.size(typed)
+    return F.when(spark_type.isin("ARRAY<STRING>", "ARRAY<VOID>") & no_nulls, typed)

@@ -1,21 +1,16 @@
-"""Merging deliveries into raw rows, and the frame that all incremental jobs share."""
+"""Deliveries: records that arrive after the raw tables were filled, and replace rows by id."""
 
-from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import wall_clock
-from playmart.models.staging import Staging
-from playmart.operators.joins import having_keys, union_all, without_keys
+from playmart.operators.joins import lookup, union_all
 from playmart.operators.rows import first_row
-from playmart.sources.parquet import read_deliveries
-from playmart.storage.scratch import temporary_scratch
-from playmart.storage.tables import Draft, TableStore
+from playmart.storage.scratch import materialize
 
 
 def last_delivered(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,9 +20,8 @@ def last_delivered(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def merge_deliveries(rows: DataFrame, deliveries: DataFrame, id_column: str) -> DataFrame:
     """Let the last delivery of each id replace all rows with that id. Null ids replace nothing."""
-    accepted = deliveries.dropna(subset=id_column)
-    latest = last_delivered(accepted, [id_column]).select(*rows.columns)
-    return without_keys(rows, accepted, [id_column]).unionByName(latest)
+    latest = last_delivered(deliveries.dropna(subset=id_column), [id_column])
+    return _replaced(rows, latest, id_column)
 
 
 def increment_ends(deliveries: Iterable[DataFrame], increments: int) -> list[datetime]:
@@ -46,143 +40,72 @@ def loaded_by(mark: datetime | None) -> Column:
 
 @dataclass(frozen=True)
 class Increment:
-    """The step of one staged table from the loads up to ``applied`` to those up to ``through``."""
+    """One step of a staged table.
+
+    ``delivered`` holds its deliveries with an id up to and including this step's. Those loaded by
+    ``applied`` belong to earlier steps.
+    """
 
     raw: DataFrame
-    deliveries: DataFrame
+    delivered: DataFrame
     id_column: str
     applied: datetime | None
-    through: datetime | None
-
-    @property
-    def delivered(self) -> DataFrame:
-        """All deliveries with an id, up to and including this step's."""
-        return self.deliveries.where(loaded_by(self.through)).dropna(subset=self.id_column)
 
     @property
     def new(self) -> DataFrame:
-        """This step's deliveries with an id."""
+        """This step's deliveries."""
         return self.delivered.where(~loaded_by(self.applied))
 
+
+class Merge:
+    """What an increment does to its table.
+
+    The last delivery of each id is stored once, so that Spark knows its true size and, while that
+    is small, joins it to the raw table without shuffling the latter.
+    """
+
+    def __init__(self, step: Increment) -> None:
+        self.raw = step.raw
+        self.latest = materialize(last_delivered(step.delivered, [step.id_column]))
+        self._step = step
+
     @property
     def merged(self) -> DataFrame:
         """The whole table after the step."""
-        return merge_deliveries(self.raw, self.delivered, self.id_column)
+        return self.onto(self.raw)
+
+    def onto(self, some_raw_rows: DataFrame) -> DataFrame:
+        """Those of the given raw rows that are still current, and all current delivered rows."""
+        return _replaced(some_raw_rows, self.latest, self._step.id_column)
 
     @property
     def incoming(self) -> DataFrame:
         """The rows that the step adds to the table."""
-        return last_delivered(self.new, [self.id_column]).select(*self.raw.columns)
+        return self.latest.where(~loaded_by(self._step.applied)).select(*self.raw.columns)
+
+    @property
+    def standing(self) -> DataFrame:
+        """The rows that earlier steps added, and this one leaves."""
+        return self.latest.where(loaded_by(self._step.applied)).select(*self.raw.columns)
 
     @property
     def outgoing(self) -> DataFrame:
         """The rows that the step replaces."""
-        earlier = self.deliveries.where(loaded_by(self.applied))
-        key = [self.id_column]
-        return merge_deliveries(
-            having_keys(self.raw, self.new, key), having_keys(earlier, self.new, key), self.id_column
-        )
+        step = self._step
+        earlier = self._with_incoming_ids(step.delivered.where(loaded_by(step.applied)))
+        return merge_deliveries(self._with_incoming_ids(self.raw), earlier, step.id_column)
 
+    @property
+    def versions(self) -> DataFrame:
+        """Every row, past or present, that has had one of this step's ids."""
+        delivered = self._step.delivered.select(*self.raw.columns)
+        return self._with_incoming_ids(self.raw.unionByName(delivered))
 
-class IncrementalJob(ABC):
-    """A stored result that is built from a source's raw tables and then follows its deliveries.
+    def _with_incoming_ids(self, rows: DataFrame) -> DataFrame:
+        key = self._step.id_column
+        return lookup(rows, self.incoming.select(key), [key], "semi")
 
-    Each step commits its changes, its rejected deliveries and the last load applied together. A job
-    that dies is therefore simply run again, and a load that is offered twice is applied once. Loads
-    must reach the source whole and in order.
-    """
 
-    follows: ClassVar[Sequence[Staging]]
-
-    def __init__(self, spark: SparkSession, source: str, target: str) -> None:
-        self.spark = spark
-        self.source = source
-        self.store = TableStore(spark, target)
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The stored result."""
-
-    @abstractmethod
-    def _build(self) -> list[Draft]:
-        """Write the result as of the raw tables."""
-
-    @abstractmethod
-    def _merge(self, steps: Mapping[Staging, Increment]) -> list[Draft]:
-        """Write the changes that one step of each followed table brings."""
-
-    def rejected(self, staging: Staging) -> DataFrame:
-        """The deliveries set aside so far for lack of an id, with their raw values."""
-        return self.store.read(_rejects_table(staging))
-
-    def catch_up(self, through: datetime | None = None) -> bool:
-        """Build the result if need be, then apply the new loads up to ``through`` in one step.
-
-        By default all loads are applied. Returns whether there were any.
-        """
-        if "applied" not in self.store.notes:
-            self.store.declare({_rejects_table(s): s.raw.delivery_schema for s in self.follows})
-            with temporary_scratch(self.spark):
-                self.store.commit(*self._build(), applied={})
-        applied = {name: datetime.fromisoformat(at) for name, at in self.store.notes["applied"].items()}
-        pending = self._pending(applied, through or datetime.max)
-        loads = self._summarize(pending)
-        if not loads:
-            return False
-
-        marks = applied | {load.relation: load.last for load in loads}
-        steps = {
-            staging: Increment(
-                staging.read(self.spark, self.source),
-                staging.read_deliveries(self.spark, self.source),
-                staging.raw.id_column,
-                applied.get(staging.name),
-                marks.get(staging.name),
-            )
-            for staging in self.follows
-        }
-        with_rejects = {load.relation for load in loads if load.rejects}
-        rejects = [
-            self.store.append(
-                _rejects_table(staging),
-                rows.where(loaded_by(marks[staging.name]) & F.isnull(staging.raw.id_column)),
-            )
-            for staging, rows in pending.items()
-            if staging.name in with_rejects
-        ]
-        with temporary_scratch(self.spark):
-            progress = {name: mark.isoformat() for name, mark in marks.items()}
-            self.store.commit(*rejects, *self._merge(steps), applied=progress)
-        return True
-
-    def catch_up_in_steps(self, increments: int) -> None:
-        """Apply all loads in several steps, to bound the work that a failure can lose."""
-        tables = (read_deliveries(self.spark, self.source, staging.raw) for staging in self.follows)
-        for through in increment_ends(tables, increments) or [None]:
-            self.catch_up(through)
-
-    def _pending(self, applied: Mapping[str, datetime], through: datetime) -> dict[Staging, DataFrame]:
-        return {
-            staging: read_deliveries(self.spark, self.source, staging.raw).where(
-                ~loaded_by(applied.get(staging.name)) & loaded_by(through)
-            )
-            for staging in self.follows
-        }
-
-    @staticmethod
-    def _summarize(pending: Mapping[Staging, DataFrame]) -> list:
-        """One row per table with pending deliveries: its ``last`` load and number of ``rejects``."""
-        deliveries = union_all(
-            rows.select(
-                F.lit(staging.name).alias("relation"),
-                "loaded_at",
-                F.isnull(staging.raw.id_column).alias("rejected"),
-            )
-            for staging, rows in pending.items()
-        )
-        measures = F.max("loaded_at").alias("last"), F.count_if("rejected").alias("rejects")
-        return deliveries.groupBy("relation").agg(*measures).collect()
-
-
-def _rejects_table(staging: Staging) -> str:
-    return f"rejected_{staging.raw.deliveries}"
+def _replaced(rows: DataFrame, latest: DataFrame, id_column: str) -> DataFrame:
+    kept = lookup(rows, latest.select(id_column), [id_column], "anti")
+    return kept.unionByName(latest.select(*rows.columns))

@@ -4,155 +4,118 @@ A step works out which keys its deliveries can affect, recomputes those with the
 the full refresh, and writes nothing else.
 """
 
-from abc import abstractmethod
-from collections.abc import Mapping, Sequence
-from typing import ClassVar
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.concurrency import run_concurrently
+from playmart.concurrency import map_concurrently
 from playmart.functions.clock import date_of
-from playmart.incremental.deliveries import Increment, IncrementalJob, last_delivered
+from playmart.incremental.deliveries import Increment, Merge
+from playmart.incremental.job import IncrementalJob
 from playmart.models import attribution, core, daily
-from playmart.models.staging import EVENTS, PLAYERS, SESSIONS, Staging
+from playmart.models.staging import EVENTS, PLAYERS, SESSIONS
 from playmart.operators.joins import having_keys, lookup, union_all
-from playmart.storage.keyed import KeyedTable
 from playmart.storage.scratch import materialize
-from playmart.storage.tables import Draft, partition_label, partitions_of
-from playmart.storage.timed import TimedLog
+from playmart.storage.tables import Draft
 
-_SPAN = ("session_start_at", "session_end_at")
+_SESSION_TIME = ("session_start_at", "session_end_at")
+_EVENT_TIME = ("event_at", "event_at")
 
 
-class _FactJob(IncrementalJob):
-    """A fact, with a log of every version of every event so that a step can read by period."""
+class SessionFact(IncrementalJob):
+    """The session fact. A step recomputes the ids that were delivered or hold a changed event."""
 
     follows = (SESSIONS, EVENTS)
-    table: ClassVar[str]
-    key: ClassVar[str]
-    logged: ClassVar[Sequence[str]]
-
-    def result(self) -> DataFrame:
-        return self._fact.read()
-
-    @property
-    def _fact(self) -> KeyedTable:
-        return KeyedTable(self.store, self.table, [self.key])
-
-    @property
-    def _log(self) -> TimedLog:
-        return TimedLog(self.store, "event_versions", "event_at")
-
-    @abstractmethod
-    def _compute(self, players: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
-        """The fact's rows for the given staged rows."""
+    table = "marts.fct_sessions"
+    keys = ("session_id",)
 
-    @abstractmethod
-    def _affected(self, sessions: Increment, events: Increment) -> tuple[DataFrame, DataFrame]:
-        """The sessions and events from which to recompute the keys that a step can change."""
-
-    def _build(self) -> list[Draft]:
-        events = EVENTS.read(self.spark, self.source)
-        versions = events.withColumn("delivery_id", F.lit(None).cast("bigint"))
-        return self._write(SESSIONS.read(self.spark, self.source), events, versions)
-
-    def _merge(self, steps: Mapping[Staging, Increment]) -> list[Draft]:
-        return self._write(*self._affected(steps[SESSIONS], steps[EVENTS]), steps[EVENTS].new)
-
-    def _write(self, sessions: DataFrame, events: DataFrame, versions: DataFrame) -> list[Draft]:
+    def _compute(self, sessions: DataFrame, events: DataFrame) -> DataFrame:
         players = PLAYERS.read(self.spark, self.source)
-        fact, log = run_concurrently(
-            self.spark,
-            lambda: self._fact.upsert(self._compute(players, sessions, events)),
-            lambda: self._log.append(versions.select("delivery_id", *self.logged)),
-        )
-        return [*fact, log]
-
-    def _current(self, stored_versions: DataFrame, events: Increment) -> DataFrame:
-        """Of some logged versions and the step's new ones, those that no delivery has replaced."""
-        latest = last_delivered(events.delivered, ["event_id"])
-        winners = latest.select("event_id", F.col("delivery_id").alias("winner"))
-        return (
-            lookup(union_all([stored_versions, events.new]), winners, ["event_id"])
-            .where("winner IS NULL OR winner = delivery_id")
-            .select(*self.logged)
-        )
-
-
-class SessionFact(_FactJob):
-    """The session fact. A step recomputes the session ids that were delivered or hold a moved event."""
-
-    table = "fct_sessions"
-    key = "session_id"
-    logged = ("event_id", "player_id", "event_at", "event_name")
-
-    def _compute(self, players: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
         return core.session_fact(players, sessions, attribution.event_tallies(sessions, events))
 
-    def _affected(self, sessions: Increment, events: Increment) -> tuple[DataFrame, DataFrame]:
-        former = having_keys(self._log.read(), events.new, ["event_id"])
-        moved = materialize(union_all([former, events.new]).select("player_id", "event_at"))
-        holders = attribution.EVENT_IN_SESSION.tally(moved, sessions.merged)
+    def _apply(self, *steps: Increment) -> list[Draft]:
+        sessions, events = map_concurrently(self.spark, Merge, steps)
+        merged = sessions.merged
+        holders = _during(merged, _SESSION_TIME, _periods(events.versions, _EVENT_TIME))
         # Rows without an id never count events, and no delivery replaces them.
-        ids = union_all([holders, sessions.new]).dropna(subset="session_id")
-        rows = materialize(having_keys(sessions.merged, ids, ["session_id"]))
-        return rows, self._current(self._log.read_during(rows, *_SPAN), events)
-
+        ids = union_all([holders, sessions.incoming]).dropna(subset="session_id")
+        affected = materialize(having_keys(merged, ids, self.keys))
+        nearby = _during(events.raw, _EVENT_TIME, _periods(affected, _SESSION_TIME))
+        return self._table.upsert(self._compute(affected, events.onto(nearby)))
 
-class EventFact(_FactJob):
-    """The event fact. A step recomputes the event ids that were delivered or lie in a moved session."""
 
-    table = "fct_game_events"
-    key = "event_id"
-    logged = (*SessionFact.logged, "platform", "game_version", "properties")
+class EventFact(IncrementalJob):
+    """The event fact. A step recomputes the ids that were delivered or lie in a changed session."""
 
-    def _compute(self, players: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
-        return core.event_fact(players, sessions, events)
-
-    def _affected(self, sessions: Increment, events: Increment) -> tuple[DataFrame, DataFrame]:
-        moved = materialize(union_all([sessions.outgoing, sessions.incoming]))
-        nearby = self._log.read_during(moved, *_SPAN).select("event_id", "player_id", "event_at")
-        inside = attribution.with_first_session(moved, nearby).dropna(subset="session_start_at")
-        # Rows that share an id compete for it, so all are needed, in whatever period they lie.
-        rivals = materialize(
-            having_keys(self._log.read().select("event_id", "event_at"), inside, ["event_id"])
+    follows = (SESSIONS, EVENTS)
+    table = "marts.fct_game_events"
+    keys = ("event_id",)
+
+    def _compute(self, sessions: DataFrame, events: DataFrame) -> DataFrame:
+        return core.event_fact(PLAYERS.read(self.spark, self.source), sessions, events)
+
+    def _apply(self, *steps: Increment) -> list[Draft]:
+        sessions, events = map_concurrently(self.spark, Merge, steps)
+        changed = materialize(_periods(sessions.versions, _SESSION_TIME))
+        # Raw rows that share an id compete for it, so all are needed, wherever in time they lie.
+        raw_ids = _during(events.raw, _EVENT_TIME, changed).select("event_id").distinct()
+        raw_ids = materialize(lookup(raw_ids, events.latest, self.keys, "anti"))
+        affected = union_all(
+            [
+                lookup(events.raw, raw_ids, self.keys, "semi", nulls_match=True),
+                _during(events.standing, _EVENT_TIME, changed),
+                events.incoming,
+            ]
         )
-        stored = having_keys(self._log.read_around(rivals), rivals, ["event_id"])
-        rows = materialize(self._current(stored, events))
-        return materialize(having_keys(sessions.merged, rows, ["player_id"])), rows
+        return self._table.upsert(self._compute(sessions.merged, affected))
 
 
 class DailyActivePlayers(IncrementalJob):
-    """The daily-active mart, partitioned by date. A step replaces only the dates that it affects.
+    """The daily-active mart. A step replaces only the dates that it affects.
 
     Those are the old and new dates of delivered sessions, and every date on which a player played
     whose country or difficulty has changed.
     """
 
     follows = (PLAYERS, SESSIONS)
-    table = "daily_active_players"
-
-    def result(self) -> DataFrame:
-        return self.store.read(self.table)
-
-    def _build(self) -> list[Draft]:
-        players, sessions = (staging.read(self.spark, self.source) for staging in self.follows)
-        rows = daily.daily_activity(players, sessions)
-        return [self.store.replace(self.table, rows, F.col("session_date"))]
-
-    def _merge(self, steps: Mapping[Staging, Increment]) -> list[Draft]:
-        players, sessions = steps[PLAYERS], steps[SESSIONS]
-        day = date_of("session_start_at")
-        reassigned = having_keys(sessions.merged, self._resegmented(players), ["player_id"])
-        dates = partitions_of(union_all([sessions.outgoing, sessions.incoming, reassigned]), day)
-        on_those_dates = sessions.merged.where(partition_label(day).isin(dates))
-        rows = daily.daily_activity(players.merged, on_those_dates)
-        return [self.store.replace_partitions(self.table, rows, F.col("session_date"), dates)]
-
-    @staticmethod
-    def _resegmented(players: Increment) -> DataFrame:
-        """The players whose incoming row does not simply cancel out the rows that it replaces."""
-        rows = (players.incoming.withColumn("n", F.lit(1)), players.outgoing.withColumn("n", F.lit(-1)))
-        balance = union_all(rows).groupBy("player_id", *daily.SEGMENT).agg(F.sum("n").alias("n"))
-        return balance.where(F.col("n") != 0)
+    table = "marts.daily_active_players"
+    keys = ("session_date",)
+
+    def _compute(self, players: DataFrame, sessions: DataFrame) -> DataFrame:
+        return daily.daily_activity(players, sessions)
+
+    def _apply(self, *steps: Increment) -> list[Draft]:
+        players, sessions = map_concurrently(self.spark, Merge, steps)
+        day = date_of("session_start_at").alias("session_date")
+        merged = sessions.merged
+        reassigned = having_keys(merged, _resegmented(players), ["player_id"])
+        moved = union_all([sessions.outgoing, sessions.incoming, reassigned])
+        dates = materialize(moved.select(day).distinct())
+        affected = having_keys(merged.select("*", day), dates, self.keys)
+        return self._table.upsert(self._compute(players.merged, affected), removed=dates)
+
+
+def _periods(rows: DataFrame, times: tuple[str, str]) -> DataFrame:
+    """The time that rows cover, as at most one period per player and day, however many they are."""
+    first, last = times
+    return (
+        rows.where(F.col(first) <= F.col(last))
+        .groupBy("player_id", date_of(first).alias("period_date"))
+        .agg(F.min(first).alias("period_start"), F.max(last).alias("period_end"))
+    )
+
+
+def _during(rows: DataFrame, times: tuple[str, str], periods: DataFrame) -> DataFrame:
+    """The rows that share an instant with one of their player's periods."""
+    first, last = times
+    meets = (F.col(first) <= F.col("period_end")) & (F.col(last) >= F.col("period_start"))
+    return lookup(rows, periods, ["player_id"], "semi", where=meets)
+
+
+def _resegmented(players: Merge) -> DataFrame:
+    """The players whose incoming row does not simply cancel out the rows that it replaces."""
+    signed = (
+        rows.withColumn("sign", F.lit(sign))
+        for rows, sign in ((players.incoming, 1), (players.outgoing, -1))
+    )
+    balances = union_all(signed).groupBy("player_id", *daily.SEGMENT)
+    return balances.agg(F.sum("sign").alias("balance")).where("balance != 0")

@@ -1,17 +1,15 @@
 """The player table over time: its current rows, its history, and lookups into that history."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playmart.incremental.deliveries import Increment, IncrementalJob, last_delivered
+from playmart.incremental.deliveries import Increment, last_delivered
+from playmart.incremental.job import IncrementalJob
 from playmart.models.core import PLAYER_ATTRIBUTES
 from playmart.models.daily import SEGMENT
-from playmart.models.staging import PLAYERS, Staging
+from playmart.models.staging import PLAYERS
 from playmart.operators.joins import having_keys, lookup, union_all
 from playmart.operators.rows import first_row, nulls_last
-from playmart.storage.keyed import KeyedTable
 from playmart.storage.tables import Draft
 
 
@@ -22,27 +20,20 @@ def initial_players(players: DataFrame) -> DataFrame:
 
 
 class CurrentPlayers(IncrementalJob):
-    """One current row per player. ``action`` tells whether deliveries kept, updated or inserted it."""
+    """One current row per player. ``action`` tells if deliveries kept, updated or inserted it."""
 
     follows = (PLAYERS,)
+    table = "players"
+    keys = ("player_id",)
 
-    def result(self) -> DataFrame:
-        return self._table.read()
-
-    @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.store, "players", ["player_id"])
-
-    def _build(self) -> list[Draft]:
-        players = initial_players(PLAYERS.read(self.spark, self.source))
+    def _compute(self, players: DataFrame) -> DataFrame:
         untouched = {"updated_at": F.lit(None).cast("timestamp_ntz"), "action": F.lit("kept")}
-        return self._table.upsert(players.withColumns(untouched))
+        return initial_players(players).withColumns(untouched)
 
-    def _merge(self, steps: Mapping[Staging, Increment]) -> list[Draft]:
-        step = steps[PLAYERS]
-        stored = self._table.read().select("player_id", "action")
+    def _apply(self, step: Increment) -> list[Draft]:
+        stored = self.result().select("player_id", "action")
         had_raw_row = F.col("action").isin("kept", "updated")
-        rows = lookup(last_delivered(step.new, ["player_id"]), stored, ["player_id"]).select(
+        rows = lookup(last_delivered(step.new, self.keys), stored, self.keys).select(
             *step.raw.columns,
             F.col("loaded_at").alias("updated_at"),
             F.when(had_raw_row, "updated").otherwise("inserted").alias("action"),
@@ -57,23 +48,16 @@ class PlayerHistory(IncrementalJob):
     """
 
     follows = (PLAYERS,)
+    table = "players_history"
+    keys = ("player_id", "version_no")
 
-    def result(self) -> DataFrame:
-        return self._table.read()
-
-    @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.store, "players_history", ["player_id", "version_no"])
-
-    def _build(self) -> list[Draft]:
-        players = initial_players(PLAYERS.read(self.spark, self.source))
+    def _compute(self, players: DataFrame) -> DataFrame:
         first = {"valid_from": F.lit(None).cast("timestamp_ntz"), "version_no": F.lit(1)}
-        return self._table.upsert(_as_versions(players.withColumns(first)))
+        return _as_versions(initial_players(players).withColumns(first))
 
-    def _merge(self, steps: Mapping[Staging, Increment]) -> list[Draft]:
-        new = steps[PLAYERS].new
-        current = having_keys(self._table.read().where("is_current"), new, ["player_id"])
-        return self._table.upsert(_as_versions(union_all([current, _state_per_load(new)])))
+    def _apply(self, step: Increment) -> list[Draft]:
+        current = having_keys(self.result().where("is_current"), step.new, ["player_id"])
+        return self._table.upsert(_as_versions(union_all([current, _state_per_load(step.new)])))
 
 
 def sessions_as_known(

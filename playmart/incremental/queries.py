@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.incremental import marts, players, reports
-from playmart.incremental.deliveries import IncrementalJob
+from playmart.incremental.job import IncrementalJob
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS
 from playmart.period import LAST_DAY
 from playmart.storage.scratch import scratch_folder

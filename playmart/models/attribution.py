@@ -12,14 +12,14 @@ EVENT_IN_SESSION = SpanJoin(
     key="player_id", at="event_at", start="session_start_at", end="session_end_at"
 )
 
-_SESSION_SPAN = ("player_id", "session_id", "session_start_at", "session_end_at")
+SESSION_SPAN = ("player_id", "session_id", "session_start_at", "session_end_at")
 
 
 def all_matches(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """One row for each event row and each session row that holds it."""
     pairs = EVENT_IN_SESSION.all_pairs(
         events.select("event_id", "player_id", "event_name", "event_at"),
-        sessions.select(*_SESSION_SPAN),
+        sessions.select(*SESSION_SPAN),
     )
     return pairs.select(
         "event_id",
@@ -34,7 +34,7 @@ def all_matches(sessions: DataFrame, events: DataFrame) -> DataFrame:
 
 def with_first_session(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Each event row with the id and times of the earliest session that holds it, or with nulls."""
-    return EVENT_IN_SESSION.first_span(events, sessions.select(*_SESSION_SPAN), ["session_id"])
+    return EVENT_IN_SESSION.first_span(events, sessions.select(*SESSION_SPAN), ["session_id"])
 
 
 def event_tallies(sessions: DataFrame, events: DataFrame) -> DataFrame:

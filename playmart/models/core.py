@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import SECOND, date_of, days_between, tick
+from playmart.functions.identity import count_distinct_codes
+from playmart.functions.payload import EVENT_NAMES
 from playmart.functions.ratios import rounded_ratio, sum_if
 from playmart.models.attribution import with_first_session
 from playmart.models.subsets import named
@@ -55,7 +57,7 @@ def session_fact(players: DataFrame, sessions: DataFrame, tallies: DataFrame) ->
     session id, so rows that share an id share their counts, and a row without an id has none.
     """
     counts = tallies.groupBy("session_id").agg(
-        F.count_distinct("event_name").alias("unique_event_types"),
+        count_distinct_codes("event_name", EVENT_NAMES).alias("unique_event_types"),
         F.min("first_at").alias("first_event_at"),
         F.max("last_at").alias("last_event_at"),
         F.sum("points").alias("total_events"),
@@ -74,28 +76,21 @@ def event_fact(players: DataFrame, sessions: DataFrame, events: DataFrame) -> Da
     """One row per event id with its session, its player's attributes and its time into the session.
 
     Where an id has several rows, sessions or player rows to choose from, the earliest session start
-    wins, then the least session id, then the least other values, so input order never matters.
-
-    Sessions and players are resolved on each event's id, player and time alone. The payloads, which
-    are most of the bytes, join the outcome at the end and are shuffled just once.
+    wins, then the least session id, then the least other values, so input order never matters. No
+    step multiplies rows: sessions and players are narrowed to one candidate before they are joined.
     """
-    occurrence = ("event_id", "event_at", "player_id")
     body = ("event_name", "platform", "game_version", "properties")
-    # Structs compare nulls as equal, and sort fastest behind a hash.
-    key = {"_hash": F.xxhash64(*occurrence), "_occurrence": F.struct(*occurrence)}
-
     chosen = first_row(
-        with_first_session(sessions, events.select(*occurrence)),
+        with_first_session(sessions, events),
         ["event_id"],
-        nulls_last("session_start_at", "session_id", "event_at", "player_id"),
+        nulls_last("session_start_at", "session_id", "event_at", "player_id", *body),
     )
     one_per_player = first_row(players, ["player_id"], nulls_last(*PLAYER_ATTRIBUTES))
-    resolved = with_player_attributes(chosen, one_per_player).withColumns(key)
-    bodies = first_row(events.withColumns(key).select(*key, *body), list(key), nulls_last(*body))
-
     offset = tick("event_at", SECOND) - tick("session_start_at", SECOND)
-    return bodies.join(resolved, list(key)).select(
-        *occurrence,
+    return with_player_attributes(chosen, one_per_player).select(
+        "event_id",
+        "event_at",
+        "player_id",
         "session_id",
         *body,
         *PLAYER_ATTRIBUTES,

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import DAY, date_of, duration
+from playmart.functions.identity import fingerprint
 from playmart.functions.payload import with_fields
 from playmart.operators.joins import lookup
 
 LONGEST_USABLE_SESSION_SECONDS = DAY
+EVENT_IDENTITY = ("fingerprint", "event_id", "event_at")
 
 
 def first_seen_dates(players: DataFrame) -> DataFrame:
@@ -57,15 +59,21 @@ def named(*event_names: str) -> Column:
     return F.col("event_name").isin(*event_names)
 
 
-def distinct_events(events: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """Staged events with exact copies dropped, and with the given payload fields as columns.
+def with_identity(events: DataFrame) -> DataFrame:
+    """Add a ``fingerprint``, so that just the copies of a row share its ``EVENT_IDENTITY``."""
+    return events.withColumn("fingerprint", fingerprint(events.columns))
 
-    Payloads can run to many kilobytes, so only ``payload_digest`` goes through the shuffle.
+
+def without_payload(events: DataFrame) -> DataFrame:
+    """Events with a ``fingerprint`` in place of the payload, which can run to many kilobytes."""
+    return events.withColumn("fingerprint", fingerprint(["properties"])).drop("properties")
+
+
+def distinct_events(
+    events: DataFrame, fields: Sequence[str] = (), of: Sequence[str] = ()
+) -> DataFrame:
+    """Staged events with exact copies dropped, and with only the given fields of their payloads.
+
+    If only the events ``of`` some names carry those fields, no other payloads are parsed.
     """
-    digest = F.unhex(F.sha2("properties", 256))
-    return (
-        with_fields(events, fields)
-        .withColumn("payload_digest", digest)
-        .drop("properties")
-        .distinct()
-    )
+    return without_payload(with_fields(events, fields, of)).distinct()

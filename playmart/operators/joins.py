@@ -35,12 +35,12 @@ def lookup(
 
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``wanted``; null is a key like any other."""
-    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
+    return lookup(rows, wanted.select(*keys).distinct(), keys, "semi", nulls_match=True)
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``unwanted``; null is a key like any other."""
-    return lookup(rows, unwanted.select(*keys).distinct(), keys, "left_anti", nulls_match=True)
+    return lookup(rows, unwanted.select(*keys).distinct(), keys, "anti", nulls_match=True)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

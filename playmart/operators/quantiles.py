@@ -1,10 +1,11 @@
-"""Exact quantiles. Spark's own ``percentile`` holds all of a group's values in one task."""
+"""Exact quantiles and ranks. Spark's own hold all of a group's values in one task."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup
 from playmart.operators.running import Running, with_running
 
 # Values are ranked in chunks on a logarithmic scale, each about 0.4% wide.
@@ -32,6 +33,13 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return _ranked_values(rows, keys, value).groupBy(*keys).agg((lower / 2 + upper / 2).alias(name))
 
 
+def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add each row's rank in its group, from 1 for the greatest value; equal values share one."""
+    rank = F.zeroifnull("_above") + 1
+    ranks = _ranked_values(rows, keys, value).select(*keys, value, rank.alias(name))
+    return lookup(rows, ranks, [*keys, value], nulls_match=True)
+
+
 def _smallest(value: str, condition: Column) -> Column:
     return F.min(F.when(condition, F.col(value)))
 

@@ -1,4 +1,4 @@
-"""Running sums, minima and maxima over groups of any size."""
+"""Running totals and neighbouring rows in groups of any size."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import ColumnOrName, as_column
+from playmart.functions.clock import duration, tick
 from playmart.operators.joins import union_all
 
+_GAPS_PER_CHUNK = 4
+
 
 @dataclass(frozen=True)
 class Running:
@@ -67,3 +70,23 @@ def with_running(
         .where(~F.col("_opening"))
         .drop("_chunk", "_opening")
     )
+
+
+def close_successions(
+    rows: DataFrame, keys: Sequence[str], at: str, tie_break: Sequence[Column], gap_seconds: int
+) -> DataFrame:
+    """The rows that follow another of their group within the gap, with its ``previous_*`` columns.
+
+    A group is sorted in chunks of time. The rows near the end of one are lent to the next, which is
+    all that it can need of the past.
+    """
+    gap, chunk_seconds = duration(gap_seconds), max(gap_seconds, 1) * _GAPS_PER_CHUNK
+    own_chunk = tick(at, chunk_seconds)
+    chunks = F.sequence(own_chunk, tick(F.col(at) + gap, chunk_seconds))
+    in_chunk = Window.partitionBy("_chunk", *keys).orderBy(at, *tie_break)
+    return (
+        rows.withColumn("_chunk", F.explode(chunks))
+        .withColumns({f"previous_{name}": F.lag(name).over(in_chunk) for name in rows.columns})
+        .where((F.col("_chunk") == own_chunk) & (F.col(at) <= F.col(f"previous_{at}") + gap))
+        .drop("_chunk")
+    )

@@ -1,27 +1,24 @@
 """Matching points in time to the closed spans of the same key that hold them.
 
 A join on the key alone compares each of a key's points with each of its spans, in one task. Here
-time is cut into cells, and the join is on key and cell: a busy key spreads over the calendar, and
-a point meets only the spans that touch its cell. A point is in one cell, so no pair arises twice.
+the join is on the cells of a :class:`~playmart.operators.grid.Grid`: a busy key spreads over the
+calendar, and a point meets only the spans that touch its cell.
 
-Where the pairs themselves are not asked for, keys whose spans pile up in a cell take a second,
-equally exact way that sorts points and span ends together and never forms the pairs.
+Where a key's spans pile up, the pairs grow with the square of its rows. Only ``all_pairs`` forms
+them then; the other methods get the same answers without.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR, tick
-from playmart.operators.joins import having_keys, lookup, union_all, without_keys
+from playmart.functions.clock import just_after
+from playmart.operators.grid import Grid
+from playmart.operators.joins import lookup, union_all
 from playmart.operators.rows import fan_out, nulls_last
-from playmart.operators.running import Running, with_running
-from playmart.storage.scratch import materialize
-
-_Way = Callable[[DataFrame, DataFrame], DataFrame]
+from playmart.operators.span_sweep import SpanSweep
 
 
 @dataclass(frozen=True)
@@ -29,24 +26,18 @@ class SpanJoin:
     """How points (``key``, ``at``) relate to spans (``key``, ``start``, ``end``).
 
     Null keys and times match nothing, nor does a span that ends before it starts. Points and spans
-    must share no column name but the key. The remaining fields affect speed only: a span of more
-    than ``long_span_cells`` is listed just in the cells where its key has points, and a key with
-    more than ``crowd_limit`` spans in a cell takes the sorting way.
+    must share no column name but the key. ``crowd_limit`` affects speed only.
     """
 
     key: str
     at: str
     start: str
     end: str
-    cell_seconds: int = HOUR
-    long_span_cells: int = 48
-    crowd_limit: int = 128
+    crowd_limit: int = 256
 
     def all_pairs(self, points: DataFrame, spans: DataFrame) -> DataFrame:
         """One row for each point and each span that holds it."""
-        pieces = self._pieces(points, spans)
-        pairs = lookup(self._in_cells(points), pieces, self._cell_key, "inner", where=self._holds)
-        return pairs.drop("_cell")
+        return self._pairs(self._grid(spans), points, spans)
 
     def first_span(
         self, points: DataFrame, spans: DataFrame, tie_break: Sequence[str] = ()
@@ -54,164 +45,102 @@ class SpanJoin:
         """Each point, once, with the earliest-starting span that holds it, or with nulls.
 
         Among equal starts the least ``tie_break`` values win, nulls last, then the earliest end.
+        Each span is cut down to the time that no earlier one holds, so a point finds at most one.
         """
-        order = nulls_last(self.start, *tie_break, self.end)
-        return self._by_crowding(
-            points,
-            spans,
-            partial(self._first_by_join, order=order),
-            partial(self._first_by_sorting, order=order),
+        grid = self._grid(spans)
+        earlier = (
+            Window.partitionBy(self.key, *grid.columns)
+            .orderBy(*nulls_last(self.start, *tie_break, self.end))
+            .rowsBetween(Window.unboundedPreceding, -1)
         )
-
-    def tally(self, points: DataFrame, spans: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
-        """Count the points in each span, apart for each value of the points' ``labels``.
-
-        The result has the span's columns, the labels, ``points``, ``first_at`` and ``last_at``.
-        Its rows are partial tallies, to be combined with sum, min and max at whatever grain the
-        caller needs. Copies of a span each count its points, and empty spans have no row.
-        """
-        return self._by_crowding(
-            points.select(self.key, self.at, *labels),
-            spans,
-            partial(self._tally_by_join, labels=labels),
-            partial(self._tally_by_sorting, labels=labels),
+        claims = (
+            self._pieces(grid, spans if grid.crowded is None else spans.distinct())
+            .withColumn("_from", F.greatest(self.start, just_after(F.max(self.end).over(earlier))))
+            .where(F.col("_from") <= F.col(self.end))
         )
+        claimed = F.col(self.at).between(F.col("_from"), F.col(self.end))
+        return self._meet(grid, points, claims, claimed, "left").drop("_from")
 
-    @property
-    def _cell_key(self) -> list[str]:
-        return [self.key, "_cell"]
-
-    @property
-    def _holds(self) -> Column:
-        return F.col(self.at).between(F.col(self.start), F.col(self.end))
-
-    @property
-    def _is_long(self) -> Column:
-        return self._cell(self.end) - self._cell(self.start) >= self.long_span_cells
-
-    @property
-    def _span_cells(self) -> Column:
-        return F.sequence(self._cell(self.start), self._cell(self.end))
-
-    def _cell(self, time: str) -> Column:
-        return tick(time, self.cell_seconds)
+    def with_holders(self, points: DataFrame, spans: DataFrame) -> DataFrame:
+        """Each point, once, with the number of distinct span rows that hold it as ``holders``.
 
-    def _in_cells(self, points: DataFrame) -> DataFrame:
-        return points.withColumn("_cell", self._cell(self.at))
-
-    def _proper(self, spans: DataFrame) -> DataFrame:
-        return spans.where(F.col(self.key).isNotNull() & (F.col(self.start) <= F.col(self.end)))
-
-    def _pieces(self, points: DataFrame, spans: DataFrame) -> DataFrame:
-        """Each span once per cell in which it may hold a point, however far away it ends."""
-        spans = self._proper(spans)
-        short = spans.where(~self._is_long).withColumn("_cell", F.explode(self._span_cells))
-        occupied = self._in_cells(points).select(*self._cell_key).distinct()
-        inside = F.col("_cell").between(self._cell(self.start), self._cell(self.end))
-        return short.unionByName(spans.where(self._is_long).join(occupied, self.key).where(inside))
-
-    def _by_crowding(
-        self, points: DataFrame, spans: DataFrame, by_join: _Way, by_sorting: _Way
-    ) -> DataFrame:
-        """Send each key its way. Finding the crowded ones runs one job over the spans."""
-        # A key's long spans are counted together, under a null cell.
-        cells = F.explode_outer(F.when(~self._is_long, self._span_cells)).alias("_cell")
-        load = self._proper(spans).select(self.key, cells).groupBy(*self._cell_key).count()
-        crowded = load.where(F.col("count") > self.crowd_limit).select(self.key)
-        if crowded.isEmpty():
-            return by_join(points, spans)
-        crowded = materialize(crowded.distinct())
-        calm = (without_keys(side, crowded, [self.key]) for side in (points, spans))
-        busy = (having_keys(side, crowded, [self.key]) for side in (points, spans))
-        return by_join(*calm).unionByName(by_sorting(*busy))
-
-    def _claims(self, points: DataFrame, spans: DataFrame, order: list[Column]) -> DataFrame:
-        """The pieces that come first somewhere in their cell, namely after ``_taken_until``."""
-        in_cell = Window.partitionBy(*self._cell_key).orderBy(*order)
-        taken_until = F.max(self.end).over(in_cell.rowsBetween(Window.unboundedPreceding, -1))
-        pieces = self._pieces(points, spans).withColumn("_taken_until", taken_until)
-        return pieces.where(self._is_free(self.end))
-
-    @staticmethod
-    def _is_free(time: str) -> Column:
-        return F.col("_taken_until").isNull() | (F.col(time) > F.col("_taken_until"))
-
-    def _first_by_join(self, points: DataFrame, spans: DataFrame, order: list[Column]) -> DataFrame:
-        claims = self._claims(points, spans, order)
-        claimed = self._holds & self._is_free(self.at)
-        placed = lookup(self._in_cells(points), claims, self._cell_key, where=claimed)
-        return placed.drop("_cell", "_taken_until")
-
-    def _first_by_sorting(
-        self, points: DataFrame, spans: DataFrame, order: list[Column]
-    ) -> DataFrame:
-        """Claims are disjoint, so only the next one to end can be the first to hold an instant."""
-        span = F.struct(*(name for name in spans.columns if name != self.key)).alias("_span")
-        ends = self._claims(points, spans, order).select(
-            *self._cell_key, F.col(self.end).alias(self.at), span
-        )
-        instants = self._in_cells(points.select(self.key, self.at).distinct())
-        is_instant = F.col("_span").isNull()
-        from_the_end = (
-            Window.partitionBy(*self._cell_key)
-            .orderBy(F.desc(self.at), is_instant)
-            .rowsBetween(Window.unboundedPreceding, 0)
+        A running sum of starts and ends cuts time into stretches in which that number is constant.
+        """
+        grid = self._grid(spans)
+        cell = [self.key, *grid.columns]
+        edges = fan_out(
+            [
+                {"_from": F.col(self.start), "_change": 1},
+                {"_from": just_after(self.end), "_change": -1},
+            ]
         )
-        placed = (
-            union_all([ends, instants])
-            .withColumn("_next", F.last("_span", ignorenulls=True).over(from_the_end))
-            .where(is_instant)
-            .select(self.key, self.at, "_next.*")
-            .where(self._holds)
+        in_time = Window.partitionBy(*cell).orderBy("_from")
+        stretches = (
+            self._pieces(grid, spans.distinct())
+            .select(*cell, edges)
+            .select(
+                *cell,
+                "_from",
+                F.lead("_from").over(in_time).alias("_before"),
+                F.sum("_change").over(in_time).alias("holders"),
+            )
+            .where("holders > 0 AND _from < _before")
         )
-        return lookup(points, placed, [self.key, self.at])
-
-    def _tally_by_join(
-        self, points: DataFrame, spans: DataFrame, labels: Sequence[str]
+        within = (F.col("_from") <= F.col(self.at)) & (F.col(self.at) < F.col("_before"))
+        counted = self._meet(grid, points, stretches, within, "left")
+        return counted.drop("_from", "_before").fillna(0, ["holders"])
+
+    def tally(
+        self,
+        points: DataFrame,
+        spans: DataFrame,
+        labels: Sequence[str] = (),
+        sums: Sequence[str] = (),
+        maxima: Sequence[str] = (),
     ) -> DataFrame:
-        return self.all_pairs(points, spans).select(
+        """Count the points in each span, apart for each of the few values of their ``labels``.
+
+        The result has the span's columns, the labels, ``points``, ``first_at``, ``last_at``, the
+        totals of the points' ``sums`` columns and, whatever the label, the greatest of their
+        ``maxima`` columns. Its rows are partial, to be combined with sum, min and max at the grain
+        that the caller needs. Copies of a span each count its points; empty spans have no row.
+        """
+        grid = self._grid(spans)
+        sums = ["points", *sums]
+        points = points.withColumn("points", F.lit(1).cast("bigint"))
+        sides = (points.select(self.key, self.at, *labels, *sums, *maxima), self._proper(spans))
+        parts = []
+        if grid.crowded is not None:
+            sweep = SpanSweep(self.key, self.at, self.start, self.end)
+            busy = (lookup(side, grid.crowded, [self.key], "semi") for side in sides)
+            parts.append(sweep.tally(*busy, labels, sums, maxima))
+            sides = (lookup(side, grid.crowded, [self.key], "anti") for side in sides)
+        pairs = self._pairs(replace(grid, crowded=None), *sides).select(
             *spans.columns,
             *labels,
-            F.lit(1).cast("bigint").alias("points"),
             F.col(self.at).alias("first_at"),
             F.col(self.at).alias("last_at"),
+            *sums,
+            *maxima,
         )
+        return union_all([pairs, *parts])
+
+    def _proper(self, spans: DataFrame) -> DataFrame:
+        return spans.where(F.col(self.key).isNotNull() & (F.col(self.start) <= F.col(self.end)))
 
-    def _tally_by_sorting(
-        self, points: DataFrame, spans: DataFrame, labels: Sequence[str]
+    def _grid(self, spans: DataFrame) -> Grid:
+        return Grid.fit(self._proper(spans), self.key, self.start, self.end, self.crowd_limit)
+
+    def _pieces(self, grid: Grid, spans: DataFrame) -> DataFrame:
+        return grid.cut(self._proper(spans), self.start, self.end)
+
+    def _meet(
+        self, grid: Grid, points: DataFrame, pieces: DataFrame, where: Column, how: str
     ) -> DataFrame:
-        """A span holds the points seen by its end, less those seen before its start."""
-        lane = [self.key, *labels]
-        side = F.col("_side")
-        timed = points.where(F.col(self.at).isNotNull())
-        instants = timed.groupBy(*lane, self.at).agg(F.count("*").alias("_points"))
-        ends = fan_out(
-            [{self.at: F.col(self.start), "_side": -1}, {self.at: F.col(self.end), "_side": 1}]
-        )
-        edges = (
-            self._proper(spans)
-            .groupBy(*spans.columns)
-            .agg(F.count("*").alias("_copies"))
-            .transform(lookup, points.select(*lane).distinct(), [self.key], "inner")
-            .select("*", ends)
-        )
-        point_time = F.when(side == 0, F.col(self.at))
-        swept = with_running(
-            union_all([edges, instants.withColumn("_side", F.lit(0))]),
-            lane,
-            order=[self.at, "_side"],
-            chunk=self._cell(self.at),
-            _seen=Running(F.sum, "_points"),
-            _previous=Running(F.max, point_time),
-            _next=Running(F.min, point_time, backward=True),
-        )
-        return (
-            swept.where(side != 0)
-            .groupBy(*spans.columns, *labels)
-            .agg(
-                F.sum(side * F.col("_seen") * F.col("_copies")).alias("points"),
-                F.min(F.when(side < 0, F.col("_next"))).alias("first_at"),
-                F.max(F.when(side > 0, F.col("_previous"))).alias("last_at"),
-            )
-            .where(F.col("points") > 0)
-        )
+        cell = [self.key, *grid.columns]
+        met = lookup(grid.place(points, self.at), pieces, cell, how, where=where)
+        return met.drop(*grid.columns)
+
+    def _pairs(self, grid: Grid, points: DataFrame, spans: DataFrame) -> DataFrame:
+        holds = F.col(self.at).between(F.col(self.start), F.col(self.end))
+        return self._meet(grid, points, self._pieces(grid, spans), holds, "inner")

@@ -70,13 +70,18 @@ class View:
 
 @dataclass(frozen=True)
 class Mart:
-    """A model stored as a table. A report has an ``order``: a date, newest first, then the rest."""
+    """A model stored as a table.
+
+    A report has an ``order``: a date, newest first, then the rest. A fact's files are each sorted
+    by its ``time``, so that Parquet's statistics let a reader of one day skip the others.
+    """
 
     name: str
     group: str
     inputs: Sequence[str]
     compute: Callable[[MartInputs], DataFrame]
     order: Sequence[str] = ()
+    time: str | None = None
     uses_tallies: bool = False
     schema: str | None = "marts"
     materialized: ClassVar[str] = "table"
@@ -93,6 +98,11 @@ class Mart:
         day, *others = self.order
         return rows.orderBy(F.desc_nulls_first(day), *nulls_last(*others))
 
+    def rows_to_store(self, inputs: MartInputs) -> DataFrame:
+        """The mart's rows, arranged for writing."""
+        rows = self.compute(inputs)
+        return rows.sortWithinPartitions(self.time) if self.time else self.in_order(rows)
+
 
 Model = View | Mart
 
@@ -106,12 +116,14 @@ MARTS = (
         "core",
         _WITH_EVENTS,
         lambda staged: core.event_fact(staged.players, staged.sessions, staged.events),
+        time="event_at",
     ),
     Mart(
         "fct_sessions",
         "core",
         _WITH_EVENTS,
         lambda staged: core.session_fact(staged.players, staged.sessions, staged.tallies),
+        time="session_start_at",
         uses_tallies=True,
     ),
     Mart(

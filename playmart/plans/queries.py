@@ -1,6 +1,7 @@
 """Ready-made queries that exercise a whole warehouse on a scratch target and report on it."""
 
 from collections.abc import Iterable
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,14 @@ def warehouse_test(spark: SparkSession, source: str) -> DataFrame:
     return constant_rows(spark, rows, schema)
 
 
+def warehouse_check_results(spark: SparkSession, source: str) -> DataFrame:
+    """Run all declared checks on a built warehouse, and list the failures of each."""
+    report = validation.validate(scratch_warehouse(spark, source))
+    rows = [astuple(result) for results in report.results.values() for result in results]
+    schema = "relation string, check_name string, column_name string, failures bigint"
+    return constant_rows(spark, rows, schema)
+
+
 def warehouse_run_selected(spark: SparkSession, source: str) -> DataFrame:
     """Select marts, staging, then marts on one target: marts need their views and never make them."""
     warehouse = empty_warehouse(spark, source)

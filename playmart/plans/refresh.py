@@ -105,7 +105,7 @@ class Attempt:
 
     def write(self, mart: Mart, inputs: MartInputs) -> Draft:
         """Compute a mart into the target, where no reader sees it yet."""
-        return self.warehouse.store.replace(mart.name, mart.in_order(mart.compute(inputs)))
+        return self.warehouse.store.replace(mart.name, mart.rows_to_store(inputs))
 
     def _publish(self, model: Model, *drafts: Draft) -> None:
         self.warehouse.publish(model, *drafts, run=self.run, attempt=self.number)

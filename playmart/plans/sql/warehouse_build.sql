@@ -1,5 +1,5 @@
 WITH failing AS MATERIALIZED (
-    SELECT relation, check_name FROM ${all_checks} WHERE failures > 0
+    SELECT relation, check_name FROM ${warehouse_check_results} WHERE failures > 0
 ), relations AS (
     SELECT model AS relation, row_count FROM ${warehouse_run}
     UNION ALL SELECT 'raw_players', count() FROM raw_players

@@ -4,5 +4,5 @@ SELECT
     count() FILTER (failures > 0) AS failed_checks,
     sum(failures)::BIGINT AS failures,
     sum(failures) = 0 AS passed
-FROM ${all_checks}
+FROM ${warehouse_check_results}
 GROUP BY relation

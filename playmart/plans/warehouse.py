@@ -67,6 +67,9 @@ class Warehouse:
 
     def publish(self, model: Model, *drafts: Draft, **details: Any) -> None:
         """Record a model as built, together with its table, and then show it in the catalog."""
+        if isinstance(model, View):
+            # The catalog would show a missing raw table as an empty one; opening it raises instead.
+            self.read(model.staging.raw.name)
         with self._lock:
             record = {"source": self.source, **details}
             self.store.commit(*drafts, models=self.built | {model.name: record})

@@ -124,7 +124,7 @@ class Relationship(Check):
     def failures(self, rows: DataFrame, read: Relations) -> DataFrame:
         known = read(self.parent).select(F.col(self.field or self.column).alias(self.column))
         referring = rows.where(F.col(self.column).isNotNull())
-        return lookup(referring, known.distinct(), [self.column], "left_anti")
+        return lookup(referring, known.distinct(), [self.column], "anti")
 
     def count(self, rows: DataFrame, read: Relations) -> DataFrame:
         # Counting per value first shuffles one row per parent instead of one per child.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import map_concurrently
-from playmart.functions.digest import row_digest
+from playmart.functions.identity import fingerprint
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS, STAGING, Staging
 from playmart.operators.joins import lookup, union_all
 from playmart.quality.checks import NotNull, RowCheck, any_violated
@@ -31,7 +31,7 @@ def quarantine(source: str, store: TableStore) -> None:
 
     A rejected row keeps its raw values and where it came from, and gets the first ``outcome`` that
     applies: null_value, bad_value, conflicting_id (another valid row has its id but differs), copy
-    (all but the first of identical rows) or unknown_player (its player has no clean row). Nothing
+    (all but one of identical rows) or unknown_player (its player has no clean row). Nothing
     is published unless the clean tables pass all staging checks.
     """
     clean_players, rejected_players = _split(source, store, PLAYERS, players=None)
@@ -81,28 +81,29 @@ def _split(
 def _with_outcome(
     rows: DataFrame, staging: Staging, columns: list[str], players: DataFrame | None
 ) -> DataFrame:
-    """Judge ids on digests, so that whole rows meet only the short list of ids with a finding."""
+    """Judge ids on fingerprints, so that whole rows meet only the short list of ids with a finding."""
     id_column = staging.raw.id_column
     flaw = F.when(any_violated(checks_of(staging.name, NotNull)), "null_value").when(
         any_violated(checks_of(staging.name, RowCheck)), "bad_value"
     )
-    position = F.struct(F.unhex(F.md5("origin.file_path")).alias("file"), "origin.row_index")
-    ids = (
-        rows.where(flaw.isNull())
-        .withColumn("digest", row_digest(columns))
-        .groupBy(id_column)
-        .agg(
-            (F.count("*") > 1).alias("repeated"),
-            (F.min("digest") != F.max("digest")).alias("conflicting"),
-            F.min(position).alias("first_position"),
-            F.min("player_id").alias("owner"),
-        )
+    # Which of some identical rows is kept does not matter, as long as every read agrees on it.
+    position = F.xxhash64("origin")
+    valid = rows.where(flaw.isNull()).select(
+        F.col(id_column).alias("id"),
+        "player_id",
+        fingerprint(columns).alias("fingerprint"),
+        position.alias("position"),
     )
     if players is None:
-        ids = ids.withColumn("known", F.lit(True))
+        valid = valid.withColumn("known", F.lit(True))
     else:
-        known = players.select(F.col("player_id").alias("owner"), F.lit(True).alias("known"))
-        ids = lookup(ids, known, ["owner"]).fillna(False, ["known"])
+        valid = lookup(valid, players.selectExpr("player_id", "true AS known"), ["player_id"])
+    ids = valid.groupBy(F.col("id").alias(id_column)).agg(
+        (F.count("*") > 1).alias("repeated"),
+        (F.min("fingerprint") != F.max("fingerprint")).alias("conflicting"),
+        F.min("position").alias("first_position"),
+        (F.count("known") > 0).alias("known"),
+    )
     findings = materialize(ids.where(F.col("repeated") | ~F.col("known")))
     outcome = (
         flaw.when(F.col("conflicting"), "conflicting_id")

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.digest import row_digest
+from playmart.functions.identity import fingerprint
 from playmart.operators.joins import union_all
 from playmart.operators.rows import fan_out
 from playmart.quality.checks import (
@@ -56,21 +56,21 @@ def unlisted_values(read: Relations, relations: Iterable[str]) -> DataFrame:
 
 def repeated_ids(read: Relations, relations: Iterable[str]) -> DataFrame:
     """Each id with several rows, and how many of them differ: one variant means plain copies."""
-    digests = []
+    fingerprints = []
     for name in relations:
         rows = read(name)
-        digests.append(
+        fingerprints.append(
             rows.select(
                 F.lit(name).alias("relation"),
                 _row_id(name).alias("id_value"),
-                row_digest(rows.columns).alias("digest"),
+                fingerprint(rows.columns).alias("fingerprint"),
             )
         )
     return (
-        union_all(digests)
+        union_all(fingerprints)
         .where(F.col("id_value").isNotNull())
         .groupBy("relation", "id_value")
-        .agg(F.count("*").alias("n_records"), F.count_distinct("digest").alias("n_variants"))
+        .agg(F.count("*").alias("n_records"), F.count_distinct("fingerprint").alias("n_variants"))
         .where(F.col("n_records") > 1)
     )
 

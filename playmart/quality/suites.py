@@ -2,7 +2,7 @@
 
 from typing import TypeVar
 
-from playmart.functions.payload import EVENT_FIELDS
+from playmart.functions.payload import EVENT_NAMES
 from playmart.models.core import PLAYER_ATTRIBUTES
 from playmart.models.daily import DAILY_SLICE, FUNNEL_STEPS, SEGMENT
 from playmart.quality.checks import (
@@ -20,7 +20,6 @@ PLATFORMS = ("ps5", "pc")
 DIFFICULTIES = ("easy", "normal", "hard", "grounded")
 COUNTRIES = ("US", "PL", "DE", "FR", "ES", "BY")
 LANGUAGES = ("en", "pl", "de", "fr", "es", "be")
-EVENT_NAMES = tuple(EVENT_FIELDS)
 
 SESSION_OVERLAP = NoOverlap("player_id")
 

@@ -12,14 +12,24 @@ from pathlib import Path
 _INCLUDE = re.compile(r"\$\{(\w+)(?:\(([\w., ]+)\))?\}")
 
 
+def has_spec(name: str) -> bool:
+    """Whether SQL states the named query. It cannot state estimates and fitted models."""
+    return name in _files()
+
+
 @cache
 def spec_sql(name: str, *arguments: str) -> str:
     """Return the named statement, self-contained, over views named like the source tables."""
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    text = re.sub(r"\$(\d)", lambda use: arguments[int(use[1]) - 1], path.read_text("utf-8"))
+    text = _files()[name].read_text(encoding="utf-8")
+    text = re.sub(r"\$(\d)", lambda use: arguments[int(use[1]) - 1], text)
     return _INCLUDE.sub(_included, text)
 
 
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def _included(use: re.Match) -> str:
     arguments = use[2].split(", ") if use[2] else ()
     return f"(\n{spec_sql(use[1], *arguments)})"

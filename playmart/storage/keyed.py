@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import having_keys, union_all, without_keys
+from playmart.operators.joins import having_keys, lookup, union_all
 from playmart.storage.tables import Draft, TableStore
 
 
@@ -44,7 +44,7 @@ class KeyedTable:
             return [self.store.append(self._log, changes)]
         return [
             self.store.replace(self.name, self._overlay(self.read(), changes)),
-            Draft(self._log, changes.schema, folders={}, replaced=self.store.folders(self._log)),
+            Draft.empty(self._log, changes.schema),
         ]
 
     def add(self, amounts: DataFrame) -> list[Draft]:
@@ -62,6 +62,8 @@ class KeyedTable:
         return sum(len(folders) for folders in self.store.folders(self._log).values())
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-        current = having_keys(changes.where("_present"), newest, [*self.keys, "_version"])
-        return without_keys(base, newest, self.keys).unionByName(current.select(*base.columns))
+        newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+        is_current = F.col("_present") & (F.col("_version") == F.col("_newest"))
+        current = lookup(changes, newest, self.keys, "semi", where=is_current, nulls_match=True)
+        unchanged = lookup(base, newest, self.keys, "anti", nulls_match=True)
+        return unchanged.unionByName(current.select(*base.columns))

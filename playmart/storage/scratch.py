@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.storage.files import Folder
 from playmart.storage.tables import TableStore
 
-_SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+_SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 _TEMPORARY_ROOT: ContextVar[str | None] = ContextVar("temporary_root", default=None)
 
 

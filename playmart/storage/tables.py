@@ -29,17 +29,12 @@ class Draft:
     table: str
     schema: StructType
     folders: dict[str, str]
-    replaced: Collection[str]
+    replaces: bool
 
-
-def partition_label(partition: Column) -> Column:
-    """The name under which a date or number, possibly null, is a partition."""
-    return F.coalesce(partition.cast("string"), F.lit("null"))
-
-
-def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
-    """The labels of the partitions that rows fall in. The calendar bounds their number."""
-    return [label for (label,) in rows.select(partition_label(partition)).distinct().collect()]
+    @classmethod
+    def empty(cls, table: str, schema: StructType) -> "Draft":
+        """A draft that leaves a table without rows."""
+        return cls(table, schema, folders={}, replaces=True)
 
 
 class TableStore:
@@ -97,27 +92,20 @@ class TableStore:
         """The rows of a draft, for the job that wrote it to check or build on."""
         return self._scan(draft.schema, [*map(self.folder.path, draft.folders.values())])
 
-    def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> Draft:
+    def replace(self, table: str, rows: DataFrame) -> Draft:
         """Write rows that are to become the whole table."""
-        return self._write(table, rows, partition, replaced=set(self.folders(table)))
-
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partition: Column, labels: Collection[str]
-    ) -> Draft:
-        """Write rows that are to replace some partitions; one left without rows disappears."""
-        return self._write(table, rows, partition, replaced=set(labels))
+        return self._write(table, rows, partition=None, replaces=True)
 
     def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> Draft:
-        """Write rows that are to be added to the table."""
-        return self._write(table, rows, partition, replaced=())
+        """Write rows that are to be added, in a folder per value of ``partition`` if given."""
+        return self._write(table, rows, partition, replaces=False)
 
     def commit(self, *drafts: Draft, **notes: Any) -> None:
         """Make the drafts visible and record the notes, in one step."""
         with self._lock:
             tables = dict(self._state["tables"])
             for draft in drafts:
-                before = self.folders(draft.table)
-                folders = {label: before[label] for label in before if label not in draft.replaced}
+                folders = {} if draft.replaces else dict(self.folders(draft.table))
                 for label, folder in draft.folders.items():
                     folders[label] = [*folders.get(label, ()), folder]
                 tables[draft.table] = {"schema": draft.schema.jsonValue(), "folders": folders}
@@ -129,7 +117,7 @@ class TableStore:
         """Create, empty, those of the tables that do not exist yet. Schemas are given as DDL."""
         missing = [table for table in schemas if table not in self]
         if missing:
-            self.commit(*(Draft(t, StructType.fromDDL(schemas[t]), {}, ()) for t in missing))
+            self.commit(*(Draft.empty(t, StructType.fromDDL(schemas[t])) for t in missing))
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table at once, and return what was stored."""
@@ -154,15 +142,13 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _write(
-        self, table: str, rows: DataFrame, partition: Column | None, replaced: Collection[str]
+        self, table: str, rows: DataFrame, partition: Column | None, replaces: bool
     ) -> Draft:
         folder = f"tables/{table}/{uuid4().hex}"
         if partition is None:
             rows.write.parquet(self.folder.path(folder))
-            return Draft(table, rows.schema, {_WHOLE_TABLE: folder}, replaced)
-        # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-        labelled = rows.withColumn(_PARTITION, partition_label(partition))
-        writer = labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+            return Draft(table, rows.schema, {_WHOLE_TABLE: folder}, replaces)
+        writer = rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION)
         writer.parquet(self.folder.path(folder))
         folders = {name.partition("=")[2]: f"{folder}/{name}" for name in self.folder.names(folder)}
-        return Draft(table, rows.schema, folders, replaced)
+        return Draft(table, rows.schema, folders, replaces)

@@ -1,4 +1,4 @@
-"""Append-only history, laid out so that a job reads only the stretches of time that it needs."""
+"""Append-only history, laid out so that a job reads only the weeks that it needs."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,47 +6,35 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import DAY, date_of, truncate
-from playmart.operators.joins import lookup
-from playmart.storage.tables import Draft, TableStore, partition_label, partitions_of
+from playmart.functions.clock import week_of
+from playmart.operators.joins import having_keys, union_all
+from playmart.operators.rows import first_row
+from playmart.storage.tables import Draft, TableStore
 
 
 @dataclass(frozen=True)
 class TimedLog:
-    """A table partitioned by its ``time`` column, in periods named after their first date."""
+    """A table partitioned by the week of its ``time`` column, which is never null."""
 
     store: TableStore
     name: str
     time: str
-    partition_days: int = 7
 
     def append(self, rows: DataFrame) -> Draft:
         """Write rows that are to be added."""
-        return self.store.append(self.name, rows, self._period(self.time))
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.store.read(self.name)
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the periods in which any of ``rows`` falls."""
-        return self.store.read(self.name, partitions_of(rows, self._period(self.time)))
-
-    def read_during(self, spans: DataFrame, start: str, end: str) -> DataFrame:
-        """The stored rows of the periods that any of the spans touches."""
-        first, last = (partition_label(self._period(time)) for time in (start, end))
-        # One row per period in which a span starts; ISO dates compare correctly as text.
-        reaches = spans.where(F.col(start) <= F.col(end)).groupBy(first).agg(F.max(last)).collect()
-        periods = self.store.folders(self.name)
-        touched = {day for day in periods if any(low <= day <= high for low, high in reaches)}
-        return self.store.read(self.name, touched)
+        return self.store.append(self.name, rows, self._week)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The distinct ``rows`` whose keys are not stored yet. The keys must determine the time."""
-        if not self.store.folders(self.name):
-            return rows.distinct()
-        stored = self.read_around(rows).select(*keys)
-        return lookup(rows.distinct(), stored, keys, "left_anti", nulls_match=True)
-
-    def _period(self, time: str) -> Column:
-        return date_of(truncate(F.col(time).cast("timestamp_ntz"), self.partition_days * DAY))
+        """One of the ``rows`` for each key that is not stored yet. The keys must include the time."""
+        candidates = [rows.withColumn("_stored", F.lit(False))]
+        if self.store.folders(self.name):
+            # The calendar bounds the number of weeks.
+            weeks = {week for (week,) in rows.select(self._week).distinct().collect()}
+            repeats = having_keys(self.store.read(self.name, weeks).select(*keys), rows, keys)
+            candidates.append(repeats.withColumn("_stored", F.lit(True)))
+        first = first_row(union_all(candidates), keys, [F.desc("_stored")])
+        return first.where(~F.col("_stored")).drop("_stored")
+
+    @property
+    def _week(self) -> Column:
+        return week_of(self.time).cast("string")

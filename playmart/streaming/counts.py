@@ -1,6 +1,6 @@
 """Live distinct counts. Both jobs pass on each member of a group once, and add up what is new."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,11 +111,14 @@ class DailyActives(StreamJob):
 
 
 def _members(rows: DataFrame, group: Sequence[str], counted: Mapping[str, str]) -> DataFrame:
-    """One row per input row and non-null id, saying in which count the id takes part."""
+    """One row per input row and id, saying in which count the id takes part.
+
+    A null id counts nowhere, but still makes its group appear.
+    """
     ids = fan_out({"counted_as": name, "member": F.col(column)} for name, column in counted.items())
-    return rows.select(*group, ids).dropna(subset="member")
+    return rows.select(*group, ids)
 
 
-def _member_counts(members: DataFrame, group: Sequence[str], counted: Mapping[str, str]) -> DataFrame:
-    counts = (F.count_if(F.col("counted_as") == name).alias(name) for name in counted)
-    return members.groupBy(*group).agg(*counts)
+def _member_counts(members: DataFrame, group: Sequence[str], names: Iterable[str]) -> DataFrame:
+    kind = F.when(F.isnotnull("member"), F.col("counted_as"))
+    return members.groupBy(*group).agg(*(F.count_if(kind == name).alias(name) for name in names))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_concurrently
-from playmart.functions.digest import row_digest
 from playmart.models.staging import EVENTS
+from playmart.models.subsets import EVENT_IDENTITY, with_identity
 from playmart.operators.joins import having_keys, lookup, union_all
 from playmart.operators.rows import fan_out
 from playmart.quality.checks import Relationship, RowCheck
@@ -27,19 +27,19 @@ class StagedEvents(StreamJob):
     """From raw events: each distinct staged row once; rows without an id or time in quarantine.
 
     A copy may arrive any time later, so no watermark could ever free Spark's state. The table itself
-    is the memory instead: a batch reads only the digests of the periods that it has rows for.
+    is the memory instead: a batch reads only the fingerprints of the periods that it has rows for.
     """
 
     tables = {
         "events": (
             "event_id string, player_id string, game_version string, properties string, "
-            "event_at timestamp_ntz, event_name string, platform string, digest binary"
+            "event_at timestamp_ntz, event_name string, platform string, fingerprint bigint"
         ),
         "quarantine": f"{RAW_EVENTS.schema}, reason string",
     }
 
     def result(self) -> DataFrame:
-        return self.store.read("events").drop("digest")
+        return self.store.read("events").drop("fingerprint")
 
     def _plan(self, raw_events: DataFrame) -> DataFrame:
         staged = EVENTS.stage(raw_events.withColumn("raw", F.struct("*")), keep=["raw"])
@@ -49,12 +49,11 @@ class StagedEvents(StreamJob):
 
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:
         events = TimedLog(self.store, "events", "event_at")
-        usable = batch.where("rejection IS NULL").drop("rejection")
-        usable = usable.withColumn("digest", row_digest(usable.columns))
+        usable = with_identity(batch.where("rejection IS NULL").drop("rejection"))
         rejected = batch.where("rejection IS NOT NULL").select("rejection.*")
         return run_concurrently(
             self.spark,
-            lambda: events.append(events.unseen(usable, ["digest"])),
+            lambda: events.append(events.unseen(usable, EVENT_IDENTITY)),
             lambda: self.store.append("quarantine", rejected),
         )
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from playmart.analytics.visits import join_fragments, visit_fragments
 from playmart.concurrency import run_concurrently
 from playmart.functions.clock import HOUR, date_of, tick
-from playmart.functions.digest import row_digest
 from playmart.functions.payload import with_fields
 from playmart.models.staging import EVENTS
-from playmart.models.subsets import named, placed_events
+from playmart.models.subsets import EVENT_IDENTITY, named, placed_events, with_identity
 from playmart.operators.joins import having_keys, union_all, without_keys
 from playmart.operators.running import Running, with_running
 from playmart.storage.keyed import KeyedTable
@@ -23,7 +22,7 @@ from playmart.streaming.job import StreamJob
 MIN_STREAK_DEATHS = 3
 PROGRESS_EVENTS = ("checkpoint_reached", "chapter_completed")
 
-_MARKS = "player_id string, event_at timestamp_ntz, event_name string, digest binary"
+_IDENTITY = "fingerprint bigint, event_id string, event_at timestamp_ntz"
 
 
 class PlayerProgress(StreamJob):
@@ -45,11 +44,10 @@ class PlayerProgress(StreamJob):
         return KeyedTable(self.store, "profiles", ["player_id"])
 
     def _plan(self, raw_events: DataFrame) -> DataFrame:
-        completion = F.when(named("chapter_completed"), F.col("properties"))
-        events = placed_events(EVENTS.stage(raw_events)).withColumn("properties", completion)
+        events = placed_events(EVENTS.stage(raw_events))
         versioned = F.when(F.isnotnull("game_version"), F.struct("event_at", "game_version"))
         return (
-            with_fields(events, ["chapter_id", "score"])
+            with_fields(events, ["chapter_id", "score"], of=["chapter_completed"])
             .groupBy("player_id")
             .agg(
                 F.min("event_at").alias("first_event_at"),
@@ -74,7 +72,7 @@ class Visits(StreamJob):
             "player_id string, started_at timestamp_ntz, ended_at timestamp_ntz, "
             "events bigint, deaths bigint, kills bigint, chapters_completed bigint"
         ),
-        "seen": "event_at timestamp_ntz, digest binary",
+        "seen": _IDENTITY,
     }
 
     def result(self) -> DataFrame:
@@ -89,13 +87,13 @@ class Visits(StreamJob):
 
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:
         seen = TimedLog(self.store, "seen", "event_at")
-        events = materialize(seen.unseen(batch, ["digest"]))
-        visits, digests = run_concurrently(
+        events = materialize(seen.unseen(batch, EVENT_IDENTITY))
+        visits, fingerprints = run_concurrently(
             self.spark,
             lambda: self._extend_visits(events),
-            lambda: seen.append(events.select("event_at", "digest")),
+            lambda: seen.append(events.select(*EVENT_IDENTITY)),
         )
-        return [*visits, digests]
+        return [*visits, fingerprints]
 
     def _extend_visits(self, events: DataFrame) -> list[Draft]:
         counts = {name: F.count_if(named(event)) for name, event in self._COUNTED.items()}
@@ -120,7 +118,7 @@ class DeathStreaks(StreamJob):
             "player_id string, first_death_at timestamp_ntz, last_death_at timestamp_ntz, "
             "deaths bigint, resolved_at timestamp_ntz"
         ),
-        "marks": _MARKS,
+        "marks": f"{_IDENTITY}, player_id string, event_name string",
     }
 
     def result(self) -> DataFrame:
@@ -174,7 +172,6 @@ def death_streaks(events: DataFrame, min_deaths: int = MIN_STREAK_DEATHS) -> Dat
 
 
 def _marks(raw_events: DataFrame) -> DataFrame:
-    """Events cut down to who did what when, and a digest by which to know copies."""
-    events = placed_events(EVENTS.stage(raw_events))
-    digest = row_digest(events.columns).alias("digest")
-    return events.select("player_id", "event_at", "event_name", digest)
+    """Events cut down to who did what when, and what it takes to know copies."""
+    events = with_identity(placed_events(EVENTS.stage(raw_events)))
+    return events.select(*EVENT_IDENTITY, "player_id", "event_name")

@@ -28,7 +28,10 @@ def point_table(spark: SparkSession, name: str, schema: StructType, location: st
                 return
             spark.sql(f"DROP TABLE {name}")
         declared = schema.toNullable().toDDL()
-        spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet LOCATION {_quoted(location)}")
+        spark.sql(
+            f"CREATE TABLE {name} ({declared}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(location)}"
+        )
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:

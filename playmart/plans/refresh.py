@@ -4,9 +4,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
+from pyspark.sql import DataFrame, SparkSession
+
 from playmart.concurrency import DEFAULT_THREADS, map_concurrently
 from playmart.models.attribution import combined
-from playmart.plans.project import Mart, MartInputs, Model, View, select_models
+from playmart.plans.project import VIEWS, Mart, MartInputs, Model, View, select_models
 from playmart.plans.warehouse import Warehouse
 from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft
@@ -46,6 +48,18 @@ def resume(warehouse: Warehouse, threads: int = DEFAULT_THREADS) -> dict[str, st
     return Attempt.recorded(warehouse, record, threads).build(pending)
 
 
+def dry_run(
+    spark: SparkSession, source: str, select: Iterable[str] | None = None
+) -> dict[str, DataFrame]:
+    """The selected models as DataFrames, which proves that they resolve. Nothing is published."""
+    staged = {view.name: view.staging.read(spark, source) for view in VIEWS}
+    inputs = MartInputs(staged.__getitem__, datetime.now())
+    return {
+        model.name: model.rows_to_store(inputs) if isinstance(model, Mart) else staged[model.name]
+        for model in select_models(select)
+    }
+
+
 @dataclass(frozen=True)
 class Attempt:
     """One try at a run. Each model is published as it is finished, so a stop loses only the rest."""

@@ -43,7 +43,7 @@ class Report:
 
     def failed(self, relation: str) -> list[CheckResult]:
         """The relation's checks that found at least one failure."""
-        return [result for result in self.results[relation] if result.failures]
+        return [result for result in self.results.get(relation, ()) if result.failures]
 
     def status(self, relation: str) -> str:
         """One of passed, failed and skipped."""
@@ -62,13 +62,16 @@ class Report:
         return self.passed or self.severity is Severity.WARN
 
 
-def validate(warehouse: Warehouse, threads: int = DEFAULT_THREADS) -> Report:
+def validate(
+    warehouse: Warehouse, threads: int = DEFAULT_THREADS, store_all: bool = False
+) -> Report:
     """Run every declared check on the sources and the stored models, without rebuilding any.
 
-    A failing check stops no other. Models that the target lacks are reported as skipped.
+    A failing check stops no other. Models that the target lacks are reported as skipped. The
+    overlapping sessions are stored in the target; with ``store_all``, the failures of every check.
     """
     present = [name for name in (*SOURCES, *MODELS) if warehouse.has(name)]
-    results = _check(warehouse, present, present, threads)
+    results = _check(warehouse, present, present, threads, store_all)
     return Report(results, skipped=[name for name in MODELS if name not in results])
 
 
@@ -99,13 +102,18 @@ def build(
 
 
 def _check(
-    warehouse: Warehouse, relations: Sequence[str], available: Collection[str], threads: int
+    warehouse: Warehouse,
+    relations: Sequence[str],
+    available: Collection[str],
+    threads: int,
+    store_all: bool = False,
 ) -> dict[str, list[CheckResult]]:
     """Check relations side by side, leaving out checks against one that is not ``available``."""
 
     def results_of(relation: str) -> list[CheckResult]:
         checks = [check for check in CHECKS[relation] if set(check.parents) <= set(available)]
-        counts = count_failures(warehouse.read, relation, checks, warehouse.store)
+        counts = count_failures(warehouse.read, relation, checks, warehouse.store, store_all)
         return [CheckResult(*row) for row in counts.collect()]
 
-    return dict(zip(relations, map_concurrently(warehouse.spark, results_of, relations, threads)))
+    results = map_concurrently(warehouse.spark, results_of, relations, threads)
+    return dict(zip(relations, results, strict=True))

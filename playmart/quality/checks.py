@@ -166,32 +166,41 @@ def store_failures(read: Relations, relation: str, check: Check, store: TableSto
 
 
 def count_failures(
-    read: Relations, relation: str, checks: Sequence[Check], store: TableStore | None = None
+    read: Relations,
+    relation: str,
+    checks: Sequence[Check],
+    store: TableStore | None = None,
+    store_all: bool = False,
 ) -> DataFrame:
     """One row per check: ``relation``, ``check_name``, ``column_name`` and ``failures``.
 
-    All row checks share one scan. Given a ``store``, checks that keep their failures write them.
+    Given a ``store``, the checks that keep their failures write them there; with ``store_all``,
+    every check does. All other row checks share one scan.
     """
     rows = read(relation)
-    counts = []
-    if row_checks := [check for check in checks if isinstance(check, RowCheck)]:
-        tallies = F.array(*(check.tally() for check in row_checks)).alias("tallies")
-        results = fan_out(
-            _labels(relation, check) | {"failures": F.col("tallies")[index]}
-            for index, check in enumerate(row_checks)
-        )
-        counts.append(rows.where(any_violated(row_checks)).agg(tallies).select(results))
+    counts, in_one_scan = [], []
     for check in checks:
-        if isinstance(check, RowCheck):
-            continue
-        if store is not None and check.stored_as:
-            count = _counted(store_failures(read, relation, check, store))
+        if store is not None and (store_all or check.stored_as):
+            stored = store_failures(read, relation, check, store)
+            counts.append(_counted(stored).withColumns(_labels(relation, check)))
+        elif isinstance(check, RowCheck):
+            in_one_scan.append(check)
         else:
-            count = check.count(rows, read)
-        counts.append(count.withColumns(_labels(relation, check)))
+            counts.append(check.count(rows, read).withColumns(_labels(relation, check)))
+    if in_one_scan:
+        counts.append(_count_together(rows, relation, in_one_scan))
     return union_all(counts).select("relation", "check_name", "column_name", "failures")
 
 
+def _count_together(rows: DataFrame, relation: str, checks: Sequence[RowCheck]) -> DataFrame:
+    tallies = F.array(*(check.tally() for check in checks)).alias("tallies")
+    results = fan_out(
+        _labels(relation, check) | {"failures": F.col("tallies")[index]}
+        for index, check in enumerate(checks)
+    )
+    return rows.where(any_violated(checks)).agg(tallies).select(results)
+
+
 def _labels(relation: str, check: Check) -> dict[str, Column]:
     return {
         "relation": F.lit(relation),

@@ -1,4 +1,4 @@
-"""The ready-made queries by name."""
+"""The jobs and ready-made queries by name."""
 
 from collections.abc import Callable
 from importlib import import_module
@@ -6,8 +6,33 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.incremental.marts import DailyActivePlayers, EventFact, SessionFact
+from playmart.incremental.players import CurrentPlayers, PlayerHistory
+from playmart.streaming.counts import DailyActives, HourlyEventCounts
+from playmart.streaming.ingest import SourceChecks, StagedEvents
+from playmart.streaming.matching import EventSessionMatches
+from playmart.streaming.players import DeathStreaks, PlayerProgress, Visits
+
 Query = Callable[[SparkSession, str], DataFrame]
 
+INCREMENTAL_JOBS = {
+    "players": CurrentPlayers,
+    "players_history": PlayerHistory,
+    "fct_sessions": SessionFact,
+    "fct_game_events": EventFact,
+    "daily_active_players": DailyActivePlayers,
+}
+STREAM_JOBS = {
+    "stage_events": StagedEvents,
+    "source_checks": SourceChecks,
+    "event_counts_hourly": HourlyEventCounts,
+    "daily_active_players": DailyActives,
+    "event_session_match": EventSessionMatches,
+    "player_progress": PlayerProgress,
+    "sessions_from_events": Visits,
+    "death_streaks": DeathStreaks,
+}
+
 _PACKAGES = (
     "plans",
     "sources",

@@ -7,16 +7,14 @@ read as text and held to a strict rule instead. No record spans lines.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.concurrency import map_concurrently
 from playmart.operators.joins import lookup, without_keys
-from playmart.sources.schemas import RAW_TABLES, RawTable
+from playmart.sources.landing import Landing
+from playmart.sources.parquet import read_table
+from playmart.sources.schemas import LOADED_FILES, RAW_TABLES, REJECTED_LINES, RawTable
 from playmart.storage.scratch import materialize
-from playmart.storage.tables import TableStore
 
 LOADED = "loaded"
 HEADER = "header"
-REJECTED_LINES = "rejected_lines"
-LOADED_FILES = "loaded_files"
 
 _FILE = ["source_table", "file_name"]
 
@@ -25,9 +23,9 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
-def load_folder(folder: str, store: TableStore) -> DataFrame:
+def load_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Load the new files under ``folder/<raw table>/``; see :func:`load_lines`."""
-    return load_lines(read_lines(store.spark, folder), store)
+    return load_lines(read_lines(spark, folder), target)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,14 +56,16 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def load_lines(lines: DataFrame, store: TableStore) -> DataFrame:
+def load_lines(lines: DataFrame, target: str) -> DataFrame:
     """Append the records of files not loaded before to the raw tables, and set bad lines aside.
 
-    Records, rejected lines and the list of loaded files are committed together, so a rerun after a
-    crash loads nothing twice. Returns the new lines as :func:`parse_lines` judged them.
+    The target becomes a source for the warehouse. Records, rejected lines and the list of loaded
+    files land in it together, so a rerun after a crash loads nothing twice. Returns the new lines
+    as :func:`parse_lines` judged them.
     """
-    if LOADED_FILES in store:
-        lines = without_keys(lines, store.read(LOADED_FILES), _FILE)
+    landing = Landing(lines.sparkSession, target)
+    if LOADED_FILES in landing:
+        lines = without_keys(lines, read_table(lines.sparkSession, target, LOADED_FILES), _FILE)
     parsed = materialize(parse_lines(lines))
     status = F.col("status")
     outputs = {table.name: _records(parsed, table) for table in RAW_TABLES}
@@ -75,7 +75,7 @@ def load_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     outputs[LOADED_FILES] = parsed.groupBy(*_FILE).agg(
         F.count("*").alias("lines"), F.count_if(status == LOADED).alias("records")
     )
-    store.commit(*map_concurrently(store.spark, lambda name: store.append(name, outputs[name]), outputs))
+    landing.add(outputs)
     return parsed
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.sources.schemas import RawTable
+from playmart.sources.schemas import SCHEMAS, RawTable
 
 
 def table_path(source: str, name: str) -> str:
@@ -10,11 +10,27 @@ def table_path(source: str, name: str) -> str:
     return f"{str(source).rstrip('/')}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A table with its declared columns; any others in the files are not read."""
+    reader = spark.read.schema(SCHEMAS[name])
+    return reader.parquet(table_path(source, name), recursiveFileLookup=True)
+
+
 def read_raw(spark: SparkSession, source: str, table: RawTable) -> DataFrame:
-    """A raw table with its declared columns; any others in the files are not read."""
-    return spark.read.schema(table.schema).parquet(table_path(source, table.name))
+    """The rows of a raw table."""
+    return read_table(spark, source, table.name)
 
 
 def read_deliveries(spark: SparkSession, source: str, table: RawTable) -> DataFrame:
     """The records that reached the warehouse after a raw table was filled."""
-    return spark.read.schema(table.delivery_schema).parquet(table_path(source, table.deliveries))
+    return read_table(spark, source, table.deliveries)
+
+
+def read_arrivals(
+    spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The files that appear in a table's folder, oldest first, as a stream."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(table_path(source, name), recursiveFileLookup=True)

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.sources import csv_archive, csv_files, sampling
-from playmart.storage.scratch import scratch_folder, scratch_store
+from playmart.sources.parquet import read_table
+from playmart.sources.schemas import CSV_ARCHIVE
+from playmart.storage.scratch import scratch_folder
 
 
 def load_raw_csv(spark: SparkSession, source: str) -> DataFrame:
     """Restore the archived CSV exports, load them, and tell what became of each line."""
-    archive = csv_archive.read_archive(spark, source)
+    archive = read_table(spark, source, CSV_ARCHIVE)
     lines = csv_archive.restore_files(archive, scratch_folder(spark, "exports"))
-    account = csv_files.load_lines(lines, scratch_store(spark, "raw"))
+    account = csv_files.load_lines(lines, scratch_folder(spark, "raw"))
     return account.select("line_id", "source_table", "status", "fields")
 
 

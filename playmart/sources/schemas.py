@@ -75,3 +75,16 @@ RAW_EVENTS = RawTable(
     },
 )
 RAW_TABLES = (RAW_PLAYERS, RAW_SESSIONS, RAW_EVENTS)
+
+CSV_ARCHIVE = "csv_lines"
+REJECTED_LINES = "rejected_lines"
+LOADED_FILES = "loaded_files"
+
+_FILE = "source_table string, file_name string"
+SCHEMAS = {
+    **{table.name: table.schema for table in RAW_TABLES},
+    **{table.deliveries: table.delivery_schema for table in RAW_TABLES},
+    CSV_ARCHIVE: f"line_id bigint, {_FILE}, line_no int, line string",
+    REJECTED_LINES: f"{_FILE}, line_no bigint, reason string, line string",
+    LOADED_FILES: f"{_FILE}, lines bigint, records bigint",
+}

@@ -28,6 +28,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def make_subfolder(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._fs.mkdirs(self._entry(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))
@@ -57,7 +61,7 @@ class Folder:
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a new subfolder, give its path, and remove it afterwards."""
         name = f"temporary-{uuid4().hex}"
-        self._fs.mkdirs(self._entry(name))
+        self.make_subfolder(name)
         try:
             yield self.path(name)
         finally:

@@ -9,11 +9,11 @@ from playmart.concurrency import run_concurrently
 from playmart.functions.clock import HOUR, as_instant, date_of, duration, truncate
 from playmart.incremental.reports import LATE_AFTER_HOURS
 from playmart.models.daily import DAILY_SLICE, SEGMENT
-from playmart.models.staging import EVENTS, SESSIONS
+from playmart.models.staging import EVENTS, PLAYERS, SESSIONS
 from playmart.models.subsets import started_sessions
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.rows import fan_out
-from playmart.sources.schemas import RAW_EVENTS
+from playmart.sources.schemas import RAW_EVENTS, RAW_SESSIONS
 from playmart.storage.keyed import KeyedTable
 from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft
@@ -28,6 +28,7 @@ class HourlyEventCounts(StreamJob):
     the rows themselves, so the watermark drops nothing: it only frees the state of closed hours.
     """
 
+    follows = (RAW_EVENTS.deliveries,)
     tables = {
         "counts": "hour_start timestamp_ntz, event_name string, events bigint, players bigint",
         "set_aside": f"{RAW_EVENTS.delivery_schema}, reason string",
@@ -80,15 +81,15 @@ class DailyActives(StreamJob):
     """
 
     _SLICE = "session_date date, platform string, country_code string, difficulty_selected string"
+    follows = (RAW_SESSIONS.name,)
     tables = {
         "counts": f"{_SLICE}, active_players bigint, sessions bigint",
         "members": f"{_SLICE}, counted_as string, member string",
     }
     _COUNTED = {"active_players": "player_id", "sessions": "session_id"}
 
-    def __init__(self, spark: SparkSession, target: str, players: DataFrame) -> None:
-        super().__init__(spark, target)
-        self._segments = players.select("player_id", *SEGMENT).distinct()
+    def __init__(self, spark: SparkSession, source: str, target: str) -> None:
+        super().__init__(spark, source, target)
         self._counts = KeyedTable(self.store, "counts", DAILY_SLICE)
         self._seen = TimedLog(self.store, "members", "session_date")
 
@@ -98,7 +99,8 @@ class DailyActives(StreamJob):
     def _plan(self, raw_sessions: DataFrame) -> DataFrame:
         sessions = started_sessions(SESSIONS.stage(raw_sessions))
         dated = sessions.withColumn("session_date", date_of("session_start_at"))
-        return _members(lookup(dated, self._segments, ["player_id"]), DAILY_SLICE, self._COUNTED)
+        segments = PLAYERS.read(self.spark, self.source).select("player_id", *SEGMENT).distinct()
+        return _members(lookup(dated, segments, ["player_id"]), DAILY_SLICE, self._COUNTED)
 
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:
         newcomers = materialize(self._seen.unseen(batch, batch.columns))

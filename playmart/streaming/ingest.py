@@ -13,7 +13,8 @@ from playmart.operators.joins import having_keys, lookup, union_all
 from playmart.operators.rows import fan_out
 from playmart.quality.checks import Relationship, RowCheck
 from playmart.quality.suites import checks_of
-from playmart.sources.schemas import RAW_EVENTS
+from playmart.sources.parquet import read_deliveries, read_raw
+from playmart.sources.schemas import RAW_EVENTS, RAW_PLAYERS
 from playmart.storage.keyed import KeyedTable
 from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft
@@ -30,6 +31,7 @@ class StagedEvents(StreamJob):
     is the memory instead: a batch reads only the fingerprints of the periods that it has rows for.
     """
 
+    follows = (RAW_EVENTS.name,)
     tables = {
         "events": (
             "event_id string, player_id string, game_version string, properties string, "
@@ -65,6 +67,7 @@ class SourceChecks(StreamJob):
     check that more than ``alert_percent`` of a load's rows fail is marked and logged as an alert.
     """
 
+    follows = (RAW_EVENTS.deliveries,)
     tables = {
         "results": (
             "loaded_at timestamp_ntz, check_name string, column_name string, "
@@ -74,30 +77,24 @@ class SourceChecks(StreamJob):
     }
 
     def __init__(
-        self,
-        spark: SparkSession,
-        target: str,
-        raw_players: DataFrame,
-        player_deliveries: DataFrame,
-        alert_percent: float = 1,
+        self, spark: SparkSession, source: str, target: str, alert_percent: float = 1
     ) -> None:
-        super().__init__(spark, target)
+        super().__init__(spark, source, target)
         self._alert_percent = alert_percent
-        self._results = KeyedTable(self.store, "results", ["loaded_at", "check_name", "column_name"])
-        self._players = (
-            union_all([raw_players, player_deliveries])
-            .groupBy("player_id")
-            .agg(F.bool_or(F.isnull("loaded_at")).alias("in_raw"), F.min("loaded_at").alias("since"))
-        )
+        keys = ["loaded_at", "check_name", "column_name"]
+        self._results = KeyedTable(self.store, "results", keys)
 
     def result(self) -> DataFrame:
         too_many = F.col("failing_rows") * 100 > F.col("checked_rows") * self._alert_percent
         return self._results.read().withColumn("alert", too_many)
 
     def _plan(self, event_deliveries: DataFrame) -> DataFrame:
-        known = F.coalesce(F.col("in_raw") | (F.col("since") <= F.col("loaded_at")), F.lit(False))
-        return lookup(event_deliveries, self._players, ["player_id"]).select(
-            *event_deliveries.columns, (F.isnotnull("player_id") & ~known).alias("unknown_player")
+        rows = (read(self.spark, self.source, RAW_PLAYERS) for read in (read_raw, read_deliveries))
+        in_raw = F.bool_or(F.isnull("loaded_at")).alias("in_raw")
+        players = union_all(rows).groupBy("player_id").agg(in_raw, F.min("loaded_at").alias("since"))
+        unknown = F.expr("player_id IS NOT NULL AND (in_raw OR since <= loaded_at) IS NOT TRUE")
+        return lookup(event_deliveries, players, ["player_id"]).select(
+            *event_deliveries.columns, unknown.alias("unknown_player")
         )
 
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:

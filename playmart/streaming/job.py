@@ -6,34 +6,26 @@ from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from playmart.sources.parquet import read_arrivals
 from playmart.storage.scratch import materialize, temporary_scratch
 from playmart.storage.tables import Draft, TableStore
 
 
-def read_arrivals(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear at a path or glob, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
 class StreamJob(ABC):
-    """Keeps the ``tables`` in a target folder current from one or more streams.
+    """Keeps the ``tables`` in a target current from the tables of a source that it ``follows``.
 
-    A batch's changes are committed together with its number. Spark offers the last batch again after
-    a crash, and the number tells that it was applied, so no row is lost or doubled.
+    A batch's changes are committed together with its number. Spark offers the last batch again
+    after a crash, and the number tells that it was applied, so no row is lost or doubled.
     """
 
+    follows: ClassVar[Sequence[str]]
     tables: ClassVar[Mapping[str, str]]
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
+    def __init__(self, spark: SparkSession, source: str, target: str) -> None:
         self.spark = spark
+        self.source = source
         self.store = TableStore(spark, target)
         self.store.declare(self.tables)
 
@@ -43,28 +35,36 @@ class StreamJob(ABC):
 
     @abstractmethod
     def _plan(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The streaming part of the job, over one stream per followed table."""
 
     @abstractmethod
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:
         """Write the changes that one batch of the plan's output brings."""
 
-    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start, or resume where the job last stopped. ``trigger`` is passed on to Spark."""
+    def start(
+        self, inbox: str | None = None, files_per_batch: int | None = None, **trigger: Any
+    ) -> StreamingQuery:
+        """Start, or resume where the job last stopped. ``trigger`` is passed on to Spark.
+
+        The followed tables are read from ``inbox`` if their files do not arrive in the source.
+        """
+        streams = (
+            read_arrivals(self.spark, inbox or self.source, table, files_per_batch)
+            for table in self.follows
+        )
         writer = (
             self._plan(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.store.folder.path("checkpoint"))
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(self._apply_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, inbox: str | None = None, files_per_batch: int | None = None) -> None:
         """Process what has arrived so far, then stop."""
-        self.start(*streams, availableNow=True).awaitTermination()
+        self.start(inbox, files_per_batch, availableNow=True).awaitTermination()
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Commit one batch of the plan's output, unless that was done before."""
+    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(self.spark):
             # Even a repeated batch is computed, because Spark's own state must advance with it.
             rows = materialize(batch, self.spark)

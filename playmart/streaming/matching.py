@@ -30,6 +30,7 @@ class EventSessionMatches(StreamJob):
 
     _EVENT = ("event_delivery_id", "event_id", "player_id", "event_at")
     _MATCH = ("event_delivery_id", "session_delivery_id", "session_id")
+    follows = (EVENTS.raw.deliveries, SESSIONS.raw.deliveries)
     tables = {
         "events": "event_delivery_id bigint, event_id string, player_id string, event_at timestamp_ntz",
         "matches": "event_delivery_id bigint, session_delivery_id bigint, session_id string",

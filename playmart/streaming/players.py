@@ -29,6 +29,7 @@ class PlayerProgress(StreamJob):
     """A profile per player. Spark's state is one row per player, and repeats cannot change it."""
 
     output_mode = "update"
+    follows = (EVENTS.raw.name,)
     tables = {
         "profiles": (
             "player_id string, first_event_at timestamp_ntz, last_event_at timestamp_ntz, "
@@ -67,6 +68,7 @@ class Visits(StreamJob):
     """Each player's visits. New events extend or bridge stored visits; old ones are not reread."""
 
     _COUNTED = {"deaths": "player_died", "kills": "enemy_killed", "chapters_completed": "chapter_completed"}
+    follows = (EVENTS.raw.name,)
     tables = {
         "visits": (
             "player_id string, started_at timestamp_ntz, ended_at timestamp_ntz, "
@@ -113,6 +115,7 @@ class DeathStreaks(StreamJob):
     the players that it has events for.
     """
 
+    follows = (EVENTS.raw.name,)
     tables = {
         "streaks": (
             "player_id string, first_death_at timestamp_ntz, last_death_at timestamp_ntz, "

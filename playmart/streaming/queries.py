@@ -1,13 +1,7 @@
 """Ready-made queries that replay a source through a streaming job, with a stop and a restart."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.models.staging import PLAYERS
-from playmart.sources.parquet import read_deliveries, read_raw
-from playmart.sources.schemas import RAW_EVENTS, RAW_PLAYERS, RAW_SESSIONS
 from playmart.storage.scratch import scratch_folder
 from playmart.streaming import counts, ingest, matching, players
 from playmart.streaming.job import StreamJob
@@ -16,51 +10,43 @@ from playmart.streaming.replay import replay
 
 def stream_stage_events(spark: SparkSession, source: str) -> DataFrame:
     """Events staged as they arrive, without copies or unusable rows."""
-    return _replayed(ingest.StagedEvents, read_raw(spark, source, RAW_EVENTS))
+    return _replayed(ingest.StagedEvents, spark, source)
 
 
 def stream_source_checks(spark: SparkSession, source: str) -> DataFrame:
     """The row-level source checks of each load of events, with alerts."""
-    job = partial(
-        ingest.SourceChecks,
-        raw_players=read_raw(spark, source, RAW_PLAYERS),
-        player_deliveries=read_deliveries(spark, source, RAW_PLAYERS),
-    )
-    return _replayed(job, read_deliveries(spark, source, RAW_EVENTS))
+    return _replayed(ingest.SourceChecks, spark, source)
 
 
 def stream_event_counts_hourly(spark: SparkSession, source: str) -> DataFrame:
     """Hourly event and player counts of the deliveries that are on time."""
-    return _replayed(counts.HourlyEventCounts, read_deliveries(spark, source, RAW_EVENTS))
+    return _replayed(counts.HourlyEventCounts, spark, source)
 
 
 def stream_daily_active_players(spark: SparkSession, source: str) -> DataFrame:
     """Daily active players and sessions per slice, kept current as sessions arrive."""
-    job = partial(counts.DailyActives, players=PLAYERS.read(spark, source))
-    return _replayed(job, read_raw(spark, source, RAW_SESSIONS))
+    return _replayed(counts.DailyActives, spark, source)
 
 
 def stream_event_session_match(spark: SparkSession, source: str) -> DataFrame:
     """Delivered events matched to delivered sessions, whichever arrives first."""
-    tables = (read_deliveries(spark, source, table) for table in (RAW_EVENTS, RAW_SESSIONS))
-    return _replayed(matching.EventSessionMatches, *tables)
+    return _replayed(matching.EventSessionMatches, spark, source)
 
 
 def stream_player_progress(spark: SparkSession, source: str) -> DataFrame:
     """A live profile of each player's activity, progress and game version."""
-    return _replayed(players.PlayerProgress, read_raw(spark, source, RAW_EVENTS))
+    return _replayed(players.PlayerProgress, spark, source)
 
 
 def stream_sessions_from_events(spark: SparkSession, source: str) -> DataFrame:
     """Live visits, derived from the gaps between events."""
-    return _replayed(players.Visits, read_raw(spark, source, RAW_EVENTS))
+    return _replayed(players.Visits, spark, source)
 
 
 def stream_death_streaks(spark: SparkSession, source: str) -> DataFrame:
-    """Runs of three or more deaths without progress."""
-    return _replayed(players.DeathStreaks, read_raw(spark, source, RAW_EVENTS))
+    """Runs of three or more deaths without progress, a sign of frustration."""
+    return _replayed(players.DeathStreaks, spark, source)
 
 
-def _replayed(job: Callable[[SparkSession, str], StreamJob], *tables: DataFrame) -> DataFrame:
-    spark = tables[0].sparkSession
-    return replay(partial(job, spark, scratch_folder(spark, "stream")), *tables).result()
+def _replayed(kind: type[StreamJob], spark: SparkSession, source: str) -> DataFrame:
+    return replay(kind, spark, source, scratch_folder(spark, "stream")).result()

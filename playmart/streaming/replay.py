@@ -1,46 +1,44 @@
-"""Feeding stored tables to a streaming job, to backfill it or to try it out."""
+"""Feeding tables at rest to a streaming job, to backfill it or to try it out."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import map_concurrently
 from playmart.incremental.deliveries import increment_ends, loaded_by
+from playmart.sources.parquet import read_table, table_path
 from playmart.storage.files import Folder
-from playmart.storage.scratch import scratch_folder
-from playmart.streaming.job import StreamJob, read_arrivals
+from playmart.streaming.job import StreamJob
 
 
-def replay(open_job: Callable[[], StreamJob], *tables: DataFrame, waves: int = 2) -> StreamJob:
-    """Send every row of the tables to a job as files, in waves, stopping the job after each wave.
+def replay(
+    kind: type[StreamJob], spark: SparkSession, source: str, target: str, waves: int = 2
+) -> StreamJob:
+    """Send every row of a job's tables to it in waves, stopping and restarting it between them.
 
-    Tables of deliveries arrive in load order, any others in no order at all. ``open_job`` is called
-    for each wave and must open the same target. Returns the job after the last wave.
+    Deliveries arrive in load order, whatever the order of their files, and other rows in no order
+    at all. The target must be new. Returns the job, which can go on from ``<target>/inbox``.
     """
-    spark = tables[0].sparkSession
-    wave = _wave_of_row(tables, waves)
-
-    def lay_out(rows: DataFrame) -> Folder:
-        folder = Folder(spark, scratch_folder(spark, "replay"))
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(folder.path("waiting"))
-        return folder
-
-    folders = map_concurrently(spark, lay_out, tables)
-    streams = [
-        read_arrivals(spark, folder.path("arrived/*"), rows.schema)
-        for folder, rows in zip(folders, tables)
-    ]
+    inbox = Folder(spark, f"{target}/inbox")
+    tables = {name: read_table(spark, source, name) for name in kind.follows}
+    wave = _wave_of_row(tables.values(), waves)
+
+    def lay_out(name: str) -> None:
+        writer = tables[name].withColumn("wave", wave).write.partitionBy("wave")
+        writer.parquet(inbox.path(f"_waiting/{name}"))
+        inbox.make_subfolder(table_path(".", name))
+
+    map_concurrently(spark, lay_out, tables)
     for number in range(waves):
-        for folder in folders:
-            if f"wave={number}" in folder.names("waiting"):
-                folder.move(f"waiting/wave={number}", f"arrived/{number}")
-        job = open_job()
-        job.catch_up(*streams)
-    return job
+        for name in tables:
+            if f"wave={number}" in inbox.names(f"_waiting/{name}"):
+                inbox.move(f"_waiting/{name}/wave={number}", f"{table_path('.', name)}/{number}")
+        kind(spark, source, target).catch_up(inbox.location)
+    return kind(spark, source, target)
 
 
-def _wave_of_row(tables: Sequence[DataFrame], waves: int) -> Column:
+def _wave_of_row(tables: Collection[DataFrame], waves: int) -> Column:
     if all("loaded_at" in rows.columns for rows in tables):
         passed = ((~loaded_by(end)).cast("int") for end in increment_ends(tables, waves))
         return sum(passed, F.lit(0))

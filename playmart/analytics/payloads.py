@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import map_concurrently
 from playmart.functions.payload import EVENT_FIELDS, Kind, json_type, with_fields, with_members
-from playmart.functions.ratios import ratio
+from playmart.functions.ratios import ratio, sum_if
 from playmart.models.subsets import named
 from playmart.operators.joins import union_all
 from playmart.operators.rows import fan_out
@@ -14,6 +14,14 @@ from playmart.storage.tables import Draft, TableStore
 
 OTHER_EVENTS = "other_events"
 
+# The next number or escape-free text in an object. Each match must begin where the last one ended,
+# so matching stops at anything unusual and can neither mend nor break a payload.
+_KEY = r'[{,] ?"\w++": ?'
+_NEXT_PLAIN_VALUE = (
+    rf"\G(?<before>{_KEY}(?:(?:true|false|null){_KEY})*+)"
+    r'(?:(?<quote>")[^"\\\x00-\x1f]*+"|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}]))'
+)
+
 
 def write_typed_tables(events: DataFrame, store: TableStore) -> None:
     """Replace one table per event name, with the documented payload fields as typed columns.
@@ -56,19 +64,22 @@ def profile_typed_tables(store: TableStore) -> DataFrame:
 def schema_drift(events: DataFrame) -> DataFrame:
     """Per event name and game version, each top-level payload key with each JSON type it takes.
 
-    Payloads that are null or no JSON object show under a null key, as absent or invalid.
+    Payloads that are null or no JSON object show under a null key, as absent or invalid. Plain
+    values are blanked first, which leaves so few distinct payloads that parsing them costs nothing.
     """
     sender = ["event_name", "game_version"]
+    blanked = F.regexp_replace("properties", _NEXT_PLAIN_VALUE, "${before}${quote}0${quote}")
+    shapes = events.groupBy(*sender, blanked.alias("properties")).count()
+
     flaw = F.when(F.isnull("properties"), "absent").when(F.isnull("members"), "invalid")
-    keys = F.posexplode_outer(F.array_distinct(F.map_keys("members"))).alias("index", "field_name")
     # An empty object keeps one row, without a type, to count towards its sender's events.
+    keys = F.posexplode_outer(F.array_distinct(F.map_keys("members"))).alias("index", "field_name")
     entries = (
-        with_members(events)
-        .withColumn("flaw", flaw)
-        .select(*sender, "flaw", "members", keys)
-        .withColumn("json_type", F.coalesce("flaw", json_type(F.expr("members[field_name]"))))
+        with_members(shapes)
+        .select("*", keys)
+        .withColumn("json_type", F.coalesce(flaw, json_type(F.expr("members[field_name]"))))
     )
-    once_per_event = F.count_if(F.zeroifnull("index") == 0)
+    once_per_event = sum_if(F.zeroifnull("index") == 0, "count")
     events_of_sender = F.sum(once_per_event).over(Window.partitionBy(*sender))
     listed = F.create_map(
         *(F.lit(part) for name, fields in EVENT_FIELDS.items() for part in (name, list(fields)))
@@ -76,7 +87,7 @@ def schema_drift(events: DataFrame) -> DataFrame:
     documented = F.array_contains(listed[F.col("event_name")], F.col("field_name"))
     return (
         entries.groupBy(*sender, "field_name", "json_type")
-        .agg(F.count("*").alias("events"), ratio(F.count("*"), events_of_sender).alias("share"))
+        .agg(F.sum("count").alias("events"), ratio(F.sum("count"), events_of_sender).alias("share"))
         .dropna(subset="json_type")
         .withColumn("documented", F.coalesce(documented, F.lit(False)))
     )

@@ -10,6 +10,7 @@ from playmart.models.subsets import distinct_events, is_usable, placed_events
 from playmart.operators.joins import union_all
 from playmart.operators.running import Running, with_running
 from playmart.operators.span_sets import SpanSet
+from playmart.storage.scratch import materialize
 
 VISIT_GAP_SECONDS = 30 * MINUTE
 
@@ -48,8 +49,10 @@ def visits_against_sessions(
     distinct = distinct_events(placed_events(events))
     fragments = visit_fragments(distinct, {"events": F.count("*")}, gap_seconds)
     in_time = Window.partitionBy("player_id").orderBy("started_at")
-    visits = join_fragments(fragments, ["events"], gap_seconds).withColumns(
-        {"visit_no": F.row_number().over(in_time).cast("bigint"), "at": F.col("ended_at")}
+    visits = materialize(
+        join_fragments(fragments, ["events"], gap_seconds).withColumn(
+            "visit_no", F.row_number().over(in_time).cast("bigint")
+        )
     )
 
     # A visit meets a session exactly if, of the sessions begun by its end, one lasts to its start.
@@ -58,7 +61,7 @@ def visits_against_sessions(
     )
     is_visit = F.col("visit_no").isNotNull()
     timeline = with_running(
-        union_all([visits, starts]),
+        union_all([visits.withColumn("at", F.col("ended_at")), starts]),
         ["player_id"],
         order=["at", is_visit],
         chunk=tick("at", HOUR),

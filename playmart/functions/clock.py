@@ -26,11 +26,14 @@ _TIME_TEXT = (
     r"^ *(?!0000)(\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?|(?= *\z)))"
     r"(?:Z|[+-]\d\d:\d\d)? *\z"
 )
+# The usual spelling, which needs no capturing.
+_PLAIN_TIME_TEXT = r"^[12]\d{3}-\d\d-\d\d \d\d:\d\d:\d\d(?:\z|\.\d{1,6}\z)"
 
 
 def read_time_sql(text: str) -> str:
     """SQL that reads time text as the wall clock it shows; unreadable text gives null."""
-    return f"try_cast(nullif(regexp_extract({text}, r'{_TIME_TEXT}', 1), '') AS timestamp_ntz)"
+    shown = f"regexp_extract({text}, r'{_TIME_TEXT}', 1)"
+    return f"try_cast(if({text} RLIKE r'{_PLAIN_TIME_TEXT}', {text}, {shown}) AS timestamp_ntz)"
 
 
 def tick_sql(time: str, unit_seconds: int) -> str:

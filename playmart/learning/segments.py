@@ -4,7 +4,7 @@ from math import ceil
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playmart.functions.ratios import ratio
@@ -19,7 +19,7 @@ SHARES = {
 }
 
 _CENTRES = ", ".join(["segment int", *(f"{share} double" for share in SHARES)])
-_PLAYERS_PER_TASK = 200_000
+_POINTS_PER_TASK = 200_000
 
 
 def action_mix(events: DataFrame, min_actions: int = 10) -> DataFrame:
@@ -33,28 +33,27 @@ def action_mix(events: DataFrame, min_actions: int = 10) -> DataFrame:
 
 def find_centres(mixes: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     """The typical mix of each segment; fewer if there are fewer distinct mixes."""
-    tasks = ceil(mixes.count() / _PLAYERS_PER_TASK)
-    centres = []
-    if tasks:
-        # The seeding follows the layout of the rows, so that is made to depend on their values alone.
-        points = (
-            mixes.groupBy(*SHARES)
-            .count()
-            .repartition(tasks, *SHARES)
-            .sortWithinPartitions(*SHARES)
-            .withColumn("features", array_to_vector(F.array(*SHARES)))
-        )
-        learner = KMeans(k=segments, weightCol="count", seed=seed, initSteps=4, maxIter=200, tol=1e-5)
-        centres = sorted(centre.tolist() for centre in learner.fit(points).clusterCenters())
-    rows = [(segment, *centre) for segment, centre in enumerate(centres)]
+    points = mixes.groupBy(F.array(*SHARES).alias("point")).agg(F.count("*").alias("players"))
+    distinct = points.count()
+    if distinct <= segments:
+        centres = [row.point for row in points.collect()]
+    else:
+        # The seeding follows the layout of the rows, so that must depend on their values alone.
+        tasks = ceil(distinct / _POINTS_PER_TASK)
+        laid_out = points.repartition(tasks, "point").sortWithinPartitions("point")
+        learner = KMeans(k=segments, weightCol="players", seed=seed, initSteps=4, maxIter=200)
+        model = learner.fit(laid_out.withColumn("features", array_to_vector("point")))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    rows = [(segment, *centre) for segment, centre in enumerate(sorted(centres))]
     return constant_rows(mixes.sparkSession, rows, _CENTRES)
 
 
 def with_segment(mixes: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the ``segment`` whose centre, from :func:`find_centres`, is nearest to each mix."""
-    choices = [
-        F.struct(sum((F.col(share) - centre[share]) ** 2 for share in SHARES), F.lit(centre.segment))
-        for centre in centres.collect()
-    ]
+    choices = [F.struct(_distance(centre), F.lit(centre.segment)) for centre in centres.collect()]
     nearest = F.array_min(F.array(*choices).cast("array<struct<distance: double, segment: int>>"))
     return mixes.withColumn("segment", nearest["segment"])
+
+
+def _distance(centre: Row) -> Column:
+    return sum((F.col(share) - centre[share]) ** 2 for share in SHARES)

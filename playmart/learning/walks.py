@@ -14,15 +14,15 @@ from playmart.operators.rows import constant_rows
 from playmart.operators.running import Running, with_running
 from playmart.storage.scratch import materialize
 
-# A chain with up to this many kinds of move is solved as one system of equations.
-DIRECT_MOVES = 4_000
+# A chain with up to this many checkpoints is solved as one system of equations.
+DIRECT_CHECKPOINTS = 500
 TOLERANCE = 1e-10
 
 # Also the order of events at one instant.
 _STEPS = ("checkpoint_reached", "chapter_completed", "game_closed")
 
 
-def completion_odds(events: DataFrame, direct_moves: int = DIRECT_MOVES) -> DataFrame:
+def completion_odds(events: DataFrame, direct_checkpoints: int = DIRECT_CHECKPOINTS) -> DataFrame:
     """Per checkpoint, the chance that a walk from it completes a chapter before closing the game.
 
     From every checkpoint, the walk makes each move as often as all players together did.
@@ -30,11 +30,12 @@ def completion_odds(events: DataFrame, direct_moves: int = DIRECT_MOVES) -> Data
     moves = materialize(observed_moves(events))
     # Staying at a checkpoint only delays the outcome.
     onward = moves.where("NOT checkpoint_id <=> next_checkpoint")
-    if len(few := onward.take(direct_moves + 1)) <= direct_moves:
-        odds = constant_rows(events.sparkSession, _solved(few), "checkpoint_id string, odds double")
+    visits = moves.groupBy("checkpoint_id").agg(F.sum("moves").alias("visits"))
+    if visits.count() <= direct_checkpoints:
+        solution = _solved(onward.collect())
+        odds = constant_rows(events.sparkSession, solution, "checkpoint_id string, odds double")
     else:
         odds = _iterated(onward)
-    visits = moves.groupBy("checkpoint_id").agg(F.sum("moves").alias("visits"))
     return visits.join(odds, "checkpoint_id").select(
         "checkpoint_id", "visits", F.col("odds").alias("completion_probability")
     )

@@ -43,6 +43,7 @@ def with_running(
     ``chunk`` cuts a group into consecutive stretches, such as hours; it must never decrease along
     ``order``. Each chunk is a window partition of its own, opened by one extra row that sums up
     all the chunks before it. Only those summaries, one per chunk, are ordered across the group.
+    ``rows`` is read twice, so store it first if it is costly.
     """
     values = {name: as_column(measure.value) for name, measure in measures.items()}
     chunked = rows.withColumns({"_chunk": chunk, "_opening": F.lit(False), **values})

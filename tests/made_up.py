@@ -10,33 +10,42 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from playmart.functions.payload import EVENT_FIELDS, Kind
-from playmart.sources.schemas import RAW_TABLES
-
-_LOADER_FIELDS = [("delivery_id", pa.int64()), ("loaded_at", pa.timestamp("us"))]
-_SCHEMAS = {
-    "csv_lines": [
-        ("line_id", pa.int64()),
-        ("file_name", pa.string()),
-        ("source_table", pa.string()),
-        ("line_no", pa.int32()),
-        ("line", pa.string()),
-    ]
+from playmart.sources.schemas import RAW_TABLES, SCHEMAS
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "timestamp_ntz": pa.timestamp("us"),
 }
-for _table in RAW_TABLES:
-    _SCHEMAS[_table.name] = [(column, pa.string()) for column in _table.columns]
-    _SCHEMAS[_table.deliveries] = [*_LOADER_FIELDS, *_SCHEMAS[_table.name]]
+
+
+def write_file(path: Path, table: str, rows: Iterable[Sequence]) -> None:
+    """Write one Parquet file with rows of a declared table."""
+    columns = (column.split() for column in SCHEMAS[table].split(", "))
+    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_source(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write a source with the given rows per table name; the other tables are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, fields in _SCHEMAS.items():
-        schema = pa.schema(fields)
-        records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        write_file(folder / f"{name}.parquet", name, tables.get(name, ()))
     return str(folder)
 
 
+def at(text: str) -> datetime:
+    """A time written as in a raw table."""
+    return datetime.fromisoformat(text)
+
+
+def delivered(delivery_id: int, day_in_april: int, row: tuple) -> tuple:
+    """A raw row as part of a nightly load."""
+    return (delivery_id, datetime(2024, 4, day_in_april, 0, 30), *row)
+
+
 def player(player_id, first_seen="2024-02-05", country="US", language="en", difficulty="easy"):
     """A raw player row."""
     return (player_id, first_seen, country, language, difficulty)
@@ -78,12 +87,12 @@ class Tangle:
         self._random = random.Random(seed)
         self._pick = self._random.choice
 
-    def write(self, folder: Path) -> str:
+    def write(self, folder: Path, sessions: int = 150) -> str:
         """Write a whole source."""
         return write_source(
             folder,
             raw_players=self._with_copies(self._player() for _ in range(9)),
-            raw_sessions=self._with_copies(self._session(self.DAYS) for _ in range(150)),
+            raw_sessions=self._with_copies(self._session(self.DAYS) for _ in range(sessions)),
             raw_game_events=self._with_copies(self._event(self.DAYS) for _ in range(900)),
             player_deliveries=self._deliveries(20, lambda days: self._player()),
             session_deliveries=self._deliveries(70, self._session),

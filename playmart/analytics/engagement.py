@@ -7,7 +7,7 @@ in this module, however many sessions an account has.
 from datetime import date, timedelta
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import date_of, days_between, week_of
@@ -21,6 +21,7 @@ WEEK_DAYS = 7
 MONTH_DAYS = 30
 
 _CUBE_LETTERS = {"platform": "p", "country_code": "c", "difficulty_selected": "d"}
+_CUBE_COUNTS = {"active_players": "player_id", "sessions": "session_id"}
 
 
 def rolling_actives(sessions: DataFrame) -> DataFrame:
@@ -53,24 +54,41 @@ def weekly_cube(players: DataFrame, sessions: DataFrame) -> DataFrame:
     """Distinct players and sessions per week for every subset of platform, country and difficulty.
 
     ``level`` holds the subset's initials, which tells a null value from a dimension left out.
+
+    An id that occurs in just one of a week's finest cells adds 1 wherever that cell counts. So only
+    the few ids that span cells are carried into all eight groupings to be told apart there.
     """
+    weeks = started_sessions(sessions).withColumn("week_start", week_of("session_start_at"))
+    ids = fan_out({"kind": name, "id": F.col(column)} for name, column in _CUBE_COUNTS.items())
+    cells_of_id = F.count("*").over(Window.partitionBy("id", "kind", "week_start"))
+    cell = ["week_start", *_CUBE_LETTERS]
+    cells = (
+        lookup(weeks, players.select("player_id", *SEGMENT).distinct(), ["player_id"])
+        .select(*cell, ids)
+        .dropna(subset="id")
+        .distinct()
+        .withColumn("spanning_id", F.when(cells_of_id > 1, F.col("id")))
+        .groupBy(*cell, "kind", "spanning_id")
+        .count()
+    )
+
+    def distinct_ids(kind: str) -> Column:
+        of_kind, spanning = F.col("kind") == kind, F.col("spanning_id")
+        confined = sum_if(of_kind & spanning.isNull(), "count")
+        return (confined + F.count_distinct(F.when(of_kind, spanning))).alias(kind)
+
     subsets = [
         ["week_start", *subset]
         for size in range(len(_CUBE_LETTERS) + 1)
         for subset in combinations(_CUBE_LETTERS, size)
     ]
     initials = (F.when(F.grouping(name) == 0, letter) for name, letter in _CUBE_LETTERS.items())
-    level = F.concat_ws("", *initials)
-    weeks = started_sessions(sessions).withColumn("week_start", week_of("session_start_at"))
+    letters = F.concat_ws("", *initials)
+    level = F.when(letters == "", "all").otherwise(letters)
     return (
-        lookup(weeks, players.select("player_id", *SEGMENT).distinct(), ["player_id"])
-        .groupingSets(subsets, "week_start", *_CUBE_LETTERS)
-        .agg(
-            F.when(level == "", "all").otherwise(level).alias("level"),
-            F.count_distinct("player_id").alias("active_players"),
-            F.count_distinct("session_id").alias("sessions"),
-        )
-        .select("week_start", "level", *_CUBE_LETTERS, "active_players", "sessions")
+        cells.groupingSets(subsets, *cell)
+        .agg(level.alias("level"), *map(distinct_ids, _CUBE_COUNTS))
+        .select("week_start", "level", *_CUBE_LETTERS, *_CUBE_COUNTS)
     )
 
 

@@ -13,6 +13,7 @@ from playmart.analytics import (
     lifetimes,
     payloads,
     playtime,
+    repairs,
     sketches,
     visits,
 )
@@ -49,6 +50,16 @@ def sessions_merged(spark: SparkSession, source: str) -> DataFrame:
     return playtime.merged_spans(SESSIONS.read(spark, source))
 
 
+def session_overlap_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Each session that overlaps others, with how many, even where the pairs are too many to list."""
+    return repairs.overlap_counts(SESSIONS.read(spark, source))
+
+
+def session_end_estimates(spark: SparkSession, source: str) -> DataFrame:
+    """Sessions with a missing or absurd end, and the end that their events suggest."""
+    return repairs.estimated_ends(SESSIONS.read(spark, source), EVENTS.read(spark, source))
+
+
 def player_daily_playtime(spark: SparkSession, source: str) -> DataFrame:
     """True playtime per player and calendar day."""
     return playtime.daily_playtime(SESSIONS.read(spark, source))

@@ -56,8 +56,10 @@ def visits_against_sessions(
     )
 
     # A visit meets a session exactly if, of the sessions begun by its end, one lasts to its start.
-    starts = sessions.where(is_usable()).select(
-        "player_id", F.col("session_start_at").alias("at"), "session_end_at"
+    starts = (
+        sessions.where(is_usable())
+        .groupBy("player_id", F.col("session_start_at").alias("at"))
+        .agg(F.max("session_end_at").alias("session_end_at"))
     )
     is_visit = F.col("visit_no").isNotNull()
     timeline = with_running(

@@ -23,6 +23,7 @@ _TARGET = ("--target", {"required": True, "help": "the folder to write to"})
 _SELECT = ("--select", {"nargs": "+", "help": "models, or staging, marts, core or analytics"})
 _AS_OF = ("--as-of", {"type": datetime.fromisoformat, "help": "the time of recency; default now"})
 _THREADS = ("--threads", {"type": int, "default": DEFAULT_THREADS, "help": "jobs side by side"})
+_SCHEMA_PREFIX = ("--schema-prefix", {"default": "", "help": "for schema names, such as dev_"})
 _SEVERITY = ("--severity", {"choices": ("error", "warn"), "default": "error"})
 _STORE_FAILURES = ("--store-failures", {"action": "store_true", "help": "keep all failing rows"})
 _EXPORTS = ("--exports", {"required": True, "help": "a folder of CSV files for each raw table"})
@@ -31,7 +32,7 @@ _SEED = ("--seed", {"type": int, "default": sampling.DEFAULT_SEED})
 _THROUGH = ("--through", {"type": datetime.fromisoformat, "help": "the last load to apply"})
 _EVERY = ("--every", {"help": "keep running at this interval, such as '10 minutes'"})
 _FILES = ("--files-per-batch", {"type": int})
-_OUTPUT = ("--output", {"help": "a new Parquet folder for the result; default: show its top"})
+_OUTPUT = ("--output", {"help": "a new Parquet folder for the result"})
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -44,26 +45,26 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: Namespace) -> bool:
     """Build all models, or the selected ones, without checks."""
-    warehouse = Warehouse(spark, options.source, options.target)
+    warehouse = _warehouse(spark, options)
     return _print_statuses(refresh.run(warehouse, options.as_of, options.select, options.threads))
 
 
 def _resume(spark: SparkSession, options: Namespace) -> bool:
     """Finish a run that stopped midway."""
-    warehouse = Warehouse(spark, options.source, options.target)
+    warehouse = _warehouse(spark, options)
     return _print_statuses(refresh.resume(warehouse, options.threads))
 
 
 def _build(spark: SparkSession, options: Namespace) -> bool:
     """Build all models, checking each layer before the next."""
-    warehouse = Warehouse(spark, options.source, options.target)
+    warehouse = _warehouse(spark, options)
     severity = validation.Severity(options.severity)
     return _print_report(validation.build(warehouse, options.as_of, severity, options.threads))
 
 
 def _test(spark: SparkSession, options: Namespace) -> bool:
     """Run all declared checks on a built warehouse."""
-    warehouse = Warehouse(spark, options.source, options.target)
+    warehouse = _warehouse(spark, options)
     return _print_report(validation.validate(warehouse, options.threads, options.store_failures))
 
 
@@ -100,6 +101,8 @@ def _catch_up(spark: SparkSession, options: Namespace) -> bool:
     """Apply new deliveries to a stored table."""
     job = INCREMENTAL_JOBS[options.job](spark, options.source, options.target)
     print("applied new loads" if job.catch_up(options.through) else "no new loads")
+    if options.output:
+        job.result().write.parquet(options.output)
     return True
 
 
@@ -108,11 +111,13 @@ def _stream(spark: SparkSession, options: Namespace) -> bool:
     job = STREAM_JOBS[options.job](spark, options.source, options.target)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.start(files_per_batch=options.files_per_batch, **trigger).awaitTermination()
+    if options.output:
+        job.result().write.parquet(options.output)
     return True
 
 
 def _query(spark: SparkSession, options: Namespace) -> bool:
-    """Run a ready-made query."""
+    """Run a ready-made query, and write its result or show the first rows."""
     result = ready_made_queries()[options.name](spark, options.source)
     if options.output:
         result.write.parquet(options.output)
@@ -121,22 +126,31 @@ def _query(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
+def _unused(spark: SparkSession, options: Namespace) -> bool:
+    """List the folders of a target that no table uses any more. Nothing is removed."""
+    for folder in TableStore(spark, options.target).unused_folders():
+        print(folder)
+    return True
+
+
 def _parser() -> ArgumentParser:
+    warehouse = [_SOURCE, _TARGET, _SCHEMA_PREFIX, _THREADS]
     incremental = ("job", {"choices": INCREMENTAL_JOBS})
     streaming = ("job", {"choices": STREAM_JOBS})
     query = ("name", {"choices": ready_made_queries(), "metavar": "name", "help": "%(choices)s"})
     commands: dict[str, tuple[Command, list]] = {
-        "run": (_run, [_SOURCE, _TARGET, _SELECT, _AS_OF, _THREADS]),
-        "resume": (_resume, [_SOURCE, _TARGET, _THREADS]),
-        "build": (_build, [_SOURCE, _TARGET, _SEVERITY, _AS_OF, _THREADS]),
-        "test": (_test, [_SOURCE, _TARGET, _STORE_FAILURES, _THREADS]),
+        "run": (_run, [*warehouse, _SELECT, _AS_OF]),
+        "resume": (_resume, warehouse),
+        "build": (_build, [*warehouse, _SEVERITY, _AS_OF]),
+        "test": (_test, [*warehouse, _STORE_FAILURES]),
         "explain": (_explain, [_SOURCE, _SELECT]),
         "load-csv": (_load_csv, [_EXPORTS, _TARGET]),
         "sample": (_sample, [_SOURCE, _TARGET, _FRACTION, _SEED]),
         "quarantine": (_quarantine, [_SOURCE, _TARGET]),
-        "catch-up": (_catch_up, [incremental, _SOURCE, _TARGET, _THROUGH]),
-        "stream": (_stream, [streaming, _SOURCE, _TARGET, _EVERY, _FILES]),
+        "catch-up": (_catch_up, [incremental, _SOURCE, _TARGET, _THROUGH, _OUTPUT]),
+        "stream": (_stream, [streaming, _SOURCE, _TARGET, _EVERY, _FILES, _OUTPUT]),
         "query": (_query, [query, _SOURCE, _OUTPUT]),
+        "unused": (_unused, [_TARGET]),
     }
     parser = ArgumentParser(prog="playmart", description="A warehouse for video-game telemetry.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -148,6 +162,10 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.source, options.target, schema_prefix=options.schema_prefix)
+
+
 def _print_statuses(statuses: Mapping[str, str]) -> bool:
     for model, status in statuses.items():
         print(f"{model}: {status}")

@@ -69,6 +69,13 @@ class Merge:
         self.latest = materialize(last_delivered(step.delivered, [step.id_column]))
         self._step = step
 
+    @property
+    def before(self) -> DataFrame:
+        """The whole table before the step."""
+        step = self._step
+        earlier = step.delivered.where(loaded_by(step.applied))
+        return merge_deliveries(self.raw, earlier, step.id_column)
+
     @property
     def merged(self) -> DataFrame:
         """The whole table after the step."""
@@ -91,9 +98,7 @@ class Merge:
     @property
     def outgoing(self) -> DataFrame:
         """The rows that the step replaces."""
-        step = self._step
-        earlier = self._with_incoming_ids(step.delivered.where(loaded_by(step.applied)))
-        return merge_deliveries(self._with_incoming_ids(self.raw), earlier, step.id_column)
+        return self._with_incoming_ids(self.before)
 
     @property
     def versions(self) -> DataFrame:

@@ -4,6 +4,8 @@ A step works out which keys its deliveries can affect, recomputes those with the
 the full refresh, and writes nothing else.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from playmart.concurrency import map_concurrently
 from playmart.functions.clock import date_of
 from playmart.incremental.deliveries import Increment, Merge
 from playmart.incremental.job import IncrementalJob
-from playmart.models import attribution, core, daily
+from playmart.models import attribution, cohorts, core, daily
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS
 from playmart.operators.joins import having_keys, lookup, union_all
 from playmart.storage.scratch import materialize
@@ -34,13 +36,11 @@ class SessionFact(IncrementalJob):
 
     def _apply(self, *steps: Increment) -> list[Draft]:
         sessions, events = map_concurrently(self.spark, Merge, steps)
-        merged = sessions.merged
-        holders = _during(merged, _SESSION_TIME, _periods(events.versions, _EVENT_TIME))
+        changed = union_all([sessions.incoming, _holders_of_changes(sessions, events)])
         # Rows without an id never count events, and no delivery replaces them.
-        ids = union_all([holders, sessions.incoming]).dropna(subset="session_id")
-        affected = materialize(having_keys(merged, ids, self.keys))
-        nearby = _during(events.raw, _EVENT_TIME, _periods(affected, _SESSION_TIME))
-        return self._table.upsert(self._compute(affected, events.onto(nearby)))
+        ids = changed.dropna(subset="session_id")
+        affected = materialize(having_keys(sessions.merged, ids, self.keys))
+        return self._table.upsert(self._compute(affected, _events_around(affected, events)))
 
 
 class EventFact(IncrementalJob):
@@ -85,15 +85,109 @@ class DailyActivePlayers(IncrementalJob):
 
     def _apply(self, *steps: Increment) -> list[Draft]:
         players, sessions = map_concurrently(self.spark, Merge, steps)
-        day = date_of("session_start_at").alias("session_date")
-        merged = sessions.merged
-        reassigned = having_keys(merged, _resegmented(players), ["player_id"])
-        moved = union_all([sessions.outgoing, sessions.incoming, reassigned])
-        dates = materialize(moved.select(day).distinct())
-        affected = having_keys(merged.select("*", day), dates, self.keys)
+        dates, affected = _affected_days(players, sessions)
         return self._table.upsert(self._compute(players.merged, affected), removed=dates)
 
 
+class SessionFunnel(IncrementalJob):
+    """The funnel mart. Like the daily-active mart, but changed events affect their dates too."""
+
+    follows = (PLAYERS, SESSIONS, EVENTS)
+    table = "marts.funnel_sessions"
+    keys = ("session_date",)
+
+    def _compute(self, players: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
+        flags = daily.step_flags(sessions, attribution.event_tallies(sessions, events))
+        return daily.session_funnel(players, flags)
+
+    def _apply(self, *steps: Increment) -> list[Draft]:
+        players, sessions, events = map_concurrently(self.spark, Merge, steps)
+        dates, affected = _affected_days(players, sessions, _holders_of_changes(sessions, events))
+        affected = materialize(affected)
+        rows = self._compute(players.merged, affected, _events_around(affected, events))
+        return self._table.upsert(rows, removed=dates)
+
+
+class PlayerDimension(IncrementalJob):
+    """The player dimension. A step recomputes the players who or whose sessions were delivered.
+
+    Recency changes for everyone every day, so it is not stored but added on reading.
+    """
+
+    follows = (PLAYERS, SESSIONS)
+    table = "marts.dim_players"
+    keys = ("player_id",)
+
+    def result(self, as_of: datetime | None = None) -> DataFrame:
+        return core.with_recency(super().result(), as_of or datetime.now())
+
+    def _compute(self, players: DataFrame, sessions: DataFrame) -> DataFrame:
+        return core.player_lifetimes(players, sessions)
+
+    def _apply(self, *steps: Increment) -> list[Draft]:
+        merges = map_concurrently(self.spark, Merge, steps)
+        affected = _affected_players(*merges)
+        theirs = (lookup(table.merged, affected, self.keys, "semi") for table in merges)
+        return self._table.upsert(self._compute(*theirs))
+
+
+class Retention(IncrementalJob):
+    """The retention mart, read from stored counts of each cohort's daily active players.
+
+    Nearly every cohort has someone active in every load, so cohorts are not recomputed. A step
+    takes what its players had contributed out of the counts, and puts in what they contribute now.
+    """
+
+    follows = (PLAYERS, SESSIONS)
+    table = "marts.cohort_days"
+    keys = (*cohorts.COHORT, "days_since_cohort")
+
+    def result(self) -> DataFrame:
+        return cohorts.retention_from_first_active_day(super().result().where("active_players > 0"))
+
+    def _compute(self, players: DataFrame, sessions: DataFrame) -> DataFrame:
+        return cohorts.cohort_days(players, sessions)
+
+    def _apply(self, *steps: Increment) -> list[Draft]:
+        players, sessions = map_concurrently(self.spark, Merge, steps)
+        affected = _affected_players(players, sessions)
+
+        def contribution(sign: int, *tables: DataFrame) -> DataFrame:
+            days = self._compute(*(lookup(t, affected, ["player_id"], "semi") for t in tables))
+            return days.withColumn("active_players", F.col("active_players") * sign)
+
+        withdrawn = contribution(-1, players.before, sessions.before)
+        added = contribution(1, players.merged, sessions.merged)
+        return self._table.add(withdrawn.unionByName(added))
+
+
+def _affected_players(players: Merge, sessions: Merge) -> DataFrame:
+    changed = union_all([players.incoming, sessions.versions])
+    return materialize(changed.select("player_id").distinct())
+
+
+def _affected_days(
+    players: Merge, sessions: Merge, *other_sessions: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The start dates of sessions that changed or changed slice, and all sessions of those dates."""
+    day = date_of("session_start_at").alias("session_date")
+    merged = sessions.merged
+    reassigned = having_keys(merged, _resegmented(players), ["player_id"])
+    moved = union_all([sessions.outgoing, sessions.incoming, reassigned, *other_sessions])
+    dates = materialize(moved.select(day).distinct())
+    return dates, having_keys(merged.select("*", day), dates, dates.columns).drop("session_date")
+
+
+def _holders_of_changes(sessions: Merge, events: Merge) -> DataFrame:
+    """The sessions that may gain or lose an event in the step."""
+    return _during(sessions.merged, _SESSION_TIME, _periods(events.versions, _EVENT_TIME))
+
+
+def _events_around(sessions: DataFrame, events: Merge) -> DataFrame:
+    """The current events, less the raw ones that none of the sessions can hold."""
+    return events.onto(_during(events.raw, _EVENT_TIME, _periods(sessions, _SESSION_TIME)))
+
+
 def _periods(rows: DataFrame, times: tuple[str, str]) -> DataFrame:
     """The time that rows cover, as at most one period per player and day, however many they are."""
     first, last = times

@@ -1,39 +1,58 @@
 """Ready-made queries over a source's deliveries. The jobs run on a scratch target."""
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.incremental import marts, players, reports
 from playmart.incremental.job import IncrementalJob
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS
-from playmart.period import LAST_DAY
+from playmart.period import AS_OF, LAST_DAY
 from playmart.storage.scratch import scratch_folder
 
 INCREMENTS = 2
 
+Job = TypeVar("Job", bound=IncrementalJob)
+
 
 def players_upsert(spark: SparkSession, source: str) -> DataFrame:
     """The current row of each player after all deliveries."""
-    return _caught_up(players.CurrentPlayers, spark, source)
+    return _caught_up(players.CurrentPlayers, spark, source).result()
 
 
 def players_history(spark: SparkSession, source: str) -> DataFrame:
     """Every version of each player's settings, with its period of validity."""
-    return _caught_up(players.PlayerHistory, spark, source)
+    return _caught_up(players.PlayerHistory, spark, source).result()
 
 
 def fct_sessions_incremental(spark: SparkSession, source: str) -> DataFrame:
     """The session fact, built from the raw tables and then kept current."""
-    return _caught_up(marts.SessionFact, spark, source)
+    return _caught_up(marts.SessionFact, spark, source).result()
 
 
 def fct_game_events_incremental(spark: SparkSession, source: str) -> DataFrame:
     """The event fact, built from the raw tables and then kept current."""
-    return _caught_up(marts.EventFact, spark, source)
+    return _caught_up(marts.EventFact, spark, source).result()
 
 
 def daily_active_players_incremental(spark: SparkSession, source: str) -> DataFrame:
     """The daily-active mart, built from the raw tables and then refreshed date by date."""
-    return _caught_up(marts.DailyActivePlayers, spark, source)
+    return _caught_up(marts.DailyActivePlayers, spark, source).result()
+
+
+def dim_players_incremental(spark: SparkSession, source: str) -> DataFrame:
+    """The player dimension, built from the raw tables and then refreshed player by player."""
+    return _caught_up(marts.PlayerDimension, spark, source).result(AS_OF)
+
+
+def funnel_sessions_incremental(spark: SparkSession, source: str) -> DataFrame:
+    """The funnel mart, built from the raw tables and then refreshed date by date."""
+    return _caught_up(marts.SessionFunnel, spark, source).result()
+
+
+def retention_incremental(spark: SparkSession, source: str) -> DataFrame:
+    """The retention mart, built from the raw tables and then adjusted for changed players."""
+    return _caught_up(marts.Retention, spark, source).result()
 
 
 def sessions_point_in_time(spark: SparkSession, source: str) -> DataFrame:
@@ -66,7 +85,7 @@ def delivery_lateness(spark: SparkSession, source: str) -> DataFrame:
     return reports.lateness(timed)
 
 
-def _caught_up(kind: type[IncrementalJob], spark: SparkSession, source: str) -> DataFrame:
+def _caught_up(kind: type[Job], spark: SparkSession, source: str) -> Job:
     job = kind(spark, source, scratch_folder(spark, "incremental"))
     job.catch_up_in_steps(INCREMENTS)
-    return job.result()
+    return job

@@ -1,6 +1 @@
-WITH merged_players AS ${merged(raw_players, player_deliveries, player_id)},
-    merged_sessions AS ${merged(raw_sessions, session_deliveries, session_id)}
-SELECT * FROM (
-    WITH raw_players AS (FROM merged_players), raw_sessions AS (FROM merged_sessions)
-    FROM ${daily_active_players}
-)
+SELECT * FROM ${after_deliveries(daily_active_players)}

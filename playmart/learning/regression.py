@@ -12,7 +12,7 @@ from playmart.operators.rows import constant_rows
 from playmart.storage.scratch import materialize
 
 _RIDGE = 1e-4
-_PRIOR_WEIGHT = 0.1
+_PRIOR_WEIGHT = 0.05
 
 
 @dataclass(frozen=True)
@@ -30,13 +30,13 @@ class Regression:
     def fit(self, examples: DataFrame) -> GeneralizedLinearRegressionModel:
         """Learn from the examples.
 
-        A faint prior, one example each of 0 and 1, keeps the fit finite when there are no examples
-        or all have the same outcome.
+        A faint prior of four balanced examples keeps the fit finite when there are no others, all
+        have the same outcome, or a feature never varies.
         """
-        origin = [0.0] * len(self.features)
+        width, bits = len(self.features), (0.0, 1.0)
         prior = constant_rows(
             examples.sparkSession,
-            [(origin, label, _PRIOR_WEIGHT) for label in (0.0, 1.0)],
+            [([value] * width, label, _PRIOR_WEIGHT) for value in bits for label in bits],
             "features array<double>, label double, weight double",
         )
         rows = examples.select(

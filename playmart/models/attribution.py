@@ -6,6 +6,8 @@ Both ends of a session are inclusive, and the platform is ignored.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.payload import EVENT_NAMES
+from playmart.models.subsets import named
 from playmart.operators.span_join import SpanJoin
 
 EVENT_IN_SESSION = SpanJoin(
@@ -38,16 +40,25 @@ def with_first_session(sessions: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def event_tallies(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """Partial counts (``points``, ``first_at``, ``last_at``) per session row and event name.
+    """Partial tallies of each session row's events, to be combined with sum, min and max.
 
-    An event counts in every session that holds it, and once for each copy of the session's row.
+    ``events`` counts them all, from ``first_at`` to ``last_at``. Each documented event name has a
+    count column of its own, and any other name has rows of its own under ``other_name``. An event
+    counts in every session that holds it, and once for each copy of the session's row.
     """
-    return EVENT_IN_SESSION.tally(events, sessions, ["event_name"])
+    return EVENT_IN_SESSION.tally(events, sessions, labels=["event_name"]).select(
+        *sessions.columns,
+        F.when(~named(*EVENT_NAMES), F.col("event_name")).alias("other_name"),
+        "first_at",
+        "last_at",
+        F.col("points").alias("events"),
+        *(F.expr(f"if(event_name = '{name}', points, 0) AS {name}") for name in EVENT_NAMES),
+    )
 
 
 def combined(tallies: DataFrame) -> DataFrame:
-    """The same tallies in the fewest rows, for storing."""
-    measures = {"points": F.sum, "first_at": F.min, "last_at": F.max}
+    """The same tallies in the fewest rows, about one per session, for storing."""
+    measures = {"first_at": F.min, "last_at": F.max} | dict.fromkeys(["events", *EVENT_NAMES], F.sum)
     grain = [name for name in tallies.columns if name not in measures]
     return tallies.groupBy(*grain).agg(
         *(combine(name).alias(name) for name, combine in measures.items())

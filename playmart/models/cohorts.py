@@ -25,15 +25,20 @@ def cohort_activity(players: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def retention_from_first_active_day(players: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The days on which a cohort has fewer active players than on its first active day.
+def cohort_days(players: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The ``active_players`` of each cohort on each of its days with any."""
+    activity = cohort_activity(players, sessions)
+    return activity.groupBy(*COHORT, "days_since_cohort").agg(F.count("*").alias("active_players"))
+
+
+def retention_from_first_active_day(days: DataFrame) -> DataFrame:
+    """The :func:`cohort_days` with fewer active players than the cohort's first active day.
 
     ``cohort_size`` is the number active on that first day, not the number of members; see
     :func:`retention_of_whole_cohort` for that. Days at a rounded 100% or more are left out.
     """
     # The window holds one row per calendar day.
     by_day = Window.partitionBy(*COHORT).orderBy("days_since_cohort")
-    days = _active_players(players, sessions)
     sized = days.withColumn("cohort_size", F.first("active_players").over(by_day))
     return _with_rate(sized).where(F.col("retention_rate_pct") < 100)
 
@@ -47,7 +52,7 @@ def retention_of_whole_cohort(players: DataFrame, sessions: DataFrame) -> DataFr
         .withColumns({"days_since_cohort": F.lit(0), "active_players": F.lit(0)})
     )
     sized = (
-        union_all([_active_players(players, sessions), day_zero])
+        union_all([cohort_days(players, sessions), day_zero])
         .groupBy(*COHORT, "days_since_cohort")
         .agg(F.sum("active_players").alias("active_players"), F.max("cohort_size").alias("size"))
         .withColumn("cohort_size", F.max("size").over(Window.partitionBy(*COHORT)))
@@ -63,10 +68,5 @@ def _members(players: DataFrame) -> DataFrame:
     )
 
 
-def _active_players(players: DataFrame, sessions: DataFrame) -> DataFrame:
-    activity = cohort_activity(players, sessions)
-    return activity.groupBy(*COHORT, "days_since_cohort").agg(F.count("*").alias("active_players"))
-
-
 def _with_rate(days: DataFrame) -> DataFrame:
     return days.withColumn("retention_rate_pct", rounded_percent("active_players", "cohort_size"))

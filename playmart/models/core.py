@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import SECOND, date_of, days_between, tick
-from playmart.functions.identity import count_distinct_codes
 from playmart.functions.payload import EVENT_NAMES
-from playmart.functions.ratios import rounded_ratio, sum_if
+from playmart.functions.ratios import rounded_ratio
 from playmart.models.attribution import with_first_session
-from playmart.models.subsets import named
 from playmart.operators.joins import lookup
 from playmart.operators.rows import first_row, nulls_last
 
@@ -24,7 +22,12 @@ _COUNTED_EVENTS = {
 
 
 def player_dimension(players: DataFrame, sessions: DataFrame, as_of: datetime) -> DataFrame:
-    """Each player row with lifetime session totals, and its recency in days before ``as_of``.
+    """Each player row with lifetime session totals, and its recency in days before ``as_of``."""
+    return with_recency(player_lifetimes(players, sessions), as_of)
+
+
+def player_lifetimes(players: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each player row with its session totals.
 
     Totals are 0 for a player who never played; the mean and the session times are null.
     """
@@ -36,12 +39,17 @@ def player_dimension(players: DataFrame, sessions: DataFrame, as_of: datetime) -
         F.sum("session_duration_minutes").alias("total_playtime_minutes"),
         F.count_distinct(date_of("session_start_at")).alias("active_days"),
     )
+    totals = ["total_sessions", "total_playtime_minutes", "active_days"]
+    return lookup(players, lifetimes, ["player_id"]).fillna(0, totals)
+
+
+def with_recency(lifetimes: DataFrame, as_of: datetime) -> DataFrame:
+    """Add the days from a player's first contact and last session to ``as_of``."""
     today = F.lit(as_of.date())
-    return (
-        lookup(players, lifetimes, ["player_id"])
-        .fillna(0, ["total_sessions", "total_playtime_minutes", "active_days"])
-        .withColumn("days_since_first_seen", days_between("first_seen_at", today))
-        .withColumn("days_since_last_session", days_between("last_session_at", today))
+    return lifetimes.select(
+        "*",
+        days_between("first_seen_at", today).alias("days_since_first_seen"),
+        days_between("last_session_at", today).alias("days_since_last_session"),
     )
 
 
@@ -56,12 +64,13 @@ def session_fact(players: DataFrame, sessions: DataFrame, tallies: DataFrame) ->
     ``tallies`` come from :func:`~playmart.models.attribution.event_tallies`. They are pooled by
     session id, so rows that share an id share their counts, and a row without an id has none.
     """
+    documented_types = F.expr(" + ".join(f"int(sum({name}) > 0)" for name in EVENT_NAMES))
     counts = tallies.groupBy("session_id").agg(
-        count_distinct_codes("event_name", EVENT_NAMES).alias("unique_event_types"),
+        (documented_types + F.count_distinct("other_name")).alias("unique_event_types"),
         F.min("first_at").alias("first_event_at"),
         F.max("last_at").alias("last_event_at"),
-        F.sum("points").alias("total_events"),
-        *(sum_if(named(event), "points").alias(name) for name, event in _COUNTED_EVENTS.items()),
+        F.sum("events").alias("total_events"),
+        *(F.sum(event).alias(name) for name, event in _COUNTED_EVENTS.items()),
     )
     minutes = F.col("session_duration_minutes")
     pace = F.when(minutes > 0, rounded_ratio("total_events", minutes)).otherwise(0.0)

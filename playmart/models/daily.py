@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import date_of
 from playmart.functions.ratios import rounded_percent, rounded_ratio, sum_if
-from playmart.models.subsets import named
 from playmart.operators.joins import lookup, union_all
 
 SEGMENT = ("country_code", "difficulty_selected")
@@ -56,7 +55,7 @@ def step_flags(sessions: DataFrame, tallies: DataFrame) -> DataFrame:
     ``tallies`` come from :func:`~playmart.models.attribution.event_tallies`. Stacking the sessions
     under them keeps those without events, at no cost of a join.
     """
-    events = {step: sum_if(named(step), "points") for step in FUNNEL_STEPS}
+    events = {step: F.zeroifnull(F.sum(step)) for step in FUNNEL_STEPS}
     counted = {"game_started": "game_started", **_REPEATED_STEPS}
     return (
         union_all([tallies, sessions])

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -21,17 +22,17 @@ class MartInputs:
     as_of: datetime
     shared_tallies: DataFrame | None = None
 
-    @property
+    @cached_property
     def players(self) -> DataFrame:
         """The staged players."""
         return self.read(PLAYERS.name)
 
-    @property
+    @cached_property
     def sessions(self) -> DataFrame:
         """The staged sessions."""
         return self.read(SESSIONS.name)
 
-    @property
+    @cached_property
     def events(self) -> DataFrame:
         """The staged events."""
         return self.read(EVENTS.name)
@@ -72,16 +73,16 @@ class View:
 class Mart:
     """A model stored as a table.
 
-    A report has an ``order``: a date, newest first, then the rest. A fact's files are each sorted
-    by its ``time``, so that Parquet's statistics let a reader of one day skip the others.
+    Its files are each sorted by its ``time``, so that Parquet's statistics let a reader of one day
+    skip the others. A report is read newest first, and ``then_by`` other columns.
     """
 
     name: str
     group: str
     inputs: Sequence[str]
     compute: Callable[[MartInputs], DataFrame]
-    order: Sequence[str] = ()
-    time: str | None = None
+    time: str
+    then_by: Sequence[str] = ()
     uses_tallies: bool = False
     schema: str | None = "marts"
     materialized: ClassVar[str] = "table"
@@ -93,15 +94,13 @@ class Mart:
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """The mart's rows in reading order, with null as the largest value."""
-        if not self.order:
+        if not self.then_by:
             return rows
-        day, *others = self.order
-        return rows.orderBy(F.desc_nulls_first(day), *nulls_last(*others))
+        return rows.orderBy(F.desc_nulls_first(self.time), *nulls_last(*self.then_by))
 
     def rows_to_store(self, inputs: MartInputs) -> DataFrame:
         """The mart's rows, arranged for writing."""
-        rows = self.compute(inputs)
-        return rows.sortWithinPartitions(self.time) if self.time else self.in_order(rows)
+        return self.compute(inputs).sortWithinPartitions(self.time)
 
 
 Model = View | Mart
@@ -131,6 +130,7 @@ MARTS = (
         "core",
         _WITHOUT_EVENTS,
         lambda staged: core.player_dimension(staged.players, staged.sessions, staged.as_of),
+        time="first_seen_at",
     ),
     Mart(
         "funnel_sessions",
@@ -139,7 +139,8 @@ MARTS = (
         lambda staged: daily.session_funnel(
             staged.players, daily.step_flags(staged.sessions, staged.tallies)
         ),
-        order=daily.DAILY_SLICE,
+        time="session_date",
+        then_by=("platform", *daily.SEGMENT),
         uses_tallies=True,
     ),
     Mart(
@@ -147,14 +148,18 @@ MARTS = (
         "analytics",
         _WITHOUT_EVENTS,
         lambda staged: daily.daily_activity(staged.players, staged.sessions),
-        order=daily.DAILY_SLICE,
+        time="session_date",
+        then_by=("platform", *daily.SEGMENT),
     ),
     Mart(
         "retention",
         "analytics",
         _WITHOUT_EVENTS,
-        lambda staged: cohorts.retention_from_first_active_day(staged.players, staged.sessions),
-        order=("cohort_date", "days_since_cohort", *daily.SEGMENT),
+        lambda staged: cohorts.retention_from_first_active_day(
+            cohorts.cohort_days(staged.players, staged.sessions)
+        ),
+        time="cohort_date",
+        then_by=("days_since_cohort", *daily.SEGMENT),
     ),
 )
 MODELS: dict[str, Model] = {model.name: model for model in (*VIEWS, *MARTS)}

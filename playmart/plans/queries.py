@@ -75,8 +75,7 @@ def warehouse_resume(spark: SparkSession, source: str) -> DataFrame:
     abandoned = empty_warehouse(spark, source)
     attempt = refresh.Attempt.begin(abandoned, select_models(), AS_OF)
     attempt.build(select_models(["staging", "dim_players", "fct_sessions"]))
-    event_fact = MODELS["fct_game_events"]
-    attempt.write(event_fact, attempt.inputs_of([event_fact]))
+    attempt.write(MODELS["fct_game_events"])
 
     warehouse = Warehouse(spark, source, abandoned.store.folder.location)
     refresh.resume(warehouse)

@@ -1,7 +1,7 @@
 """The full refresh: building models in dependency order, and finishing a run that stopped."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,25 +101,25 @@ class Attempt:
                 self._publish(model)
         ready = [model for model in models if all(map(self.warehouse.has, model.inputs))]
         marts = [model for model in ready if isinstance(model, Mart)]
-        inputs = self.inputs_of(marts)
-        map_concurrently(
-            self.warehouse.spark,
-            lambda mart: self._publish(mart, self.write(mart, inputs)),
-            marts,
-            self.threads,
-        )
+        alone = [[mart] for mart in marts if not mart.uses_tallies]
+        together = [mart for mart in marts if mart.uses_tallies]
+        map_concurrently(self.warehouse.spark, self._build_marts, [together, *alone], self.threads)
         return {model.name: BUILT if model in ready else MISSING_INPUT for model in models}
 
-    def inputs_of(self, marts: Sequence[Mart]) -> MartInputs:
-        """The marts' inputs. Events are tallied per session once if several marts need that."""
-        inputs = MartInputs(self.warehouse.read, self.as_of)
-        if sum(mart.uses_tallies for mart in marts) > 1:
-            return replace(inputs, shared_tallies=materialize(combined(inputs.tallies)))
-        return inputs
-
-    def write(self, mart: Mart, inputs: MartInputs) -> Draft:
+    def write(self, mart: Mart, shared_tallies: DataFrame | None = None) -> Draft:
         """Compute a mart into the target, where no reader sees it yet."""
+        inputs = MartInputs(self.warehouse.read, self.as_of, shared_tallies)
         return self.warehouse.store.replace(mart.name, mart.rows_to_store(inputs))
 
+    def _build_marts(self, marts: Sequence[Mart]) -> None:
+        """Build one mart, or several from one tally of the events per session."""
+        inputs = MartInputs(self.warehouse.read, self.as_of)
+        shared_tallies = materialize(combined(inputs.tallies)) if len(marts) > 1 else None
+
+        def build(mart: Mart) -> None:
+            self._publish(mart, self.write(mart, shared_tallies))
+
+        map_concurrently(self.warehouse.spark, build, marts, self.threads)
+
     def _publish(self, model: Model, *drafts: Draft) -> None:
         self.warehouse.publish(model, *drafts, run=self.run, attempt=self.number)

@@ -12,8 +12,13 @@ from playmart.storage.scratch import scratch_folder
 
 
 def empty_warehouse(spark: SparkSession, source: str) -> Warehouse:
-    """A warehouse over ``source`` with a new target in the shared scratch folder."""
-    return Warehouse(spark, source, scratch_folder(spark, "warehouse"))
+    """A warehouse over ``source`` with a new target in the shared scratch folder.
+
+    Where the catalog outlives the session, it keeps clear of the names that others rely on.
+    """
+    private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    target = scratch_folder(spark, "warehouse")
+    return Warehouse(spark, source, target, schema_prefix="" if private else "scratch_")
 
 
 def scratch_warehouse(

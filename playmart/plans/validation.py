@@ -6,7 +6,7 @@ from datetime import datetime
 from enum import Enum
 
 from playmart.concurrency import DEFAULT_THREADS, map_concurrently
-from playmart.plans.project import MARTS, MODELS, VIEWS, select_models
+from playmart.plans.project import MARTS, MODELS, VIEWS
 from playmart.plans.refresh import Attempt
 from playmart.plans.warehouse import Warehouse
 from playmart.quality.checks import count_failures
@@ -86,7 +86,8 @@ def build(
     Under ``Severity.ERROR`` a model is skipped, and stays as it was in the target, unless all that
     it reads has passed. Under ``Severity.WARN`` everything is built.
     """
-    attempt = Attempt.begin(warehouse, select_models(), as_of, threads)
+    # No model is recorded as due, or resuming would build the skipped ones unchecked.
+    attempt = Attempt.begin(warehouse, [], as_of, threads)
     results = _check(warehouse, SOURCES, SOURCES, threads)
     for layer in (VIEWS, MARTS):
         so_far = Report(results, skipped=())

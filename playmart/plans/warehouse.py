@@ -23,16 +23,23 @@ class Warehouse:
 
     The target holds the lasting record of what is built. Opening it points the catalog's names,
     such as ``marts.retention``, at what it holds, so no metastore is needed between sessions. A
-    catalog therefore serves one target at a time: the one opened or published to last.
+    catalog therefore serves one target at a time: the one opened or published to last. Give other
+    targets a ``schema_prefix``, such as ``dev_``, to keep them apart.
     """
 
     def __init__(
-        self, spark: SparkSession, source: str, target: str, default_schema: str = "default"
+        self,
+        spark: SparkSession,
+        source: str,
+        target: str,
+        default_schema: str = "default",
+        schema_prefix: str = "",
     ) -> None:
         self.spark = spark
         self.source = Folder(spark, source).location
         self.store = TableStore(spark, target)
         self.default_schema = default_schema
+        self.schema_prefix = schema_prefix
         self._lock = RLock()
         self._schemas: set[str] = set()
         for name in self.built:
@@ -48,8 +55,8 @@ class Warehouse:
         return relation in _RAW_TABLES or relation in self.built
 
     def schema_of(self, model: Model) -> str:
-        """The model's own schema, exactly as given, or else the target's default."""
-        return model.schema or self.default_schema
+        """The model's own schema, or the target's default if it has none."""
+        return self.schema_prefix + (model.schema or self.default_schema)
 
     def read(self, relation: str) -> DataFrame:
         """The rows of a raw table or published model."""
@@ -79,7 +86,7 @@ class Warehouse:
         name = self._name_in(self.schema_of(model), model.name)
         if isinstance(model, View):
             raw = model.staging.raw
-            raw_name = self._name_in(RAW_SCHEMA, raw.name)
+            raw_name = self._name_in(self.schema_prefix + RAW_SCHEMA, raw.name)
             location = table_path(self.built[model.name]["source"], raw.name)
             catalog.point_table(self.spark, raw_name, StructType.fromDDL(raw.schema), location)
             catalog.define_view(self.spark, name, model.staging.view_sql(raw_name))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.models.core import player_dimension
 from playmart.models.staging import PLAYERS, SESSIONS, STAGING
+from playmart.operators.joins import union_all
 from playmart.period import AS_OF
 from playmart.plans.project import select_models
 from playmart.plans.scratch import scratch_warehouse
-from playmart.quality import quarantine, reports
+from playmart.quality import profile, quarantine, reports
 from playmart.quality.checks import Relations, store_failures
 from playmart.quality.suites import SESSION_OVERLAP
 from playmart.sources.parquet import read_raw
@@ -27,6 +28,11 @@ def source_checks(spark: SparkSession, source: str) -> DataFrame:
     return reports.failure_counts(_raw_and_staged(spark, source), _RAW)
 
 
+def source_profile(spark: SparkSession, source: str) -> DataFrame:
+    """The dirt in each raw column that no declared check looks for."""
+    return union_all(profile.column_profile(read_raw(spark, source, s.raw), s) for s in STAGING)
+
+
 def staging_checks(spark: SparkSession, source: str) -> DataFrame:
     """Failure counts of the checks on the staging models."""
     return reports.failure_counts(_raw_and_staged(spark, source), _STAGED)

@@ -6,7 +6,7 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.incremental.marts import DailyActivePlayers, EventFact, SessionFact
+from playmart.incremental import marts
 from playmart.incremental.players import CurrentPlayers, PlayerHistory
 from playmart.streaming.counts import DailyActives, HourlyEventCounts
 from playmart.streaming.ingest import SourceChecks, StagedEvents
@@ -18,9 +18,12 @@ Query = Callable[[SparkSession, str], DataFrame]
 INCREMENTAL_JOBS = {
     "players": CurrentPlayers,
     "players_history": PlayerHistory,
-    "fct_sessions": SessionFact,
-    "fct_game_events": EventFact,
-    "daily_active_players": DailyActivePlayers,
+    "dim_players": marts.PlayerDimension,
+    "fct_sessions": marts.SessionFact,
+    "fct_game_events": marts.EventFact,
+    "daily_active_players": marts.DailyActivePlayers,
+    "funnel_sessions": marts.SessionFunnel,
+    "retention": marts.Retention,
 }
 STREAM_JOBS = {
     "stage_events": StagedEvents,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import having_keys, lookup, union_all
+from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft, TableStore
 
 
@@ -50,8 +51,10 @@ class KeyedTable:
     def add(self, amounts: DataFrame) -> list[Draft]:
         """Write the rows that result from adding ``amounts`` to the stored ones with their keys."""
         sums = (F.sum(name).alias(name) for name in amounts.columns if name not in self.keys)
-        both = having_keys(self.read(), amounts, self.keys).unionByName(amounts)
-        return self.upsert(both.groupBy(*self.keys).agg(*sums))
+        if self.store.folders(self.name):
+            amounts = materialize(amounts)
+            amounts = having_keys(self.read(), amounts, self.keys).unionByName(amounts)
+        return self.upsert(amounts.groupBy(*self.keys).agg(*sums))
 
     @property
     def _log(self) -> str:

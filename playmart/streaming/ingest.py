@@ -89,34 +89,38 @@ class SourceChecks(StreamJob):
         return self._results.read().withColumn("alert", too_many)
 
     def _plan(self, event_deliveries: DataFrame) -> DataFrame:
-        rows = (read(self.spark, self.source, RAW_PLAYERS) for read in (read_raw, read_deliveries))
-        in_raw = F.bool_or(F.isnull("loaded_at")).alias("in_raw")
-        players = union_all(rows).groupBy("player_id").agg(in_raw, F.min("loaded_at").alias("since"))
-        unknown = F.expr("player_id IS NOT NULL AND (in_raw OR since <= loaded_at) IS NOT TRUE")
-        return lookup(event_deliveries, players, ["player_id"]).select(
-            *event_deliveries.columns, unknown.alias("unknown_player")
-        )
+        return event_deliveries
 
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:
         rules = [(check, check.violated()) for check in checks_of(RAW_EVENTS.name, RowCheck)]
         (relationship,) = checks_of(RAW_EVENTS.name, Relationship)
         verdicts = fan_out(
             {"check_name": check.name, "column_name": check.column, "violated": violated}
-            for check, violated in (*rules, (relationship, F.col("unknown_player")))
+            for check, violated in (*rules, (relationship, F.col("unknown")))
         )
-        judged = batch.select("*", verdicts).drop("unknown_player")
-        counts = judged.groupBy(*self._results.keys).agg(
+        flagged = lookup(batch, self._unknown_players(batch), ["player_id", "loaded_at"])
+        checked = flagged.select(*batch.columns, verdicts)
+        counts = checked.groupBy(*self._results.keys).agg(
             F.count("*").alias("checked_rows"), F.count_if("violated").alias("failing_rows")
         )
         results, failing = run_concurrently(
             self.spark,
-            lambda: self._results.add(materialize(counts)),
-            lambda: self.store.append("failing_rows", judged.where("violated").drop("violated")),
+            lambda: self._results.add(counts),
+            lambda: self.store.append("failing_rows", checked.where("violated").drop("violated")),
         )
         return [*results, failing]
 
+    def _unknown_players(self, batch: DataFrame) -> DataFrame:
+        """Each player and load of the batch for which there is no player row yet."""
+        rows = (read(self.spark, self.source, RAW_PLAYERS) for read in (read_raw, read_deliveries))
+        known = union_all(rows).selectExpr("player_id", "loaded_at AS since").distinct()
+        senders = batch.select("player_id", "loaded_at").distinct()
+        in_time = F.expr("since IS NULL OR since <= loaded_at")
+        unknown = lookup(senders, known, ["player_id"], "anti", where=in_time)
+        return materialize(unknown).withColumn("unknown", F.lit(True))
+
     def _after_commit(self, batch: DataFrame) -> None:
         alerts = having_keys(self.result().where("alert"), batch, ["loaded_at"])
-        latest = alerts.groupBy("check_name", "column_name").agg(F.max("loaded_at"))
-        for check_name, column_name, loaded_at in latest.collect():
-            _LOG.warning("too many rows fail %s on %s, last in load %s", check_name, column_name, loaded_at)
+        latest_per_check = alerts.groupBy("check_name", "column_name").agg(F.max("loaded_at"))
+        for alert in latest_per_check.collect():
+            _LOG.warning("too many rows fail %s on %s, last in load %s", *alert)

@@ -5,9 +5,17 @@ from datetime import date
 import pytest
 
 from playmart.concurrency import map_concurrently
-from playmart.incremental.marts import DailyActivePlayers, EventFact, SessionFact
+from playmart.incremental.marts import (
+    DailyActivePlayers,
+    EventFact,
+    PlayerDimension,
+    Retention,
+    SessionFact,
+    SessionFunnel,
+)
 from playmart.incremental.players import CurrentPlayers, PlayerHistory
 from playmart.models.staging import PLAYERS
+from playmart.period import AS_OF
 from playmart.specs import spec_sql
 from playmart.storage.tables import TableStore
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -17,6 +25,9 @@ STATEMENTS = {
     SessionFact: "fct_sessions_incremental",
     EventFact: "fct_game_events_incremental",
     DailyActivePlayers: "daily_active_players_incremental",
+    SessionFunnel: "funnel_sessions_incremental",
+    PlayerDimension: "dim_players_incremental",
+    Retention: "retention_incremental",
     CurrentPlayers: "players_upsert",
     PlayerHistory: "players_history",
 }
@@ -47,7 +58,8 @@ def test_the_grouping_of_loads_does_not_matter(spark, tangled_source, tmp_path,
     def check(kind):
         job = kind(spark, tangled_source, str(tmp_path / kind.__name__))
         job.catch_up_in_steps(increments)
-        assert_matches_sql(job.result(), tangled_source, spec_sql(STATEMENTS[kind]))
+        result = job.result(AS_OF) if kind is PlayerDimension else job.result()
+        assert_matches_sql(result, tangled_source, spec_sql(STATEMENTS[kind]))
 
     map_concurrently(spark, check, STATEMENTS, threads=len(STATEMENTS))
 

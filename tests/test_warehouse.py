@@ -46,6 +46,15 @@ def test_only_a_model_without_a_schema_gets_the_default(spark, open_warehouse, m
     assert [table.name for table in spark.catalog.listTables("dev")] == ["stg_players"]
 
 
+def test_a_prefixed_target_leaves_the_usual_names_alone(spark, open_warehouse, tmp_path_factory):
+    refresh.run(open_warehouse(), AS_OF, ["staging"])
+    other = tmp_path_factory.mktemp("other")
+    trial = Warehouse(spark, write_source(other), str(other / "target"), schema_prefix="trial_")
+    refresh.run(trial, AS_OF, ["staging"])
+    assert spark.table("trial_staging.stg_players").count() == 0
+    assert spark.table("staging.stg_players").count() == 2
+
+
 def test_a_second_run_replaces_tables_and_leaves_earlier_readers_alone(spark, open_warehouse):
     first = open_warehouse()
     refresh.run(first, AS_OF, DIMENSION)
@@ -110,6 +119,7 @@ def test_a_failed_check_skips_just_the_models_downstream(open_warehouse):
     assert set(report.skipped) == {"fct_sessions", "fct_game_events", "funnel_sessions"}
     assert broken.store.paths("fct_sessions") == sound.store.paths("fct_sessions")
     assert broken.store.paths("retention") != sound.store.paths("retention")
+    assert refresh.resume(broken) == {}
 
 
 def test_stored_overlaps_are_replaced_by_the_next_check(open_warehouse):

@@ -47,19 +47,20 @@ def attribution_outcomes(sessions: DataFrame, events: DataFrame) -> DataFrame:
         .otherwise("no_sessions")
     )
     with_sessions = sessions.select("player_id", F.lit(True).alias("has_sessions")).distinct()
+    events_of_day = F.sum("events").over(Window.partitionBy("event_date"))
     return (
         lookup(player_days, with_sessions, ["player_id"])
         .groupBy("event_date", outcome.alias("outcome"))
         .agg(F.sum("events").alias("events"), F.count("player_id").alias("players"))
-        .withColumn("share", ratio("events", F.sum("events").over(Window.partitionBy("event_date"))))
+        .withColumn("share", ratio("events", events_of_day))
     )
 
 
 def orphans_with_nearest_session(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Distinct events outside all usable sessions, with the player's nearest one and the gap.
 
-    ``side`` says whether the event lies before or after that session. At equal gaps the session that
-    has ended wins, then the least session id. Without a usable session the three are null.
+    ``side`` says whether the event lies before or after that session. At equal gaps the session
+    that has ended wins, then the least session id. Without a usable session the three are null.
     """
     usable = sessions.where(is_usable()).select(*SESSION_SPAN)
     starts = usable.distinct().withColumn("event_at", F.col("session_start_at"))
@@ -143,19 +144,22 @@ def reported_against_counted(sessions: DataFrame, events: DataFrame) -> DataFram
 def mart_totals_by_day(read: Relations) -> DataFrame:
     """Session and event totals per start date, as the staged sessions and four marts see them.
 
-    They part where rows are repeated or sessions overlap, because each mart counts those its own way.
+    They part where rows are repeated or sessions overlap, as each mart counts those its own way.
     """
     start_date = date_of("session_start_at").alias("session_date")
     attributed = read("fct_game_events").where("session_start_at IS NOT NULL")
+    total = F.col("total_sessions")
     views = [
         read("stg_sessions")
         .groupBy(start_date)
         .agg(F.count_distinct("session_id").alias("staged_sessions")),
         read("fct_sessions").select(
-            start_date, F.lit(1).alias("fact_rows"), F.col("total_events").alias("session_fact_events")
+            start_date,
+            F.lit(1).alias("fact_rows"),
+            F.col("total_events").alias("session_fact_events"),
         ),
-        read("daily_active_players").selectExpr("session_date", "total_sessions daily_active_total"),
-        read("funnel_sessions").selectExpr("session_date", "total_sessions funnel_total"),
+        read("daily_active_players").select("session_date", total.alias("daily_active_total")),
+        read("funnel_sessions").select("session_date", total.alias("funnel_total")),
         attributed.select(start_date, F.lit(1).alias("event_fact_events")),
     ]
     sessions = ("staged_sessions", "fact_rows", "daily_active_total", "funnel_total")
@@ -163,7 +167,7 @@ def mart_totals_by_day(read: Relations) -> DataFrame:
     return (
         union_all(views)
         .groupBy("session_date")
-        .agg(*(F.zeroifnull(F.sum(total)).alias(total) for total in (*sessions, *events)))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in (*sessions, *events)))
         .withColumn("sessions_agree", F.least(*sessions) == F.greatest(*sessions))
         .withColumn("events_agree", F.least(*events) == F.greatest(*events))
     )

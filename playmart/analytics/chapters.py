@@ -45,13 +45,15 @@ def progression(players: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def first_clears(events: DataFrame) -> DataFrame:
-    """Per player and chapter, the time, starts and deaths from the first start to the next completion.
+    """Per player and chapter, the time, starts and deaths from the first start to a completion.
 
     Without a completion, all later starts and deaths count.
     """
     at = F.col("event_at")
     steps = materialize(_chapter_events(placed_events(events)).select(*_ATTEMPT, "event_name", at))
-    starts = steps.where(named("chapter_started")).groupBy(*_ATTEMPT).agg(F.min(at).alias("started_at"))
+    starts = (
+        steps.where(named("chapter_started")).groupBy(*_ATTEMPT).agg(F.min(at).alias("started_at"))
+    )
     since_start = lookup(steps, starts, _ATTEMPT, "inner", where=at >= F.col("started_at"))
     clears = (
         since_start.where(named("chapter_completed"))
@@ -102,8 +104,9 @@ def leaderboard(events: DataFrame, places: int = 10) -> DataFrame:
     """The best players per chapter and platform. At equal scores, whoever got there first leads."""
     board = ["chapter_id", "platform"]
     best_first = [F.desc("best_score"), F.asc("achieved_at")]
+    completions = placed_events(events).where(named("chapter_completed"))
     scores = (
-        with_fields(placed_events(events).where(named("chapter_completed")), ["chapter_id", "score"])
+        with_fields(completions, ["chapter_id", "score"])
         .dropna(subset=["chapter_id", "score"])
         .selectExpr(*board, "player_id", "score AS best_score", "event_at AS achieved_at")
     )

@@ -20,14 +20,14 @@ def ordered_funnel(
 ) -> DataFrame:
     """Per start date, platform and step, the usable sessions that take the steps in order so far.
 
-    ``conversion`` and ``avg_seconds`` refer to the step before; for the first, to the session itself.
+    ``conversion`` and ``avg_seconds`` refer to the step before; for the first, to the session.
     """
     number = F.array_position(F.lit(list(steps)), F.col("event_name"))
     marks = placed_events(events).where(named(*steps)).withColumn("step", number)
     walked = PLAYER_SESSIONS.follow_steps(
         usable_sessions(sessions), marks, "event_at", "step", len(steps)
     )
-    times = [F.col("session_start_at"), *(F.get("reached_at", index) for index in range(len(steps)))]
+    times = [F.col("session_start_at"), *(F.get("reached_at", i) for i in range(len(steps)))]
     legs = fan_out(
         {"step_no": index + 1, "step_name": step, "left": times[index], "arrived": times[index + 1]}
         for index, step in enumerate(steps)

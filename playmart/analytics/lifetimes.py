@@ -25,7 +25,10 @@ def retention_milestones(
         first_seen_dates(players)
         .join(days, "player_id", "left")
         .groupBy("player_id", "first_seen_date")
-        .agg(F.max(age).alias("last_age"), *(F.bool_or(age == n).alias(f"on_{n}") for n in milestones))
+        .agg(
+            F.max(age).alias("last_age"),
+            *(F.bool_or(age == n).alias(f"on_{n}") for n in milestones),
+        )
     )
     outcomes = fan_out(
         {"day_n": n, "on_day": F.col(f"on_{n}"), "on_or_after": F.col("last_age") >= n}

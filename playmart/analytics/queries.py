@@ -51,7 +51,7 @@ def sessions_merged(spark: SparkSession, source: str) -> DataFrame:
 
 
 def session_overlap_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Each session that overlaps others, with how many, even where the pairs are too many to list."""
+    """Each session that overlaps others, and how many, even if the pairs are too many to list."""
     return repairs.overlap_counts(SESSIONS.read(spark, source))
 
 
@@ -108,7 +108,8 @@ def play_streaks(spark: SparkSession, source: str) -> DataFrame:
 def daily_active_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Days on which a platform's actives depart sharply from the two weeks before."""
     first_with_baseline = LAUNCH_DAY + timedelta(weeks=2)
-    return engagement.activity_anomalies(SESSIONS.read(spark, source), first_with_baseline, LAST_DAY)
+    sessions = SESSIONS.read(spark, source)
+    return engagement.activity_anomalies(sessions, first_with_baseline, LAST_DAY)
 
 
 def retention_milestones(spark: SparkSession, source: str) -> DataFrame:

@@ -47,7 +47,7 @@ def estimate_active_players(daily_sketches: DataFrame) -> DataFrame:
 
 
 def weekly_player_sketches(sessions: DataFrame) -> DataFrame:
-    """One ``sketch`` of the active players per ``week_start``, of a kind that can be intersected."""
+    """One ``sketch`` of the active players per ``week_start``; they can be intersected."""
     return (
         _hashed_players(sessions)
         .groupBy(week_of("session_start_at").alias("week_start"))

@@ -15,6 +15,9 @@ SELECT
     count(DISTINCT player_id) AS players,
     count() / sum(count()) OVER (PARTITION BY chapter_id) AS share,
     first(reason ORDER BY frequency DESC, reason) AS top_reason
-FROM (SELECT *, count(reason) OVER (PARTITION BY chapter_id, location, reason) AS frequency FROM deaths)
+FROM (
+    SELECT *, count(reason) OVER (PARTITION BY chapter_id, location, reason) AS frequency
+    FROM deaths
+)
 GROUP BY chapter_id, location
 QUALIFY place <= 3

@@ -16,7 +16,8 @@ WITH members AS (
             WHEN kind = 'num' AND type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN text::DOUBLE
             WHEN kind = 'bool' AND type = 'BOOLEAN' THEN (text = 'true')::INT
             WHEN kind = 'text' AND type = 'VARCHAR' THEN length(text)
-            WHEN kind = 'list' AND type = 'ARRAY' AND list_has_all(['VARCHAR'], json_type(value, '$[*]'))
+            WHEN kind = 'list' AND type = 'ARRAY'
+                AND list_has_all(['VARCHAR'], json_type(value, '$[*]'))
                 THEN json_array_length(value)
         END AS amount
     FROM members

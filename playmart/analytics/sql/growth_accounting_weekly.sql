@@ -1,5 +1,6 @@
 WITH this_week AS (
-    SELECT *, week_start = min(week_start) OVER (PARTITION BY player_id) AS is_new FROM ${active_weeks}
+    SELECT *, week_start = min(week_start) OVER (PARTITION BY player_id) AS is_new
+    FROM ${active_weeks}
 ), week_before AS (
     SELECT player_id, week_start + 7 AS week_start, true AS was_active FROM this_week
 )

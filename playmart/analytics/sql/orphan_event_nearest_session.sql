@@ -4,8 +4,10 @@ WITH spans AS ${usable_sessions}, orphans AS (
 )
 SELECT
     event_id, player_id, event_at, session_id,
-    CASE WHEN event_at > session_end_at THEN 'after' WHEN event_at < session_start_at THEN 'before' END
-        AS side,
+    CASE
+        WHEN event_at > session_end_at THEN 'after'
+        WHEN event_at < session_start_at THEN 'before'
+    END AS side,
     greatest(
         ${seconds_between(session_end_at, event_at)}, ${seconds_between(event_at, session_start_at)}
     ) AS gap_seconds

@@ -12,7 +12,10 @@ WITH parsed AS (
             ELSE lower(json_type(member))
         END AS json_type
     FROM (
-        SELECT *, unnest(json_keys(payload)) AS field_name, unnest(json_extract(payload, '$.*')) AS member
+        SELECT
+            *,
+            unnest(json_keys(payload)) AS field_name,
+            unnest(json_extract(payload, '$.*')) AS member
         FROM parsed
     )
     UNION ALL

@@ -6,7 +6,8 @@ WITH hourly AS (
     FROM ${usable_sessions}
     WHERE session_start_at < session_end_at
 ), instants AS (
-    SELECT DISTINCT platform, hour_start, greatest(hour_start, session_start_at) AS instant FROM hourly
+    SELECT DISTINCT platform, hour_start, greatest(hour_start, session_start_at) AS instant
+    FROM hourly
 ), levels AS (
     SELECT
         instants.*,

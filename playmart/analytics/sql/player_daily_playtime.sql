@@ -5,7 +5,9 @@ WITH pieces AS (
         greatest(span_start_at, midnight) AS began,
         least(span_end_at, midnight + INTERVAL 1 DAY) AS ended
     FROM (
-        SELECT *, unnest(range(span_start_at::DATE::TIMESTAMP, span_end_at, INTERVAL 1 DAY)) AS midnight
+        SELECT
+            *,
+            unnest(range(span_start_at::DATE::TIMESTAMP, span_end_at, INTERVAL 1 DAY)) AS midnight
         FROM ${sessions_merged}
     )
 ), days AS (

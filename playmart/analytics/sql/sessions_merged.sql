@@ -15,7 +15,8 @@ WITH usable AS ${usable_sessions}, openings AS (
         count() AS sessions,
         sum(${seconds_between(session_start_at, session_end_at)}) AS summed_seconds
     FROM usable
-    ASOF JOIN openings ON usable.player_id = openings.player_id AND session_start_at >= span_start_at
+    ASOF JOIN openings
+        ON usable.player_id = openings.player_id AND session_start_at >= span_start_at
     GROUP BY ALL
 )
 SELECT

@@ -5,7 +5,9 @@ WITH marked AS (
     FROM ${placed_events}
     WINDOW in_time AS (PARTITION BY player_id ORDER BY event_at)
 ), numbered AS (
-    SELECT *, 1 + count() FILTER (after_gap) OVER (PARTITION BY player_id ORDER BY event_at) AS visit_no
+    SELECT
+        *,
+        1 + count() FILTER (after_gap) OVER (PARTITION BY player_id ORDER BY event_at) AS visit_no
     FROM marked
 )
 SELECT

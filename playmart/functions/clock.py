@@ -21,7 +21,7 @@ DAY = 24 * HOUR
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-# A date, alone or with a time of day; only the latter may have a zone suffix, which is not captured.
+# A date, alone or with a time of day; only the latter may have a zone suffix, which is left out.
 _TIME_TEXT = (
     r"^ *(?!0000)(\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?|(?= *\z)))"
     r"(?:Z|[+-]\d\d:\d\d)? *\z"

@@ -148,8 +148,8 @@ def json_type(value: Column) -> Column:
 def _with_object(events: DataFrame, text: Column, object_type: str, name: str) -> DataFrame:
     """Add ``text`` read as a struct or map, or null if it is not a strictly valid JSON object."""
     seal = F.xxhash64(text)
-    # Spark stops reading after the first value. Finding the text's own hash in the place right after
-    # it proves that nothing trails the value.
+    # Spark stops reading after the first value. Finding the text's own hash in the place right
+    # after it proves that nothing trails the value.
     envelope = F.concat(
         F.lit('{"pair": ['), text, F.lit(', {"_seal": '), seal.cast("string"), F.lit("}]}")
     )

@@ -169,7 +169,7 @@ def _affected_players(players: Merge, sessions: Merge) -> DataFrame:
 def _affected_days(
     players: Merge, sessions: Merge, *other_sessions: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The start dates of sessions that changed or changed slice, and all sessions of those dates."""
+    """The start dates of sessions that changed or changed slice, and all sessions of them."""
     day = date_of("session_start_at").alias("session_date")
     merged = sessions.merged
     reassigned = having_keys(merged, _resegmented(players), ["player_id"])

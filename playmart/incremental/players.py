@@ -99,7 +99,7 @@ def _in_load_order() -> WindowSpec:
 
 
 def _as_versions(states: DataFrame) -> DataFrame:
-    """Drop states that change nothing, and number the rest on from the first one's ``version_no``."""
+    """Drop states that change nothing, and number the rest on from the first ``version_no``."""
     state, in_order = F.struct(*PLAYER_ATTRIBUTES), _in_load_order()
     first_number = F.coalesce(F.first("version_no").over(in_order), F.lit(1))
     valid_to = F.lead("valid_from").over(in_order)

@@ -26,7 +26,8 @@ def restatements(
 ) -> DataFrame:
     """The published daily-active slices that merging the deliveries adds, removes or changes."""
     day = date_of("session_start_at")
-    sides = {"before": sessions, "after": merge_deliveries(sessions, session_deliveries, "session_id")}
+    merged = merge_deliveries(sessions, session_deliveries, "session_id")
+    sides = {"before": sessions, "after": merged}
     measures = F.struct(*(F.col(column).alias(name) for name, column in _COMPARED.items()))
     figures = union_all(
         daily_activity(players, rows.where(day.isNull() | (day <= F.lit(last_published)))).select(
@@ -51,8 +52,8 @@ def restatements(
 def lateness(timed: Mapping[str, DataFrame], late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """How long after their time the rows of each load arrived.
 
-    ``timed`` maps a table's name to its rows' ``loaded_at`` and ``happened_at``. Rows without a time
-    or from the future are counted, but take no part in the percentiles.
+    ``timed`` maps a table's name to its rows' ``loaded_at`` and ``happened_at``. Rows without a
+    time or from the future are counted, but take no part in the percentiles.
     """
     load = ["relation", "loaded_at"]
     hours = F.col("hours")

@@ -1,5 +1,6 @@
 WITH timed (relation, loaded_at, happened_at) AS (
-    SELECT 'session_deliveries', loaded_at, session_end_at FROM ${staged_sessions(session_deliveries)}
+    SELECT 'session_deliveries', loaded_at, session_end_at
+    FROM ${staged_sessions(session_deliveries)}
     UNION ALL
     SELECT 'event_deliveries', loaded_at, event_at FROM ${staged_events(event_deliveries)}
 ), loads AS (

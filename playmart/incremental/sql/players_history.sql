@@ -1,7 +1,8 @@
 WITH changes AS (
     SELECT *, [country_code, language_code, difficulty_selected] AS state
     FROM ${player_states}
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY player_id ORDER BY loaded_at NULLS FIRST)
+    QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY player_id ORDER BY loaded_at NULLS FIRST)
 )
 SELECT
     player_id,

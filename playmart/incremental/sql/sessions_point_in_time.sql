@@ -1,5 +1,6 @@
 SELECT DISTINCT ON (span.delivery_id)
-    span.delivery_id, session_id, span.player_id, session_start_at, country_code, difficulty_selected,
+    span.delivery_id, session_id, span.player_id, session_start_at,
+    country_code, difficulty_selected,
     state.loaded_at AS known_from,
     CASE
         WHEN state.loaded_at IS NOT NULL THEN 'delivery'

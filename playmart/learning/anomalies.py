@@ -37,9 +37,7 @@ def session_anomalies(sessions: DataFrame, events: DataFrame) -> DataFrame:
     profiles = materialize(_profiles(usable_sessions(sessions), events))
     z_scores = _z_scores(profiles)
     score = F.sqrt(sum(F.col(f"z_{trait}") ** 2 for trait in z_scores))
-    main = F.greatest(
-        *(F.expr(f"struct(abs(z_{name}) AS size, '{name}' AS trait, z_{name} AS z)") for name in z_scores)
-    )
+    main = F.greatest(*map(_by_size, z_scores))
     scored = profiles.withColumns({f"z_{trait}": z for trait, z in z_scores.items()}).select(
         *_SESSION,
         date_of("session_start_at").alias("session_date"),
@@ -51,6 +49,11 @@ def session_anomalies(sessions: DataFrame, events: DataFrame) -> DataFrame:
     return with_rank(materialize(scored), ["session_date"], "anomaly_score", "rank_in_day")
 
 
+def _by_size(trait: str) -> Column:
+    z = F.col(f"z_{trait}")
+    return F.struct(F.abs(z).alias("size"), F.lit(trait).alias("trait"), z.alias("z"))
+
+
 def _profiles(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Per session, its events by name, and the number and sum of the values of each field."""
     amounts = {name: named(name).cast("int") for name in EVENT_NAMES}

@@ -60,7 +60,8 @@ def forecast_actives(
     )
     expected = _calendar(spark, platforms, coming).join(usual_arrivals, ["platform", "weekend"])
     new_cohorts = expected.selectExpr("platform", "activity_date AS cohort_date", "cohort_size")
-    returning = _RETURN_RATE.predict(model, _on_later_days(cohorts.unionByName(new_cohorts), coming))
+    all_cohorts = cohorts.unionByName(new_cohorts)
+    returning = _RETURN_RATE.predict(model, _on_later_days(all_cohorts, coming))
     actual = platform_actives(sessions).where(F.col("activity_date").isin(coming))
     return (
         union_all([expected.withColumn("prediction", F.lit(1.0)), returning, actual])

@@ -1,8 +1,9 @@
 """Rating chapters and players jointly by deaths per completion.
 
-A completion is expected to cost the player's rating times the chapter's in deaths, so a late chapter
-is not made to look easy by the skill of those who reach it. Each rating is one more than the deaths
-seen, over one more than the sum of the other side's ratings, which draws thin evidence towards 1.
+A completion is expected to cost the player's rating times the chapter's in deaths, so a late
+chapter is not made to look easy by the skill of those who reach it. Each rating is one more than
+the deaths seen, over one more than the sum of the other side's ratings, which draws thin evidence
+towards 1.
 """
 
 from dataclasses import dataclass
@@ -47,16 +48,16 @@ def joint_ratings(events: DataFrame, vector_chapters: int = VECTOR_CHAPTERS) ->
         by_player.unpersist()
 
     rated = _with_player_ratings(pairs, ratings)
-    players, chapters = (
-        rated.groupBy(F.lit(kind).alias("kind"), F.col(f"{kind}_id").cast("string").alias("entity_id"))
-        .agg(
-            F.sum("observations").alias("observations"),
-            F.sum("deaths").alias("deaths"),
-            F.max(f"{kind}_rating").alias("rating"),
-        )
-        for kind in ("player", "chapter")
+    return _summary(rated, "player").unionByName(_summary(rated, "chapter"))
+
+
+def _summary(rated: DataFrame, kind: str) -> DataFrame:
+    entity_id = F.col(f"{kind}_id").cast("string").alias("entity_id")
+    return rated.groupBy(F.lit(kind).alias("kind"), entity_id).agg(
+        F.sum("observations").alias("observations"),
+        F.sum("deaths").alias("deaths"),
+        F.max(f"{kind}_rating").alias("rating"),
     )
-    return players.unionByName(chapters)
 
 
 def _with_player_ratings(pairs: DataFrame, chapter_ratings: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def _with_player_ratings(pairs: DataFrame, chapter_ratings: DataFrame) -> DataFr
 
 @dataclass(frozen=True)
 class _Fit:
-    """Finds each ``chapter_rating`` by rating players and chapters in turn until nothing changes."""
+    """Finds each ``chapter_rating`` by rating players and chapters in turn until they settle."""
 
     pairs: DataFrame
     players: int

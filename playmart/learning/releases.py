@@ -1,8 +1,8 @@
 """How much playing a game version changes the chance of coming back.
 
-Versions follow one another in time, and keen players update first, so raw retention rates say little.
-While a version rolls out, though, like players are on different versions on the very same day. The
-effect is the Mantel-Haenszel risk difference over such groups of peers.
+Versions follow one another in time, and keen players update first, so raw retention rates say
+little. While a version rolls out, though, similar players are on different versions on the same
+day. The effect is the Mantel-Haenszel risk difference over such groups of peers.
 """
 
 from datetime import date, timedelta
@@ -43,7 +43,8 @@ def retention_effects(
     return (
         raw.join(_effects(days), "game_version", "left")
         .fillna(0, ["compared_player_days"])
-        .withColumns({"effect_low": F.col("effect") - margin, "effect_high": F.col("effect") + margin})
+        .withColumn("effect_low", F.col("effect") - margin)
+        .withColumn("effect_high", F.col("effect") + margin)
     )
 
 
@@ -101,7 +102,8 @@ def _effects(days: DataFrame) -> DataFrame:
         .where(F.col("share").between(MIN_SHARE, 1 - MIN_SHARE))
     )
     has_version = F.col("game_version") == F.col("contender")
-    dose, response = has_version.cast("int") - F.col("share"), F.col("retained") - F.col("peer_rate")
+    dose = has_version.cast("int") - F.col("share")
+    response = F.col("retained") - F.col("peer_rate")
     per_player = (
         lookup(days, contests, _PEERS, "inner", nulls_match=True)
         .groupBy("contender", "player_id")

@@ -1,4 +1,4 @@
-WITH active AS ${active_days}, openings AS (
+WITH active AS ${active_days}, known AS ${stg_players}, openings AS (
     SELECT DISTINCT ON (player_id, day) player_id, event_at::DATE AS day, game_version, platform
     FROM ${stg_game_events}
     WHERE player_id IS NOT NULL AND game_version IS NOT NULL AND day <= DATE '2024-03-31'
@@ -6,8 +6,8 @@ WITH active AS ${active_days}, openings AS (
 ), described AS (
     SELECT
         *,
-        (SELECT min(country_code) FROM ${stg_players} WHERE player_id = played.player_id) AS country,
-        day - (SELECT min(first_seen_at)::DATE FROM ${stg_players} WHERE player_id = played.player_id)
+        (SELECT min(country_code) FROM known WHERE player_id = played.player_id) AS country,
+        day - (SELECT min(first_seen_at)::DATE FROM known WHERE player_id = played.player_id)
             AS tenure,
         (
             SELECT count() FROM active

@@ -58,7 +58,8 @@ def event_tallies(sessions: DataFrame, events: DataFrame) -> DataFrame:
 
 def combined(tallies: DataFrame) -> DataFrame:
     """The same tallies in the fewest rows, about one per session, for storing."""
-    measures = {"first_at": F.min, "last_at": F.max} | dict.fromkeys(["events", *EVENT_NAMES], F.sum)
+    counts = dict.fromkeys(["events", *EVENT_NAMES], F.sum)
+    measures = {"first_at": F.min, "last_at": F.max, **counts}
     grain = [name for name in tallies.columns if name not in measures]
     return tallies.groupBy(*grain).agg(
         *(combine(name).alias(name) for name, combine in measures.items())

@@ -54,7 +54,7 @@ def with_recency(lifetimes: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def with_player_attributes(rows: DataFrame, players: DataFrame) -> DataFrame:
-    """Each row once per row of its player, with that row's attributes; once with nulls if unknown."""
+    """Each row once per row of its player, with that row's attributes; with nulls if unknown."""
     return lookup(rows, players.select("player_id", *PLAYER_ATTRIBUTES), ["player_id"])
 
 

@@ -13,5 +13,7 @@ WITH counted AS (
         WHERE pair.session_id = span.session_id
     ) AS pooled
 )
-SELECT * EXCLUDE (pace), if(session_duration_minutes > 0, ${two_decimals(pace)}, 0) AS events_per_minute
+SELECT
+    * EXCLUDE (pace),
+    if(session_duration_minutes > 0, ${two_decimals(pace)}, 0) AS events_per_minute
 FROM counted

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT cohort_date, country_code, difficulty_selected, days_since_cohort, count() AS active_players
+    SELECT
+        cohort_date, country_code, difficulty_selected, days_since_cohort, count() AS active_players
     FROM ${cohort_activity}
     GROUP BY ALL
 ), sized AS (

@@ -1,7 +1,7 @@
 SELECT
     *,
-    (epoch(date_trunc('minute', session_end_at) - date_trunc('minute', session_start_at)) / 60)::BIGINT
-        AS session_duration_minutes
+    epoch(date_trunc('minute', session_end_at) - date_trunc('minute', session_start_at))::BIGINT
+        // 60 AS session_duration_minutes
 FROM (
     SELECT
         * EXCLUDE (session_start, session_end, platform),

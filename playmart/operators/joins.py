@@ -16,7 +16,7 @@ def lookup(
     where: Column | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``table`` to ``rows`` on equal keys in a way that lets Spark split a hot key of ``rows``.
+    """Join ``table`` to ``rows`` on equal keys, such that Spark can split a hot key of ``rows``.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A table
     that was just grouped by the join keys is not shuffled again, and the hot key would then stay in

@@ -52,7 +52,8 @@ def overlapping_pairs(ranges: DataFrame, key: str, name: str, start: str, end: s
     same_start = (early["start"] == late["start"]) & (early["name"] < late["name"])
     later_start = (early["start"] < late["start"]) & (early["name"] != late["name"])
     overlap = (late["start"] < early["end"]) & (early["start"] < late["end"])
-    pairs = lookup(starts, pieces, [key, "cell"], "inner", where=(same_start | later_start) & overlap)
+    is_pair = (same_start | later_start) & overlap
+    pairs = lookup(starts, pieces, [key, "cell"], "inner", where=is_pair)
     counted = pairs.select(
         key,
         F.least(early, late).alias("first"),

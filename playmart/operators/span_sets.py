@@ -49,8 +49,8 @@ class SpanSet:
         """Cut spans into cells and find in each piece the time that no earlier span covers.
 
         Adds ``cell_start``; ``new_from`` and ``new_until``, a half-open and possibly empty stretch;
-        and ``first_in_cell``, true while earlier spans cover none of the cell. A key's stretches are
-        disjoint, and together they cover exactly what its spans do.
+        and ``first_in_cell``, true while earlier spans cover none of the cell. A key's stretches
+        are disjoint, and together they cover exactly what its spans do.
         """
         cell = F.col("_cell")
         cell_start = tick_start(cell, self.cell_seconds)

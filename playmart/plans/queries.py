@@ -33,10 +33,13 @@ def warehouse_build(spark: SparkSession, source: str) -> DataFrame:
     for severity in validation.Severity:
         warehouse = empty_warehouse(spark, source)
         report = validation.build(warehouse, AS_OF, severity)
-        for name, count in _row_counts(warehouse, report.results).items():
-            rows.append((severity.value, name, report.status(name), count, len(report.failed(name))))
-        rows += [(severity.value, name, report.status(name), None, None) for name in report.skipped]
-    schema = "severity string, relation string, status string, row_count bigint, failed_checks bigint"
+        counts = _row_counts(warehouse, report.results)
+        for name in (*report.results, *report.skipped):
+            failed = len(report.failed(name)) if name in counts else None
+            rows.append((severity.value, name, report.status(name), counts.get(name), failed))
+    schema = (
+        "severity string, relation string, status string, row_count bigint, failed_checks bigint"
+    )
     return constant_rows(spark, rows, schema)
 
 
@@ -60,7 +63,7 @@ def warehouse_check_results(spark: SparkSession, source: str) -> DataFrame:
 
 
 def warehouse_run_selected(spark: SparkSession, source: str) -> DataFrame:
-    """Select marts, staging, then marts on one target: marts need their views and never make them."""
+    """Select marts, staging, then marts on one target: marts need views and never make them."""
     warehouse = empty_warehouse(spark, source)
     rows = []
     for run_no, layer in enumerate(("marts", "staging", "marts"), start=1):

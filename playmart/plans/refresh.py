@@ -62,7 +62,7 @@ def dry_run(
 
 @dataclass(frozen=True)
 class Attempt:
-    """One try at a run. Each model is published as it is finished, so a stop loses only the rest."""
+    """One try at a run. Models are published as they finish, so a stop loses only the rest."""
 
     warehouse: Warehouse
     run: int

@@ -11,8 +11,8 @@ from playmart.operators.rows import fan_out
 def column_profile(raw_rows: DataFrame, staging: Staging) -> DataFrame:
     """Per column of a raw table, in one scan: its null, empty and padded values, and the longest.
 
-    ``too_wide`` counts values beyond the declared width, and ``unreadable`` times that staging turns
-    into null; each is null for a column to which it does not apply.
+    ``too_wide`` counts values beyond the declared width, and ``unreadable`` times that staging
+    turns into null; each is null for a column to which it does not apply.
     """
     columns = staging.raw.columns
     measures = (_measures(column, staging).alias(column) for column in columns)

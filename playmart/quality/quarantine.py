@@ -81,7 +81,7 @@ def _split(
 def _with_outcome(
     rows: DataFrame, staging: Staging, columns: list[str], players: DataFrame | None
 ) -> DataFrame:
-    """Judge ids on fingerprints, so that whole rows meet only the short list of ids with a finding."""
+    """Compare ids by fingerprint, so that whole rows meet only the few ids with a finding."""
     id_column = staging.raw.id_column
     flaw = F.when(any_violated(checks_of(staging.name, NotNull)), "null_value").when(
         any_violated(checks_of(staging.name, RowCheck)), "bad_value"

@@ -8,11 +8,13 @@ from playmart.sources.csv_files import read_lines
 LINES_PER_PART = 100_000
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> DataFrame:
+def restore_files(
+    archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART
+) -> DataFrame:
     """Write archived lines back into CSV files under a new ``folder``, and read them from there.
 
-    A long file is restored in parts, so that no task has to sort and write all of it. The lines come
-    back under the ids, file names and line numbers that the archive recorded for them.
+    A long file is restored in parts, so that no task has to sort and write all of it. The lines
+    come back under the ids, file names and line numbers that the archive recorded for them.
     """
     part_no = F.floor(F.col("line_no") / lines_per_part).alias("part_no")
     # Archived file names are data, so they never become part of a path.

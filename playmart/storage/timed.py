@@ -25,7 +25,7 @@ class TimedLog:
         return self.store.append(self.name, rows, self._week)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One of the ``rows`` for each key that is not stored yet. The keys must include the time."""
+        """One of the ``rows`` for each key that is not stored yet. The time must be a key."""
         candidates = [rows.withColumn("_stored", F.lit(False))]
         if self.store.folders(self.name):
             # The calendar bounds the number of weeks.

@@ -27,8 +27,8 @@ _LOG = logging.getLogger(__name__)
 class StagedEvents(StreamJob):
     """From raw events: each distinct staged row once; rows without an id or time in quarantine.
 
-    A copy may arrive any time later, so no watermark could ever free Spark's state. The table itself
-    is the memory instead: a batch reads only the fingerprints of the periods that it has rows for.
+    A copy may arrive any time later, so no watermark could ever free Spark's state. The table is
+    the memory instead: a batch reads only the identities of the weeks that it has rows for.
     """
 
     follows = (RAW_EVENTS.name,)
@@ -63,8 +63,8 @@ class StagedEvents(StreamJob):
 class SourceChecks(StreamJob):
     """From event deliveries: per load and row-level source check, the rows that fail it.
 
-    A player is known to a load if ``raw_players`` has them, or ``player_deliveries`` by that load. A
-    check that more than ``alert_percent`` of a load's rows fail is marked and logged as an alert.
+    A player is known to a load if ``raw_players`` has them, or ``player_deliveries`` by that load.
+    A check that over ``alert_percent`` of a load's rows fail is marked and logged as an alert.
     """
 
     follows = (RAW_EVENTS.deliveries,)

@@ -21,7 +21,7 @@ _WATERMARK_DELAY = "1 hour"
 
 
 class EventSessionMatches(StreamJob):
-    """From event and session deliveries, each in load order: the usable sessions holding each event.
+    """From event and session deliveries in load order: the usable sessions holding each event.
 
     Either may arrive first, by up to 72 hours; after that Spark frees it from the join's state. The
     join is on player and hour, which spreads a busy account. Events are stored as they come and
@@ -32,14 +32,16 @@ class EventSessionMatches(StreamJob):
     _MATCH = ("event_delivery_id", "session_delivery_id", "session_id")
     follows = (EVENTS.raw.deliveries, SESSIONS.raw.deliveries)
     tables = {
-        "events": "event_delivery_id bigint, event_id string, player_id string, event_at timestamp_ntz",
+        "events": (
+            "event_delivery_id bigint, event_id string, player_id string, event_at timestamp_ntz"
+        ),
         "matches": "event_delivery_id bigint, session_delivery_id bigint, session_id string",
     }
 
     def result(self) -> DataFrame:
         events, matches = self.store.read("events"), self.store.read("matches")
         return events.join(matches, "event_delivery_id", "left").select(
-            "event_delivery_id", "session_delivery_id", "event_id", "player_id", "event_at", "session_id"
+            "event_delivery_id", "session_delivery_id", *self._EVENT[1:], "session_id"
         )
 
     def _plan(self, event_deliveries: DataFrame, session_deliveries: DataFrame) -> DataFrame:

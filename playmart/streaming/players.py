@@ -33,7 +33,8 @@ class PlayerProgress(StreamJob):
     tables = {
         "profiles": (
             "player_id string, first_event_at timestamp_ntz, last_event_at timestamp_ntz, "
-            "active_days bigint, highest_chapter bigint, best_score bigint, last_game_version string"
+            "active_days bigint, highest_chapter bigint, best_score bigint, "
+            "last_game_version string"
         )
     }
 
@@ -67,7 +68,11 @@ class PlayerProgress(StreamJob):
 class Visits(StreamJob):
     """Each player's visits. New events extend or bridge stored visits; old ones are not reread."""
 
-    _COUNTED = {"deaths": "player_died", "kills": "enemy_killed", "chapters_completed": "chapter_completed"}
+    _COUNTED = {
+        "deaths": "player_died",
+        "kills": "enemy_killed",
+        "chapters_completed": "chapter_completed",
+    }
     follows = (EVENTS.raw.name,)
     tables = {
         "visits": (

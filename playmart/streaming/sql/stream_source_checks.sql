@@ -2,7 +2,8 @@ WITH delivered AS (
     SELECT
         *,
         EXISTS (FROM raw_players WHERE player_id = event.player_id) OR EXISTS (
-            FROM player_deliveries WHERE player_id = event.player_id AND loaded_at <= event.loaded_at
+            FROM player_deliveries
+            WHERE player_id = event.player_id AND loaded_at <= event.loaded_at
         ) AS known
     FROM event_deliveries AS event
 ), verdicts AS (

@@ -35,7 +35,7 @@ def sql_rows(source: str, statement: str) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
-    """Both hold the same rows equally often, in any order; doubles may differ in the last digits."""
+    """Both hold the same rows equally often, in any order; doubles may differ very slightly."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:

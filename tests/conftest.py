@@ -54,7 +54,7 @@ def small_source() -> str:
 
 @pytest.fixture(scope="session")
 def large_source() -> str:
-    """About 5,000 players, enough to judge a model's accuracy."""
+    """About 5,000 players, enough to measure a model's accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -87,8 +87,9 @@ def odds_by_plain_iteration(source):
         SELECT checkpoint, lead(checkpoint) OVER in_order, lead(kind) OVER in_order = 2
         FROM (
             SELECT *,
-                list_position(['checkpoint_reached', 'chapter_completed', 'game_closed'], event_name)
-                    AS kind,
+                list_position(
+                    ['checkpoint_reached', 'chapter_completed', 'game_closed'], event_name
+                ) AS kind,
                 if(kind = 1, ({spec_sql("text_field", "checkpoint_id")}), NULL) AS checkpoint
             FROM ({spec_sql("placed_events")})
         )
@@ -142,7 +143,8 @@ def test_planted_anomalies_rank_first_and_are_explained(spark, tmp_path):
     scores = queries.session_anomaly_scores(spark, source).collect()
 
     assert len(scores) == len(sessions)
-    leading = {r.session_id: (r.main_trait, r.main_trait_z > 0) for r in scores if r.rank_in_day <= 3}
+    top = [row for row in scores if row.rank_in_day <= 3]
+    leading = {row.session_id: (row.main_trait, row.main_trait_z > 0) for row in top}
     assert leading == {
         "aimbot": ("headshot", True),
         "slow_client": ("load_time_ms", True),
@@ -162,7 +164,9 @@ def test_a_planted_release_effect_is_found_behind_a_misleading_raw_rate(spark, t
         events.append(event(name, name, str(day), version="new" if updated else "old"))
         for offset in [0] + [-2] * regular + [3] * returns:
             sessions.append(session(None, name, str(day + timedelta(offset)), None))
-    source = write_source(tmp_path, raw_players=players, raw_sessions=sessions, raw_game_events=events)
+    source = write_source(
+        tmp_path, raw_players=players, raw_sessions=sessions, raw_game_events=events
+    )
     new, old = sorted(queries.release_retention_effect(spark, source).collect())
 
     assert new.retention_rate > old.retention_rate

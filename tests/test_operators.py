@@ -70,7 +70,8 @@ def test_quantiles_and_ranks_are_exact(spark, chance):
     def draw():
         return chance.choice([0.0, 1.0, 1.0, chance.uniform(-5, 5), chance.lognormvariate(0, 9)])
 
-    groups = {key: sorted(draw() for _ in range(n)) for key, n in (("a", 1), ("b", 20), (None, 333))}
+    sizes = {"a": 1, "b": 20, None: 333}
+    groups = {key: sorted(draw() for _ in range(size)) for key, size in sizes.items()}
     pairs = [(key, value) for key, values in groups.items() for value in values]
     rows = constant_rows(spark, [*pairs, ("a", None), ("void", None)], "key string, x double")
 

@@ -26,7 +26,9 @@ def churn_outcomes(source):
 def later_minutes(source, first, last):
     statement = f"""
         SELECT player_id, ifnull(
-            sum(session_duration_minutes) FILTER (session_start_at::DATE - day_0 BETWEEN 7 AND 27), 0)
+            sum(session_duration_minutes) FILTER (session_start_at::DATE - day_0 BETWEEN 7 AND 27),
+            0
+        )
         FROM (
             SELECT player_id, min(first_seen_at)::DATE AS day_0
             FROM ({spec_sql("stg_players")})

@@ -25,7 +25,8 @@ def test_active_players(spark, source):
         GROUP BY grain, period, ROLLUP (platform)
     """
     exact = {row[:-1]: row[-1] for row in sql_rows(source, statement)}
-    estimates = {row[:-1]: row[-1] for row in queries.approx_active_players(spark, source).collect()}
+    rows = queries.approx_active_players(spark, source).collect()
+    estimates = {row[:-1]: row[-1] for row in rows}
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
@@ -83,7 +84,8 @@ def test_sketches_stay_small_and_close_far_beyond_their_capacity(spark):
         "timestamp_ntz '2024-02-05' + make_dt_interval(7 * int(id / 1000000)) AS session_start_at",
         "'pc' AS platform",
     )
-    weekly, daily = sketches.weekly_player_sketches(sessions), sketches.daily_player_sketches(sessions)
+    weekly = sketches.weekly_player_sketches(sessions)
+    daily = sketches.daily_player_sketches(sessions)
     assert max(len(row.sketch) for row in weekly.collect() + daily.collect()) < 2**20
     retention = sketches.estimate_retention(weekly).first()
     assert retention.approx_retained_players == pytest.approx(400_000, rel=0.03)
@@ -93,7 +95,7 @@ def test_sketches_stay_small_and_close_far_beyond_their_capacity(spark):
 
 def test_a_heavy_player_is_found_among_far_more_players_than_counters(spark):
     events = spark.range(500_000).selectExpr(
-        "CASE WHEN id % 50 = 0 THEN 'bot' WHEN id % 101 = 0 THEN 'keen' ELSE string(id) END player_id",
+        "if(id % 50 = 0, 'bot', if(id % 101 = 0, 'keen', string(id))) AS player_id",
         "timestamp_ntz '2024-02-05' AS event_at",
     )
     (row,) = sketches.heavy_players(events).collect()

@@ -93,7 +93,8 @@ def test_a_sample_holds_a_tenth_of_the_players_with_all_their_rows(spark, large_
 def test_a_smaller_fraction_gives_a_subset(spark, small_source):
     def sampled(fraction, seed=1):
         players = read_table(spark, small_source, "raw_players")
-        return {row.player_id for row in players.where(sampling.is_sampled(fraction, seed)).collect()}
+        chosen = players.where(sampling.is_sampled(fraction, seed))
+        return {row.player_id for row in chosen.collect()}
 
     assert set() == sampled(0) < sampled(0.1) < sampled(0.5) < sampled(1)
     assert None not in sampled(1)

@@ -113,4 +113,5 @@ def test_a_span_of_millennia_is_cut_only_where_other_spans_are(spark):
 def test_only_keys_over_the_limit_are_crowded(sides):
     spans = sides[1].dropna(subset=["owner", "ended"])
     assert Grid.fit(spans, "owner", "began", "ended", crowd_limit=1000).crowded is None
-    assert Grid.fit(spans, "owner", "began", "ended", crowd_limit=12).crowded.collect() == [("hot",)]
+    crowded = Grid.fit(spans, "owner", "began", "ended", crowd_limit=12).crowded
+    assert crowded.collect() == [("hot",)]

@@ -40,7 +40,7 @@ def crowded_source(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
-    """Checks all selected queries on a source side by side, since most of their time is planning."""
+    """Checks a source's selected queries side by side, since most of their time is planning."""
     selected = [
         item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames
     ]

@@ -11,9 +11,9 @@ from playmart.functions.ratios import ratio, sum_if
 from playmart.models.attribution import EVENT_IN_SESSION, SESSION_SPAN, with_first_session
 from playmart.models.subsets import (
     distinct_events,
-    is_usable,
     named,
     placed_events,
+    usable_rows,
     usable_sessions,
     without_payload,
 )
@@ -62,7 +62,7 @@ def orphans_with_nearest_session(sessions: DataFrame, events: DataFrame) -> Data
     ``side`` says whether the event lies before or after that session. At equal gaps the session
     that has ended wins, then the least session id. Without a usable session the three are null.
     """
-    usable = sessions.where(is_usable()).select(*SESSION_SPAN)
+    usable = usable_rows(sessions).select(*SESSION_SPAN)
     starts = usable.distinct().withColumn("event_at", F.col("session_start_at"))
     matched = with_first_session(usable, without_payload(placed_events(events)))
     orphans = materialize(

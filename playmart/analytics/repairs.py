@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.visits import VISIT_GAP_SECONDS, join_fragments, visit_fragments
-from playmart.functions.clock import HOUR, duration, tick
-from playmart.models.subsets import is_usable, placed_events, started_sessions, usable_sessions
-from playmart.operators.rows import fan_out
+from playmart.functions.clock import HOUR, duration, seconds_between, tick
+from playmart.models.subsets import (
+    LONGEST_USABLE_SESSION_SECONDS,
+    placed_events,
+    started_sessions,
+    usable_sessions,
+)
+from playmart.operators.rows import computed_once, fan_out
 from playmart.operators.running import Running, with_running
 from playmart.operators.span_join import SpanJoin
 from playmart.storage.scratch import materialize
@@ -47,12 +52,14 @@ def estimated_ends(sessions: DataFrame, events: DataFrame) -> DataFrame:
     That is the last event of the visit under way at its start, or beginning within the visit gap
     after it. Without such a visit ``estimated_end_at`` is null.
     """
+    length = seconds_between("session_start_at", "session_end_at")
     problem = (
-        F.when(F.isnull("session_end_at"), "no_end")
-        .when(F.col("session_end_at") < F.col("session_start_at"), "ends_before_start")
-        .when(~is_usable(), "too_long")
+        F.when(length.isNull(), "no_end")
+        .when(length < 0, "ends_before_start")
+        .when(length > LONGEST_USABLE_SESSION_SECONDS, "too_long")
     )
-    flawed = started_sessions(sessions).withColumn("problem", problem).dropna(subset="problem")
+    started = computed_once(started_sessions(sessions), "session_end_at")
+    flawed = started.withColumn("problem", problem).dropna(subset="problem")
     visits = join_fragments(visit_fragments(placed_events(events), {}), []).select(
         "player_id",
         (F.col("started_at") - duration(VISIT_GAP_SECONDS)).alias("reach_from"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import date_of, week_of
 from playmart.models.subsets import placed_events, started_sessions
-from playmart.operators.rows import fan_out
+from playmart.operators.rows import computed_once, fan_out
 
 # 2^14 HyperLogLog registers have a standard error of 0.8%, and 2^16 theta entries one of 0.4%.
 HLL_LOG_REGISTERS = 14
@@ -82,7 +82,8 @@ def session_length_quantiles(
     minutes = F.col("session_duration_minutes")
     estimates = F.percentile_approx(minutes, list(quantiles.values()), QUANTILE_ACCURACY)
     return (
-        sessions.where(minutes >= 0)
+        computed_once(sessions, "session_duration_minutes")
+        .where(minutes >= 0)
         .groupBy(week_of("session_start_at").alias("week_start"), "platform")
         .agg(
             F.count("*").alias("sessions"),

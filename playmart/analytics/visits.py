@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR, MINUTE, tick
-from playmart.models.subsets import distinct_events, is_usable, placed_events
+from playmart.models.subsets import distinct_events, placed_events, usable_rows
 from playmart.operators.joins import union_all
 from playmart.operators.running import Running, with_running
 from playmart.operators.span_sets import SpanSet
@@ -57,7 +57,7 @@ def visits_against_sessions(
 
     # A visit meets a session exactly if, of the sessions begun by its end, one lasts to its start.
     starts = (
-        sessions.where(is_usable())
+        usable_rows(sessions)
         .groupBy("player_id", F.col("session_start_at").alias("at"))
         .agg(F.max("session_end_at").alias("session_end_at"))
     )

@@ -161,7 +161,7 @@ def _with_object(events: DataFrame, text: Column, object_type: str, name: str) -
     # A flaw is a mistyped field or broken syntax. Reading again without any field tells which.
     syntax_error = F.when(F.isnotnull("_parsed.flaw"), parsed_as("struct<_seal: bigint>")["flaw"])
     payload = F.when(sealed & syntax_error.isNull(), F.get("_parsed.pair", 0))
-    # The one-row generator keeps later filters from being pushed down with a parse of their own.
+    # A one-row generator keeps later filters from being pushed down with a parse of their own.
     return (
         events.withColumn("_parsed", parsed_as(object_type))
         .withColumn(name, F.explode(F.array(payload)))

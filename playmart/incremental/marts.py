@@ -4,6 +4,7 @@ A step works out which keys its deliveries can affect, recomputes those with the
 the full refresh, and writes nothing else.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,12 @@ from playmart.incremental.job import IncrementalJob
 from playmart.models import attribution, cohorts, core, daily
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS
 from playmart.operators.joins import having_keys, lookup, union_all
+from playmart.operators.rows import computed_once
 from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft
 
 _SESSION_TIME = ("session_start_at", "session_end_at")
-_EVENT_TIME = ("event_at", "event_at")
+_EVENT_TIME = ("event_at",)
 
 
 class SessionFact(IncrementalJob):
@@ -188,21 +190,22 @@ def _events_around(sessions: DataFrame, events: Merge) -> DataFrame:
     return events.onto(_during(events.raw, _EVENT_TIME, _periods(sessions, _SESSION_TIME)))
 
 
-def _periods(rows: DataFrame, times: tuple[str, str]) -> DataFrame:
+def _periods(rows: DataFrame, times: Sequence[str]) -> DataFrame:
     """The time that rows cover, as at most one period per player and day, however many they are."""
-    first, last = times
+    first, last = times[0], times[-1]
     return (
-        rows.where(F.col(first) <= F.col(last))
+        computed_once(rows, *times)
+        .where(F.col(first) <= F.col(last))
         .groupBy("player_id", date_of(first).alias("period_date"))
         .agg(F.min(first).alias("period_start"), F.max(last).alias("period_end"))
     )
 
 
-def _during(rows: DataFrame, times: tuple[str, str], periods: DataFrame) -> DataFrame:
+def _during(rows: DataFrame, times: Sequence[str], periods: DataFrame) -> DataFrame:
     """The rows that share an instant with one of their player's periods."""
-    first, last = times
+    first, last = times[0], times[-1]
     meets = (F.col(first) <= F.col("period_end")) & (F.col(last) >= F.col("period_start"))
-    return lookup(rows, periods, ["player_id"], "semi", where=meets)
+    return lookup(computed_once(rows, *times), periods, ["player_id"], "semi", where=meets)
 
 
 def _resegmented(players: Merge) -> DataFrame:

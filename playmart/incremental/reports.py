@@ -11,6 +11,7 @@ from playmart.incremental.deliveries import merge_deliveries
 from playmart.models.daily import DAILY_SLICE, daily_activity
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.quantiles import exact_percentiles
+from playmart.operators.rows import computed_once
 
 LATE_AFTER_HOURS = 48
 
@@ -26,6 +27,7 @@ def restatements(
 ) -> DataFrame:
     """The published daily-active slices that merging the deliveries adds, removes or changes."""
     day = date_of("session_start_at")
+    sessions = computed_once(sessions, "session_start_at")
     merged = merge_deliveries(sessions, session_deliveries, "session_id")
     sides = {"before": sessions, "after": merged}
     measures = F.struct(*(F.col(column).alias(name) for name, column in _COMPARED.items()))
@@ -58,7 +60,8 @@ def lateness(timed: Mapping[str, DataFrame], late_after_hours: int = LATE_AFTER_
     load = ["relation", "loaded_at"]
     hours = F.col("hours")
     delays = union_all(
-        rows.withColumn("relation", F.lit(name)) for name, rows in timed.items()
+        computed_once(rows, "happened_at").withColumn("relation", F.lit(name))
+        for name, rows in timed.items()
     ).withColumn("hours", seconds_between("happened_at", "loaded_at").cast("double") / HOUR)
     counts = {
         "deliveries": F.count("*"),

@@ -56,12 +56,13 @@ def exposures(
     Days whose week is not over by ``last_day`` are left out.
     """
     day = F.col("day")
+    opening = F.struct("since", "game_version", F.isnull("platform").alias("unknown"), "platform")
     played = (
         placed_events(events)
         .dropna(subset="game_version")
         .groupBy("player_id", date_of("event_at").alias("day"), "game_version", "platform")
         .agg(F.min("event_at").alias("since"))
-        .select("player_id", day, F.struct("since", "game_version", "platform").alias("opening"))
+        .select("player_id", day, opening.alias("opening"))
     )
     active = active_days(sessions).selectExpr("player_id", "session_date AS day", "1 AS active")
     # The window holds one row per calendar day.

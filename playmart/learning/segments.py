@@ -1,7 +1,5 @@
 """Play styles: k-means on each player's mix of checkpoints, kills, deaths and crafting."""
 
-from math import ceil
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
@@ -19,6 +17,7 @@ SHARES = {
 }
 
 _CENTRES = ", ".join(["segment int", *(f"{share} double" for share in SHARES)])
+_MIN_TASKS = 8
 _POINTS_PER_TASK = 200_000
 
 
@@ -39,7 +38,7 @@ def find_centres(mixes: DataFrame, segments: int = 4, seed: int = 1) -> DataFram
         centres = [row.point for row in points.collect()]
     else:
         # The seeding follows the layout of the rows, so that must depend on their values alone.
-        tasks = ceil(distinct / _POINTS_PER_TASK)
+        tasks = max(_MIN_TASKS, distinct // _POINTS_PER_TASK)
         laid_out = points.repartition(tasks, "point").sortWithinPartitions("point")
         learner = KMeans(k=segments, weightCol="players", seed=seed, initSteps=4, maxIter=200)
         model = learner.fit(laid_out.withColumn("features", array_to_vector("point")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import date_of, days_between
 from playmart.functions.ratios import rounded_percent
 from playmart.models.daily import SEGMENT
-from playmart.models.subsets import active_days
+from playmart.models.subsets import active_days, dated_players
 from playmart.operators.joins import union_all
 
 COHORT = ("cohort_date", *SEGMENT)
@@ -62,7 +62,7 @@ def retention_of_whole_cohort(players: DataFrame, sessions: DataFrame) -> DataFr
 
 def _members(players: DataFrame) -> DataFrame:
     return (
-        players.where("player_id IS NOT NULL AND first_seen_at IS NOT NULL")
+        dated_players(players)
         .select("player_id", date_of("first_seen_at").alias("cohort_date"), *SEGMENT)
         .distinct()
     )

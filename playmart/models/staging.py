@@ -1,6 +1,6 @@
 """Staging: the raw rows, none dropped or merged, with times read and codes in one case."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +18,15 @@ from playmart.sources.schemas import (
 
 @dataclass(frozen=True, eq=False)
 class Staging:
-    """One staging model. It is stated in SQL, so that views, batches and streams all share it.
-
-    ``times`` maps raw columns of time text to the names under which ``columns`` finds them read.
-    """
+    """One staging model. Its columns are SQL, so that views, batches and streams all share them."""
 
     name: str
     raw: RawTable
-    times: Mapping[str, str]
     columns: Sequence[str]
 
     def stage(self, raw_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Stage a batch or stream of raw rows, passing the columns ``keep`` through."""
-        return raw_rows.selectExpr("*", self._read_times).selectExpr(*keep, *self.columns)
+        return raw_rows.selectExpr(*keep, *self.columns)
 
     def read(self, spark: SparkSession, source: str) -> DataFrame:
         """The staged rows of the source's raw table."""
@@ -42,23 +38,15 @@ class Staging:
 
     def view_sql(self, raw_relation: str) -> str:
         """The model as a query over a catalog table."""
-        timed = f"SELECT *, {self._read_times} FROM {raw_relation}"
-        return f"SELECT {', '.join(self.columns)} FROM ({timed})"
-
-    @property
-    def _read_times(self) -> str:
-        # A one-row generator, because a plain column would be parsed again in every pushed filter.
-        times = ", ".join(f"{read_time_sql(raw)} AS {read}" for raw, read in self.times.items())
-        return f"inline(array(struct({times})))"
+        return f"SELECT {', '.join(self.columns)} FROM {raw_relation}"
 
 
 PLAYERS = Staging(
     "stg_players",
     RAW_PLAYERS,
-    times={"first_seen_at": "first_seen"},
     columns=(
         "player_id",
-        "first_seen AS first_seen_at",
+        f"{read_time_sql('first_seen_at')} AS first_seen_at",
         "upper(country) AS country_code",
         "lower(language) AS language_code",
         "lower(difficulty_selected) AS difficulty_selected",
@@ -71,12 +59,11 @@ _MINUTES = f"{tick_sql('session_end_at', MINUTE)} - {tick_sql('session_start_at'
 SESSIONS = Staging(
     "stg_sessions",
     RAW_SESSIONS,
-    times={"session_start": "session_start_at", "session_end": "session_end_at"},
     columns=(
         "session_id",
         "player_id",
-        "session_start_at",
-        "session_end_at",
+        f"{read_time_sql('session_start')} AS session_start_at",
+        f"{read_time_sql('session_end')} AS session_end_at",
         "lower(platform) AS platform",
         f"{_MINUTES} AS session_duration_minutes",
     ),
@@ -85,13 +72,12 @@ SESSIONS = Staging(
 EVENTS = Staging(
     "stg_game_events",
     RAW_EVENTS,
-    times={"event_time": "event_at"},
     columns=(
         "event_id",
         "player_id",
         "game_version",
         "properties",
-        "event_at",
+        f"{read_time_sql('event_time')} AS event_at",
         "lower(event_name) AS event_name",
         "lower(platform) AS platform",
     ),

@@ -9,15 +9,21 @@ from playmart.functions.clock import DAY, date_of, duration
 from playmart.functions.identity import fingerprint
 from playmart.functions.payload import with_fields
 from playmart.operators.joins import lookup
+from playmart.operators.rows import computed_once
 
 LONGEST_USABLE_SESSION_SECONDS = DAY
 EVENT_IDENTITY = ("fingerprint", "event_id", "event_at")
 
 
+def dated_players(players: DataFrame) -> DataFrame:
+    """The player rows that show who was first seen when."""
+    return _with_player_and(players, "first_seen_at")
+
+
 def first_seen_dates(players: DataFrame) -> DataFrame:
     """Each ``player_id`` with the earliest ``first_seen_date`` of its rows, if any has one."""
-    dated = players.where("player_id IS NOT NULL AND first_seen_at IS NOT NULL")
-    return dated.groupBy("player_id").agg(date_of(F.min("first_seen_at")).alias("first_seen_date"))
+    earliest = date_of(F.min("first_seen_at")).alias("first_seen_date")
+    return dated_players(players).groupBy("player_id").agg(earliest)
 
 
 def with_difficulty(rows: DataFrame, players: DataFrame) -> DataFrame:
@@ -26,21 +32,22 @@ def with_difficulty(rows: DataFrame, players: DataFrame) -> DataFrame:
     return lookup(rows, difficulties, ["player_id"])
 
 
-def is_usable() -> Column:
-    """Whether a session has a player and both times, and lasts 0 to 24 hours; may be null."""
+def usable_rows(sessions: DataFrame) -> DataFrame:
+    """The session rows that have a player and both times, and last 0 to 24 hours."""
     start = F.col("session_start_at")
     latest_end = start + duration(LONGEST_USABLE_SESSION_SECONDS)
-    return F.col("player_id").isNotNull() & F.col("session_end_at").between(start, latest_end)
+    usable = F.isnotnull("player_id") & F.col("session_end_at").between(start, latest_end)
+    return computed_once(sessions, "session_start_at", "session_end_at").where(usable)
 
 
 def usable_sessions(sessions: DataFrame) -> DataFrame:
     """The distinct sessions that are fit for measuring time."""
-    return sessions.where(is_usable()).distinct()
+    return usable_rows(sessions).distinct()
 
 
 def started_sessions(sessions: DataFrame) -> DataFrame:
     """The session rows that show who began playing when, however they end."""
-    return sessions.where("player_id IS NOT NULL AND session_start_at IS NOT NULL")
+    return _with_player_and(sessions, "session_start_at")
 
 
 def active_days(sessions: DataFrame) -> DataFrame:
@@ -51,7 +58,7 @@ def active_days(sessions: DataFrame) -> DataFrame:
 
 def placed_events(events: DataFrame) -> DataFrame:
     """The event rows that have a place on some player's timeline."""
-    return events.where("player_id IS NOT NULL AND event_at IS NOT NULL")
+    return _with_player_and(events, "event_at")
 
 
 def named(*event_names: str) -> Column:
@@ -77,3 +84,7 @@ def distinct_events(
     If only the events ``of`` some names carry those fields, no other payloads are parsed.
     """
     return without_payload(with_fields(events, fields, of)).distinct()
+
+
+def _with_player_and(rows: DataFrame, time: str) -> DataFrame:
+    return computed_once(rows, time).where(f"player_id IS NOT NULL AND {time} IS NOT NULL")

@@ -16,6 +16,17 @@ def nulls_last(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, for filtering on columns that are costly to compute.
+
+    Spark pushes a filter below a projection by repeating the projection's work in every condition.
+    It cannot push one below the one-row generator that each column passes through here.
+    """
+    for name in names:
+        rows = rows.withColumn(name, F.expr(f"explode(array(`{name}`))"))
+    return rows
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 

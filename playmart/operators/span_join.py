@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import just_after
 from playmart.operators.grid import Grid
 from playmart.operators.joins import lookup, union_all
-from playmart.operators.rows import fan_out, nulls_last
+from playmart.operators.rows import computed_once, fan_out, nulls_last
 from playmart.operators.span_sweep import SpanSweep
 
 
@@ -108,12 +108,12 @@ class SpanJoin:
         grid = self._grid(spans)
         sums = ["points", *sums]
         points = points.withColumn("points", F.lit(1).cast("bigint"))
-        sides = (points.select(self.key, self.at, *labels, *sums, *maxima), self._proper(spans))
+        sides = (points.select(self.key, self.at, *labels, *sums, *maxima), spans)
         parts = []
         if grid.crowded is not None:
             sweep = SpanSweep(self.key, self.at, self.start, self.end)
-            busy = (lookup(side, grid.crowded, [self.key], "semi") for side in sides)
-            parts.append(sweep.tally(*busy, labels, sums, maxima))
+            busy_points, busy_spans = (lookup(s, grid.crowded, [self.key], "semi") for s in sides)
+            parts.append(sweep.tally(busy_points, self._proper(busy_spans), labels, sums, maxima))
             sides = (lookup(side, grid.crowded, [self.key], "anti") for side in sides)
         pairs = self._pairs(replace(grid, crowded=None), *sides).select(
             *spans.columns,
@@ -126,7 +126,8 @@ class SpanJoin:
         return union_all([pairs, *parts])
 
     def _proper(self, spans: DataFrame) -> DataFrame:
-        return spans.where(F.col(self.key).isNotNull() & (F.col(self.start) <= F.col(self.end)))
+        proper = F.isnotnull(self.key) & (F.col(self.start) <= F.col(self.end))
+        return computed_once(spans, self.start, self.end).where(proper)
 
     def _grid(self, spans: DataFrame) -> Grid:
         return Grid.fit(self._proper(spans), self.key, self.start, self.end, self.crowd_limit)
@@ -138,8 +139,8 @@ class SpanJoin:
         self, grid: Grid, points: DataFrame, pieces: DataFrame, where: Column, how: str
     ) -> DataFrame:
         cell = [self.key, *grid.columns]
-        met = lookup(grid.place(points, self.at), pieces, cell, how, where=where)
-        return met.drop(*grid.columns)
+        placed = grid.place(computed_once(points, self.at), self.at)
+        return lookup(placed, pieces, cell, how, where=where).drop(*grid.columns)
 
     def _pairs(self, grid: Grid, points: DataFrame, spans: DataFrame) -> DataFrame:
         holds = F.col(self.at).between(F.col(self.start), F.col(self.end))

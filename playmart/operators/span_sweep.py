@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR, microseconds, tick
 from playmart.operators.joins import lookup, union_all
-from playmart.operators.rows import fan_out
+from playmart.operators.rows import computed_once, fan_out
 from playmart.operators.running import Running, with_running
 from playmart.storage.scratch import materialize
 
@@ -32,7 +32,8 @@ class SpanSweep:
     ) -> DataFrame:
         """Per span, rows with ``first_at``, ``last_at`` and the sums by label, or with maxima."""
         instants = materialize(
-            points.dropna(subset=self.at)
+            computed_once(points, self.at)
+            .dropna(subset=self.at)
             .groupBy(self.key, *labels, self.at)
             .agg(
                 *(F.sum(name).alias(name) for name in sums),

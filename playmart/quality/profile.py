@@ -4,32 +4,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import read_time_sql
-from playmart.models.staging import Staging
 from playmart.operators.rows import fan_out
+from playmart.sources.schemas import RawTable
 
 
-def column_profile(raw_rows: DataFrame, staging: Staging) -> DataFrame:
+def column_profile(raw_rows: DataFrame, table: RawTable) -> DataFrame:
     """Per column of a raw table, in one scan: its null, empty and padded values, and the longest.
 
     ``too_wide`` counts values beyond the declared width, and ``unreadable`` times that staging
     turns into null; each is null for a column to which it does not apply.
     """
-    columns = staging.raw.columns
-    measures = (_measures(column, staging).alias(column) for column in columns)
+    columns = table.columns
+    measures = (_measures(column, table).alias(column) for column in columns)
     per_column = fan_out({"column_name": column, "measures": F.col(column)} for column in columns)
     return (
         raw_rows.agg(*measures)
         .select(per_column)
-        .select(F.lit(staging.raw.name).alias("relation"), "column_name", "measures.*")
+        .select(F.lit(table.name).alias("relation"), "column_name", "measures.*")
     )
 
 
-def _measures(column: str, staging: Staging) -> Column:
-    value, width = F.col(column), staging.raw.widths[column]
+def _measures(column: str, table: RawTable) -> Column:
+    value, width = F.col(column), table.widths[column]
     too_wide = unreadable = F.lit(None).cast("bigint")
     if width is not None:
         too_wide = F.count_if(F.length(value) > width)
-    if column in staging.times:
+    if column in table.times:
         unreadable = F.count(value) - F.count(F.expr(read_time_sql(column)))
     return F.struct(
         F.count("*").alias("row_count"),

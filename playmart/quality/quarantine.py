@@ -7,6 +7,7 @@ from playmart.concurrency import map_concurrently
 from playmart.functions.identity import fingerprint
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS, STAGING, Staging
 from playmart.operators.joins import lookup, union_all
+from playmart.operators.rows import computed_once
 from playmart.quality.checks import NotNull, RowCheck, any_violated
 from playmart.quality.reports import failure_counts
 from playmart.quality.suites import checks_of
@@ -86,9 +87,10 @@ def _with_outcome(
     flaw = F.when(any_violated(checks_of(staging.name, NotNull)), "null_value").when(
         any_violated(checks_of(staging.name, RowCheck)), "bad_value"
     )
+    rows = computed_once(rows.withColumn("flaw", flaw), "flaw")
     # Which of some identical rows is kept does not matter, as long as every read agrees on it.
     position = F.xxhash64("origin")
-    valid = rows.where(flaw.isNull()).select(
+    valid = rows.where("flaw IS NULL").select(
         F.col(id_column).alias("id"),
         "player_id",
         fingerprint(columns).alias("fingerprint"),
@@ -106,9 +108,9 @@ def _with_outcome(
     )
     findings = materialize(ids.where(F.col("repeated") | ~F.col("known")))
     outcome = (
-        flaw.when(F.col("conflicting"), "conflicting_id")
+        F.when(F.col("conflicting"), "conflicting_id")
         .when(position != F.col("first_position"), "copy")
         .when(~F.col("known"), "unknown_player")
         .otherwise(CLEAN)
     )
-    return lookup(rows, findings, [id_column]).withColumn("outcome", outcome)
+    return lookup(rows, findings, [id_column]).withColumn("outcome", F.coalesce("flaw", outcome))

@@ -30,7 +30,7 @@ def source_checks(spark: SparkSession, source: str) -> DataFrame:
 
 def source_profile(spark: SparkSession, source: str) -> DataFrame:
     """The dirt in each raw column that no declared check looks for."""
-    return union_all(profile.column_profile(read_raw(spark, source, s.raw), s) for s in STAGING)
+    return union_all(profile.column_profile(read_raw(spark, source, t), t) for t in RAW_TABLES)
 
 
 def staging_checks(spark: SparkSession, source: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The declared shape of the raw tables. They are loaded from CSV, so every column is text."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 DELIVERY_COLUMNS = ("delivery_id", "loaded_at")
@@ -11,12 +11,14 @@ class RawTable:
     """A raw table, and the table of its later ``deliveries``.
 
     ``widths`` lists the columns in order, each with its greatest length in characters, if it has
-    one. The first column is meant to identify a row, but nothing enforces that.
+    one. The first column is meant to identify a row, but nothing enforces that. The columns in
+    ``times`` are meant to hold time text.
     """
 
     name: str
     deliveries: str
     widths: Mapping[str, int | None]
+    times: Sequence[str]
 
     @property
     def columns(self) -> list[str]:
@@ -49,6 +51,7 @@ RAW_PLAYERS = RawTable(
         "language": 10,
         "difficulty_selected": 20,
     },
+    times=("first_seen_at",),
 )
 RAW_SESSIONS = RawTable(
     "raw_sessions",
@@ -60,6 +63,7 @@ RAW_SESSIONS = RawTable(
         "session_end": None,
         "platform": 10,
     },
+    times=("session_start", "session_end"),
 )
 RAW_EVENTS = RawTable(
     "raw_game_events",
@@ -73,6 +77,7 @@ RAW_EVENTS = RawTable(
         "game_version": 20,
         "properties": None,
     },
+    times=("event_time",),
 )
 RAW_TABLES = (RAW_PLAYERS, RAW_SESSIONS, RAW_EVENTS)
 

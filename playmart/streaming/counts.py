@@ -12,7 +12,7 @@ from playmart.models.daily import DAILY_SLICE, SEGMENT
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS
 from playmart.models.subsets import started_sessions
 from playmart.operators.joins import lookup, union_all
-from playmart.operators.rows import fan_out
+from playmart.operators.rows import computed_once, fan_out
 from playmart.sources.schemas import RAW_EVENTS, RAW_SESSIONS
 from playmart.storage.keyed import KeyedTable
 from playmart.storage.scratch import materialize
@@ -29,6 +29,7 @@ class HourlyEventCounts(StreamJob):
     """
 
     follows = (RAW_EVENTS.deliveries,)
+    output_mode = "update"
     tables = {
         "counts": "hour_start timestamp_ntz, event_name string, events bigint, players bigint",
         "set_aside": f"{RAW_EVENTS.delivery_schema}, reason string",
@@ -51,13 +52,17 @@ class HourlyEventCounts(StreamJob):
             .when(at < loaded_at - duration(LATE_AFTER_HOURS * HOUR), "late")
         )
         with_raw = event_deliveries.withColumn("raw", F.struct("*"))
-        staged = EVENTS.stage(with_raw, keep=["raw", "loaded_at"])
+        staged = computed_once(EVENTS.stage(with_raw, keep=["raw", "loaded_at"]), "event_at")
         on_time = staged.where(reason.isNull()).withColumn("hour_start", truncate(at, HOUR))
+        # A member is new while just one batch has seen it. Unlike dropDuplicates, an aggregation
+        # thins out repeats before the shuffle.
         newcomers = (
             _members(on_time, self._GROUP, self._COUNTED)
-            .withColumn("hour_instant", as_instant("hour_start"))
+            .withColumns({"hour_instant": as_instant("hour_start"), "batch": F.current_timestamp()})
             .withWatermark("hour_instant", f"{LATE_AFTER_HOURS + 1} hours")
-            .dropDuplicates()
+            .groupBy("hour_instant", *self._GROUP, "counted_as", "member")
+            .agg((F.min("batch") == F.max("batch")).alias("is_new"))
+            .where("is_new")
         )
         aside = F.col("raw").withField("reason", reason).alias("aside")
         return union_all([newcomers, staged.where(reason.isNotNull()).select(aside)])

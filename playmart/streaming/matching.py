@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.concurrency import run_concurrently
 from playmart.functions.clock import HOUR, as_instant, tick
 from playmart.models.staging import EVENTS, SESSIONS
-from playmart.models.subsets import is_usable
+from playmart.models.subsets import usable_rows
 from playmart.operators.joins import union_all
 from playmart.sources.schemas import DELIVERY_COLUMNS
 from playmart.storage.tables import Draft
@@ -54,18 +54,14 @@ class EventSessionMatches(StreamJob):
             as_instant("loaded_at").alias("event_loaded"),
         )
         hours = F.sequence(tick("session_start_at", HOUR), tick("session_end_at", HOUR))
-        sessions = (
-            SESSIONS.stage(session_deliveries, keep=DELIVERY_COLUMNS)
-            .where(is_usable())
-            .select(
-                F.col("delivery_id").alias("session_delivery_id"),
-                "session_id",
-                "player_id",
-                "session_start_at",
-                "session_end_at",
-                F.explode(hours).alias("hour"),
-                as_instant("loaded_at").alias("session_loaded"),
-            )
+        sessions = usable_rows(SESSIONS.stage(session_deliveries, keep=DELIVERY_COLUMNS)).select(
+            F.col("delivery_id").alias("session_delivery_id"),
+            "session_id",
+            "player_id",
+            "session_start_at",
+            "session_end_at",
+            F.explode(hours).alias("hour"),
+            as_instant("loaded_at").alias("session_loaded"),
         )
         apart = f"INTERVAL {MAX_HOURS_APART} HOURS"
         matches = (

@@ -27,6 +27,8 @@ def test_marts_scan_events_once_and_need_no_broadcast(spark, small_source, setti
     plan = plan_of(dry_run(spark, small_source, [mart.name])[mart.name])
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
     assert plan.count("raw_game_events.parquet") == ("stg_game_events" in mart.inputs)
+    assert plan.count("regexp_extract(event_time") == plan.count("raw_game_events.parquet")
+    assert not re.search("Condition : .*regexp_extract", plan)
     assert ("properties" in plan) == (mart.name == "fct_game_events")
 
 
@@ -35,11 +37,11 @@ def test_repeated_event_ids_are_thinned_before_the_shuffle(spark, small_source,
     assert re.search(r"Arguments: \[event_id#\d+\].*row_number\(\), 1, Partial", plan)
 
 
-def test_filters_on_a_view_reach_the_scan_and_times_are_read_once(spark, small_source, plan_of):
-    recent = "player_id = 'p' AND event_at BETWEEN '2024-03-01' AND '2024-03-08'"
-    plan = plan_of(queries.stg_game_events(spark, small_source).where(recent))
+def test_filters_and_projections_on_a_view_reach_the_scan(spark, small_source, plan_of):
+    events = queries.stg_game_events(spark, small_source)
+    plan = plan_of(events.where("player_id = 'p'").select("event_name"))
     assert "EqualTo(player_id,p)" in plan
-    assert plan.count("regexp_extract") == 1
+    assert "ReadSchema: struct<player_id:string,event_name:string>" in plan
 
 
 def test_a_hot_key_is_split_even_against_a_table_grouped_by_it(spark, setting, plan_of):

@@ -5,6 +5,7 @@ the full refresh, and writes nothing else.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -37,7 +38,7 @@ class SessionFact(IncrementalJob):
         return core.session_fact(players, sessions, attribution.event_tallies(sessions, events))
 
     def _apply(self, *steps: Increment) -> list[Draft]:
-        sessions, events = map_concurrently(self.spark, Merge, steps)
+        sessions, events = map_concurrently(self.spark, _merge_without_payloads, steps)
         changed = union_all([sessions.incoming, _holders_of_changes(sessions, events)])
         # Rows without an id never count events, and no delivery replaces them.
         ids = changed.dropna(subset="session_id")
@@ -103,7 +104,7 @@ class SessionFunnel(IncrementalJob):
         return daily.session_funnel(players, flags)
 
     def _apply(self, *steps: Increment) -> list[Draft]:
-        players, sessions, events = map_concurrently(self.spark, Merge, steps)
+        players, sessions, events = map_concurrently(self.spark, _merge_without_payloads, steps)
         dates, affected = _affected_days(players, sessions, _holders_of_changes(sessions, events))
         affected = materialize(affected)
         rows = self._compute(players.merged, affected, _events_around(affected, events))
@@ -142,7 +143,7 @@ class Retention(IncrementalJob):
 
     follows = (PLAYERS, SESSIONS)
     table = "marts.cohort_days"
-    keys = (*cohorts.COHORT, "days_since_cohort")
+    keys = ("cohort_date", *daily.SEGMENT, "days_since_cohort")
 
     def result(self) -> DataFrame:
         return cohorts.retention_from_first_active_day(super().result().where("active_players > 0"))
@@ -163,6 +164,11 @@ class Retention(IncrementalJob):
         return self._table.add(withdrawn.unionByName(added))
 
 
+def _merge_without_payloads(step: Increment) -> Merge:
+    raw, delivered = step.raw.drop("properties"), step.delivered.drop("properties")
+    return Merge(replace(step, raw=raw, delivered=delivered))
+
+
 def _affected_players(players: Merge, sessions: Merge) -> DataFrame:
     changed = union_all([players.incoming, sessions.versions])
     return materialize(changed.select("player_id").distinct())

@@ -1,4 +1,10 @@
-"""Cohort retention. A cohort is the players first seen on one date, by country and difficulty."""
+"""Cohort retention.
+
+A cohort is the players of one ``segment``, by default a country and difficulty, who were first seen
+on one date. A player whose rows disagree is in each of the cohorts that they name.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,63 +15,65 @@ from playmart.models.daily import SEGMENT
 from playmart.models.subsets import active_days, dated_players
 from playmart.operators.joins import union_all
 
-COHORT = ("cohort_date", *SEGMENT)
-
 
-def cohort_activity(players: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each player's active dates from the cohort date on, with their distance from it in days.
-
-    A player whose rows disagree is in each of the cohorts that they name.
-    """
+def cohort_activity(
+    players: DataFrame, sessions: DataFrame, segment: Sequence[str] = SEGMENT
+) -> DataFrame:
+    """Each player's active dates from the cohort date on, with their distance from it in days."""
     return (
-        _members(players)
+        _members(players, segment)
         .join(active_days(sessions), "player_id")
         .withColumn("days_since_cohort", days_between("cohort_date", "session_date"))
         .where(F.col("days_since_cohort") >= 0)
     )
 
 
-def cohort_days(players: DataFrame, sessions: DataFrame) -> DataFrame:
+def cohort_days(
+    players: DataFrame, sessions: DataFrame, segment: Sequence[str] = SEGMENT
+) -> DataFrame:
     """The ``active_players`` of each cohort on each of its days with any."""
-    activity = cohort_activity(players, sessions)
-    return activity.groupBy(*COHORT, "days_since_cohort").agg(F.count("*").alias("active_players"))
+    return (
+        cohort_activity(players, sessions, segment)
+        .groupBy("cohort_date", *segment, "days_since_cohort")
+        .agg(F.count("*").alias("active_players"))
+    )
 
 
-def retention_from_first_active_day(days: DataFrame) -> DataFrame:
+def retention_from_first_active_day(days: DataFrame, segment: Sequence[str] = SEGMENT) -> DataFrame:
     """The :func:`cohort_days` with fewer active players than the cohort's first active day.
 
     ``cohort_size`` is the number active on that first day, not the number of members; see
     :func:`retention_of_whole_cohort` for that. Days at a rounded 100% or more are left out.
     """
     # The window holds one row per calendar day.
-    by_day = Window.partitionBy(*COHORT).orderBy("days_since_cohort")
+    by_day = Window.partitionBy("cohort_date", *segment).orderBy("days_since_cohort")
     sized = days.withColumn("cohort_size", F.first("active_players").over(by_day))
     return _with_rate(sized).where(F.col("retention_rate_pct") < 100)
 
 
-def retention_of_whole_cohort(players: DataFrame, sessions: DataFrame) -> DataFrame:
+def retention_of_whole_cohort(
+    players: DataFrame, sessions: DataFrame, segment: Sequence[str] = SEGMENT
+) -> DataFrame:
     """The share of all of a cohort's members active on day 0 and on each day with activity."""
+    cohort = ["cohort_date", *segment]
     day_zero = (
-        _members(players)
-        .groupBy(*COHORT)
+        _members(players, segment)
+        .groupBy(*cohort)
         .agg(F.count("*").alias("cohort_size"))
         .withColumns({"days_since_cohort": F.lit(0), "active_players": F.lit(0)})
     )
     sized = (
-        union_all([cohort_days(players, sessions), day_zero])
-        .groupBy(*COHORT, "days_since_cohort")
+        union_all([cohort_days(players, sessions, segment), day_zero])
+        .groupBy(*cohort, "days_since_cohort")
         .agg(F.sum("active_players").alias("active_players"), F.max("cohort_size").alias("size"))
-        .withColumn("cohort_size", F.max("size").over(Window.partitionBy(*COHORT)))
+        .withColumn("cohort_size", F.max("size").over(Window.partitionBy(*cohort)))
     )
     return _with_rate(sized.drop("size"))
 
 
-def _members(players: DataFrame) -> DataFrame:
-    return (
-        dated_players(players)
-        .select("player_id", date_of("first_seen_at").alias("cohort_date"), *SEGMENT)
-        .distinct()
-    )
+def _members(players: DataFrame, segment: Sequence[str]) -> DataFrame:
+    cohort_date = date_of("first_seen_at").alias("cohort_date")
+    return dated_players(players).select("player_id", cohort_date, *segment).distinct()
 
 
 def _with_rate(days: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
-"""The daily marts: active players and the session funnel, by platform, country and difficulty.
+"""The daily marts: active players and the session funnel.
 
+A slice is a date, a platform and a ``segment`` of players, by default their country and difficulty.
 A session belongs wholly to the date on which it starts. Nulls form slices of their own.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,9 @@ _REPEATED_STEPS = {
 }
 
 
-def daily_activity(players: DataFrame, sessions: DataFrame) -> DataFrame:
+def daily_activity(
+    players: DataFrame, sessions: DataFrame, segment: Sequence[str] = SEGMENT
+) -> DataFrame:
     """Active players, sessions and playtime per slice, with means per player."""
     player_days = sessions.groupBy(
         "player_id", date_of("session_start_at").alias("session_date"), "platform"
@@ -37,8 +42,8 @@ def daily_activity(players: DataFrame, sessions: DataFrame) -> DataFrame:
         F.sum("session_duration_minutes").alias("minutes"),
     )
     return (
-        _in_segments(player_days, players)
-        .groupBy(*DAILY_SLICE)
+        _in_segments(player_days, players, segment)
+        .groupBy("session_date", "platform", *segment)
         .agg(
             F.count("player_id").alias("active_players"),
             _weighted_sum("sessions").alias("total_sessions"),
@@ -67,13 +72,15 @@ def step_flags(sessions: DataFrame, tallies: DataFrame) -> DataFrame:
     )
 
 
-def session_funnel(players: DataFrame, flags: DataFrame) -> DataFrame:
+def session_funnel(
+    players: DataFrame, flags: DataFrame, segment: Sequence[str] = SEGMENT
+) -> DataFrame:
     """Per slice, how many sessions reach each step; ``flags`` come from :func:`step_flags`."""
     sessions = F.count_distinct("session_id")
     reaching = {step: _weighted_sum(f"has_{step}") for step in FUNNEL_STEPS}
     return (
-        _in_segments(flags, players)
-        .groupBy("platform", *SEGMENT, date_of("session_start_at").alias("session_date"))
+        _in_segments(flags, players, segment)
+        .groupBy("platform", *segment, date_of("session_start_at").alias("session_date"))
         .agg(
             sessions.alias("total_sessions"),
             *(reaching[step].alias(f"sessions_with_{step}") for step in FUNNEL_STEPS),
@@ -87,12 +94,12 @@ def session_funnel(players: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
-def _in_segments(rows: DataFrame, players: DataFrame) -> DataFrame:
+def _in_segments(rows: DataFrame, players: DataFrame, segment: Sequence[str]) -> DataFrame:
     """Put rows in each segment of their player, or in the null segment if the player is unknown.
 
     A row counts once per player row. Repeated player rows become a ``weight``, not more rows.
     """
-    segments = players.groupBy("player_id", *SEGMENT).agg(F.count("*").alias("weight"))
+    segments = players.groupBy("player_id", *segment).agg(F.count("*").alias("weight"))
     return lookup(rows, segments, ["player_id"]).fillna(1, ["weight"])
 
 

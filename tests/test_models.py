@@ -4,7 +4,8 @@ from datetime import date
 
 import pytest
 
-from playmart.models import queries
+from playmart.models import cohorts, daily, queries
+from playmart.models.staging import PLAYERS, SESSIONS
 from tests.compare import assert_same_rows
 from tests.made_up import event, player, session, write_source
 
@@ -88,6 +89,16 @@ def test_daily_actives_keep_unknown_players_and_read_newest_first_with_nulls_lar
     ]
 
 
+def test_reports_can_be_cut_by_any_player_attribute(spark, tmp_path):
+    rows = [player("a", language="de"), player("b", country="PL", language="DE")]
+    played = [session(name, name, "2024-02-05", None) for name in "ab"]
+    source = write_source(tmp_path, raw_players=rows, raw_sessions=played)
+    staged = PLAYERS.read(spark, source), SESSIONS.read(spark, source)
+    for report in (daily.daily_activity, cohorts.retention_of_whole_cohort):
+        by_language = report(*staged, segment=["language_code"])
+        assert by_language.select("language_code", "active_players").collect() == [("de", 2)]
+
+
 def test_funnel_steps_need_no_order_and_empty_sessions_count(run):
     events = [event(f"e{n}", "p", "2024-02-05 10:30:00", "Chapter_Completed") for n in range(3)]
     (row,) = run(queries.funnel_sessions, [player("p")], TOUCHING, events).collect()

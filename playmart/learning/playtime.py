@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import DAY, MINUTE, duration, tick
 from playmart.functions.ratios import sum_if
 from playmart.learning.regression import Regression
-from playmart.models.subsets import first_seen_dates, usable_sessions
+from playmart.models.subsets import first_seen_dates, is_usable
 from playmart.operators.joins import lookup, union_all
+from playmart.operators.rows import computed_once
 
 OBSERVED_DAYS = 7
 HORIZON_DAYS = 28
@@ -31,28 +32,34 @@ _DAYS_TO_COME = Regression(
 
 
 def newcomers(players: DataFrame, sessions: DataFrame, first: date, last: date) -> DataFrame:
-    """The players first seen from ``first`` to ``last``, with their first week's usable sessions.
+    """The players first seen from ``first`` to ``last``, with what their first week shows.
 
-    Only ``actual_minutes`` looks beyond that week.
+    Only ``actual_minutes``, the playtime of their later usable sessions, looks beyond that week.
     """
     cohort = first_seen_dates(players).where(F.col("first_seen_date").between(first, last))
     age = F.datediff("session_start_at", "first_seen_date")
-    in_horizon = age.between(0, HORIZON_DAYS - 1)
-    played = lookup(usable_sessions(sessions), cohort, ["player_id"], "inner", where=in_horizon)
-
     early = age < OBSERVED_DAYS
+    timed = computed_once(sessions, "session_start_at", "session_end_at")
+    played = lookup(timed, cohort, ["player_id"], "inner", where=age.between(0, HORIZON_DAYS - 1))
+
+    start, end = F.col("session_start_at"), F.col("session_end_at")
     week_over = F.col("first_seen_date").cast("timestamp_ntz") + duration(OBSERVED_DAYS * DAY)
-    minutes_left = tick(week_over, MINUTE) - tick("session_start_at", MINUTE)
-    minutes_seen = F.least("session_duration_minutes", minutes_left, F.lit(_TELLING_MINUTES))
+    distinct = (
+        played.where((start <= end) & (early | is_usable()))
+        .withColumn("session_end_at", F.when(early, F.least(end, week_over)).otherwise(end))
+        .drop("session_duration_minutes")
+        .distinct()
+    )
+    minutes = tick(end, MINUTE) - tick(start, MINUTE)
     day_minutes = (F.col("early_minutes") + _TYPICAL_DAY_MINUTES) / (F.col("early_days") + 1)
     return (
-        union_all([played, cohort])
+        union_all([distinct, cohort])
         .groupBy("player_id")
         .agg(
-            sum_if(early, minutes_seen).alias("early_minutes"),
+            sum_if(early, F.least(minutes, F.lit(_TELLING_MINUTES))).alias("early_minutes"),
             F.count_distinct(F.when(early, age)).alias("early_days"),
             F.max(F.when(early, age)).alias("last_early_day"),
-            sum_if(~early, "session_duration_minutes").alias("actual_minutes"),
+            sum_if(~early, minutes).alias("actual_minutes"),
         )
         .withColumn("day_minutes", day_minutes)
     )

@@ -32,12 +32,16 @@ def with_difficulty(rows: DataFrame, players: DataFrame) -> DataFrame:
     return lookup(rows, difficulties, ["player_id"])
 
 
-def usable_rows(sessions: DataFrame) -> DataFrame:
-    """The session rows that have a player and both times, and last 0 to 24 hours."""
+def is_usable() -> Column:
+    """Whether a session has a player and both times, and lasts 0 to 24 hours; may be null."""
     start = F.col("session_start_at")
     latest_end = start + duration(LONGEST_USABLE_SESSION_SECONDS)
-    usable = F.isnotnull("player_id") & F.col("session_end_at").between(start, latest_end)
-    return computed_once(sessions, "session_start_at", "session_end_at").where(usable)
+    return F.isnotnull("player_id") & F.col("session_end_at").between(start, latest_end)
+
+
+def usable_rows(sessions: DataFrame) -> DataFrame:
+    """The usable session rows, copies included."""
+    return computed_once(sessions, "session_start_at", "session_end_at").where(is_usable())
 
 
 def usable_sessions(sessions: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_concurrently
-from playmart.functions.clock import HOUR, as_instant, tick
+from playmart.functions.clock import as_instant, tick
 from playmart.models.staging import EVENTS, SESSIONS
 from playmart.models.subsets import usable_rows
+from playmart.operators.grid import SLOT_SECONDS
 from playmart.operators.joins import union_all
 from playmart.sources.schemas import DELIVERY_COLUMNS
 from playmart.storage.tables import Draft
@@ -24,8 +25,8 @@ class EventSessionMatches(StreamJob):
     """From event and session deliveries in load order: the usable sessions holding each event.
 
     Either may arrive first, by up to 72 hours; after that Spark frees it from the join's state. The
-    join is on player and hour, which spreads a busy account. Events are stored as they come and
-    matches as they are found, so an event shows at once, without a session until it has one.
+    join is on player and quarter hour, which spreads a busy account. Events are stored as they come
+    and matches as they are found, so an event shows at once, without a session until it has one.
     """
 
     _EVENT = ("event_delivery_id", "event_id", "player_id", "event_at")
@@ -50,23 +51,23 @@ class EventSessionMatches(StreamJob):
             "event_id",
             "player_id",
             "event_at",
-            tick("event_at", HOUR).alias("hour"),
+            tick("event_at", SLOT_SECONDS).alias("slot"),
             as_instant("loaded_at").alias("event_loaded"),
         )
-        hours = F.sequence(tick("session_start_at", HOUR), tick("session_end_at", HOUR))
+        ends = (tick(time, SLOT_SECONDS) for time in ("session_start_at", "session_end_at"))
         sessions = usable_rows(SESSIONS.stage(session_deliveries, keep=DELIVERY_COLUMNS)).select(
             F.col("delivery_id").alias("session_delivery_id"),
             "session_id",
             "player_id",
             "session_start_at",
             "session_end_at",
-            F.explode(hours).alias("hour"),
+            F.explode(F.sequence(*ends)).alias("slot"),
             as_instant("loaded_at").alias("session_loaded"),
         )
         apart = f"INTERVAL {MAX_HOURS_APART} HOURS"
         matches = (
             events.withWatermark("event_loaded", _WATERMARK_DELAY)
-            .join(sessions.withWatermark("session_loaded", _WATERMARK_DELAY), ["player_id", "hour"])
+            .join(sessions.withWatermark("session_loaded", _WATERMARK_DELAY), ["player_id", "slot"])
             .where("event_at >= session_start_at AND event_at <= session_end_at")
             .where(f"session_loaded >= event_loaded - {apart}")
             .where(f"session_loaded <= event_loaded + {apart}")

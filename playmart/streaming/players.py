@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.analytics.visits import join_fragments, visit_fragments
+from playmart.analytics.visits import VISIT_GAP_SECONDS, join_fragments, visit_fragments
 from playmart.concurrency import run_concurrently
 from playmart.functions.clock import HOUR, date_of, tick
 from playmart.functions.payload import with_fields
 from playmart.models.staging import EVENTS
 from playmart.models.subsets import EVENT_IDENTITY, named, placed_events, with_identity
-from playmart.operators.joins import having_keys, union_all, without_keys
+from playmart.operators.joins import lookup, union_all, without_keys
 from playmart.operators.running import Running, with_running
 from playmart.storage.keyed import KeyedTable
 from playmart.storage.scratch import materialize
@@ -105,7 +105,9 @@ class Visits(StreamJob):
     def _extend_visits(self, events: DataFrame) -> list[Draft]:
         counts = {name: F.count_if(named(event)) for name, event in self._COUNTED.items()}
         counts = {"events": F.count("*"), **counts, "new_events": F.count("*")}
-        stored = having_keys(self._visits.read(), events, ["player_id"])
+        gap = f"INTERVAL {VISIT_GAP_SECONDS} SECONDS"
+        near = F.expr(f"started_at <= latest + {gap} AND ended_at >= earliest - {gap}")
+        stored = lookup(self.result(), _time_covered(events), ["player_id"], "semi", where=near)
         joined = materialize(
             join_fragments(union_all([stored, visit_fragments(events, counts)]), list(counts))
         )
@@ -117,7 +119,7 @@ class DeathStreaks(StreamJob):
     """Runs of deaths without progress; see :func:`death_streaks`.
 
     Late progress can split any old streak, so deaths and progress are kept, and a batch recomputes
-    the players that it has events for.
+    only the stretch between the stored progress before and after a player's new events.
     """
 
     follows = (EVENTS.raw.name,)
@@ -134,23 +136,37 @@ class DeathStreaks(StreamJob):
 
     @property
     def _streaks(self) -> KeyedTable:
-        return KeyedTable(self.store, "streaks", ["player_id"])
+        return KeyedTable(self.store, "streaks", ["player_id", "first_death_at"])
 
     def _plan(self, raw_events: DataFrame) -> DataFrame:
         return _marks(raw_events).where(named("player_died", *PROGRESS_EVENTS))
 
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:
-        history = having_keys(self.store.read("marks"), batch, ["player_id"])
         streaks, marks = run_concurrently(
             self.spark,
-            lambda: self._streaks.upsert(
-                death_streaks(history.unionByName(batch).distinct()),
-                removed=having_keys(self.result(), batch, ["player_id"]),
-            ),
+            lambda: self._revise_streaks(batch),
             lambda: self.store.append("marks", batch),
         )
         return [*streaks, marks]
 
+    def _revise_streaks(self, batch: DataFrame) -> list[Draft]:
+        if not self.store.folders("marks"):
+            return self._streaks.upsert(death_streaks(batch.distinct()))
+        history = self.store.read("marks")
+        progress = history.where(named(*PROGRESS_EVENTS))
+        stretches = materialize(
+            lookup(progress, _time_covered(batch), ["player_id"], "inner")
+            .unionByName(batch.select("player_id"), allowMissingColumns=True)
+            .groupBy("player_id")
+            .agg(
+                F.expr("max(event_at) FILTER (WHERE event_at < earliest) AS after"),
+                F.expr("min(event_at) FILTER (WHERE event_at >= latest) AS through"),
+            )
+        )
+        marks = _within(history, "event_at", stretches).unionByName(batch).distinct()
+        outdated = _within(self.result(), "first_death_at", stretches)
+        return self._streaks.upsert(death_streaks(marks), removed=outdated)
+
 
 def death_streaks(events: DataFrame, min_deaths: int = MIN_STREAK_DEATHS) -> DataFrame:
     """Each player's runs of deaths with no progress between, from distinct events with a time.
@@ -179,6 +195,16 @@ def death_streaks(events: DataFrame, min_deaths: int = MIN_STREAK_DEATHS) -> Dat
     )
 
 
+def _time_covered(events: DataFrame) -> DataFrame:
+    bounds = F.min("event_at").alias("earliest"), F.max("event_at").alias("latest")
+    return events.groupBy("player_id").agg(*bounds)
+
+
+def _within(rows: DataFrame, time: str, stretches: DataFrame) -> DataFrame:
+    inside = F.expr(f"({time} <= after OR {time} > through) IS NOT TRUE")
+    return lookup(rows, stretches, ["player_id"], "semi", where=inside)
+
+
 def _marks(raw_events: DataFrame) -> DataFrame:
     """Events cut down to who did what when, and what it takes to know copies."""
     events = with_identity(placed_events(EVENTS.stage(raw_events)))

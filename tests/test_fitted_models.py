@@ -17,7 +17,9 @@ from tests.made_up import event, player, session, write_source
 SHARES = list(segments.SHARES)
 
 
-def test_segments_are_tight_and_each_player_is_in_the_nearest(spark, large_source):
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_segments_are_tight_and_each_player_is_in_the_nearest(spark, request, size):
+    source = request.getfixturevalue(f"{size}_source")
     shares = ", ".join(f"mean((event_name = '{name}')::INT)" for name in segments.SHARES.values())
     statement = f"""
         SELECT player_id, count(), {shares}
@@ -26,8 +28,8 @@ def test_segments_are_tight_and_each_player_is_in_the_nearest(spark, large_sourc
         GROUP BY player_id
         HAVING count() >= 10
     """
-    result = queries.player_segments(spark, large_source)
-    assert_same_rows(result.drop("segment"), sql_rows(large_source, statement))
+    result = queries.player_segments(spark, source)
+    assert_same_rows(result.drop("segment"), sql_rows(source, statement))
 
     rows = result.toPandas()
     points, means = rows[SHARES].values, rows.groupby("segment")[SHARES].mean()

@@ -79,13 +79,10 @@ def test_playtime_features_end_with_the_first_week(spark, tangled_source):
         return playtime.newcomers(players, sessions, day_0, day_0).drop("actual_minutes")
 
     day_0, week_over = date(2024, 1, 30), F.expr("timestamp_ntz '2024-02-06'")
-    sessions = SESSIONS.read(spark, tangled_source).where("session_duration_minutes < 1440")
-    minutes_left = 1440 - F.hour("session_start_at") * 60 - F.minute("session_start_at")
-    cut_off = sessions.where(F.col("session_start_at") < week_over).withColumns(
-        {
-            "session_end_at": F.least("session_end_at", week_over),
-            "session_duration_minutes": F.least("session_duration_minutes", minutes_left),
-        }
+    sessions = SESSIONS.read(spark, tangled_source)
+    end = F.col("session_end_at")
+    cut_off = sessions.where(F.col("session_start_at") < week_over).withColumn(
+        "session_end_at", F.when(end > week_over, week_over).otherwise(end)
     )
     assert features(sessions).where("early_minutes > 0").count() > 0
     assert_same_rows(features(sessions), features(cut_off))

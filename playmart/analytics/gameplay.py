@@ -1,4 +1,4 @@
-"""Weapons, crafting, cheating and the health of releases, from the payloads of distinct events."""
+"""Weapons, crafting and cheating, from the payloads of distinct events."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from playmart.functions.clock import HOUR, MINUTE, duration, tick
 from playmart.functions.ratios import ratio, sum_if
 from playmart.models.subsets import distinct_events, named, placed_events
 from playmart.operators.joins import lookup
-from playmart.operators.quantiles import exact_median, exact_percentiles
+from playmart.operators.quantiles import exact_median
 from playmart.operators.rows import fan_out
 from playmart.operators.running import Running, with_running
 from playmart.storage.scratch import materialize
@@ -63,47 +63,6 @@ def material_usage(events: DataFrame) -> DataFrame:
     )
 
 
-def release_health(events: DataFrame) -> DataFrame:
-    """Per game version and platform: players, crashes, and the median and tail of load times."""
-    release = ["game_version", "platform"]
-    fields = ["reason", "load_time_ms"]
-    runs = distinct_events(events.where(named("game_started", "game_closed")), fields)
-    runs = materialize(runs.select(*release, "player_id", "event_name", *fields))
-
-    crashed = named("game_closed") & (F.col("reason") == "crash")
-    counts = {
-        "launches": F.count_if(named("game_started")),
-        "closes": F.count_if(named("game_closed")),
-        "crashes": F.count_if(crashed),
-        "crashed_players": F.count_distinct(F.when(crashed, F.col("player_id"))),
-    }
-    outcomes = runs.groupBy(*release).agg(*(count.alias(name) for name, count in counts.items()))
-    load_times = exact_percentiles(
-        runs.where(named("game_started")),
-        release,
-        "load_time_ms",
-        {"load_p50_ms": 50, "load_p95_ms": 95},
-    )
-    return (
-        events.groupBy(*release)
-        .agg(F.count_distinct("player_id").alias("players"))
-        .transform(lookup, outcomes, release, nulls_match=True)
-        .transform(lookup, load_times, release, nulls_match=True)
-        .fillna(0, list(counts))
-        .select(
-            *release,
-            "players",
-            "launches",
-            "closes",
-            "crashes",
-            ratio("crashes", "closes").alias("crash_rate"),
-            ratio(F.col("players") - F.col("crashed_players"), "players").alias("crash_free_share"),
-            "load_p50_ms",
-            "load_p95_ms",
-        )
-    )
-
-
 def cheat_screen(
     events: DataFrame, min_kills: int = 10, z_limit: float = 4, burst_limit: int = 30
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The order in which players do things."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from playmart.functions.clock import date_of, seconds_between
 from playmart.functions.ratios import ratio
 from playmart.models.daily import FUNNEL_STEPS
 from playmart.models.subsets import distinct_events, named, placed_events, usable_sessions
-from playmart.operators.rows import fan_out, nulls_last
+from playmart.operators.rows import fan_out, nulls_last, top_rows
 from playmart.operators.running import close_successions
 
 
@@ -69,3 +70,26 @@ def transitions(events: DataFrame, max_gap_seconds: int = VISIT_GAP_SECONDS) ->
             ratio(F.sum("gap"), count).alias("avg_gap_seconds"),
         )
     )
+
+
+def exit_paths(events: DataFrame, last_day: date, steps: int = 3, idle_days: int = 14) -> DataFrame:
+    """Players by the last things they did, and how many of them have since been idle for long.
+
+    A path with a high ``gone_rate`` marks where the game loses people. Closing the game ends nearly
+    every path, so it is left out. Events of one name at one instant count as one step.
+    """
+    day = date_of("event_at")
+    marks = placed_events(events).where(~named("game_closed") & (day <= F.lit(last_day)))
+    marks = marks.select("player_id", "event_at", "event_name").distinct()
+    last_steps = top_rows(marks, ["player_id"], [F.desc("event_at"), F.desc("event_name")], steps)
+    in_order = F.array_sort(F.collect_list(F.struct("event_at", "event_name")))
+    return (
+        last_steps.groupBy("player_id")
+        .agg(
+            F.array_join(in_order["event_name"], " > ").alias("path"),
+            (F.max(day) <= F.lit(last_day - timedelta(idle_days))).alias("gone"),
+        )
+        .groupBy("path")
+        .agg(F.count("*").alias("players"), F.count_if("gone").alias("players_gone"))
+        .withColumn("gone_rate", ratio("players_gone", "players"))
+    )

@@ -1,9 +1,12 @@
 """Time actually played, with overlapping sessions counted once. Only usable sessions count."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR, MINUTE, date_of, seconds_between, tick
+from playmart.functions.ratios import sum_if
 from playmart.models.subsets import usable_sessions
 from playmart.operators.rows import fan_out
 from playmart.operators.running import Running, with_running
@@ -72,3 +75,30 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
         F.min_by("at", F.struct(-F.col("online"), "at")).alias("peak_at"),
         F.sum("newcomers").alias("players"),
     )
+
+
+def shared_accounts(sessions: DataFrame, platforms: Sequence[str]) -> DataFrame:
+    """The players who were online on several of the platforms at once, as on a shared account.
+
+    ``shared_seconds`` is that time, and ``play_seconds`` all their time on any of the platforms.
+    """
+    changes = fan_out(
+        [{"at": F.col("new_from"), "change": 1}, {"at": F.col("new_until"), "change": -1}]
+    )
+    within_hour = Window.partitionBy("player_id", "cell_start").orderBy("at")
+    stretches = (
+        _PLATFORM_SESSIONS.new_time(usable_sessions(sessions))
+        .where(F.col("platform").isin(*platforms) & (F.col("new_from") < F.col("new_until")))
+        .select("player_id", "cell_start", changes)
+        .withColumn("until", F.lead("at").over(within_hour))
+        .withColumn("platforms", F.sum("change").over(within_hour))
+        .where("platforms > 0 AND at < until")
+    )
+    seconds, shared = seconds_between("at", "until"), F.col("platforms") > 1
+    totals = stretches.groupBy("player_id").agg(
+        F.sum(seconds).cast("double").alias("play_seconds"),
+        sum_if(shared, seconds).cast("double").alias("shared_seconds"),
+        F.min(F.when(shared, F.col("at"))).alias("first_shared_at"),
+        F.max(F.when(shared, F.col("until"))).alias("last_shared_at"),
+    )
+    return totals.where("shared_seconds > 0")

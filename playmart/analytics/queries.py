@@ -15,11 +15,13 @@ from playmart.analytics import (
     playtime,
     repairs,
     sketches,
+    versions,
     visits,
 )
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS
 from playmart.period import LAST_DAY, LAUNCH_DAY
 from playmart.plans.scratch import scratch_warehouse
+from playmart.quality.suites import PLATFORMS
 from playmart.storage.scratch import scratch_store
 
 
@@ -70,6 +72,11 @@ def peak_concurrent_players(spark: SparkSession, source: str) -> DataFrame:
     return playtime.peak_concurrency(SESSIONS.read(spark, source))
 
 
+def shared_account_play(spark: SparkSession, source: str) -> DataFrame:
+    """Accounts that were online on both platforms at once, and for how long."""
+    return playtime.shared_accounts(SESSIONS.read(spark, source), PLATFORMS)
+
+
 def sessions_from_events(spark: SparkSession, source: str) -> DataFrame:
     """Visits rebuilt from event gaps, and whether the session table has them."""
     return visits.visits_against_sessions(SESSIONS.read(spark, source), EVENTS.read(spark, source))
@@ -85,6 +92,11 @@ def event_transitions(spark: SparkSession, source: str) -> DataFrame:
     return journeys.transitions(EVENTS.read(spark, source))
 
 
+def exit_paths(spark: SparkSession, source: str) -> DataFrame:
+    """The last three things that players did, and how many of them never came back."""
+    return journeys.exit_paths(EVENTS.read(spark, source), LAST_DAY)
+
+
 def active_players_rolling(spark: SparkSession, source: str) -> DataFrame:
     """Daily, 7-day and 30-day active players, and stickiness."""
     return engagement.rolling_actives(SESSIONS.read(spark, source))
@@ -156,7 +168,22 @@ def crafting_material_usage(spark: SparkSession, source: str) -> DataFrame:
 
 def release_health(spark: SparkSession, source: str) -> DataFrame:
     """Crashes and load times per game version and platform."""
-    return gameplay.release_health(EVENTS.read(spark, source))
+    return versions.release_health(EVENTS.read(spark, source))
+
+
+def version_adoption(spark: SparkSession, source: str) -> DataFrame:
+    """The share of each day's players on each game version, to follow a rollout."""
+    return versions.adoption(EVENTS.read(spark, source))
+
+
+def crash_recovery(spark: SparkSession, source: str) -> DataFrame:
+    """Whether players start the game again after a crash, compared with other ways of closing."""
+    return versions.relaunches(EVENTS.read(spark, source))
+
+
+def payload_value_drift(spark: SparkSession, source: str) -> DataFrame:
+    """How far each game version's payload numbers lie from those of all versions."""
+    return versions.value_drift(EVENTS.read(spark, source))
 
 
 def suspicious_players(spark: SparkSession, source: str) -> DataFrame:

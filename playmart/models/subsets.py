@@ -12,7 +12,6 @@ from playmart.operators.joins import lookup
 from playmart.operators.rows import computed_once
 
 LONGEST_USABLE_SESSION_SECONDS = DAY
-EVENT_IDENTITY = ("fingerprint", "event_id", "event_at")
 
 
 def dated_players(players: DataFrame) -> DataFrame:
@@ -70,11 +69,6 @@ def named(*event_names: str) -> Column:
     return F.col("event_name").isin(*event_names)
 
 
-def with_identity(events: DataFrame) -> DataFrame:
-    """Add a ``fingerprint``, so that just the copies of a row share its ``EVENT_IDENTITY``."""
-    return events.withColumn("fingerprint", fingerprint(events.columns))
-
-
 def without_payload(events: DataFrame) -> DataFrame:
     """Events with a ``fingerprint`` in place of the payload, which can run to many kilobytes."""
     return events.withColumn("fingerprint", fingerprint(["properties"])).drop("properties")

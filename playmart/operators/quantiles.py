@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
 from playmart.operators.running import Running, with_running
+from playmart.storage.scratch import materialize
 
 # Values are ranked in chunks on a logarithmic scale, each about 0.4% wide.
 _CHUNKS_PER_LOG_UNIT = 256
@@ -40,18 +41,48 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
     return lookup(rows, ranks, [*keys, value], nulls_match=True)
 
 
+def distribution_distance(rows: DataFrame, keys: Sequence[str], part: str, value: str) -> DataFrame:
+    """Per group and ``part``, its ``observations`` and their distance from the whole group's.
+
+    That is the Kolmogorov-Smirnov ``distance``, the widest gap between the two cumulative shares.
+    It lies at or just below one of the part's own values, so no part meets all values of its group.
+    """
+    histogram = materialize(_histogram(rows, [*keys, part], value))
+    pooled = histogram.groupBy(*keys, value).agg(F.sum("count").alias("count"))
+    through = F.col("_through") / F.col("_total")
+    below = (F.col("_through") - F.col("count")) / F.col("_total")
+    whole = _accumulated(pooled, keys, value).select(
+        *keys, value, through.alias("_whole_through"), below.alias("_whole_below")
+    )
+    parts = _accumulated(histogram, [*keys, part], value)
+    gap = F.greatest(through - F.col("_whole_through"), F.col("_whole_below") - below)
+    return (
+        lookup(parts, whole, [*keys, value], nulls_match=True)
+        .groupBy(*keys, part)
+        .agg(F.sum("count").alias("observations"), F.max(gap).alias("distance"))
+    )
+
+
 def _smallest(value: str, condition: Column) -> Column:
     return F.min(F.when(condition, F.col(value)))
 
 
+def _histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
+
+
 def _ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return _accumulated(_histogram(rows, keys, value), keys, value)
+
+
+def _accumulated(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each distinct value with the number of rows at or below it, and the size of its group."""
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    magnitude = F.log1p(F.abs(F.col(value).cast("double")))
     ranked = with_running(
         histogram,
         keys,
         order=[value],
-        chunk=F.floor(F.signum(value) * F.log1p(F.abs(value)) * _CHUNKS_PER_LOG_UNIT),
+        chunk=F.floor(F.signum(value) * magnitude * _CHUNKS_PER_LOG_UNIT),
         _through=Running(F.sum, "count"),
         _above=Running(F.sum, "count", backward=True, exclusive=True),
     )

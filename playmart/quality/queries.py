@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.models.core import player_dimension
-from playmart.models.staging import PLAYERS, SESSIONS, STAGING
+from playmart.models.staging import EVENTS, PLAYERS, SESSIONS, STAGING
 from playmart.operators.joins import union_all
 from playmart.period import AS_OF
 from playmart.plans.project import select_models
 from playmart.plans.scratch import scratch_warehouse
-from playmart.quality import profile, quarantine, reports
+from playmart.quality import freshness, profile, quarantine, reports
 from playmart.quality.checks import Relations, store_failures
 from playmart.quality.suites import SESSION_OVERLAP
 from playmart.sources.parquet import read_raw
@@ -33,6 +33,13 @@ def source_profile(spark: SparkSession, source: str) -> DataFrame:
     return union_all(profile.column_profile(read_raw(spark, source, t), t) for t in RAW_TABLES)
 
 
+def source_freshness(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each raw table has recent rows, in about the usual number."""
+    columns = {PLAYERS: "first_seen_at", SESSIONS: "session_start_at", EVENTS: "event_at"}
+    times = {model.name: model.read(spark, source).select(time) for model, time in columns.items()}
+    return freshness.freshness(times, AS_OF)
+
+
 def staging_checks(spark: SparkSession, source: str) -> DataFrame:
     """Failure counts of the checks on the staging models."""
     return reports.failure_counts(_raw_and_staged(spark, source), _STAGED)

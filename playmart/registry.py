@@ -11,7 +11,9 @@ from playmart.incremental.players import CurrentPlayers, PlayerHistory
 from playmart.streaming.counts import DailyActives, HourlyEventCounts
 from playmart.streaming.ingest import SourceChecks, StagedEvents
 from playmart.streaming.matching import EventSessionMatches
-from playmart.streaming.players import DeathStreaks, PlayerProgress, Visits
+from playmart.streaming.progress import PlayerProgress
+from playmart.streaming.streaks import DeathStreaks
+from playmart.streaming.visits import Visits
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_concurrently
@@ -14,14 +14,13 @@ from playmart.models.subsets import started_sessions
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.rows import computed_once, fan_out
 from playmart.sources.schemas import RAW_EVENTS, RAW_SESSIONS
-from playmart.storage.keyed import KeyedTable
 from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft
 from playmart.storage.timed import TimedLog
-from playmart.streaming.job import StreamJob
+from playmart.streaming.job import UpsertJob
 
 
-class HourlyEventCounts(StreamJob):
+class HourlyEventCounts(UpsertJob):
     """From event deliveries in load order: distinct events and players per hour and event name.
 
     Rows without a time, from the future or over 48 hours late go to ``set_aside``. That rule is on
@@ -30,20 +29,14 @@ class HourlyEventCounts(StreamJob):
 
     follows = (RAW_EVENTS.deliveries,)
     output_mode = "update"
+    table = "counts"
+    keys = ("hour_start", "event_name")
     tables = {
-        "counts": "hour_start timestamp_ntz, event_name string, events bigint, players bigint",
+        table: "hour_start timestamp_ntz, event_name string, events bigint, players bigint",
         "set_aside": f"{RAW_EVENTS.delivery_schema}, reason string",
     }
-    _GROUP = ("hour_start", "event_name")
     _COUNTED = {"events": "event_id", "players": "player_id"}
 
-    def result(self) -> DataFrame:
-        return self._counts.read()
-
-    @property
-    def _counts(self) -> KeyedTable:
-        return KeyedTable(self.store, "counts", self._GROUP)
-
     def _plan(self, event_deliveries: DataFrame) -> DataFrame:
         at, loaded_at = F.col("event_at"), F.col("loaded_at")
         reason = (
@@ -57,10 +50,10 @@ class HourlyEventCounts(StreamJob):
         # A member is new while just one batch has seen it. Unlike dropDuplicates, an aggregation
         # thins out repeats before the shuffle.
         newcomers = (
-            _members(on_time, self._GROUP, self._COUNTED)
+            _members(on_time, self.keys, self._COUNTED)
             .withColumns({"hour_instant": as_instant("hour_start"), "batch": F.current_timestamp()})
             .withWatermark("hour_instant", f"{LATE_AFTER_HOURS + 1} hours")
-            .groupBy("hour_instant", *self._GROUP, "counted_as", "member")
+            .groupBy("hour_instant", *self.keys, "counted_as", "member")
             .agg((F.min("batch") == F.max("batch")).alias("is_new"))
             .where("is_new")
         )
@@ -68,51 +61,46 @@ class HourlyEventCounts(StreamJob):
         return union_all([newcomers, staged.where(reason.isNotNull()).select(aside)])
 
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:
-        amounts = _member_counts(batch.where("aside IS NULL"), self._GROUP, self._COUNTED)
+        amounts = _member_counts(batch.where("aside IS NULL"), self.keys, self._COUNTED)
         aside = batch.where("aside IS NOT NULL").select("aside.*")
         counts, set_aside = run_concurrently(
             self.spark,
-            lambda: self._counts.add(amounts),
+            lambda: self._result.add(amounts),
             lambda: self.store.append("set_aside", aside),
         )
         return [*counts, set_aside]
 
 
-class DailyActives(StreamJob):
+class DailyActives(UpsertJob):
     """From raw sessions in any order: distinct players and sessions per day and slice.
 
-    No session is too late, so the members seen so far are kept in a table by period rather than in
-    Spark's state, and a batch reads only the periods that it has sessions for.
+    No session is too late, so the members seen so far are kept in a table by week rather than in
+    Spark's state, and a batch reads only the weeks that it has sessions for.
     """
 
     _SLICE = "session_date date, platform string, country_code string, difficulty_selected string"
     follows = (RAW_SESSIONS.name,)
+    table = "counts"
+    keys = DAILY_SLICE
     tables = {
-        "counts": f"{_SLICE}, active_players bigint, sessions bigint",
+        table: f"{_SLICE}, active_players bigint, sessions bigint",
         "members": f"{_SLICE}, counted_as string, member string",
     }
     _COUNTED = {"active_players": "player_id", "sessions": "session_id"}
 
-    def __init__(self, spark: SparkSession, source: str, target: str) -> None:
-        super().__init__(spark, source, target)
-        self._counts = KeyedTable(self.store, "counts", DAILY_SLICE)
-        self._seen = TimedLog(self.store, "members", "session_date")
-
-    def result(self) -> DataFrame:
-        return self._counts.read()
-
     def _plan(self, raw_sessions: DataFrame) -> DataFrame:
         sessions = started_sessions(SESSIONS.stage(raw_sessions))
         dated = sessions.withColumn("session_date", date_of("session_start_at"))
         segments = PLAYERS.read(self.spark, self.source).select("player_id", *SEGMENT).distinct()
-        return _members(lookup(dated, segments, ["player_id"]), DAILY_SLICE, self._COUNTED)
+        return _members(lookup(dated, segments, ["player_id"]), self.keys, self._COUNTED)
 
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:
-        newcomers = materialize(self._seen.unseen(batch, batch.columns))
+        seen = TimedLog(self.store, "members", "session_date")
+        newcomers = materialize(seen.unseen(batch, batch.columns))
         counts, members = run_concurrently(
             self.spark,
-            lambda: self._counts.add(_member_counts(newcomers, DAILY_SLICE, self._COUNTED)),
-            lambda: self._seen.append(newcomers),
+            lambda: self._result.add(_member_counts(newcomers, self.keys, self._COUNTED)),
+            lambda: seen.append(newcomers),
         )
         return [*counts, members]
 

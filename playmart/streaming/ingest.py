@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import run_concurrently
 from playmart.models.staging import EVENTS
-from playmart.models.subsets import EVENT_IDENTITY, with_identity
 from playmart.operators.joins import having_keys, lookup, union_all
 from playmart.operators.rows import fan_out
 from playmart.quality.checks import Relationship, RowCheck
 from playmart.quality.suites import checks_of
 from playmart.sources.parquet import read_deliveries, read_raw
 from playmart.sources.schemas import RAW_EVENTS, RAW_PLAYERS
-from playmart.storage.keyed import KeyedTable
 from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft
 from playmart.storage.timed import TimedLog
-from playmart.streaming.job import StreamJob
+from playmart.streaming.job import StreamJob, UpsertJob
+from playmart.streaming.marks import IDENTITY, with_identity
 
 _LOG = logging.getLogger(__name__)
 
@@ -55,12 +54,12 @@ class StagedEvents(StreamJob):
         rejected = batch.where("rejection IS NOT NULL").select("rejection.*")
         return run_concurrently(
             self.spark,
-            lambda: events.append(events.unseen(usable, EVENT_IDENTITY)),
+            lambda: events.append(events.unseen(usable, IDENTITY)),
             lambda: self.store.append("quarantine", rejected),
         )
 
 
-class SourceChecks(StreamJob):
+class SourceChecks(UpsertJob):
     """From event deliveries: per load and row-level source check, the rows that fail it.
 
     A player is known to a load if ``raw_players`` has them, or ``player_deliveries`` by that load.
@@ -68,8 +67,10 @@ class SourceChecks(StreamJob):
     """
 
     follows = (RAW_EVENTS.deliveries,)
+    table = "results"
+    keys = ("loaded_at", "check_name", "column_name")
     tables = {
-        "results": (
+        table: (
             "loaded_at timestamp_ntz, check_name string, column_name string, "
             "checked_rows bigint, failing_rows bigint"
         ),
@@ -81,12 +82,10 @@ class SourceChecks(StreamJob):
     ) -> None:
         super().__init__(spark, source, target)
         self._alert_percent = alert_percent
-        keys = ["loaded_at", "check_name", "column_name"]
-        self._results = KeyedTable(self.store, "results", keys)
 
     def result(self) -> DataFrame:
         too_many = F.col("failing_rows") * 100 > F.col("checked_rows") * self._alert_percent
-        return self._results.read().withColumn("alert", too_many)
+        return super().result().withColumn("alert", too_many)
 
     def _plan(self, event_deliveries: DataFrame) -> DataFrame:
         return event_deliveries
@@ -100,12 +99,12 @@ class SourceChecks(StreamJob):
         )
         flagged = lookup(batch, self._unknown_players(batch), ["player_id", "loaded_at"])
         checked = flagged.select(*batch.columns, verdicts)
-        counts = checked.groupBy(*self._results.keys).agg(
+        counts = checked.groupBy(*self.keys).agg(
             F.count("*").alias("checked_rows"), F.count_if("violated").alias("failing_rows")
         )
         results, failing = run_concurrently(
             self.spark,
-            lambda: self._results.add(counts),
+            lambda: self._result.add(counts),
             lambda: self.store.append("failing_rows", checked.where("violated").drop("violated")),
         )
         return [*results, failing]

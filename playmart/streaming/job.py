@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.sources.parquet import read_arrivals
+from playmart.storage.keyed import KeyedTable
 from playmart.storage.scratch import materialize, temporary_scratch
 from playmart.storage.tables import Draft, TableStore
 
@@ -74,3 +75,17 @@ class StreamJob(ABC):
 
     def _after_commit(self, batch: DataFrame) -> None:
         """React to a batch that is now stored. Most jobs have nothing to do here."""
+
+
+class UpsertJob(StreamJob):
+    """A job whose result is one of its tables, ``table``, with rows replaced by ``keys``."""
+
+    table: ClassVar[str]
+    keys: ClassVar[Sequence[str]]
+
+    def result(self) -> DataFrame:
+        return self._result.read()
+
+    @property
+    def _result(self) -> KeyedTable:
+        return KeyedTable(self.store, self.table, self.keys)

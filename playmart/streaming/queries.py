@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.storage.scratch import scratch_folder
-from playmart.streaming import counts, ingest, matching, players
+from playmart.streaming import counts, ingest, matching, progress, streaks, visits
 from playmart.streaming.job import StreamJob
 from playmart.streaming.replay import replay
 
@@ -35,17 +35,17 @@ def stream_event_session_match(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_player_progress(spark: SparkSession, source: str) -> DataFrame:
     """A live profile of each player's activity, progress and game version."""
-    return _replayed(players.PlayerProgress, spark, source)
+    return _replayed(progress.PlayerProgress, spark, source)
 
 
 def stream_sessions_from_events(spark: SparkSession, source: str) -> DataFrame:
     """Live visits, derived from the gaps between events."""
-    return _replayed(players.Visits, spark, source)
+    return _replayed(visits.Visits, spark, source)
 
 
 def stream_death_streaks(spark: SparkSession, source: str) -> DataFrame:
     """Runs of three or more deaths without progress, a sign of frustration."""
-    return _replayed(players.DeathStreaks, spark, source)
+    return _replayed(streaks.DeathStreaks, spark, source)
 
 
 def _replayed(kind: type[StreamJob], spark: SparkSession, source: str) -> DataFrame:

@@ -11,8 +11,9 @@ from playmart.specs import spec_sql
 from playmart.streaming.counts import HourlyEventCounts
 from playmart.streaming.ingest import SourceChecks, StagedEvents
 from playmart.streaming.matching import EventSessionMatches
-from playmart.streaming.players import DeathStreaks, Visits
 from playmart.streaming.replay import replay
+from playmart.streaming.streaks import DeathStreaks
+from playmart.streaming.visits import Visits
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import at, delivered, event, player, session, write_file, write_source
 

@@ -25,10 +25,13 @@ class Grid:
     Each busy day is a cell. All other days share one, so a session that claims to end in 2099 costs
     no more than one that ends with the data. The days of ``crowded`` keys, if there are any, are
     cut further into slots. Which days and keys these are affects speed only.
+
+    ``multiplies`` says that so many spans last for days that cutting may more than double them.
     """
 
     key: str
     busy_days: Sequence[int]
+    multiplies: bool
     crowded: DataFrame | None
 
     @classmethod
@@ -45,12 +48,15 @@ class Grid:
             .orderBy(F.desc("spans"))
             .take(MAX_BUSY_DAYS)
         )
-        enough = sum(row.spans for row in days) / MAX_BUSY_DAYS
-        busy_days = sorted(row.day for row in days if row.day is not None and row.spans >= enough)
+        brief = {row.day: row.spans for row in days}
+        lasting = brief.pop(None, 0)
+        total = sum(brief.values()) + lasting
+        busy_days = sorted(day for day, count in brief.items() if count * MAX_BUSY_DAYS >= total)
+        multiplies = lasting * len(busy_days) > total
         if all(row.of_one_key <= crowd_limit for row in days):
-            return cls(key, busy_days, crowded=None)
+            return cls(key, busy_days, multiplies, crowded=None)
         crowded = load.where(F.col("spans") > crowd_limit).select(key).distinct()
-        return cls(key, busy_days, materialize(crowded))
+        return cls(key, busy_days, multiplies, materialize(crowded))
 
     @property
     def columns(self) -> list[str]:

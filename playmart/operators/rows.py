@@ -53,14 +53,15 @@ def fan_out(variants: Iterable[Mapping[str, object]]) -> Column:
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Replace the count column ``times`` by that many copies of the row.
 
-    Copies are made in blocks, so that a count of billions needs no array of that length.
+    Copies are made in blocks, which are spread over the cluster, so a count may be billions.
     """
-    count = F.col(times)
+    count, tasks = F.col(times), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     offsets = F.sequence(F.lit(0), count - 1, F.lit(_REPEAT_BLOCK))
     block = F.sequence(F.lit(1), F.least(count - F.col("_offset"), F.lit(_REPEAT_BLOCK)))
     return (
         rows.where(count > 0)
         .withColumn("_offset", F.explode(offsets))
+        .repartition(tasks, *rows.columns, "_offset")
         .withColumn("_copy", F.explode(block))
         .drop(times, "_offset", "_copy")
     )

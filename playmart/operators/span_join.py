@@ -144,4 +144,8 @@ class SpanJoin:
 
     def _pairs(self, grid: Grid, points: DataFrame, spans: DataFrame) -> DataFrame:
         holds = F.col(self.at).between(F.col(self.start), F.col(self.end))
-        return self._meet(grid, points, self._pieces(grid, spans), holds, "inner")
+        pieces = self._pieces(grid, spans)
+        if grid.multiplies:
+            # Spark sizes the pieces like the spans, and might broadcast far more than it means to.
+            pieces = pieces.hint("merge")
+        return self._meet(grid, points, pieces, holds, "inner")

@@ -20,7 +20,7 @@ def warehouse_run(spark: SparkSession, source: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, source)
     counts = _row_counts(warehouse, MODELS)
     rows = [
-        (model.name, warehouse.schema_of(model), model.materialized, counts[model.name])
+        (model.name, model.schema, model.materialized, counts[model.name])
         for model in MODELS.values()
     ]
     schema = "model string, schema_name string, materialized string, row_count bigint"
@@ -80,7 +80,8 @@ def warehouse_resume(spark: SparkSession, source: str) -> DataFrame:
     attempt.build(select_models(["staging", "dim_players", "fct_sessions"]))
     attempt.write(MODELS["fct_game_events"])
 
-    warehouse = Warehouse(spark, source, abandoned.store.folder.location)
+    target, prefix = abandoned.store.folder.location, abandoned.schema_prefix
+    warehouse = Warehouse(spark, source, target, schema_prefix=prefix)
     refresh.resume(warehouse)
     counts = _row_counts(warehouse, MODELS)
     rows = [(model, warehouse.built[model]["attempt"], counts[model]) for model in MODELS]

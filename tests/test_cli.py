@@ -53,3 +53,23 @@ def test_a_stream_takes_the_files_that_have_arrived(playmart, tmp_path):
     folders = ("--source", tmp_path / "source", "--target", tmp_path / "target")
     assert playmart("stream", "player_progress", *folders, "--files-per-batch", 1)[0] == 0
     assert (tmp_path / "target/checkpoint/commits/1").exists()
+
+
+def test_a_build_on_dirty_sources_fails_and_builds_nothing(playmart, tangled_source, tmp_path):
+    for _ in range(2):
+        status, report = playmart("build", "--source", tangled_source, "--target", tmp_path)
+        assert (status, report.count("skipped")) == (1, 9)
+    (replaced,) = playmart("unused", "--target", tmp_path)[1].splitlines()
+    assert "/sessions_no_overlap/" in replaced
+
+
+def test_plans_are_shown_for_the_selected_models(playmart, small_source):
+    selection = ("--select", "staging", "retention")
+    status, plans = playmart("explain", "--source", small_source, *selection)
+    assert (status, plans.count("== Physical Plan ==")) == (0, 4)
+
+
+def test_the_quarantine_reports_its_outcomes(playmart, tmp_path):
+    source = write_source(tmp_path / "source", raw_players=[player("p", country="xx")])
+    status, outcomes = playmart("quarantine", "--source", source, "--target", tmp_path / "target")
+    assert status == 0 and "bad_value" in outcomes

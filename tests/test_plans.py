@@ -9,6 +9,7 @@ from playmart.models import queries
 from playmart.operators.joins import lookup
 from playmart.plans.project import MARTS
 from playmart.plans.refresh import dry_run
+from tests.made_up import session, write_source
 
 
 @pytest.fixture
@@ -44,6 +45,13 @@ def test_filters_and_projections_on_a_view_reach_the_scan(spark, small_source, p
     assert "ReadSchema: struct<player_id:string,event_name:string>" in plan
 
 
+@pytest.mark.parametrize(("end", "broadcast"), [("2024-02-02", True), ("2099-01-01", False)])
+def test_sessions_that_multiply_are_not_broadcast(spark, tmp_path, plan_of, end, broadcast):
+    brief = [session(None, "p", f"2024-02-{day}", f"2024-02-{day}") for day in range(10, 29)]
+    source = write_source(tmp_path, raw_sessions=brief + [session("s", "q", "2024-02-01", end)] * 9)
+    assert ("Broadcast" in plan_of(queries.event_session_matches(spark, source))) == broadcast
+
+
 def test_a_hot_key_is_split_even_against_a_table_grouped_by_it(spark, setting, plan_of):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.shuffle.partitions", "20")

@@ -12,10 +12,11 @@ from playmart.quality.checks import (
     Unique,
     count_failures,
 )
+from playmart.quality.freshness import freshness
 from playmart.quality.quarantine import quarantine, quarantine_table
 from playmart.storage.tables import TableStore
 from tests.compare import assert_same_rows
-from tests.made_up import player, session, write_source
+from tests.made_up import at, player, session, write_source
 
 
 @pytest.fixture
@@ -53,6 +54,20 @@ def test_the_failures_of_any_check_can_be_stored(spark, read, tmp_path):
     assert store.read("unique_items_code").collect() == [("x", 3)]
 
 
+def test_rows_from_the_future_do_not_make_a_feed_fresh(spark):
+    feeds = {
+        "stale": ["2024-04-06 23:59:59", "2037-01-01"],
+        "thin": ["2024-04-07 10:00:00", *["2024-03-31 10:00:00"] * 3],
+        "fresh": ["2024-04-07 10:00:00", *["2024-03-31 10:00:00"] * 2],
+    }
+    times = {
+        name: constant_rows(spark, zip(map(at, texts)), "at timestamp_ntz")
+        for name, texts in feeds.items()
+    }
+    statuses = freshness(times, at("2024-04-08")).select("relation", "status")
+    assert_same_rows(statuses, [(name, name) for name in feeds])
+
+
 def test_the_quarantine_keeps_raw_values_and_is_replaced_by_the_next_run(spark, tmp_path):
     players = [
         player("twice"),

@@ -42,8 +42,8 @@ class IncrementalJob(ABC):
         self._deliveries = {s: read_deliveries(spark, source, s.raw) for s in self.follows}
 
     @abstractmethod
-    def _compute(self, *staged: DataFrame) -> DataFrame:
-        """The table's rows, computed afresh from staged rows of the followed tables."""
+    def _build(self, *staged: DataFrame) -> list[Draft]:
+        """Write what staged rows of the followed tables give, as a full refresh would."""
 
     @abstractmethod
     def _apply(self, *steps: Increment) -> list[Draft]:
@@ -64,7 +64,7 @@ class IncrementalJob(ABC):
         """
         with temporary_scratch(self.spark):
             if self.table not in self.store:
-                self._build()
+                self._begin()
             marks = self.store.notes["applied"]
             applied = {name: datetime.fromisoformat(mark) for name, mark in marks.items()}
             pending = self._pending(applied, through or datetime.max)
@@ -77,10 +77,10 @@ class IncrementalJob(ABC):
         for through in increment_ends(self._deliveries.values(), increments) or [None]:
             self.catch_up(through)
 
-    def _build(self) -> None:
+    def _begin(self) -> None:
         if "applied" in self.store.notes:
             raise ValueError(f"{self.store.folder.location} is the target of another job")
-        self.store.commit(*self._table.upsert(self._compute(*self._staged.values())), applied={})
+        self.store.commit(*self._build(*self._staged.values()), applied={})
 
     def _pending(self, applied: Mapping[str, datetime], through: datetime) -> list[Row]:
         """One row per table with loads to apply: the ``last`` of them, and their ``rejects``."""

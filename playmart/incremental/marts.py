@@ -17,8 +17,9 @@ from playmart.incremental.deliveries import Increment, Merge
 from playmart.incremental.job import IncrementalJob
 from playmart.models import attribution, cohorts, core, daily
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS
-from playmart.operators.joins import having_keys, lookup, union_all
+from playmart.operators.joins import having_keys, lookup, union_all, without_keys
 from playmart.operators.rows import computed_once
+from playmart.storage.keyed import KeyedTable
 from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft
 
@@ -33,17 +34,16 @@ class SessionFact(IncrementalJob):
     table = "marts.fct_sessions"
     keys = ("session_id",)
 
-    def _compute(self, sessions: DataFrame, events: DataFrame) -> DataFrame:
+    def _build(self, sessions: DataFrame, events: DataFrame) -> list[Draft]:
         players = PLAYERS.read(self.spark, self.source)
-        return core.session_fact(players, sessions, attribution.event_tallies(sessions, events))
+        tallies = attribution.event_tallies(sessions, events)
+        return self._table.upsert(core.session_fact(players, sessions, tallies))
 
     def _apply(self, *steps: Increment) -> list[Draft]:
         sessions, events = map_concurrently(self.spark, _merge_without_payloads, steps)
-        changed = union_all([sessions.incoming, _holders_of_changes(sessions, events)])
         # Rows without an id never count events, and no delivery replaces them.
-        ids = changed.dropna(subset="session_id")
-        affected = materialize(having_keys(sessions.merged, ids, self.keys))
-        return self._table.upsert(self._compute(affected, _events_around(affected, events)))
+        affected = _affected_sessions(sessions, events).dropna(subset="session_id")
+        return self._build(affected, _events_around(affected, events))
 
 
 class EventFact(IncrementalJob):
@@ -53,8 +53,9 @@ class EventFact(IncrementalJob):
     table = "marts.fct_game_events"
     keys = ("event_id",)
 
-    def _compute(self, sessions: DataFrame, events: DataFrame) -> DataFrame:
-        return core.event_fact(PLAYERS.read(self.spark, self.source), sessions, events)
+    def _build(self, sessions: DataFrame, events: DataFrame) -> list[Draft]:
+        players = PLAYERS.read(self.spark, self.source)
+        return self._table.upsert(core.event_fact(players, sessions, events))
 
     def _apply(self, *steps: Increment) -> list[Draft]:
         sessions, events = map_concurrently(self.spark, Merge, steps)
@@ -69,7 +70,7 @@ class EventFact(IncrementalJob):
                 events.incoming,
             ]
         )
-        return self._table.upsert(self._compute(sessions.merged, affected))
+        return self._build(sessions.merged, affected)
 
 
 class DailyActivePlayers(IncrementalJob):
@@ -83,32 +84,44 @@ class DailyActivePlayers(IncrementalJob):
     table = "marts.daily_active_players"
     keys = ("session_date",)
 
-    def _compute(self, players: DataFrame, sessions: DataFrame) -> DataFrame:
-        return daily.daily_activity(players, sessions)
+    def _build(self, players: DataFrame, sessions: DataFrame) -> list[Draft]:
+        return self._table.upsert(daily.daily_activity(players, sessions))
 
     def _apply(self, *steps: Increment) -> list[Draft]:
         players, sessions = map_concurrently(self.spark, Merge, steps)
-        dates, affected = _affected_days(players, sessions)
-        return self._table.upsert(self._compute(players.merged, affected), removed=dates)
+        dates = _affected_dates(players, sessions, sessions.incoming)
+        rows = daily.daily_activity(players.merged, _starting_on(sessions.merged, dates))
+        return self._table.upsert(rows, removed=dates)
 
 
 class SessionFunnel(IncrementalJob):
-    """The funnel mart. Like the daily-active mart, but changed events affect their dates too."""
+    """The funnel mart, and the step flags of each session from which it is summed up.
+
+    A step matches events only to the sessions that it affects, like the session fact. It then sums
+    up their dates again, and those of players who changed slice, from the stored flags.
+    """
 
     follows = (PLAYERS, SESSIONS, EVENTS)
     table = "marts.funnel_sessions"
     keys = ("session_date",)
 
-    def _compute(self, players: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
-        flags = daily.step_flags(sessions, attribution.event_tallies(sessions, events))
-        return daily.session_funnel(players, flags)
+    @property
+    def _flags(self) -> KeyedTable:
+        return KeyedTable(self.store, "step_flags", ["session_id"])
+
+    def _build(self, players: DataFrame, sessions: DataFrame, events: DataFrame) -> list[Draft]:
+        (flags,) = self._flags.upsert(_step_flags(sessions, events))
+        funnel = daily.session_funnel(players, self.store.preview(flags))
+        return [flags, *self._table.upsert(funnel)]
 
     def _apply(self, *steps: Increment) -> list[Draft]:
         players, sessions, events = map_concurrently(self.spark, _merge_without_payloads, steps)
-        dates, affected = _affected_days(players, sessions, _holders_of_changes(sessions, events))
-        affected = materialize(affected)
-        rows = self._compute(players.merged, affected, _events_around(affected, events))
-        return self._table.upsert(rows, removed=dates)
+        affected = _affected_sessions(sessions, events)
+        revised = materialize(_step_flags(affected, _events_around(affected, events)))
+        flags = without_keys(self._flags.read(), revised, self._flags.keys).unionByName(revised)
+        dates = _affected_dates(players, sessions, affected)
+        funnel = daily.session_funnel(players.merged, _starting_on(flags, dates))
+        return [*self._flags.upsert(revised), *self._table.upsert(funnel, removed=dates)]
 
 
 class PlayerDimension(IncrementalJob):
@@ -124,14 +137,14 @@ class PlayerDimension(IncrementalJob):
     def result(self, as_of: datetime | None = None) -> DataFrame:
         return core.with_recency(super().result(), as_of or datetime.now())
 
-    def _compute(self, players: DataFrame, sessions: DataFrame) -> DataFrame:
-        return core.player_lifetimes(players, sessions)
+    def _build(self, players: DataFrame, sessions: DataFrame) -> list[Draft]:
+        return self._table.upsert(core.player_lifetimes(players, sessions))
 
     def _apply(self, *steps: Increment) -> list[Draft]:
         merges = map_concurrently(self.spark, Merge, steps)
         affected = _affected_players(*merges)
         theirs = (lookup(table.merged, affected, self.keys, "semi") for table in merges)
-        return self._table.upsert(self._compute(*theirs))
+        return self._build(*theirs)
 
 
 class Retention(IncrementalJob):
@@ -148,15 +161,16 @@ class Retention(IncrementalJob):
     def result(self) -> DataFrame:
         return cohorts.retention_from_first_active_day(super().result().where("active_players > 0"))
 
-    def _compute(self, players: DataFrame, sessions: DataFrame) -> DataFrame:
-        return cohorts.cohort_days(players, sessions)
+    def _build(self, players: DataFrame, sessions: DataFrame) -> list[Draft]:
+        return self._table.upsert(cohorts.cohort_days(players, sessions))
 
     def _apply(self, *steps: Increment) -> list[Draft]:
         players, sessions = map_concurrently(self.spark, Merge, steps)
         affected = _affected_players(players, sessions)
 
         def contribution(sign: int, *tables: DataFrame) -> DataFrame:
-            days = self._compute(*(lookup(t, affected, ["player_id"], "semi") for t in tables))
+            theirs = (lookup(table, affected, ["player_id"], "semi") for table in tables)
+            days = cohorts.cohort_days(*theirs)
             return days.withColumn("active_players", F.col("active_players") * sign)
 
         withdrawn = contribution(-1, players.before, sessions.before)
@@ -174,21 +188,29 @@ def _affected_players(players: Merge, sessions: Merge) -> DataFrame:
     return materialize(changed.select("player_id").distinct())
 
 
-def _affected_days(
-    players: Merge, sessions: Merge, *other_sessions: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The start dates of sessions that changed or changed slice, and all sessions of them."""
-    day = date_of("session_start_at").alias("session_date")
+def _affected_sessions(sessions: Merge, events: Merge) -> DataFrame:
+    """All current rows of the session ids that were delivered, or may gain or lose an event."""
     merged = sessions.merged
-    reassigned = having_keys(merged, _resegmented(players), ["player_id"])
-    moved = union_all([sessions.outgoing, sessions.incoming, reassigned, *other_sessions])
-    dates = materialize(moved.select(day).distinct())
-    return dates, having_keys(merged.select("*", day), dates, dates.columns).drop("session_date")
+    holders = _during(merged, _SESSION_TIME, _periods(events.versions, _EVENT_TIME))
+    ids = materialize(union_all([sessions.incoming, holders]).select("session_id").distinct())
+    return materialize(lookup(merged, ids, ["session_id"], "semi", nulls_match=True))
+
+
+def _affected_dates(players: Merge, sessions: Merge, changed: DataFrame) -> DataFrame:
+    """The start dates of the ``changed`` sessions, of replaced ones and of those in a new slice."""
+    reassigned = having_keys(sessions.merged, _resegmented(players), ["player_id"])
+    moved = union_all([changed, sessions.outgoing, reassigned])
+    return materialize(moved.select(date_of("session_start_at").alias("session_date")).distinct())
+
+
+def _starting_on(sessions: DataFrame, dates: DataFrame) -> DataFrame:
+    timed = computed_once(sessions, "session_start_at")
+    dated = timed.withColumn("session_date", date_of("session_start_at"))
+    return lookup(dated, dates, ["session_date"], "semi", nulls_match=True).drop("session_date")
 
 
-def _holders_of_changes(sessions: Merge, events: Merge) -> DataFrame:
-    """The sessions that may gain or lose an event in the step."""
-    return _during(sessions.merged, _SESSION_TIME, _periods(events.versions, _EVENT_TIME))
+def _step_flags(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    return daily.step_flags(sessions, attribution.event_tallies(sessions, events))
 
 
 def _events_around(sessions: DataFrame, events: Merge) -> DataFrame:

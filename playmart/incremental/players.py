@@ -26,9 +26,9 @@ class CurrentPlayers(IncrementalJob):
     table = "players"
     keys = ("player_id",)
 
-    def _compute(self, players: DataFrame) -> DataFrame:
+    def _build(self, players: DataFrame) -> list[Draft]:
         untouched = {"updated_at": F.lit(None).cast("timestamp_ntz"), "action": F.lit("kept")}
-        return initial_players(players).withColumns(untouched)
+        return self._table.upsert(initial_players(players).withColumns(untouched))
 
     def _apply(self, step: Increment) -> list[Draft]:
         stored = self.result().select("player_id", "action")
@@ -51,9 +51,9 @@ class PlayerHistory(IncrementalJob):
     table = "players_history"
     keys = ("player_id", "version_no")
 
-    def _compute(self, players: DataFrame) -> DataFrame:
+    def _build(self, players: DataFrame) -> list[Draft]:
         first = {"valid_from": F.lit(None).cast("timestamp_ntz"), "version_no": F.lit(1)}
-        return _as_versions(initial_players(players).withColumns(first))
+        return self._table.upsert(_as_versions(initial_players(players).withColumns(first)))
 
     def _apply(self, step: Increment) -> list[Draft]:
         current = having_keys(self.result().where("is_current"), step.new, ["player_id"])

@@ -16,9 +16,9 @@ def restore_files(
     A long file is restored in parts, so that no task has to sort and write all of it. The lines
     come back under the ids, file names and line numbers that the archive recorded for them.
     """
-    part_no = F.floor(F.col("line_no") / lines_per_part).alias("part_no")
+    part_no = F.floor(F.col("line_no") / lines_per_part)
     # Archived file names are data, so they never become part of a path.
-    part = F.sha2(F.to_json(F.struct("source_table", "file_name", part_no)), 256)
+    part = F.hex(F.xxhash64("source_table", "file_name", part_no))
     in_part = Window.partitionBy("part").orderBy("line_no", "line_id")
     placed = archive.withColumn("part", part).withColumn("position", F.row_number().over(in_part))
     writer = placed.sortWithinPartitions("part", "position").select("part", "line").write

@@ -20,7 +20,6 @@ _FILE = ["source_table", "file_name"]
 
 # A field is wholly in double quotes, with inner ones doubled, or it has no quote and no comma.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
 def load_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
@@ -46,14 +45,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("path").orderBy("block_start"))
-    shifts = lines.groupBy(*block).agg((lines_so_far - F.max("serial")).alias("shift"))
     segments = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
-    return lookup(lines, shifts, block, "inner").select(
+    blocks = lines.groupBy(*block).agg(
+        (lines_so_far - F.max("serial")).alias("shift"),
         F.element_at(segments, -2).alias("source_table"),
         F.element_at(segments, -1).alias("file_name"),
-        (F.col("serial") + F.col("shift")).alias("line_no"),
-        "line",
     )
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return lookup(lines, materialize(blocks), block, "inner").select(*_FILE, line_no, "line")
 
 
 def load_lines(lines: DataFrame, target: str) -> DataFrame:
@@ -94,18 +93,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.when(widths.isNull(), "unknown_table")
         .when(F.col("line_no") == 1, HEADER)
         .when(record == "", "blank")
-        .when(~record.rlike(_RECORD), "bad_quotes")
+        .when(F.concat_ws(",", "tokens") != record, "bad_quotes")
         .when(F.size(fields) != F.size(widths), "bad_field_count")
         .when(F.array_contains(too_long, True), "too_long")
         .otherwise(LOADED)
     )
     tokens = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    line = F.col("line")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
     return (
-        lines.withColumn("record", F.regexp_replace("line", r"\r\z", ""))
-        .withColumn("fields", F.transform(tokens, _value))
+        lines.withColumn("record", without_return.otherwise(line))
+        .withColumn("tokens", tokens)
+        .withColumn("fields", F.transform("tokens", _value))
         .withColumn("status", status)
         .withColumn("fields", F.when(F.col("status") == LOADED, fields))
-        .drop("record")
+        .drop("record", "tokens")
     )
 
 

@@ -17,14 +17,16 @@ from playmart.operators.joins import union_all
 from playmart.operators.quantiles import with_rank
 from playmart.storage.scratch import materialize
 
-# The payload fields that are compared, by the event name that carries them.
+# The payload fields that are compared, each with the name of the events that carry it.
 PAYLOAD_TRAITS = {
-    "game_started": ("load_time_ms",),
-    "enemy_killed": ("headshot", "damage_dealt", "distance_meters"),
-    "chapter_completed": ("score", "accuracy_percentage"),
+    "load_time_ms": "game_started",
+    "headshot": "enemy_killed",
+    "damage_dealt": "enemy_killed",
+    "distance_meters": "enemy_killed",
+    "score": "chapter_completed",
+    "accuracy_percentage": "chapter_completed",
 }
 
-_FIELDS = [field for fields in PAYLOAD_TRAITS.values() for field in fields]
 _SESSION = ("session_id", "player_id", "session_start_at", "session_end_at", "platform")
 
 
@@ -57,11 +59,13 @@ def _by_size(trait: str) -> Column:
 def _profiles(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Per session, its events by name, and the number and sum of the values of each field."""
     amounts = {name: named(name).cast("int") for name in EVENT_NAMES}
-    for field in _FIELDS:
+    for field, event_name in PAYLOAD_TRAITS.items():
+        value = F.when(named(event_name), F.col(field).cast("double"))
         # A logarithmic scale tames long tails, and whole thousandths add up alike in any order.
-        amounts[f"{field}_sum"] = (F.asinh(F.col(field).cast("double")) * 1000).try_cast("bigint")
-        amounts[f"{field}_count"] = F.isnotnull(amounts[f"{field}_sum"]).cast("int")
-    points = distinct_events(placed_events(events), _FIELDS, of=tuple(PAYLOAD_TRAITS))
+        scaled = (F.asinh(value) * 1000).try_cast("bigint")
+        amounts |= {f"{field}_sum": scaled, f"{field}_count": scaled.isNotNull().cast("int")}
+    carriers = sorted(set(PAYLOAD_TRAITS.values()))
+    points = distinct_events(placed_events(events), list(PAYLOAD_TRAITS), of=carriers)
     tallies = EVENT_IN_SESSION.tally(points.withColumns(amounts), sessions, sums=list(amounts))
     return (
         union_all([tallies.withColumnRenamed("points", "events"), sessions])
@@ -78,7 +82,7 @@ def _z_scores(profiles: DataFrame) -> dict[str, Column]:
         "length": (F.log1p(minutes), once),
         "event_rate": (F.log1p(events) - F.log1p(minutes), once),
         **{f"{name}_share": (ratio(name, events), events) for name in EVENT_NAMES},
-        **{f: (ratio(f"{f}_sum", f"{f}_count"), F.col(f"{f}_count")) for f in _FIELDS},
+        **{f: (ratio(f"{f}_sum", f"{f}_count"), F.col(f"{f}_count")) for f in PAYLOAD_TRAITS},
     }
     norms = profiles.agg(*(_norm(*trait).alias(name) for name, trait in traits.items())).first()
     return {

@@ -62,3 +62,9 @@ def large_source() -> str:
 def tangled_source(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A few players, with ties, repeats, nulls and broken values everywhere."""
     return Tangle(seed=2).write(tmp_path_factory.mktemp("tangled"))
+
+
+@pytest.fixture(scope="session")
+def crowded_source(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """One account starts hundreds of sessions in a day."""
+    return Tangle(seed=3).write(tmp_path_factory.mktemp("crowded"), sessions=6000)

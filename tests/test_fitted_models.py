@@ -7,7 +7,8 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from playmart.learning import queries, ratings, segments, walks
+from playmart.functions.payload import EVENT_NAMES, FIELD_KINDS
+from playmart.learning import anomalies, queries, ratings, segments, walks
 from playmart.models.staging import EVENTS
 from playmart.operators.rows import constant_rows
 from playmart.specs import spec_sql
@@ -17,9 +18,7 @@ from tests.made_up import event, player, session, write_source
 SHARES = list(segments.SHARES)
 
 
-@pytest.mark.parametrize("size", ["small", "large"])
-def test_segments_are_tight_and_each_player_is_in_the_nearest(spark, request, size):
-    source = request.getfixturevalue(f"{size}_source")
+def action_mixes(source):
     shares = ", ".join(f"mean((event_name = '{name}')::INT)" for name in segments.SHARES.values())
     statement = f"""
         SELECT player_id, count(), {shares}
@@ -28,8 +27,19 @@ def test_segments_are_tight_and_each_player_is_in_the_nearest(spark, request, si
         GROUP BY player_id
         HAVING count() >= 10
     """
+    return sql_rows(source, statement)
+
+
+def test_mixes_count_each_distinct_action_once(spark, tangled_source):
+    mixes = segments.action_mix(EVENTS.read(spark, tangled_source))
+    assert_same_rows(mixes, action_mixes(tangled_source))
+
+
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_segments_are_tight_and_each_player_is_in_the_nearest(spark, request, size):
+    source = request.getfixturevalue(f"{size}_source")
     result = queries.player_segments(spark, source)
-    assert_same_rows(result.drop("segment"), sql_rows(source, statement))
+    assert_same_rows(result.drop("segment"), action_mixes(source))
 
     rows = result.toPandas()
     points, means = rows[SHARES].values, rows.groupby("segment")[SHARES].mean()
@@ -129,6 +139,39 @@ def test_a_loop_that_no_completion_leaves_has_exactly_no_chance(spark, tmp_path)
     assert sorted(odds.collect()) == [("a", 2, 0.0), ("b", 2, 0.0), ("fork", 3, pytest.approx(0.5))]
 
 
+def anomaly_scores_from_all_pairs(source):
+    values = [f"(event_name IS NOT DISTINCT FROM '{name}')::INT * present" for name in EVENT_NAMES]
+    for field, name in anomalies.PAYLOAD_TRAITS.items():
+        value = spec_sql(f"{FIELD_KINDS[field].name.lower()}_field", field)
+        values.append(f"if(event_name = '{name}', trunc(1000 * asinh(({value})::DOUBLE)), NULL)")
+    statement = f"""
+        SELECT
+            span.* EXCLUDE (session_duration_minutes),
+            ln(1 + epoch(session_end_at - session_start_at) / 60),
+            ln(1 + count(present)),
+            {", ".join(f"[ifnull(mean({value}), 0), count({value})]" for value in values)}
+        FROM ({spec_sql("usable_sessions")}) AS span
+        LEFT JOIN (SELECT *, 1 AS present FROM ({spec_sql("placed_events")})) AS event
+            ON {spec_sql("holds", "span", "event")}
+        GROUP BY ALL
+    """
+    rows = sql_rows(source, statement)
+    means, counts = np.array([[[row[5], 1], [row[6] - row[5], 1], *row[7:]] for row in rows]).T
+    overall = np.average(means, axis=1, weights=counts, keepdims=True)
+    squares = (means - overall) ** 2 * counts
+    variances = squares.sum(axis=1, keepdims=True) / (counts > 0).sum(axis=1, keepdims=True)
+    scores = np.sqrt((squares / variances).sum(axis=0))
+    return {row[:5]: score for row, score in zip(rows, scores, strict=True)}
+
+
+@pytest.mark.parametrize("kind", ["tangled", "crowded"])
+def test_anomaly_scores_equal_those_from_all_pairs(spark, request, kind):
+    source = request.getfixturevalue(f"{kind}_source")
+    rows = queries.session_anomaly_scores(spark, source).collect()
+    scores = {row[:5]: row.anomaly_score for row in rows}
+    assert scores == pytest.approx(anomaly_scores_from_all_pairs(source), abs=1e-4)
+
+
 def test_planted_anomalies_rank_first_and_are_explained(spark, tmp_path):
     chance, sessions, events = random.Random(5), [], []
     for name in [*map(str, range(200)), "aimbot", "slow_client", "silent"]:

@@ -41,6 +41,17 @@ def later_minutes(source, first, last):
     return sql_rows(source, statement)
 
 
+def test_odd_rows_get_exact_outcomes_and_sound_predictions(spark, tangled_source):
+    risks = queries.churn_prediction(spark, tangled_source).collect()
+    assert_same_rows([row[:2] for row in risks], churn_outcomes(tangled_source))
+    assert risks and all(0 < row.churn_probability < 1 for row in risks)
+
+    minutes = queries.playtime_prediction(spark, tangled_source).collect()
+    expected = later_minutes(tangled_source, "2024-02-19", "2024-03-11")
+    assert_same_rows([row[:2] for row in minutes], expected)
+    assert minutes and all(0 <= row.predicted_minutes < np.inf for row in minutes)
+
+
 def test_churn_is_ranked_well_and_calibrated(spark, large_source):
     result = queries.churn_prediction(spark, large_source)
     assert_same_rows(result.select("player_id", "churned"), churn_outcomes(large_source))

@@ -7,7 +7,7 @@ import pytest
 from playmart.models.queries import stg_players
 from playmart.sources import csv_archive, csv_files, queries, sampling
 from playmart.sources.parquet import read_table
-from playmart.sources.schemas import CSV_ARCHIVE, REJECTED_LINES
+from playmart.sources.schemas import CSV_ARCHIVE, RAW_TABLES, REJECTED_LINES
 from playmart.storage.files import Folder
 from tests.compare import assert_same_rows, sql_rows
 
@@ -90,6 +90,13 @@ def test_a_sample_holds_a_tenth_of_the_players_with_all_their_rows(spark, large_
     assert abs(len(sample) - 0.1 * len(population)) <= 1.5 * math.sqrt(len(population))
 
 
+def test_a_full_sample_is_an_exact_copy_of_all_rows_with_a_player(spark, tangled_source, tmp_path):
+    sampling.write_sample(spark, tangled_source, str(tmp_path), fraction=1)
+    for table in RAW_TABLES:
+        original = read_table(spark, tangled_source, table.name).dropna(subset="player_id")
+        assert_same_rows(read_table(spark, tmp_path, table.name), original)
+
+
 def test_a_smaller_fraction_gives_a_subset(spark, small_source):
     def sampled(fraction, seed=1):
         players = read_table(spark, small_source, "raw_players")

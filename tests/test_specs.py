@@ -7,7 +7,7 @@ import pytest
 from playmart.registry import ready_made_queries
 from playmart.specs import has_spec, spec_sql
 from tests.compare import assert_matches_sql
-from tests.made_up import Tangle, write_source
+from tests.made_up import write_source
 
 QUERIES = ready_made_queries()
 MATCHING_EVENTS_TO_SESSIONS = (
@@ -32,12 +32,6 @@ def empty_source(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="module")
-def crowded_source(tmp_path_factory):
-    """One account starts hundreds of sessions in a day."""
-    return Tangle(seed=3).write(tmp_path_factory.mktemp("crowded"), sessions=6000)
-
-
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """Checks a source's selected queries side by side, since most of their time is planning."""

@@ -109,8 +109,11 @@ def _catch_up(spark: SparkSession, options: Namespace) -> bool:
 def _stream(spark: SparkSession, options: Namespace) -> bool:
     """Process the files that have arrived in a source's folders since the last time."""
     job = STREAM_JOBS[options.job](spark, options.source, options.target)
-    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    job.start(files_per_batch=options.files_per_batch, **trigger).awaitTermination()
+    if options.every:
+        query = job.start(files_per_batch=options.files_per_batch, processingTime=options.every)
+        query.awaitTermination()
+    else:
+        job.catch_up(files_per_batch=options.files_per_batch)
     if options.output:
         job.result().write.parquet(options.output)
     return True

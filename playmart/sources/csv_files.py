@@ -4,6 +4,8 @@ Spark's CSV reader repairs broken quoting, drops blank lines and knows no line n
 read as text and held to a strict rule instead. No record spans lines.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,24 +19,33 @@ LOADED = "loaded"
 HEADER = "header"
 
 _FILE = ["source_table", "file_name"]
+_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
 
 # A field is wholly in double quotes, with inner ones doubled, or it has no quote and no comma.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
 def load_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Load the new files under ``folder/<raw table>/``; see :func:`load_lines`."""
-    return load_lines(read_lines(spark, folder), target)
+    """Load the new files under ``folder/<raw table>/``, without opening the others.
+
+    See :func:`load_lines` for what is written and returned.
+    """
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    files = listing.select("path", *_table_and_name("_metadata.file_path"))
+    # This list is no longer than the one that Spark itself holds to plan the scan.
+    new_files = _unloaded(files, target).collect()
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file.path) for file in new_files]
+    return load_lines(read_lines(spark, paths), target)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line of the files under ``folder/<raw table>/``, with its table, file and ``line_no``.
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each line of some files, with its folder as ``source_table``, its file and its ``line_no``.
 
     A large file is read in blocks by many tasks. Each numbers its own lines, and the sizes of the
     blocks before it turn those into numbers within the file.
     """
     block = ["path", "block_start"]
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     # The serial numbers are those of one particular read, so it is stored before it is used twice.
     lines = materialize(
         text.select(
@@ -45,12 +56,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("path").orderBy("block_start"))
-    segments = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
-    blocks = lines.groupBy(*block).agg(
-        (lines_so_far - F.max("serial")).alias("shift"),
-        F.element_at(segments, -2).alias("source_table"),
-        F.element_at(segments, -1).alias("file_name"),
-    )
+    shift = (lines_so_far - F.max("serial")).alias("shift")
+    blocks = lines.groupBy(*block).agg(shift, *_table_and_name("path"))
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
     return lookup(lines, materialize(blocks), block, "inner").select(*_FILE, line_no, "line")
 
@@ -62,10 +69,7 @@ def load_lines(lines: DataFrame, target: str) -> DataFrame:
     files land in it together, so a rerun after a crash loads nothing twice. Returns the new lines
     as :func:`parse_lines` judged them.
     """
-    landing = Landing(lines.sparkSession, target)
-    if LOADED_FILES in landing:
-        lines = without_keys(lines, read_table(lines.sparkSession, target, LOADED_FILES), _FILE)
-    parsed = materialize(parse_lines(lines))
+    parsed = materialize(parse_lines(_unloaded(lines, target)))
     status = F.col("status")
     outputs = {table.name: _records(parsed, table) for table in RAW_TABLES}
     outputs[REJECTED_LINES] = parsed.where(~status.isin(LOADED, HEADER)).select(
@@ -74,7 +78,7 @@ def load_lines(lines: DataFrame, target: str) -> DataFrame:
     outputs[LOADED_FILES] = parsed.groupBy(*_FILE).agg(
         F.count("*").alias("lines"), F.count_if(status == LOADED).alias("records")
     )
-    landing.add(outputs)
+    Landing(lines.sparkSession, target).add(outputs)
     return parsed
 
 
@@ -111,6 +115,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _table_and_name(url: str) -> list[Column]:
+    segments = F.split(F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B"))), "/")
+    table, name = F.element_at(segments, -2), F.element_at(segments, -1)
+    return [table.alias("source_table"), name.alias("file_name")]
+
+
+def _unloaded(rows: DataFrame, target: str) -> DataFrame:
+    spark = rows.sparkSession
+    if LOADED_FILES not in Landing(spark, target):
+        return rows
+    return without_keys(rows, read_table(spark, target, LOADED_FILES), _FILE)
+
+
 def _value(token: Column) -> Column:
     inner = F.substring(token, 2, F.length(token) - 2)
     unquoted = F.replace(inner, F.lit('""'), F.lit('"'))

@@ -13,6 +13,10 @@ from playmart.storage.scratch import materialize, temporary_scratch
 from playmart.storage.tables import Draft, TableStore
 
 
+class LoadsOutOfOrder(RuntimeError):
+    """A load arrived so long after later ones that its state was freed, and is missing in part."""
+
+
 class StreamJob(ABC):
     """Keeps the ``tables`` in a target current from the tables of a source that it ``follows``.
 
@@ -62,8 +66,12 @@ class StreamJob(ABC):
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, inbox: str | None = None, files_per_batch: int | None = None) -> None:
-        """Process what has arrived so far, then stop."""
-        self.start(inbox, files_per_batch, availableNow=True).awaitTermination()
+        """Process what has arrived so far, then stop. Raises if any row came too late to count."""
+        query = self.start(inbox, files_per_batch, availableNow=True)
+        query.awaitTermination()
+        states = (state for batch in query.recentProgress for state in batch.stateOperators)
+        if any(state.numRowsDroppedByWatermark for state in states):
+            raise LoadsOutOfOrder(f"rebuild {self.store.folder.location} by replaying its tables")
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_scratch(self.spark):

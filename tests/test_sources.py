@@ -1,5 +1,6 @@
 """Loading CSV exports, and sampling a source. The broken lines are made up."""
 
+import gzip
 import math
 
 import pytest
@@ -28,13 +29,13 @@ def export(tmp_path):
 def test_good_lines_become_a_source_and_bad_ones_are_set_aside(spark, export, tmp_path):
     lines = ['"a,""b""",,"",e\\n, easy\r', "", 'c,"open,US,en,easy', "d,1,2", f"e,,{'x' * 11},,"]
     target = str(tmp_path / "raw")
-    csv_files.load_folder(spark, export("día 1+%.csv", *lines), target)
+    csv_files.load_folder(spark, export("é [1]+%.csv", *lines), target)
 
     assert stg_players(spark, target).collect() == [('a,"b"', None, "", "e\\n", " easy")]
     reasons = ["blank", "bad_quotes", "bad_field_count", "too_long"]
     assert_same_rows(
         read_table(spark, target, REJECTED_LINES),
-        [("raw_players", "día 1+%.csv", n + 3, why, lines[n + 1]) for n, why in enumerate(reasons)],
+        [("raw_players", "é [1]+%.csv", n + 3, why, lines[n + 1]) for n, why in enumerate(reasons)],
     )
 
 
@@ -58,6 +59,15 @@ def test_no_file_is_loaded_twice_even_after_a_crash(
     assert_same_rows(loaded, [("a",), ("a",), ("b",)])
 
 
+def test_files_that_were_loaded_are_not_opened_again(spark, export, tmp_path):
+    folder, target = export("1.csv"), str(tmp_path / "raw")
+    packed = tmp_path / "exports/raw_players/2.csv.gz"
+    packed.write_bytes(gzip.compress(f"{HEADER}\na,,,,\n".encode()))
+    assert csv_files.load_folder(spark, folder, target).where("status = 'loaded'").count() == 1
+    packed.write_bytes(b"no longer readable")
+    assert csv_files.load_folder(spark, folder, target).isEmpty()
+
+
 def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, export, setting):
     setting("spark.sql.files.maxPartitionBytes", "2000")
     lines = csv_files.read_lines(spark, export("long.csv", *map(str, range(2, 3000))))

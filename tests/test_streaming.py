@@ -10,6 +10,7 @@ from playmart.registry import STREAM_JOBS
 from playmart.specs import spec_sql
 from playmart.streaming.counts import HourlyEventCounts
 from playmart.streaming.ingest import SourceChecks, StagedEvents
+from playmart.streaming.job import LoadsOutOfOrder
 from playmart.streaming.matching import EventSessionMatches
 from playmart.streaming.replay import replay
 from playmart.streaming.streaks import DeathStreaks
@@ -59,6 +60,12 @@ def test_a_batch_offered_again_after_a_crash_counts_once(feed):
     assert job.store.read("set_aside").collect() == [(*late, "late")]
 
 
+def test_a_load_far_out_of_order_is_reported_rather_than_lost_in_silence(feed):
+    feed(HourlyEventCounts, [delivered(2, 15, event("new", "p", "2024-04-14 10:00:00"))])
+    with pytest.raises(LoadsOutOfOrder):
+        feed(HourlyEventCounts, [delivered(1, 9, happening("10:00"))])
+
+
 def test_copies_are_dropped_across_batches_and_unusable_rows_kept_raw(feed):
     timeless = event("e", "p", "n/a", "PLAYER_DIED")
     feed(StagedEvents, [happening("10:00"), timeless])

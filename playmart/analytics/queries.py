@@ -26,29 +26,44 @@ from playmart.storage.scratch import scratch_store
 
 
 def event_attribution_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Events per day that fall in one, several or no sessions."""
+    """Events per day that fall in one, several or no sessions.
+
+    A rise in unattributed events means that sessions are going missing.
+    """
     return audits.attribution_outcomes(SESSIONS.read(spark, source), EVENTS.read(spark, source))
 
 
 def orphan_event_nearest_session(spark: SparkSession, source: str) -> DataFrame:
-    """Events outside every session, with the nearest one."""
+    """Events outside every session, with the nearest one.
+
+    Small gaps suggest sloppy session limits, and large ones a lost session or a wrong clock.
+    """
     sessions, events = SESSIONS.read(spark, source), EVENTS.read(spark, source)
     return audits.orphans_with_nearest_session(sessions, events)
 
 
 def session_summary_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """The totals that sessions report on closing, against the events that arrived."""
+    """The totals that sessions report on closing, against the events that arrived.
+
+    The client's own totals are the only witness of events lost on the way.
+    """
     return audits.reported_against_counted(SESSIONS.read(spark, source), EVENTS.read(spark, source))
 
 
 def mart_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Daily session and event totals, compared across the marts."""
+    """Daily session and event totals, compared across the marts.
+
+    It explains why two dashboards disagree.
+    """
     marts = ["fct_sessions", "fct_game_events", "daily_active_players", "funnel_sessions"]
     return audits.mart_totals_by_day(scratch_warehouse(spark, source, marts).read)
 
 
 def sessions_merged(spark: SparkSession, source: str) -> DataFrame:
-    """Overlapping sessions merged into disjoint spans of play."""
+    """Overlapping sessions merged into disjoint spans of play.
+
+    Their lengths can be added up without counting any time twice.
+    """
     return playtime.merged_spans(SESSIONS.read(spark, source))
 
 
@@ -58,17 +73,26 @@ def session_overlap_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def session_end_estimates(spark: SparkSession, source: str) -> DataFrame:
-    """Sessions with a missing or absurd end, and the end that their events suggest."""
+    """Sessions with a missing or absurd end, and the end that their events suggest.
+
+    It recovers the playtime that crashes and wrong clocks hide.
+    """
     return repairs.estimated_ends(SESSIONS.read(spark, source), EVENTS.read(spark, source))
 
 
 def player_daily_playtime(spark: SparkSession, source: str) -> DataFrame:
-    """True playtime per player and calendar day."""
+    """True playtime per player and calendar day.
+
+    Unlike the marts, it splits sessions at midnight and counts overlaps once.
+    """
     return playtime.daily_playtime(SESSIONS.read(spark, source))
 
 
 def peak_concurrent_players(spark: SparkSession, source: str) -> DataFrame:
-    """The most players online at once, per platform and hour."""
+    """The most players online at once, per platform and hour.
+
+    Online services must be sized for this figure, not for the daily total.
+    """
     return playtime.peak_concurrency(SESSIONS.read(spark, source))
 
 
@@ -78,96 +102,150 @@ def shared_account_play(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sessions_from_events(spark: SparkSession, source: str) -> DataFrame:
-    """Visits rebuilt from event gaps, and whether the session table has them."""
+    """Visits rebuilt from event gaps, and whether the session table has them.
+
+    Unrecorded visits are play that all session reports miss.
+    """
     return visits.visits_against_sessions(SESSIONS.read(spark, source), EVENTS.read(spark, source))
 
 
 def funnel_ordered(spark: SparkSession, source: str) -> DataFrame:
-    """The session funnel with its steps required in order."""
+    """The session funnel with its steps required in order.
+
+    It shows between which two steps players drop out, and how long each takes.
+    """
     return journeys.ordered_funnel(SESSIONS.read(spark, source), EVENTS.read(spark, source))
 
 
 def event_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """What players do next, and how soon."""
+    """What players do next, and how soon.
+
+    It outlines the game's loop as it is really played.
+    """
     return journeys.transitions(EVENTS.read(spark, source))
 
 
 def exit_paths(spark: SparkSession, source: str) -> DataFrame:
-    """The last three things that players did, and how many of them never came back."""
+    """The last three things that players did, and how many of them never came back.
+
+    It points to the moments at which the game loses people.
+    """
     return journeys.exit_paths(EVENTS.read(spark, source), LAST_DAY)
 
 
 def active_players_rolling(spark: SparkSession, source: str) -> DataFrame:
-    """Daily, 7-day and 30-day active players, and stickiness."""
+    """Daily, 7-day and 30-day active players, and stickiness.
+
+    The longer windows tell a loyal audience from a changing one.
+    """
     return engagement.rolling_actives(SESSIONS.read(spark, source))
 
 
 def active_players_cube(spark: SparkSession, source: str) -> DataFrame:
-    """Weekly active players for every combination of platform, country and difficulty."""
+    """Weekly active players for every combination of platform, country and difficulty.
+
+    Distinct counts do not add up, so each total has to be counted in its own right.
+    """
     return engagement.weekly_cube(PLAYERS.read(spark, source), SESSIONS.read(spark, source))
 
 
 def growth_accounting_weekly(spark: SparkSession, source: str) -> DataFrame:
-    """New, retained, returning and lapsed players per week."""
+    """New, retained, returning and lapsed players per week.
+
+    It tells whether a change in actives comes from winning players or from keeping them.
+    """
     return engagement.growth_accounting(SESSIONS.read(spark, source))
 
 
 def play_streaks(spark: SparkSession, source: str) -> DataFrame:
-    """Each player's runs of consecutive active days."""
+    """Each player's runs of consecutive active days.
+
+    Runs show who has made the game a habit.
+    """
     return engagement.streaks(SESSIONS.read(spark, source), LAST_DAY)
 
 
 def daily_active_anomalies(spark: SparkSession, source: str) -> DataFrame:
-    """Days on which a platform's actives depart sharply from the two weeks before."""
+    """Days on which a platform's actives depart sharply from the two weeks before.
+
+    Such a day marks an outage, a campaign or a gap in the data.
+    """
     first_with_baseline = LAUNCH_DAY + timedelta(weeks=2)
     sessions = SESSIONS.read(spark, source)
     return engagement.activity_anomalies(sessions, first_with_baseline, LAST_DAY)
 
 
 def retention_milestones(spark: SparkSession, source: str) -> DataFrame:
-    """Day 1, 7 and 30 retention per weekly cohort."""
+    """Day 1, 7 and 30 retention per weekly cohort.
+
+    Players too new for a milestone are left out, so recent cohorts do not look worse.
+    """
     players, sessions = PLAYERS.read(spark, source), SESSIONS.read(spark, source)
     return lifetimes.retention_milestones(players, sessions, LAST_DAY)
 
 
 def player_survival(spark: SparkSession, source: str) -> DataFrame:
-    """The survival curve of player lifetime, by difficulty."""
+    """The survival curve of player lifetime, by difficulty.
+
+    Those who still play count for as long as they have been seen, rather than as lost.
+    """
     players, sessions = PLAYERS.read(spark, source), SESSIONS.read(spark, source)
     return lifetimes.survival_curves(players, sessions, LAUNCH_DAY, LAST_DAY)
 
 
 def chapter_progression(spark: SparkSession, source: str) -> DataFrame:
-    """Starts, completions, deaths and drop-off per chapter and difficulty."""
+    """Starts, completions, deaths and drop-off per chapter and difficulty.
+
+    It shows designers which chapter is the wall.
+    """
     return chapters.progression(PLAYERS.read(spark, source), EVENTS.read(spark, source))
 
 
 def chapter_first_clears(spark: SparkSession, source: str) -> DataFrame:
-    """What it took each player to clear each chapter for the first time."""
+    """What it took each player to clear each chapter for the first time.
+
+    Replays are left out, because they make a chapter look easier than it is.
+    """
     return chapters.first_clears(EVENTS.read(spark, source))
 
 
 def death_hotspots(spark: SparkSession, source: str) -> DataFrame:
-    """The three deadliest locations of each chapter."""
+    """The three deadliest locations of each chapter.
+
+    They are the first places to look at when tuning a chapter.
+    """
     return chapters.death_hotspots(EVENTS.read(spark, source))
 
 
 def chapter_leaderboard(spark: SparkSession, source: str) -> DataFrame:
-    """The ten best players per chapter and platform."""
+    """The ten best players per chapter and platform.
+
+    Each player appears once, however often they have replayed.
+    """
     return chapters.leaderboard(EVENTS.read(spark, source))
 
 
 def weapon_balance(spark: SparkSession, source: str) -> DataFrame:
-    """Weapons compared by use, damage, range, headshots and stealth kills."""
+    """Weapons compared by use, damage, range, headshots and stealth kills.
+
+    It reveals weapons that crowd out the others of their type.
+    """
     return gameplay.weapon_balance(EVENTS.read(spark, source))
 
 
 def crafting_material_usage(spark: SparkSession, source: str) -> DataFrame:
-    """Materials used and wasted per crafted item."""
+    """Materials used and wasted per crafted item.
+
+    It tells how much of each material the game has to hand out.
+    """
     return gameplay.material_usage(EVENTS.read(spark, source))
 
 
 def release_health(spark: SparkSession, source: str) -> DataFrame:
-    """Crashes and load times per game version and platform."""
+    """Crashes and load times per game version and platform.
+
+    It is the basis for halting or continuing a rollout.
+    """
     return versions.release_health(EVENTS.read(spark, source))
 
 
@@ -177,49 +255,76 @@ def version_adoption(spark: SparkSession, source: str) -> DataFrame:
 
 
 def crash_recovery(spark: SparkSession, source: str) -> DataFrame:
-    """Whether players start the game again after a crash, compared with other ways of closing."""
+    """Whether players start the game again after a crash, compared with other ways of closing.
+
+    It puts a cost in players on the crash rate.
+    """
     return versions.relaunches(EVENTS.read(spark, source))
 
 
 def payload_value_drift(spark: SparkSession, source: str) -> DataFrame:
-    """How far each game version's payload numbers lie from those of all versions."""
+    """How far each game version's payload numbers lie from those of all versions.
+
+    A changed unit would otherwise pass for a change in behaviour.
+    """
     return versions.value_drift(EVENTS.read(spark, source))
 
 
 def suspicious_players(spark: SparkSession, source: str) -> DataFrame:
-    """Players screened for improbable headshot rates and bursts of kills."""
+    """Players screened for improbable headshot rates and bursts of kills.
+
+    It narrows down whom to inspect; it proves nothing by itself.
+    """
     return gameplay.cheat_screen(EVENTS.read(spark, source))
 
 
 def event_payload_tables(spark: SparkSession, source: str) -> DataFrame:
-    """Write one typed table per event name, and profile the fields of each."""
+    """Write one typed table per event name, and profile the fields of each.
+
+    Analysts can then use columns instead of parsing JSON in every query.
+    """
     store = scratch_store(spark, "payloads")
     payloads.write_typed_tables(EVENTS.read(spark, source), store)
     return payloads.profile_typed_tables(store)
 
 
 def payload_schema_drift(spark: SparkSession, source: str) -> DataFrame:
-    """The payload keys and types that each game version sends."""
+    """The payload keys and types that each game version sends.
+
+    A renamed or retyped field would otherwise just turn into nulls.
+    """
     return payloads.schema_drift(EVENTS.read(spark, source))
 
 
 def approx_active_players(spark: SparkSession, source: str) -> DataFrame:
-    """Daily, weekly and monthly active players, estimated from stored daily sketches."""
+    """Daily, weekly and monthly active players, estimated from stored daily sketches.
+
+    Any period can then be answered from kilobytes instead of from the sessions.
+    """
     daily = sketches.daily_player_sketches(SESSIONS.read(spark, source))
     return sketches.estimate_active_players(scratch_store(spark, "sketches").save("daily", daily))
 
 
 def approx_retention(spark: SparkSession, source: str) -> DataFrame:
-    """Week-to-week retention, estimated from stored weekly sketches."""
+    """Week-to-week retention, estimated from stored weekly sketches.
+
+    Intersecting sketches replaces a join of all players with themselves.
+    """
     weekly = sketches.weekly_player_sketches(SESSIONS.read(spark, source))
     return sketches.estimate_retention(scratch_store(spark, "sketches").save("weekly", weekly))
 
 
 def approx_session_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Approximate median and tail session lengths per week and platform."""
+    """Approximate median and tail session lengths per week and platform.
+
+    Unlike the mean, they are not moved by a session that ends in 2099.
+    """
     return sketches.session_length_quantiles(SESSIONS.read(spark, source))
 
 
 def approx_heavy_players(spark: SparkSession, source: str) -> DataFrame:
-    """The accounts that send a large share of a day's events."""
+    """The accounts that send a large share of a day's events.
+
+    Such accounts are machines, and distort every event count.
+    """
     return sketches.heavy_players(EVENTS.read(spark, source))

@@ -16,22 +16,34 @@ Job = TypeVar("Job", bound=IncrementalJob)
 
 
 def players_upsert(spark: SparkSession, source: str) -> DataFrame:
-    """The current row of each player after all deliveries."""
+    """The current row of each player after all deliveries.
+
+    Applications need one answer per player, whatever the raw table repeats.
+    """
     return _caught_up(players.CurrentPlayers, spark, source).result()
 
 
 def players_history(spark: SparkSession, source: str) -> DataFrame:
-    """Every version of each player's settings, with its period of validity."""
+    """Every version of each player's settings, with its period of validity.
+
+    It lets past play be reported under the settings of its time.
+    """
     return _caught_up(players.PlayerHistory, spark, source).result()
 
 
 def fct_sessions_incremental(spark: SparkSession, source: str) -> DataFrame:
-    """The session fact, built from the raw tables and then kept current."""
+    """The session fact, built from the raw tables and then kept current.
+
+    Late events and corrections reach old sessions without rewriting the table.
+    """
     return _caught_up(marts.SessionFact, spark, source).result()
 
 
 def fct_game_events_incremental(spark: SparkSession, source: str) -> DataFrame:
-    """The event fact, built from the raw tables and then kept current."""
+    """The event fact, built from the raw tables and then kept current.
+
+    Only changed events are written, which matters most for the largest table.
+    """
     return _caught_up(marts.EventFact, spark, source).result()
 
 
@@ -56,7 +68,10 @@ def retention_incremental(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sessions_point_in_time(spark: SparkSession, source: str) -> DataFrame:
-    """Delivered sessions with the player settings known when they began."""
+    """Delivered sessions with the player settings known when they began.
+
+    Features built this way cannot leak later knowledge into a model.
+    """
     return players.sessions_as_known(
         PLAYERS.read(spark, source),
         PLAYERS.read_deliveries(spark, source),
@@ -65,7 +80,10 @@ def sessions_point_in_time(spark: SparkSession, source: str) -> DataFrame:
 
 
 def daily_active_restatements(spark: SparkSession, source: str) -> DataFrame:
-    """The published daily-active figures that late and corrected sessions change."""
+    """The published daily-active figures that late and corrected sessions change.
+
+    Those who have quoted the old figures need to be told.
+    """
     return reports.restatements(
         PLAYERS.read(spark, source),
         SESSIONS.read(spark, source),
@@ -75,7 +93,10 @@ def daily_active_restatements(spark: SparkSession, source: str) -> DataFrame:
 
 
 def delivery_lateness(spark: SparkSession, source: str) -> DataFrame:
-    """How late the sessions and events of each load are."""
+    """How late the sessions and events of each load are.
+
+    It tells how long to wait before calling a day's figures final.
+    """
     timed = {
         staging.raw.deliveries: staging.read_deliveries(spark, source).selectExpr(
             "loaded_at", f"{time} AS happened_at"

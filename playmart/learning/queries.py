@@ -21,17 +21,26 @@ from playmart.storage.scratch import materialize, scratch_folder, scratch_store
 
 
 def checkpoint_completion_odds(spark: SparkSession, source: str) -> DataFrame:
-    """From each checkpoint, the chance of completing a chapter before closing the game."""
+    """From each checkpoint, the chance of completing a chapter before closing the game.
+
+    A dip marks a stretch in which players give up.
+    """
     return walks.completion_odds(EVENTS.read(spark, source))
 
 
 def chapter_difficulty_ratings(spark: SparkSession, source: str) -> DataFrame:
-    """Chapters and players rated jointly by deaths per completion."""
+    """Chapters and players rated jointly by deaths per completion.
+
+    Plain averages flatter late chapters, which only good players reach.
+    """
     return ratings.joint_ratings(EVENTS.read(spark, source))
 
 
 def churn_prediction(spark: SparkSession, source: str) -> DataFrame:
-    """Who would stay away for the period's last two weeks, as learned from the two before."""
+    """Who would stay away for the period's last two weeks, as learned from the two before.
+
+    The scores tell whom to try to win back while there is still time.
+    """
     sessions, model_path = SESSIONS.read(spark, source), scratch_folder(spark, "churn-model")
     window = timedelta(churn.WINDOW_DAYS)
     cutoff = AS_OF.date() - window
@@ -40,7 +49,10 @@ def churn_prediction(spark: SparkSession, source: str) -> DataFrame:
 
 
 def playtime_prediction(spark: SparkSession, source: str) -> DataFrame:
-    """The playtime of later newcomers in weeks two to four, as learned from those of the launch."""
+    """The playtime of later newcomers in weeks two to four, as learned from those of the launch.
+
+    It lets a campaign be valued after one week instead of four.
+    """
     players, sessions = PLAYERS.read(spark, source), SESSIONS.read(spark, source)
     model_path = scratch_folder(spark, "playtime-model")
     last_learned = LAUNCH_DAY + timedelta(13)
@@ -51,24 +63,36 @@ def playtime_prediction(spark: SparkSession, source: str) -> DataFrame:
 
 
 def player_segments(spark: SparkSession, source: str) -> DataFrame:
-    """Players grouped into four play styles, whose centres are stored."""
+    """Players grouped into four play styles, whose centres are stored.
+
+    A change to the game can then be weighed for each kind of player.
+    """
     mixes = materialize(segments.action_mix(EVENTS.read(spark, source)))
     centres = scratch_store(spark, "segments").save("centres", segments.find_centres(mixes))
     return segments.with_segment(mixes, centres)
 
 
 def active_players_forecast(spark: SparkSession, source: str) -> DataFrame:
-    """Daily active players of the period's last week, as forecast before it and as they came."""
+    """Daily active players of the period's last week, as forecast before it and as they came.
+
+    The gap between the two tells a surprise from the usual decline.
+    """
     first_day = AS_OF.date() - timedelta(weeks=1)
     return forecast.forecast_actives(SESSIONS.read(spark, source), PLATFORMS, first_day)
 
 
 def session_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Sessions ranked by how unusual their length, pace, mix of events and payload values are."""
+    """Sessions ranked by how unusual their length, pace, mix of events and payload values are.
+
+    It finds machines and broken clients for which no rule has been written.
+    """
     return anomalies.session_anomalies(SESSIONS.read(spark, source), EVENTS.read(spark, source))
 
 
 def release_retention_effect(spark: SparkSession, source: str) -> DataFrame:
-    """How each game version changes 7-day retention among otherwise similar players."""
+    """How each game version changes 7-day retention among otherwise similar players.
+
+    Raw rates would credit a version with the keenness of those who update first.
+    """
     players, sessions, events = (staging.read(spark, source) for staging in STAGING)
     return releases.retention_effects(players, sessions, events, LAST_DAY)

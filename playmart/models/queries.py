@@ -12,68 +12,107 @@ from playmart.plans.scratch import scratch_warehouse
 
 
 def stg_players(spark: SparkSession, source: str) -> DataFrame:
-    """Players with their first-seen time read and their codes in one case."""
+    """Players with their first-seen time read and their codes in one case.
+
+    Everything else reads players through this view, so the cleaning is stated once.
+    """
     return _published(spark, source, "stg_players")
 
 
 def stg_sessions(spark: SparkSession, source: str) -> DataFrame:
-    """Sessions with both times read and their duration in minutes."""
+    """Sessions with both times read and their duration in minutes.
+
+    Broken sessions stay, so that checks can count them and reports can choose.
+    """
     return _published(spark, source, "stg_sessions")
 
 
 def stg_game_events(spark: SparkSession, source: str) -> DataFrame:
-    """Events with their time read and their payload untouched."""
+    """Events with their time read and their payload untouched.
+
+    As a view it adds no copy of the largest table.
+    """
     return _published(spark, source, "stg_game_events")
 
 
 def dim_players(spark: SparkSession, source: str) -> DataFrame:
-    """Players with lifetime totals and recency."""
+    """Players with lifetime totals and recency.
+
+    It answers questions about a player without reading their sessions.
+    """
     return _published(spark, source, "dim_players")
 
 
 def fct_sessions(spark: SparkSession, source: str) -> DataFrame:
-    """Sessions with player attributes and event counts."""
+    """Sessions with player attributes and event counts.
+
+    It answers questions about the intensity of play without reading events.
+    """
     return _published(spark, source, "fct_sessions")
 
 
 def fct_game_events(spark: SparkSession, source: str) -> DataFrame:
-    """One row per event id, with its session and player attributes."""
+    """One row per event id, with its session and player attributes.
+
+    Raw events name no session and may repeat; here both are settled.
+    """
     return _published(spark, source, "fct_game_events")
 
 
 def daily_active_players(spark: SparkSession, source: str) -> DataFrame:
-    """Active players, sessions and playtime per day, platform, country and difficulty."""
+    """Active players, sessions and playtime per day, platform, country and difficulty.
+
+    These are the headline figures of the game's health.
+    """
     return _published(spark, source, "daily_active_players")
 
 
 def funnel_sessions(spark: SparkSession, source: str) -> DataFrame:
-    """Sessions reaching each funnel step per day, platform, country and difficulty."""
+    """Sessions reaching each funnel step per day, platform, country and difficulty.
+
+    It shows how much of a day's play leads to progress.
+    """
     return _published(spark, source, "funnel_sessions")
 
 
 def retention(spark: SparkSession, source: str) -> DataFrame:
-    """Cohort retention relative to each cohort's first active day."""
+    """Cohort retention relative to each cohort's first active day.
+
+    It shows how quickly each day's newcomers thin out.
+    """
     return _published(spark, source, "retention")
 
 
 def retention_full(spark: SparkSession, source: str) -> DataFrame:
-    """Cohort retention relative to all of a cohort's members."""
+    """Cohort retention relative to all of a cohort's members.
+
+    Counting those who never play makes cohorts comparable.
+    """
     players, sessions = PLAYERS.read(spark, source), SESSIONS.read(spark, source)
     return cohorts.retention_of_whole_cohort(players, sessions)
 
 
 def cohort_activity(spark: SparkSession, source: str) -> DataFrame:
-    """Each player's active dates, counted from their first-seen date."""
+    """Each player's active dates, counted from their first-seen date.
+
+    Any other cut of retention can be counted from these rows.
+    """
     return cohorts.cohort_activity(PLAYERS.read(spark, source), SESSIONS.read(spark, source))
 
 
 def event_session_matches(spark: SparkSession, source: str) -> DataFrame:
-    """Every event with every session that holds it."""
+    """Every event with every session that holds it.
+
+    These pairs explain any count in the session fact or the funnel.
+    """
     return attribution.all_matches(SESSIONS.read(spark, source), EVENTS.read(spark, source))
 
 
 def event_first_session(spark: SparkSession, source: str) -> DataFrame:
-    """Every event row, repeats included, with the earliest session that holds it."""
+    """Every event row, repeats included, with the earliest session that holds it.
+
+    Unlike the event fact, it shows where each version of a repeated event falls.
+    """
     events = EVENTS.read(spark, source).select("event_id", "player_id", "event_name", "event_at")
     return attribution.with_first_session(SESSIONS.read(spark, source), events)
 
@@ -84,7 +123,10 @@ def sessions_with_players(spark: SparkSession, source: str) -> DataFrame:
 
 
 def session_step_flags(spark: SparkSession, source: str) -> DataFrame:
-    """Each session with the funnel steps it reached, and how often."""
+    """Each session with the funnel steps it reached, and how often.
+
+    It leads from an odd funnel figure to the sessions behind it.
+    """
     sessions, events = SESSIONS.read(spark, source), EVENTS.read(spark, source)
     return daily.step_flags(sessions, attribution.event_tallies(sessions, events))
 

@@ -16,7 +16,10 @@ from playmart.plans.warehouse import Warehouse
 
 
 def warehouse_run(spark: SparkSession, source: str) -> DataFrame:
-    """Refresh everything, and list each model with where it went and the rows read back."""
+    """Refresh everything, and list each model with where it went and the rows read back.
+
+    This is the nightly job where dirty rows must not hold up the reports.
+    """
     warehouse = scratch_warehouse(spark, source)
     counts = _row_counts(warehouse, MODELS)
     rows = [
@@ -28,7 +31,10 @@ def warehouse_run(spark: SparkSession, source: str) -> DataFrame:
 
 
 def warehouse_build(spark: SparkSession, source: str) -> DataFrame:
-    """Build with checks under each severity, and list what passed, failed or was skipped."""
+    """Build with checks under each severity, and list what passed, failed or was skipped.
+
+    It shows what a strict build would hold back, and what a lenient one lets through.
+    """
     rows = []
     for severity in validation.Severity:
         warehouse = empty_warehouse(spark, source)
@@ -44,7 +50,10 @@ def warehouse_build(spark: SparkSession, source: str) -> DataFrame:
 
 
 def warehouse_test(spark: SparkSession, source: str) -> DataFrame:
-    """Run all declared checks on a built warehouse, and sum them up per relation."""
+    """Run all declared checks on a built warehouse, and sum them up per relation.
+
+    It tells at a glance which tables can be trusted, without rebuilding any.
+    """
     report = validation.validate(scratch_warehouse(spark, source))
     rows = []
     for relation, results in report.results.items():
@@ -55,7 +64,10 @@ def warehouse_test(spark: SparkSession, source: str) -> DataFrame:
 
 
 def warehouse_check_results(spark: SparkSession, source: str) -> DataFrame:
-    """Run all declared checks on a built warehouse, and list the failures of each."""
+    """Run all declared checks on a built warehouse, and list the failures of each.
+
+    This is where to look once a relation has failed.
+    """
     report = validation.validate(scratch_warehouse(spark, source))
     rows = [astuple(result) for results in report.results.values() for result in results]
     schema = "relation string, check_name string, column_name string, failures bigint"
@@ -63,7 +75,10 @@ def warehouse_check_results(spark: SparkSession, source: str) -> DataFrame:
 
 
 def warehouse_run_selected(spark: SparkSession, source: str) -> DataFrame:
-    """Select marts, staging, then marts on one target: marts need views and never make them."""
+    """Select marts, staging, then marts on one target: marts need views and never make them.
+
+    Selecting a layer saves a full refresh when only its definitions have changed.
+    """
     warehouse = empty_warehouse(spark, source)
     rows = []
     for run_no, layer in enumerate(("marts", "staging", "marts"), start=1):
@@ -74,7 +89,10 @@ def warehouse_run_selected(spark: SparkSession, source: str) -> DataFrame:
 
 
 def warehouse_resume(spark: SparkSession, source: str) -> DataFrame:
-    """A recovery drill: abandon a run with the event fact written but unpublished, then resume."""
+    """A recovery drill: abandon a run with the event fact written but unpublished, then resume.
+
+    It proves that an outage costs only the unfinished models.
+    """
     abandoned = empty_warehouse(spark, source)
     attempt = refresh.Attempt.begin(abandoned, select_models(), AS_OF)
     attempt.build(select_models(["staging", "dim_players", "fct_sessions"]))

@@ -24,39 +24,60 @@ _STAGED = {staging.name: staging for staging in STAGING}
 
 
 def source_checks(spark: SparkSession, source: str) -> DataFrame:
-    """Failure counts of the checks on the raw tables."""
+    """Failure counts of the checks on the raw tables.
+
+    A failure here lies with the game client or the loader.
+    """
     return reports.failure_counts(_raw_and_staged(spark, source), _RAW)
 
 
 def source_profile(spark: SparkSession, source: str) -> DataFrame:
-    """The dirt in each raw column that no declared check looks for."""
+    """The dirt in each raw column that no declared check looks for.
+
+    It shows which further checks are worth declaring.
+    """
     return union_all(profile.column_profile(read_raw(spark, source, t), t) for t in RAW_TABLES)
 
 
 def source_freshness(spark: SparkSession, source: str) -> DataFrame:
-    """Whether each raw table has recent rows, in about the usual number."""
+    """Whether each raw table has recent rows, in about the usual number.
+
+    A feed that has stopped passes every other check.
+    """
     columns = {PLAYERS: "first_seen_at", SESSIONS: "session_start_at", EVENTS: "event_at"}
     times = {model.name: model.read(spark, source).select(time) for model, time in columns.items()}
     return freshness.freshness(times, AS_OF)
 
 
 def staging_checks(spark: SparkSession, source: str) -> DataFrame:
-    """Failure counts of the checks on the staging models."""
+    """Failure counts of the checks on the staging models.
+
+    What fails here has survived the cleaning, and will reach the marts.
+    """
     return reports.failure_counts(_raw_and_staged(spark, source), _STAGED)
 
 
 def core_mart_checks(spark: SparkSession, source: str) -> DataFrame:
-    """Failure counts of the checks on the player dimension and both facts."""
+    """Failure counts of the checks on the player dimension and both facts.
+
+    They catch broken keys and links before analysts join on them.
+    """
     return _mart_checks(spark, source, "core")
 
 
 def analytics_mart_checks(spark: SparkSession, source: str) -> DataFrame:
-    """Failure counts of the checks on the daily-active, funnel and retention marts."""
+    """Failure counts of the checks on the daily-active, funnel and retention marts.
+
+    They catch impossible figures before a dashboard shows them.
+    """
     return _mart_checks(spark, source, "analytics")
 
 
 def sessions_no_overlap(spark: SparkSession, source: str) -> DataFrame:
-    """Store and return the pairs of a player's sessions that overlap. Any pair fails the check."""
+    """Store and return the pairs of a player's sessions that overlap. Any pair fails the check.
+
+    Where sessions overlap, events and playtime are counted twice.
+    """
     read = _raw_and_staged(spark, source)
     pairs = store_failures(read, RAW_SESSIONS.name, SESSION_OVERLAP, scratch_store(spark, "checks"))
     if not pairs.isEmpty():
@@ -65,27 +86,42 @@ def sessions_no_overlap(spark: SparkSession, source: str) -> DataFrame:
 
 
 def failing_rows_not_null(spark: SparkSession, source: str) -> DataFrame:
-    """Staged rows that lack a required value."""
+    """Staged rows that lack a required value.
+
+    Their ids lead back to the records to repair.
+    """
     return reports.missing_values(_raw_and_staged(spark, source), _STAGED)
 
 
 def failing_rows_unique(spark: SparkSession, source: str) -> DataFrame:
-    """Ids that repeat in the raw tables, as copies or in conflict."""
+    """Ids that repeat in the raw tables, as copies or in conflict.
+
+    Copies can simply be dropped; conflicts need a decision.
+    """
     return reports.repeated_ids(_raw_and_staged(spark, source), _RAW)
 
 
 def failing_rows_accepted_values(spark: SparkSession, source: str) -> DataFrame:
-    """Codes that are not on their lists, before and after staging."""
+    """Codes that are not on their lists, before and after staging.
+
+    Comparing the two tells a matter of case from a truly unknown code.
+    """
     return reports.unlisted_values(_raw_and_staged(spark, source), [*_RAW, *_STAGED])
 
 
 def failing_rows_relationships(spark: SparkSession, source: str) -> DataFrame:
-    """Raw sessions and events of players that the player table lacks."""
+    """Raw sessions and events of players that the player table lacks.
+
+    These rows end up in the reports' null slices.
+    """
     return reports.dangling_rows(_raw_and_staged(spark, source), _RAW)
 
 
 def failing_rows_accepted_range(spark: SparkSession, source: str) -> DataFrame:
-    """Negative measures in the staged sessions and the player dimension."""
+    """Negative measures in the staged sessions and the player dimension.
+
+    They usually point to a wrong clock.
+    """
     sessions = SESSIONS.read(spark, source)
     relations = {
         SESSIONS.name: sessions,
@@ -95,7 +131,10 @@ def failing_rows_accepted_range(spark: SparkSession, source: str) -> DataFrame:
 
 
 def source_quarantine(spark: SparkSession, source: str) -> DataFrame:
-    """Split the staged rows into clean tables and a quarantine, and count them by outcome."""
+    """Split the staged rows into clean tables and a quarantine, and count them by outcome.
+
+    It serves users who would rather have fewer rows than doubtful ones.
+    """
     store = scratch_store(spark, "quarantine")
     quarantine.quarantine(source, store)
     return quarantine.outcome_counts(store)

@@ -9,7 +9,10 @@ from playmart.storage.scratch import scratch_folder
 
 
 def load_raw_csv(spark: SparkSession, source: str) -> DataFrame:
-    """Restore the archived CSV exports, load them, and tell what became of each line."""
+    """Restore the archived CSV exports, load them, and tell what became of each line.
+
+    No line is lost in silence: each is a header, a record, or rejected with a reason.
+    """
     archive = read_table(spark, source, CSV_ARCHIVE)
     lines = csv_archive.restore_files(archive, scratch_folder(spark, "exports"))
     account = csv_files.load_lines(lines, scratch_folder(spark, "raw"))
@@ -17,7 +20,10 @@ def load_raw_csv(spark: SparkSession, source: str) -> DataFrame:
 
 
 def player_sample(spark: SparkSession, source: str) -> DataFrame:
-    """Copy a tenth of the players with all their rows, and count the rows copied for each."""
+    """Copy a tenth of the players with all their rows, and count the rows copied for each.
+
+    Whole players keep joins and funnels meaningful in a small development copy.
+    """
     target = scratch_folder(spark, "sample")
     sampling.write_sample(spark, source, target)
     return sampling.rows_per_player(spark, target)

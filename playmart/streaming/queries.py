@@ -9,17 +9,26 @@ from playmart.streaming.replay import replay
 
 
 def stream_stage_events(spark: SparkSession, source: str) -> DataFrame:
-    """Events staged as they arrive, without copies or unusable rows."""
+    """Events staged as they arrive, without copies or unusable rows.
+
+    Readers get clean events without waiting for the nightly refresh.
+    """
     return _replayed(ingest.StagedEvents, spark, source)
 
 
 def stream_source_checks(spark: SparkSession, source: str) -> DataFrame:
-    """The row-level source checks of each load of events, with alerts."""
+    """The row-level source checks of each load of events, with alerts.
+
+    A broken client shows in its first load.
+    """
     return _replayed(ingest.SourceChecks, spark, source)
 
 
 def stream_event_counts_hourly(spark: SparkSession, source: str) -> DataFrame:
-    """Hourly event and player counts of the deliveries that are on time."""
+    """Hourly event and player counts of the deliveries that are on time.
+
+    Setting late rows aside keeps the job's state to two days.
+    """
     return _replayed(counts.HourlyEventCounts, spark, source)
 
 
@@ -29,7 +38,10 @@ def stream_daily_active_players(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stream_event_session_match(spark: SparkSession, source: str) -> DataFrame:
-    """Delivered events matched to delivered sessions, whichever arrives first."""
+    """Delivered events matched to delivered sessions, whichever arrives first.
+
+    A session is reported only when it ends, so its events usually come before it.
+    """
     return _replayed(matching.EventSessionMatches, spark, source)
 
 
@@ -39,7 +51,10 @@ def stream_player_progress(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stream_sessions_from_events(spark: SparkSession, source: str) -> DataFrame:
-    """Live visits, derived from the gaps between events."""
+    """Live visits, derived from the gaps between events.
+
+    They exist even for play whose session record never arrives.
+    """
     return _replayed(visits.Visits, spark, source)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,15 @@ def lookup(
 ) -> DataFrame:
     """Join ``table`` to ``rows`` on equal keys, such that Spark can split a hot key of ``rows``.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A table
-    that was just grouped by the join keys is not shuffled again, and the hot key would then stay in
-    one task. Joining on the keys' hash as well gives the join a partitioning of its own. The keys
-    must have the same types on both sides. Whether to broadcast is left to Spark's size checks.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A side
+    that was just grouped or joined by the same keys is not shuffled again, and the hot key would
+    stay in one task. Joining on a seeded hash of the keys as well gives each join a partitioning of
+    its own. The keys must have the same types on both sides. Broadcasting is left to Spark's size
+    checks.
     """
     theirs = {key: f"_their_{key}" for key in keys}
-    conditions = [F.hash(*theirs) == F.hash(*theirs.values())]
+    seed = F.lit(crc32(f"{how} {table.columns}".encode()))
+    conditions = [F.hash(seed, *theirs) == F.hash(seed, *theirs.values())]
     for key, their_key in theirs.items():
         ours, other = F.col(key), F.col(their_key)
         conditions.append(ours.eqNullSafe(other) if nulls_match else ours == other)

@@ -52,13 +52,14 @@ def test_sessions_that_multiply_are_not_broadcast(spark, tmp_path, plan_of, end,
     assert ("Broadcast" in plan_of(queries.event_session_matches(spark, source))) == broadcast
 
 
-def test_a_hot_key_is_split_even_against_a_table_grouped_by_it(spark, setting, plan_of):
+def test_a_hot_key_is_split_in_successive_joins_to_grouped_tables(spark, setting, plan_of):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.shuffle.partitions", "20")
     setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
     rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "rand(1) AS x")
-    joined = lookup(rows, spark.range(9).groupBy(F.col("id").alias("key")).count(), ["key"])
-    assert len(joined.collect()) == 90_000
-    assert "skew=true" in plan_of(joined)
+    table = spark.range(9).groupBy(F.col("id").alias("key")).count()
+    joined = lookup(lookup(rows, table.where("key = 1"), ["key"], "anti"), table, ["key"])
+    assert len(joined.collect()) == 89_999
+    assert len(re.findall(r"^\(\d+\) \w+Join\(skew=true\)", plan_of(joined), re.MULTILINE)) == 2

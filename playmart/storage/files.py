@@ -41,11 +41,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file, like :meth:`create`."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. Never replaces another."""
         pending = f"_{uuid4().hex}.pending"
         stream = self._fs.create(self._entry(pending), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(pending, name)

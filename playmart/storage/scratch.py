@@ -5,6 +5,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +16,12 @@ from playmart.storage.tables import TableStore
 
 _SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 _TEMPORARY_ROOT: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+_OWN_FOLDER_LOCK = Lock()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under the cluster's shared ``spark.checkpoint.dir``."""
-    return f"{_TEMPORARY_ROOT.get() or _application_root(spark)}/{purpose}-{uuid4().hex}"
+    return f"{_TEMPORARY_ROOT.get() or application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def scratch_store(spark: SparkSession, purpose: str) -> TableStore:
@@ -41,7 +44,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Discard the scratch folders made inside the block, so that long-running jobs leave none."""
-    with Folder(spark, _application_root(spark)).temporary_subfolder() as root:
+    with Folder(spark, application_folder(spark)).temporary_subfolder() as root:
         token = _TEMPORARY_ROOT.set(root)
         try:
             yield
@@ -49,13 +52,22 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             _TEMPORARY_ROOT.reset(token)
 
 
-def _application_root(spark: SparkSession) -> str:
-    """Only a session that runs on a single machine may leave the shared folder unnamed."""
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder, which lasts beyond any temporary scratch.
+
+    Only a session that runs on a single machine may leave the shared folder unnamed.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not _SINGLE_MACHINE.fullmatch(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
-        shared = context.getCheckpointDir()
+        with _OWN_FOLDER_LOCK:
+            shared = _own_folder().name
     return f"{shared.rstrip('/')}/playmart-{context.applicationId}"
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """A stand-in for the shared folder, removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="playmart-", ignore_cleanup_errors=True)

@@ -4,7 +4,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -12,7 +12,7 @@ from playmart.llm.anchors import ANCHOR_BITS, anchors_within, home_anchors
 from playmart.llm.arrays import text_slices, utf8
 from playmart.llm.bitmap import broadcast_bitmap, contains
 from playmart.llm.components import spanning_stars, with_components
-from playmart.llm.tasks import ids_and_texts, map_batches
+from playmart.llm.tasks import ROW_KEY, ids_and_texts, map_batches, row_key
 from playmart.llm.tiles import map_tiles, tiled
 from playmart.operators.joins import lookup
 from playmart.operators.rows import first_row
@@ -58,7 +58,7 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group: that with the least id, nulls last."""
     groups = _groups(_fingerprints(documents, shingle_words), max_distance, block_rows)
     keepers = groups.where(F.col("label") == F.col("component")).select(F.col("label").alias("key"))
-    rows = documents.select(F.struct("*").alias("row"), _row_key().alias("key"))
+    rows = documents.select(F.struct("*").alias("row"), row_key().alias("key"))
     return first_row(rows, ["key"], [F.col("key")]).join(keepers, "key", "semi").select("row.*")
 
 
@@ -78,14 +78,6 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return np.packbits(2 * votes > voters).view(np.int64).item()
 
 
-def _row_key() -> Column:
-    """Tells apart the texts under one id, and sorts by id with nulls last."""
-    doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return F.struct(
-        doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(text).alias("content")
-    )
-
-
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     def work(batches):
         for batch in batches:
@@ -93,9 +85,8 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
                 prints = [fingerprint(text, shingle_words) for text in utf8(batch["text"][part])]
                 yield batch["key"][part], prints, home_anchors(np.array(prints, np.int64))
 
-    keyed = ids_and_texts(documents).select(_row_key().alias("key"), "text")
-    schema = "key struct<unnamed: boolean, doc_id: long, content: long>, node long, home int"
-    return materialize(map_batches(keyed, work, schema))
+    keyed = ids_and_texts(documents).select(row_key().alias("key"), "text")
+    return materialize(map_batches(keyed, work, f"key {ROW_KEY}, node long, home int"))
 
 
 def _groups(prints: DataFrame, max_distance: int, block_rows: int) -> DataFrame:

@@ -18,6 +18,8 @@ from playmart.storage.scratch import application_folder
 
 Columns = Sequence
 
+ROW_KEY = "struct<unnamed: boolean, doc_id: long, content: long>"
+
 _LIBRARY = Path(__file__).parents[1]
 _SHIPPED_TO: set[str] = set()
 _SHIPPING = Lock()
@@ -89,6 +91,19 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
+def row_key() -> Column:
+    """A ``ROW_KEY``: it tells apart the texts under one id, and sorts by id with nulls last."""
+    doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.struct(
+        doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(text).alias("content")
+    )
+
+
+def text_draw() -> Column:
+    """A number from 0 to 1 that looks random but depends only on ``text``."""
+    return F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))

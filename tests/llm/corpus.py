@@ -39,7 +39,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (7, prose(8, 45)),
         (None, prose(9, 60)),
         (None, None),
-        (-8, "Ünï çödé    字 😀  a\x00b <|endoftext|>  it's\n\n\nend "),
+        (-8, "Ünï çödé \xa0 \u2003字 😀  a\x00b <|endoftext|>  it's\n\n\nend "),
         (2**62, prose(6, 60)),
     ]
 

@@ -15,7 +15,7 @@ from playmart.llm.token_files import TokenFile, read_token_files, write_token_fi
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, plain_ids, stored_rows
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0   　aZé字😀7.,!'-_\0", "'s", "the"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000aZé字😀7.,!'-_\0", "'s", "the"]
 TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=25).map("".join)
 
 

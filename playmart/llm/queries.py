@@ -1,14 +1,31 @@
 """Each operator with production settings, over a whole table of a source folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import embedding_dedup, mixing, neighbours, packing, simhash, token_files
+from playmart.llm import (
+    embedding_dedup,
+    language,
+    mixing,
+    neighbours,
+    packing,
+    secret_scan,
+    simhash,
+    substrings,
+    token_files,
+)
 from playmart.llm.tokens import token_count
 from playmart.sources.parquet import table_path
 from playmart.storage.scratch import scratch_folder
 
 
+def texts_without_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, the words lost to repeated runs of 20, and a digest of those that are left."""
+    cleaned = substrings.remove_repeats(_table(spark, source, "documents"))
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cleaned.withColumn("kept_sha256", F.sha2(words, 256)).drop("text")
+
+
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     return packing_plan(_table(spark, source, "documents"))
@@ -46,11 +63,40 @@ def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
     return neighbours.search(neighbours.build_index(embeddings), queries)
 
 
+def secret_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, the number and a digest of its pattern matches, and all its secret spans."""
+    documents = _table(spark, source, "documents")
+    tagger = secret_scan.fit_tagger(secret_scan.self_labelled(documents))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    return secret_scan.find_secrets(documents, tagger).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mixture(spark: SparkSession, source: str) -> DataFrame:
     """Every reading of a document in a mix of the corpus's own size with flatter source shares."""
     documents = _table(spark, source, "documents")
     return mixing.mix(documents.select("doc_id", "source", token_count(documents).alias("n_tokens")))
 
 
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's predicted language, by a model that a quarter of them is held out from."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    documents = _table(spark, source, "documents").withColumn("held_out", fold.eqNullSafe(2))
+    model = language.fit_languages(documents.where(~F.col("held_out")))
+    found = language.identify_languages(documents, model)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
 def _table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source, name))

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR, date_of, seconds_between, tick, tick_start
+from playmart.functions.clock import HOUR, date_of, seconds_between, tick_start
 from playmart.functions.ratios import ratio, sum_if
 from playmart.models.attribution import EVENT_IN_SESSION, SESSION_SPAN, with_first_session
 from playmart.models.subsets import (
@@ -18,7 +18,7 @@ from playmart.models.subsets import (
     without_payload,
 )
 from playmart.operators.joins import lookup, union_all
-from playmart.operators.running import Running, with_running
+from playmart.operators.running import Running, time_chunks, with_running
 from playmart.quality.checks import Relations
 from playmart.storage.scratch import materialize
 
@@ -81,7 +81,7 @@ def orphans_with_nearest_session(sessions: DataFrame, events: DataFrame) -> Data
         union_all([orphans, starts]),
         ["player_id"],
         order=["event_at"],
-        chunk=tick("event_at", HOUR),
+        chunk=time_chunks("event_at"),
         behind=Running(F.min, candidate(latest_end_first, "session_end_at")),
         ahead=Running(F.min, candidate(F.col("event_at"), "session_start_at"), backward=True),
     )

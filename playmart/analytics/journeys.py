@@ -12,7 +12,7 @@ from playmart.functions.clock import date_of, seconds_between
 from playmart.functions.ratios import ratio
 from playmart.models.daily import FUNNEL_STEPS
 from playmart.models.subsets import distinct_events, named, placed_events, usable_sessions
-from playmart.operators.rows import fan_out, nulls_last, top_rows
+from playmart.operators.rows import fan_out, top_rows
 from playmart.operators.running import close_successions
 
 
@@ -51,9 +51,9 @@ def transitions(events: DataFrame, max_gap_seconds: int = VISIT_GAP_SECONDS) ->
     Events at one instant are ordered by id, nulls last, and then by name.
     """
     distinct = distinct_events(placed_events(events).where("event_name IS NOT NULL"))
-    neighbours = close_successions(
-        distinct, ["player_id"], "event_at", nulls_last("event_id", "event_name"), max_gap_seconds
-    )
+    ties = ["event_id", "event_name"]
+    marks = distinct.select("player_id", "event_at", *ties)
+    neighbours = close_successions(marks, ["player_id"], "event_at", ties, max_gap_seconds)
     pairs = neighbours.select(
         "player_id",
         F.col("previous_event_name").alias("from_name"),
@@ -76,7 +76,8 @@ def exit_paths(events: DataFrame, last_day: date, steps: int = 3, idle_days: int
     """Players by the last things they did, and how many of them have since been idle for long.
 
     A path with a high ``gone_rate`` marks where the game loses people. Closing the game ends nearly
-    every path, so it is left out. Events of one name at one instant count as one step.
+    every path, so it is left out, as are events without a name. Events of one name at one instant
+    count as one step.
     """
     day = date_of("event_at")
     marks = placed_events(events).where(~named("game_closed") & (day <= F.lit(last_day)))

@@ -1,16 +1,15 @@
 """Running totals and neighbouring rows in groups of any size."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions import ColumnOrName, as_column
-from playmart.functions.clock import duration, tick
+from playmart.functions.clock import HOUR, SECOND, duration, tick
 from playmart.operators.joins import union_all
-
-_GAPS_PER_CHUNK = 4
+from playmart.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -31,11 +30,16 @@ class Running:
         return [F.desc(column) if self.backward else F.asc(column) for column in order]
 
 
+def time_chunks(at: ColumnOrName) -> list[Column]:
+    """Hours and their seconds, for groups that may have any number of rows within one hour."""
+    return [tick(at, HOUR), tick(at, SECOND)]
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    chunk: Column,
+    chunk: Column | Sequence[Column],
     **measures: Running,
 ) -> DataFrame:
     """Add running measures per ``keys`` without sending a whole group to one task.
@@ -43,51 +47,59 @@ def with_running(
     ``chunk`` cuts a group into consecutive stretches, such as hours; it must never decrease along
     ``order``. Each chunk is a window partition of its own, opened by one extra row that sums up
     all the chunks before it. Only those summaries, one per chunk, are ordered across the group.
-    ``rows`` is read twice, so store it first if it is costly.
+    Given several chunkings, coarsest first, the summaries are themselves run through in chunks.
+    ``rows`` is read more than once, so store it first if it is costly.
     """
+    *coarser, finest = [chunk] if isinstance(chunk, Column) else chunk
+    outer = {f"_outer_{level}": column for level, column in enumerate(coarser)}
+    inner = f"_chunk_{len(coarser)}"
     values = {name: as_column(measure.value) for name, measure in measures.items()}
-    chunked = rows.withColumns({"_chunk": chunk, "_opening": F.lit(False), **values})
-
-    totals, carried, running = [], [], {}
-    for name, measure in measures.items():
-        totals.append(measure.combine(name).alias(name))
-        across = Window.partitionBy(*keys).orderBy(*measure.directed(["_chunk"]))
-        earlier_chunks = across.rowsBetween(Window.unboundedPreceding, -1)
-        carried.append(measure.combine(name).over(earlier_chunks).alias(name))
-        within = Window.partitionBy(*keys, "_chunk").orderBy(
-            F.desc("_opening"), *measure.directed(order)
-        )
-        so_far = within.rowsBetween(Window.unboundedPreceding, -1 if measure.exclusive else 0)
-        running[name] = measure.combine(name).over(so_far)
-
-    openings = (
-        chunked.groupBy(*keys, "_chunk")
-        .agg(*totals)
-        .select(*keys, "_chunk", F.lit(True).alias("_opening"), *carried)
-    )
+    chunked = rows.withColumns({inner: finest, "_opening": F.lit(False), **values})
+
+    totals = chunked.withColumns(outer).groupBy(*keys, *outer, inner)
+    totals = totals.agg(*(measure.combine(name).alias(name) for name, measure in measures.items()))
+    earlier = {name: replace(m, value=name, exclusive=True) for name, m in measures.items()}
+    if outer:
+        openings = with_running(totals, keys, [inner], list(map(F.col, outer)), **earlier)
+    else:
+        openings = totals.withColumns(_windows(earlier, keys, [], [inner]))
+    openings = openings.select(*keys, inner, *measures, F.lit(True).alias("_opening"))
     return (
         union_all([chunked, openings])
-        .withColumns(running)
+        .withColumns(_windows(measures, [*keys, inner], [F.desc("_opening")], order))
         .where(~F.col("_opening"))
-        .drop("_chunk", "_opening")
+        .drop(inner, "_opening")
     )
 
 
 def close_successions(
-    rows: DataFrame, keys: Sequence[str], at: str, tie_break: Sequence[Column], gap_seconds: int
+    rows: DataFrame, keys: Sequence[str], at: str, tie_break: Sequence[str], gap_seconds: int
 ) -> DataFrame:
-    """The rows that follow another of their group within the gap, with its ``previous_*`` columns.
+    """The rows that follow another of their group within the gap.
 
-    A group is sorted in chunks of time. The rows near the end of one are lent to the next, which is
-    all that it can need of the past.
+    That row's time and ``tie_break`` columns, which order with nulls last, come as ``previous_*``.
     """
-    gap, chunk_seconds = duration(gap_seconds), max(gap_seconds, 1) * _GAPS_PER_CHUNK
-    own_chunk = tick(at, chunk_seconds)
-    chunks = F.sequence(own_chunk, tick(F.col(at) + gap, chunk_seconds))
-    in_chunk = Window.partitionBy("_chunk", *keys).orderBy(at, *tie_break)
+    ties = (part for name in tie_break for part in (F.isnull(name).alias(f"no_{name}"), name))
+    place = F.struct(at, *ties)
+    previous = Running(F.max, place, exclusive=True)
     return (
-        rows.withColumn("_chunk", F.explode(chunks))
-        .withColumns({f"previous_{name}": F.lag(name).over(in_chunk) for name in rows.columns})
-        .where((F.col("_chunk") == own_chunk) & (F.col(at) <= F.col(f"previous_{at}") + gap))
-        .drop("_chunk")
+        with_running(materialize(rows), keys, [place], time_chunks(at), _previous=previous)
+        .withColumns({f"previous_{name}": F.col("_previous")[name] for name in (at, *tie_break)})
+        .where(F.col(at) <= F.col(f"previous_{at}") + duration(gap_seconds))
+        .drop("_previous")
     )
+
+
+def _windows(
+    measures: Mapping[str, Running],
+    group: Sequence[str],
+    first: Sequence[Column],
+    order: Sequence[ColumnOrName],
+) -> dict[str, Column]:
+    """Each measure over the column of its own name."""
+    columns = {}
+    for name, measure in measures.items():
+        window = Window.partitionBy(*group).orderBy(*first, *measure.directed(order))
+        so_far = window.rowsBetween(Window.unboundedPreceding, -1 if measure.exclusive else 0)
+        columns[name] = measure.combine(name).over(so_far)
+    return columns

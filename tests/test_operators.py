@@ -40,14 +40,15 @@ def test_rows_are_repeated_across_block_borders(spark):
     assert_same_rows(repeated.groupBy("name").count(), counts[1:])
 
 
-def test_running_measures_carry_across_chunks(spark, chance):
+@pytest.mark.parametrize("sizes", [[7], [12, 3]])
+def test_running_measures_carry_across_chunks(spark, chance, sizes):
     groups = {key: [chance.randint(-9, 9) for _ in range(60)] for key in ("a", None)}
     rows = [(key, i, value) for key, values in groups.items() for i, value in enumerate(values)]
     result = with_running(
         constant_rows(spark, rows, "key string, position int, value int"),
         ["key"],
         order=["position"],
-        chunk=F.floor(F.col("position") / 7),
+        chunk=[F.floor(F.col("position") / size) for size in sizes],
         so_far=Running(F.sum, "value"),
         least_later=Running(F.min, "value", backward=True, exclusive=True),
     )
@@ -66,6 +67,15 @@ def test_close_successions_reach_across_chunks(spark, chance):
     assert_same_rows(pairs, [(minute(a), minute(b)) for a, b in pairwise(times) if b - a <= 10])
 
 
+def test_one_hour_of_one_key_is_spread_over_the_tasks(spark, setting):
+    setting("spark.sql.shuffle.partitions", "8")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    at = "timestamp_ntz '2024-02-05 10:00:00' + INTERVAL '0.1' SECOND * id AS at"
+    pairs = close_successions(spark.range(36_000).selectExpr("1 AS key", at), ["key"], "at", [], 1)
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 35_999 and max(sizes) < 36_000 / 6
+
+
 def test_quantiles_and_ranks_are_exact(spark, chance):
     def draw():
         return chance.choice([0.0, 1.0, 1.0, chance.uniform(-5, 5), chance.lognormvariate(0, 9)])

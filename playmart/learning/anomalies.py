@@ -9,34 +9,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import MINUTE, date_of, seconds_between
-from playmart.functions.payload import EVENT_NAMES
+from playmart.functions.payload import EVENT_FIELDS, EVENT_NAMES, Kind
 from playmart.functions.ratios import ratio
 from playmart.models.attribution import EVENT_IN_SESSION
-from playmart.models.subsets import distinct_events, named, placed_events, usable_sessions
+from playmart.models.subsets import distinct_events, named, placed_events
 from playmart.operators.joins import union_all
 from playmart.operators.quantiles import with_rank
 from playmart.storage.scratch import materialize
 
-# The payload fields that are compared, each with the name of the events that carry it.
+# Every payload field that measures something, with the name of the events that carry it.
 PAYLOAD_TRAITS = {
-    "load_time_ms": "game_started",
-    "headshot": "enemy_killed",
-    "damage_dealt": "enemy_killed",
-    "distance_meters": "enemy_killed",
-    "score": "chapter_completed",
-    "accuracy_percentage": "chapter_completed",
+    field: event_name
+    for event_name, fields in EVENT_FIELDS.items()
+    for field, kind in fields.items()
+    if kind in (Kind.INT, Kind.NUM, Kind.BOOL) and field != "chapter_id"
 }
 
 _SESSION = ("session_id", "player_id", "session_start_at", "session_end_at", "platform")
 
 
 def session_anomalies(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """Each usable session with its ``anomaly_score`` and its rank among those of its start date.
+    """Each distinct session with its ``anomaly_score`` and its rank among those of its start date.
 
     The score is the length of the vector of its traits' z-scores. ``main_trait`` names the one that
-    stands out most, and ``main_trait_z`` says how far and which way.
+    stands out most, and ``main_trait_z`` says how far and which way. A length that is missing,
+    negative or absurd is a trait like any other, and sessions without a start are ranked together.
     """
-    profiles = materialize(_profiles(usable_sessions(sessions), events))
+    profiles = materialize(_profiles(sessions.distinct(), events))
     z_scores = _z_scores(profiles)
     score = F.sqrt(sum(F.col(f"z_{trait}") ** 2 for trait in z_scores))
     main = F.greatest(*map(_by_size, z_scores))
@@ -78,9 +77,11 @@ def _z_scores(profiles: DataFrame) -> dict[str, Column]:
     """The z-score of each trait; 0 where a session lacks it, or all sessions are alike."""
     minutes = seconds_between("session_start_at", "session_end_at").cast("double") / MINUTE
     events, once = F.col("events"), F.lit(1)
+    pace = F.when(minutes >= 0, F.log1p(events) - F.log1p(minutes))
     traits = {
-        "length": (F.log1p(minutes), once),
-        "event_rate": (F.log1p(events) - F.log1p(minutes), once),
+        "no_length": (minutes.isNull().cast("double"), once),
+        "length": (F.asinh(minutes), minutes.isNotNull().cast("int")),
+        "event_rate": (pace, pace.isNotNull().cast("int")),
         **{f"{name}_share": (ratio(name, events), events) for name in EVENT_NAMES},
         **{f: (ratio(f"{f}_sum", f"{f}_count"), F.col(f"{f}_count")) for f in PAYLOAD_TRAITS},
     }

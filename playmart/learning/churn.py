@@ -13,7 +13,6 @@ from playmart.learning.regression import Regression
 from playmart.models.subsets import active_days
 
 WINDOW_DAYS = 14
-HISTORY_DAYS = 90
 
 _CHURN = Regression(
     "binomial",
@@ -29,14 +28,14 @@ _CHURN = Regression(
 
 
 def candidates(sessions: DataFrame, cutoff: date) -> DataFrame:
-    """The players active in the two weeks before a midnight, with their history up to it.
+    """The players active in the two weeks before a midnight, with all their history up to it.
 
     Only ``churned`` looks beyond: it is true if no session starts in the two weeks from then on.
     """
     ago = F.datediff(F.lit(cutoff), "session_date")
     return (
         active_days(sessions)
-        .where(ago.between(1 - WINDOW_DAYS, HISTORY_DAYS))
+        .where(ago > -WINDOW_DAYS)
         .groupBy("player_id")
         .agg(
             F.min(F.when(ago > 0, ago)).alias("idle_days"),

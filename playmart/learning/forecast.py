@@ -19,7 +19,8 @@ from playmart.operators.joins import union_all
 from playmart.operators.rows import constant_rows
 from playmart.storage.scratch import materialize
 
-LEARNING_DAYS = 14
+# Every earlier day is learned from, with half the weight for each so many days of its age.
+HALF_LIFE_DAYS = 5
 
 _IS_WEEKEND = "weekday(activity_date) >= 5"
 # The ages in days at which the decline of a cohort may change its pace.
@@ -28,7 +29,7 @@ _RETURN_RATE = Regression(
     "binomial",
     features=(*(f"ln(least(age, {knot}))" for knot in _AGE_KNOTS), _IS_WEEKEND),
     label="coalesce(players, 0) / cohort_size",
-    weight="cohort_size",
+    weight="cohort_size * recency",
 )
 _DAY = ["platform", "activity_date"]
 
@@ -41,22 +42,25 @@ def forecast_actives(
     ``actual_players`` is what the sessions show for those days so far.
     """
     spark = sessions.sparkSession
-    recent = [first_day - timedelta(ago) for ago in range(LEARNING_DAYS, 0, -1)]
     coming = [first_day + timedelta(ahead) for ahead in range(days)]
     sessions = sessions.where(F.col("platform").isin(*platforms))
 
     activity = materialize(_activity_by_cohort(sessions, first_day))
     arrivals = activity.where("activity_date = cohort_date")
     cohorts = arrivals.selectExpr("platform", "cohort_date", "players AS cohort_size")
-    returns = _on_later_days(cohorts, recent).join(activity, [*_DAY, "cohort_date"], "left")
-    model = _RETURN_RATE.fit(returns)
-
-    # The median, of at most two weeks' values, keeps a campaign from being expected to recur.
+    earliest = F.least(F.min("cohort_date"), F.lit(first_day - timedelta(weeks=1)))
+    past = [cohorts.agg(earliest).first()[0], first_day - timedelta(1)]
+    recency = F.pow(0.5, F.datediff(F.lit(past[-1]), "activity_date") / HALF_LIFE_DAYS)
+    returns = _on_later_days(cohorts, past).join(activity, [*_DAY, "cohort_date"], "left")
+    model = _RETURN_RATE.fit(returns.withColumn("recency", recency))
+
+    # A weighted median keeps a campaign from being expected to recur.
+    median = F.percentile(F.zeroifnull("players"), 0.5, F.ceil(recency * 1e9))
     usual_arrivals = (
-        _calendar(spark, platforms, recent)
+        _calendar(spark, platforms, past)
         .join(arrivals, _DAY, "left")
         .groupBy("platform", "weekend")
-        .agg(F.median(F.zeroifnull("players")).alias("cohort_size"))
+        .agg(median.alias("cohort_size"))
     )
     expected = _calendar(spark, platforms, coming).join(usual_arrivals, ["platform", "weekend"])
     new_cohorts = expected.selectExpr("platform", "activity_date AS cohort_date", "cohort_size")
@@ -98,4 +102,5 @@ def _on_later_days(cohorts: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 def _each(days: Sequence[date]) -> Column:
+    """Every date from the first of ``days`` to the last."""
     return F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1])))

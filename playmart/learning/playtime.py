@@ -1,7 +1,8 @@
 """How long a new player will play in weeks two to four, judged by their first week.
 
 Playtime to come is the length of a player's days times the number of days to come. The former is
-measured; the latter is learned, by least squares, from how often and how lately they played.
+measured; the latter is learned, by least squares, from how often and how lately they played. In
+days, a machine that plays around the clock weighs no more than a person.
 """
 
 from datetime import date
@@ -18,8 +19,6 @@ from playmart.operators.rows import computed_once
 
 OBSERVED_DAYS = 7
 HORIZON_DAYS = 28
-# A longer session is more likely a game left running than a sign of more play to come.
-_TELLING_MINUTES = 240
 # One day of this length is mixed into each player's mean, for those who have hardly played.
 _TYPICAL_DAY_MINUTES = 45
 
@@ -27,7 +26,6 @@ _DAYS_TO_COME = Regression(
     "gaussian",
     features=("early_days", "pow(early_days, 2)", "pow(early_days, 3)", "last_early_day + 1"),
     label="actual_minutes / day_minutes",
-    weight="day_minutes",
 )
 
 
@@ -51,12 +49,14 @@ def newcomers(players: DataFrame, sessions: DataFrame, first: date, last: date)
         .distinct()
     )
     minutes = tick(end, MINUTE) - tick(start, MINUTE)
+    # A long session counts logarithmically: it may well be a game left running.
+    telling_minutes = _TYPICAL_DAY_MINUTES * F.asinh(minutes / _TYPICAL_DAY_MINUTES)
     day_minutes = (F.col("early_minutes") + _TYPICAL_DAY_MINUTES) / (F.col("early_days") + 1)
     return (
         union_all([distinct, cohort])
         .groupBy("player_id")
         .agg(
-            sum_if(early, F.least(minutes, F.lit(_TELLING_MINUTES))).alias("early_minutes"),
+            sum_if(early, telling_minutes).alias("early_minutes"),
             F.count_distinct(F.when(early, age)).alias("early_days"),
             F.max(F.when(early, age)).alias("last_early_day"),
             sum_if(~early, minutes).alias("actual_minutes"),
@@ -67,8 +67,7 @@ def newcomers(players: DataFrame, sessions: DataFrame, first: date, last: date)
 
 def train(examples: DataFrame, model_path: str) -> None:
     """Learn from :func:`newcomers` at least four weeks old, and store the model in a new folder."""
-    # Accounts that play more than the day has hours are machines, and would outweigh everyone else.
-    _DAYS_TO_COME.train(examples.where(F.col("day_minutes") <= DAY / MINUTE), model_path)
+    _DAYS_TO_COME.train(examples, model_path)
 
 
 def score(rows: DataFrame, model_path: str) -> DataFrame:

@@ -7,30 +7,22 @@ towards 1.
 """
 
 from dataclasses import dataclass
-from math import sqrt
+from math import inf, sqrt
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.models.subsets import distinct_events, named
 from playmart.operators.joins import lookup
-from playmart.operators.rows import constant_rows
 from playmart.storage.scratch import materialize
 
-# The ratings of up to this many chapters are held as one vector, which allows far fewer passes.
-VECTOR_CHAPTERS = 10_000
 TOLERANCE = 1e-10
-MAX_PASSES = 1_000
 
-_REMEMBERED_PASSES = 8
+_REMEMBERED_PASSES = 6
 
 
-class NotConverged(ArithmeticError):
-    """The ratings were still changing after the greatest number of passes."""
-
-
-def joint_ratings(events: DataFrame, vector_chapters: int = VECTOR_CHAPTERS) -> DataFrame:
+def joint_ratings(events: DataFrame) -> DataFrame:
     """One row per player and per chapter with a completion. A higher rating means more deaths."""
     completed = events.where(named("chapter_completed") & F.isnotnull("player_id"))
     pairs = materialize(
@@ -42,8 +34,7 @@ def joint_ratings(events: DataFrame, vector_chapters: int = VECTOR_CHAPTERS) ->
     by_player = pairs.repartition("player_id").sortWithinPartitions("player_id").persist()
     try:
         sizes = F.count_distinct("player_id"), F.count_distinct("chapter_id"), F.sum("deaths")
-        fit = _Fit(by_player, *by_player.agg(*sizes).first())
-        ratings = fit.as_vector() if fit.chapters <= vector_chapters else fit.as_table()
+        ratings = _Fit(by_player, *by_player.agg(*sizes).first()).chapter_ratings()
     finally:
         by_player.unpersist()
 
@@ -78,45 +69,45 @@ class _Fit:
     chapters: int
     deaths: int | None
 
-    def as_table(self) -> DataFrame:
-        ratings = self._even_ratings
-        for _ in range(MAX_PASSES):
-            chapters = materialize(self._exposures(ratings))
-            totals = chapters.selectExpr("sum(chapter_rating)", "sum(chapter_rating * exposure)")
-            better = (1 + F.col("deaths")) / (1 + F.col("exposure") * self._scale(*totals.first()))
-            ratings = chapters.select("chapter_id", better.alias("chapter_rating"))
-            if chapters.where(F.abs(F.log(better / F.col("chapter_rating"))) > TOLERANCE).isEmpty():
-                return ratings
-        raise NotConverged(f"after {MAX_PASSES} passes")
-
-    def as_vector(self) -> DataFrame:
-        ratings, history = self._even_ratings, []
-        for _ in range(MAX_PASSES):
-            chapters = sorted(self._exposures(ratings).collect())
-            if not chapters:
-                return ratings
-            ids, rating, deaths, exposure = map(np.array, zip(*chapters, strict=True))
-            scale = self._scale(rating.sum(), rating @ exposure)
-            better = np.log1p(deaths) - np.log1p(exposure * scale)
-            change = better - np.log(rating)
-            if abs(change).max() <= TOLERANCE:
-                return ratings
-            if history and np.linalg.norm(change) > 2 * np.linalg.norm(history[-1][1]):
-                history = []
-            history = [*history[1 - _REMEMBERED_PASSES :], (better, change)]
-            rows = zip(ids.tolist(), np.exp(_extrapolated(history)).tolist(), strict=True)
-            ratings = constant_rows(self.pairs.sparkSession, rows, ratings.schema.toDDL())
-        raise NotConverged(f"after {MAX_PASSES} passes")
-
-    @property
-    def _even_ratings(self) -> DataFrame:
-        return self.pairs.selectExpr("chapter_id", "1d AS chapter_rating").distinct()
-
-    def _exposures(self, ratings: DataFrame) -> DataFrame:
-        """Per chapter, its deaths and the sum of the ratings of those who completed it."""
+    def chapter_ratings(self) -> DataFrame:
+        """The ratings stay in a table, with the logarithms of their recent ``results`` and the
+        ``changes`` that these were. Only sums over all chapters are collected.
+        """
+        ratings = self.pairs.select("chapter_id").distinct()
+        nothing = F.array().cast("array<double>")
+        ratings = ratings.withColumns(
+            {"chapter_rating": F.lit(1.0), "results": nothing, "changes": nothing}
+        )
+        remembered, least_change = 0, inf
+        while self.chapters:
+            chapters = self._one_pass(ratings)
+            largest_change, products = _measure_changes(chapters)
+            if largest_change <= TOLERANCE:
+                break
+            strayed = largest_change > 2 * least_change
+            remembered = 1 if strayed else min(remembered + 1, _REMEMBERED_PASSES)
+            least_change = min(least_change, largest_change)
+            better = _extrapolated(products[: remembered - 1, :remembered])
+            ratings = chapters.withColumn("chapter_rating", F.exp(better))
+        return ratings.select("chapter_id", "chapter_rating")
+
+    def _one_pass(self, ratings: DataFrame) -> DataFrame:
+        """Rate the players, then the chapters, and put the outcome first in their history."""
         exposure = F.sum(F.col("observations") * F.col("player_rating"))
-        chapters = _with_player_ratings(self.pairs, ratings).groupBy("chapter_id", "chapter_rating")
-        return chapters.agg(F.sum("deaths").alias("deaths"), exposure.alias("exposure"))
+        chapters = materialize(
+            _with_player_ratings(self.pairs, ratings.select("chapter_id", "chapter_rating"))
+            .groupBy("chapter_id")
+            .agg(F.sum("deaths").alias("deaths"), exposure.alias("exposure"))
+            .join(ratings, "chapter_id")
+        )
+        totals = chapters.selectExpr("sum(chapter_rating)", "sum(chapter_rating * exposure)")
+        result = F.log1p("deaths") - F.log1p(F.col("exposure") * self._scale(*totals.first()))
+        newest = {"results": result, "changes": result - F.log("chapter_rating")}
+        history = (
+            F.slice(F.array_prepend(name, value), 1, _REMEMBERED_PASSES).alias(name)
+            for name, value in newest.items()
+        )
+        return chapters.select("chapter_id", *history)
 
     def _scale(self, chapter_total: float, expected_deaths: float) -> float:
         """The best factor by which to raise all players' ratings and lower all chapters'.
@@ -128,8 +119,23 @@ class _Fit:
         return (surplus + sqrt(surplus**2 + 4 * player_total * chapter_total)) / (2 * player_total)
 
 
-def _extrapolated(history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _measure_changes(chapters: DataFrame) -> tuple[float, np.ndarray]:
+    """The largest of the last changes, and the inner products that extrapolation needs.
+
+    Their rows are the differences between the last change and each earlier one. Their columns are
+    the last change and the same differences.
+    """
+    steps = [f"(changes[0] - get(changes, {ago}))" for ago in range(1, _REMEMBERED_PASSES)]
+    products = (f"sum({step} * {other})" for step in steps for other in ("changes[0]", *steps))
+    largest, *sums = chapters.selectExpr("max(abs(changes[0]))", *products).first()
+    return largest, np.array(sums, float).reshape(len(steps), -1)
+
+
+def _extrapolated(products: np.ndarray) -> Column:
     """Anderson acceleration: the mix of recent results whose changes most nearly cancel out."""
-    results, changes = map(np.array, zip(*history, strict=True))
-    weights, *_ = np.linalg.lstsq(np.diff(changes, axis=0).T, changes[-1])
-    return results[-1] - (weights @ np.diff(results, axis=0)).clip(-1, 1)
+    norms = np.sqrt(products[:, 1:].diagonal()).clip(min=1e-100)
+    weights, *_ = np.linalg.lstsq(products[:, 1:] / np.outer(norms, norms), products[:, 0] / norms)
+    results, shift = F.col("results"), F.lit(0.0)
+    for ago, weight in enumerate((weights / norms).tolist(), 1):
+        shift += weight * (results[0] - results[ago])
+    return results[0] - F.least(F.greatest(shift, F.lit(-1)), F.lit(1))

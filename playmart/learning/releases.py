@@ -20,8 +20,6 @@ HORIZON_DAYS = 7
 # The least values of each band but the first: days since first seen, and recent active days.
 TENURE_BANDS = (1, 7, 28)
 ACTIVITY_BANDS = (1, 2, 4)
-# A version is compared in groups where it, and all others together, each have at least this share.
-MIN_SHARE = 0.02
 
 _PEERS = ["day", "platform", "country_code", "tenure_band", "activity_band"]
 _Z_95 = 1.96
@@ -100,7 +98,7 @@ def _effects(days: DataFrame) -> DataFrame:
             ratio(F.count("*"), size).alias("share"),
             ratio(F.sum(F.sum("retained")).over(group), size).alias("peer_rate"),
         )
-        .where(F.col("share").between(MIN_SHARE, 1 - MIN_SHARE))
+        .where(F.col("share") < 1)
     )
     has_version = F.col("game_version") == F.col("contender")
     dose = has_version.cast("int") - F.col("share")

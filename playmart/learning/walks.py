@@ -1,44 +1,37 @@
 """The chance of completing a chapter from each checkpoint, as an absorbing Markov chain."""
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR, tick
-from playmart.functions.ratios import ratio
+from playmart.functions.ratios import sum_if
 from playmart.models.subsets import distinct_events, named, placed_events
 from playmart.operators.joins import lookup
-from playmart.operators.rows import constant_rows
-from playmart.operators.running import Running, with_running
+from playmart.operators.running import Running, time_chunks, with_running
 from playmart.storage.scratch import materialize
 
-# A chain with up to this many checkpoints is solved as one system of equations.
-DIRECT_CHECKPOINTS = 500
-TOLERANCE = 1e-10
+TOLERANCE = 1e-12
 
 # Also the order of events at one instant.
 _STEPS = ("checkpoint_reached", "chapter_completed", "game_closed")
 
 
-def completion_odds(events: DataFrame, direct_checkpoints: int = DIRECT_CHECKPOINTS) -> DataFrame:
+def completion_odds(events: DataFrame) -> DataFrame:
     """Per checkpoint, the chance that a walk from it completes a chapter before closing the game.
 
-    From every checkpoint, the walk makes each move as often as all players together did.
+    From every checkpoint, the walk makes each move as often as all players together did. Joining
+    the moves to themselves doubles their length, so a walk of a million moves takes twenty joins.
+    That goes on until the walks still under way no longer matter to any checkpoint's chance.
     """
     moves = materialize(observed_moves(events))
-    # Staying at a checkpoint only delays the outcome.
-    onward = moves.where("NOT checkpoint_id <=> next_checkpoint")
+    leaps = _onward(moves.withColumnRenamed("moves", "chance"))
+    odds = sum_if(F.col("completes"), "chance")
+    under_way = sum_if(F.isnotnull("next_checkpoint"), "chance")
+    unsettled = (under_way > TOLERANCE * F.greatest(odds, F.lit(TOLERANCE))).alias("unsettled")
+    while not leaps.groupBy("checkpoint_id").agg(unsettled).where("unsettled").isEmpty():
+        leaps = _onward(_doubled(leaps))
     visits = moves.groupBy("checkpoint_id").agg(F.sum("moves").alias("visits"))
-    if visits.count() <= direct_checkpoints:
-        solution = _solved(onward.collect())
-        odds = constant_rows(events.sparkSession, solution, "checkpoint_id string, odds double")
-    else:
-        odds = _iterated(onward)
-    return visits.join(odds, "checkpoint_id").select(
-        "checkpoint_id", "visits", F.col("odds").alias("completion_probability")
-    )
+    chance = F.least(odds, F.lit(1.0)).alias("completion_probability")
+    return visits.join(leaps.groupBy("checkpoint_id").agg(chance), "checkpoint_id")
 
 
 def observed_moves(events: DataFrame) -> DataFrame:
@@ -58,7 +51,7 @@ def observed_moves(events: DataFrame) -> DataFrame:
     following = Running(F.min, F.struct(*order), backward=True, exclusive=True)
     completes = F.col("next.kind").eqNullSafe(_STEPS.index("chapter_completed") + 1)
     return (
-        with_running(steps, ["player_id"], order, tick("event_at", HOUR), next=following)
+        with_running(steps, ["player_id"], order, time_chunks("event_at"), next=following)
         .dropna(subset="checkpoint_id")
         .groupBy(
             "checkpoint_id",
@@ -69,40 +62,27 @@ def observed_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def _solved(moves: Sequence[Row]) -> list[tuple[str, float]]:
-    """Every player's events end, so every walk can, and the equations have a single solution."""
-    index = {name: i for i, name in enumerate(sorted({move.checkpoint_id for move in moves}))}
-    system, completions = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for move in moves:
-        here = index[move.checkpoint_id]
-        system[here, here] += move.moves
-        if move.completes:
-            completions[here] = move.moves
-        elif move.next_checkpoint is not None:
-            system[here, index[move.next_checkpoint]] = -move.moves
+def _onward(leaps: DataFrame) -> DataFrame:
+    """Coming back to a checkpoint only delays the outcome, so the other leaps share that chance.
 
-    # Where no completion can be reached the chance is exactly 0, not a rounding error.
-    hopeful = newly = completions > 0
-    while newly.any():
-        newly = (system[:, newly] < 0).any(axis=1) & ~hopeful
-        hopeful = hopeful | newly
-    odds = np.where(hopeful, np.linalg.solve(system, completions).clip(0, 1), 0.0)
-    return list(zip(index, odds.tolist(), strict=True))
+    Every player's events end, so every checkpoint has some other leap.
+    """
+    chance = F.sum("chance")
+    return materialize(
+        leaps.where("chance > 0 AND NOT checkpoint_id <=> next_checkpoint")
+        .groupBy("checkpoint_id", "next_checkpoint", "completes")
+        .agg((chance / F.sum(chance).over(Window.partitionBy("checkpoint_id"))).alias("chance"))
+    )
 
 
-def _iterated(moves: DataFrame) -> DataFrame:
-    """Lengthen all walks a move at a time, until those still ``undecided`` no longer matter."""
-    walks = moves.selectExpr("checkpoint_id", "0d AS odds", "1d AS undecided").distinct()
-    outlook = {
-        "odds": F.coalesce("odds", F.col("completes").cast("double")),
-        "undecided": F.zeroifnull("undecided"),
-    }
-    means = [
-        ratio(F.sum(value * F.col("moves")), F.sum("moves")).alias(name)
-        for name, value in outlook.items()
-    ]
-    while not walks.where(F.col("undecided") > TOLERANCE).isEmpty():
-        ahead = walks.withColumnRenamed("checkpoint_id", "next_checkpoint")
-        longer = lookup(moves, ahead, ["next_checkpoint"]).groupBy("checkpoint_id").agg(*means)
-        walks = materialize(longer)
-    return walks
+def _doubled(leaps: DataFrame) -> DataFrame:
+    """Each leap that ends at a checkpoint, followed by each leap from there."""
+    second = leaps.select(
+        F.col("checkpoint_id").alias("next_checkpoint"), F.struct("*").alias("on")
+    )
+    return lookup(leaps, second, ["next_checkpoint"]).select(
+        "checkpoint_id",
+        "on.next_checkpoint",
+        F.coalesce("on.completes", "completes").alias("completes"),
+        (F.col("chance") * F.coalesce("on.chance", F.lit(1))).alias("chance"),
+    )

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -85,12 +85,10 @@ def ratings_by_plain_iteration(source):
     }
 
 
-@pytest.mark.parametrize(
-    ("source", "vector_chapters"), [("small", 100), ("tangled", 100), ("tangled", 0)]
-)
-def test_ratings_solve_their_equations(spark, request, source, vector_chapters):
+@pytest.mark.parametrize("source", ["small", "tangled"])
+def test_ratings_solve_their_equations(spark, request, source):
     source = request.getfixturevalue(f"{source}_source")
-    result = ratings.joint_ratings(EVENTS.read(spark, source), vector_chapters)
+    result = ratings.joint_ratings(EVENTS.read(spark, source))
     assert {row[:2]: row[2:] for row in result.collect()} == ratings_by_plain_iteration(source)
 
 
@@ -120,10 +118,10 @@ def odds_by_plain_iteration(source):
     return [(checkpoint, moves[checkpoint].total(), odds[checkpoint]) for checkpoint in moves]
 
 
-@pytest.mark.parametrize(("source", "direct"), [("small", 100), ("tangled", 100), ("tangled", 0)])
-def test_completion_odds_are_the_limit_of_ever_longer_walks(spark, request, source, direct):
+@pytest.mark.parametrize("source", ["small", "tangled"])
+def test_completion_odds_are_the_limit_of_ever_longer_walks(spark, request, source):
     source = request.getfixturevalue(f"{source}_source")
-    result = walks.completion_odds(EVENTS.read(spark, source), direct)
+    result = walks.completion_odds(EVENTS.read(spark, source))
     assert_same_rows(result, odds_by_plain_iteration(source))
 
 
@@ -139,6 +137,31 @@ def test_a_loop_that_no_completion_leaves_has_exactly_no_chance(spark, tmp_path)
     assert sorted(odds.collect()) == [("a", 2, 0.0), ("b", 2, 0.0), ("fork", 3, pytest.approx(0.5))]
 
 
+def test_a_long_chain_and_a_nearly_closed_loop_take_few_joins(spark, tmp_path, monkeypatch):
+    chain, start = [f"c{n:03d}" for n in range(600)], datetime(2024, 2, 5)
+    paths = {
+        "wins": chain, "quits": chain[:300], "loops": [*"xyz"] * 2000, "strays": [*"xzy"] * 2000
+    }
+    events = [
+        event(
+            None, who, str(start + timedelta(seconds=n)), "checkpoint_reached", checkpoint_id=name
+        )
+        for who, path in paths.items()
+        for n, name in enumerate(path)
+    ]
+    events += [event(None, who, "2024-03-01", "chapter_completed") for who in ("wins", "loops")]
+    joins, doubled = [], walks._doubled
+    monkeypatch.setattr(walks, "_doubled", lambda leaps: joins.append(1) or doubled(leaps))
+    found = queries.checkpoint_completion_odds(
+        spark, write_source(tmp_path, raw_game_events=events)
+    )
+
+    odds = {row.checkpoint_id: row.completion_probability for row in found.collect()}
+    assert [odds[name] for name in chain] == pytest.approx([0.5] * 300 + [1] * 300, rel=1e-9)
+    assert odds["x"] == pytest.approx(0.5, rel=1e-9) and odds["y"] < 0.5 < odds["z"]
+    assert len(joins) <= 16
+
+
 def anomaly_scores_from_all_pairs(source):
     values = [f"(event_name IS NOT DISTINCT FROM '{name}')::INT * present" for name in EVENT_NAMES]
     for field, name in anomalies.PAYLOAD_TRAITS.items():
@@ -147,16 +170,23 @@ def anomaly_scores_from_all_pairs(source):
     statement = f"""
         SELECT
             span.* EXCLUDE (session_duration_minutes),
-            ln(1 + epoch(session_end_at - session_start_at) / 60),
-            ln(1 + count(present)),
+            epoch(session_end_at - session_start_at) / 60,
+            count(present),
             {", ".join(f"[ifnull(mean({value}), 0), count({value})]" for value in values)}
-        FROM ({spec_sql("usable_sessions")}) AS span
+        FROM (SELECT DISTINCT * FROM ({spec_sql("stg_sessions")})) AS span
         LEFT JOIN (SELECT *, 1 AS present FROM ({spec_sql("placed_events")})) AS event
             ON {spec_sql("holds", "span", "event")}
         GROUP BY ALL
     """
+
+    def time_traits(minutes, events):
+        length = [0, 0] if minutes is None else [np.arcsinh(minutes), 1]
+        timed = minutes is not None and minutes >= 0
+        pace = [np.log1p(events) - np.log1p(minutes), 1] if timed else [0, 0]
+        return [minutes is None, 1], length, pace
+
     rows = sql_rows(source, statement)
-    means, counts = np.array([[[row[5], 1], [row[6] - row[5], 1], *row[7:]] for row in rows]).T
+    means, counts = np.array([[*time_traits(*row[5:7]), *row[7:]] for row in rows]).T
     overall = np.average(means, axis=1, weights=counts, keepdims=True)
     squares = (means - overall) ** 2 * counts
     variances = squares.sum(axis=1, keepdims=True) / (counts > 0).sum(axis=1, keepdims=True)
@@ -184,19 +214,37 @@ def test_planted_anomalies_rank_first_and_are_explained(spark, tmp_path):
         for kill in range(chance.randint(20, 30)):
             headshot = name == "aimbot" or chance.random() < 0.2
             events.append(event(f"{name}-{kill}", name, end, headshot=headshot))
+    sessions.append(session("endless", "endless", "2024-02-05 10:00:00", None))
     source = write_source(tmp_path, raw_sessions=sessions * 2, raw_game_events=events)
     scores = queries.session_anomaly_scores(spark, source).collect()
 
     assert len(scores) == len(sessions)
-    top = [row for row in scores if row.rank_in_day <= 3]
+    top = [row for row in scores if row.rank_in_day <= 4]
     leading = {row.session_id: (row.main_trait, row.main_trait_z > 0) for row in top}
     assert leading == {
         "aimbot": ("headshot", True),
         "slow_client": ("load_time_ms", True),
         "silent": ("event_rate", False),
+        "endless": ("no_length", True),
     }
 
 
+def test_a_session_that_ends_in_2099_ranks_first(spark, tmp_path):
+    ends = [f"2024-02-05 10:{minute}:00" for minute in range(10, 60)] + ["2099-12-31"]
+    sessions = [session(end, "p", "2024-02-05 10:00:00", end) for end in ends]
+    scores = queries.session_anomaly_scores(spark, write_source(tmp_path, raw_sessions=sessions))
+    assert [row.session_id for row in scores.where("rank_in_day = 1").collect()] == ["2099-12-31"]
+
+
+def test_a_canary_of_one_percent_gets_an_estimate(spark, tmp_path):
+    names = list(map(str, range(1000)))
+    events = [event(n, n, "2024-03-01", version="old" if int(n) % 100 else "canary") for n in names]
+    sessions = [session(n, n, "2024-03-03", None) for n in names if int(n) % 100]
+    source = write_source(tmp_path, raw_sessions=sessions, raw_game_events=events)
+    canary, _ = sorted(queries.release_retention_effect(spark, source).collect())
+    assert (canary.compared_player_days, canary.effect) == (10, pytest.approx(-1))
+
+
 def test_a_planted_release_effect_is_found_behind_a_misleading_raw_rate(spark, tmp_path):
     # Regulars update early and come back anyway, so the harmful version looks the better one.
     chance, day = random.Random(5), date(2024, 3, 1)

@@ -1,6 +1,6 @@
 """Predictions are accurate on held-out data, and never see the future."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -11,6 +11,7 @@ from playmart.learning import churn, forecast, playtime, queries
 from playmart.models.staging import PLAYERS, SESSIONS
 from playmart.specs import spec_sql
 from tests.compare import assert_same_rows, sql_rows
+from tests.made_up import session, write_source
 
 
 def churn_outcomes(source):
@@ -73,6 +74,13 @@ def test_churn_scores_ignore_sessions_from_the_cutoff_on(spark, small_source, tm
     assert_same_rows(scores(sessions, "all"), scores(past, "past"))
 
 
+def test_churn_features_cover_a_long_history(spark, tmp_path):
+    cutoff = date(2024, 3, 25)
+    sessions = [session(None, "p", str(cutoff - timedelta(ago)), None) for ago in range(1, 201)]
+    history = SESSIONS.read(spark, write_source(tmp_path, raw_sessions=sessions))
+    assert churn.candidates(history, cutoff).collect() == [("p", 1, 14, 200, 200, True)]
+
+
 def test_predicted_playtime_beats_the_training_mean(spark, large_source):
     result = queries.playtime_prediction(spark, large_source)
     expected = later_minutes(large_source, "2024-02-19", "2024-03-11")

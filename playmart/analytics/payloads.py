@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.concurrency import map_concurrently
-from playmart.functions.payload import EVENT_FIELDS, Kind, json_type, with_fields, with_members
+from playmart.functions.payload import EVENT_FIELDS, Kind, with_fields, with_member_types
 from playmart.functions.ratios import ratio, sum_if
 from playmart.models.subsets import named
 from playmart.operators.joins import union_all
@@ -75,9 +75,9 @@ def schema_drift(events: DataFrame) -> DataFrame:
     # An empty object keeps one row, without a type, to count towards its sender's events.
     keys = F.posexplode_outer(F.array_distinct(F.map_keys("members"))).alias("index", "field_name")
     entries = (
-        with_members(shapes)
+        with_member_types(shapes)
         .select("*", keys)
-        .withColumn("json_type", F.coalesce(flaw, json_type(F.expr("members[field_name]"))))
+        .withColumn("json_type", F.coalesce(flaw, F.expr("members[field_name]")))
     )
     once_per_event = sum_if(F.zeroifnull("index") == 0, "count")
     events_of_sender = F.sum(once_per_event).over(Window.partitionBy(*sender))

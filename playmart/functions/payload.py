@@ -103,6 +103,10 @@ _STRICT_JSON = {
 }
 # Spark would read any JSON value as text, so these kinds are read as variants and then tested.
 _TEXT_KINDS = (Kind.TEXT, Kind.LIST)
+# Any JSON string; the group holds its content if it is a key.
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_TEXT = rf'"(?:({_STRING_CONTENT})"(?=\s*+:)|{_STRING_CONTENT}")'
+_TYPE_BY_OPENING = {"": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def with_fields(events: DataFrame, fields: Iterable[str], of: Sequence[str] = ()) -> DataFrame:
@@ -117,39 +121,34 @@ def with_fields(events: DataFrame, fields: Iterable[str], of: Sequence[str] = ()
     text = F.col("properties")
     if of:
         text = F.when(F.col("event_name").isin(*of), text)
-    parsed = _with_object(events, text, f"struct<{', '.join(types)}, _seal: bigint>", "_fields")
+    parsed = _with_object(events, text, f"struct<{', '.join(types)}, _seal: string>", "_fields")
     typed = {name: _typed(F.col("_fields")[name], kind) for name, kind in kinds.items()}
     return parsed.withColumns(typed).drop("_fields")
 
 
-def with_members(events: DataFrame) -> DataFrame:
-    """Add ``members``, a map from each top-level key to a variant; null unless a valid object."""
-    return _with_object(events, F.col("properties"), "map<string, variant>", "members")
+def with_member_types(events: DataFrame) -> DataFrame:
+    """Add ``members``, a map from each top-level key to its JSON type; null unless a valid object.
 
+    With all texts emptied, a value's first character tells its type, so nothing nested is built.
+    """
+    by_opening = F.create_map(*(F.lit(text) for pair in _TYPE_BY_OPENING.items() for text in pair))
+
+    def json_type(key: Column, value: Column) -> Column:
+        other = F.when(value.isNull(), "null").otherwise("number")
+        return F.coalesce(by_opening[F.substring(value, 1, 1)], other)
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
-    spark_type = F.schema_of_variant(value)
-    # The first three letters tell Spark's type names apart, as in DECIMAL(3,1) or ARRAY<STRING>.
-    names = {
-        "STR": "string",
-        "BIG": "number",
-        "DEC": "number",
-        "DOU": "number",
-        "BOO": "boolean",
-        "VOI": "null",
-        "ARR": "array",
-        "OBJ": "object",
-    }
-    lookup = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return lookup[F.substring(spark_type, 1, 3)]
+    emptied = F.regexp_replace("properties", _KEY_OR_TEXT, '"$1"')
+    types = F.transform_values(F.from_json(emptied, "map<string, string>"), json_type)
+    checked = _with_object(events, F.col("properties"), "struct<_seal: string>", "members")
+    return checked.withColumn("members", F.explode(F.array(F.when(F.isnotnull("members"), types))))
 
 
 def _with_object(events: DataFrame, text: Column, object_type: str, name: str) -> DataFrame:
-    """Add ``text`` read as a struct or map, or null if it is not a strictly valid JSON object."""
+    """Add ``text`` read as a struct, or null if it is not a strictly valid JSON object."""
     seal = F.xxhash64(text)
     # Spark stops reading after the first value. Finding the text's own hash in the place right
-    # after it proves that nothing trails the value.
+    # after it proves that nothing trails the value. The seal is read as text, which any value can
+    # be, so a payload's own key of that name does no harm.
     envelope = F.concat(
         F.lit('{"pair": ['), text, F.lit(', {"_seal": '), seal.cast("string"), F.lit("}]}")
     )
@@ -159,7 +158,7 @@ def _with_object(events: DataFrame, text: Column, object_type: str, name: str) -
 
     sealed = F.get("_parsed.pair", 1)["_seal"].try_cast("bigint") == seal
     # A flaw is a mistyped field or broken syntax. Reading again without any field tells which.
-    syntax_error = F.when(F.isnotnull("_parsed.flaw"), parsed_as("struct<_seal: bigint>")["flaw"])
+    syntax_error = F.when(F.isnotnull("_parsed.flaw"), parsed_as("struct<_seal: string>")["flaw"])
     payload = F.when(sealed & syntax_error.isNull(), F.get("_parsed.pair", 0))
     # A one-row generator keeps later filters from being pushed down with a parse of their own.
     return (

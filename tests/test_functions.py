@@ -101,6 +101,9 @@ def payloads():
         *(f'{{"materials_used": {value}}}' for value in ("[]", "[null]", '["a", 1]', '[["a"]]')),
         '{"crafting_time_seconds": "NaN", "success": "true", "Chapter_ID": 1}',
         '{"chapter_id": 1, "chapter_id": 1, "success": false}',
+        '{"chapter_id":1,"position":{"x":1,"x":2},"location":"a"}',
+        '{"_seal":"x","chapter_id":3}',
+        '{"_seal":{"a":[]},"flaw":1,"pair":2,"chapter_id":3}',
     }
     chance = random.Random(0)
     for _ in range(6000):

@@ -259,7 +259,7 @@ def crash_recovery(spark: SparkSession, source: str) -> DataFrame:
 
     It puts a cost in players on the crash rate.
     """
-    return versions.relaunches(EVENTS.read(spark, source))
+    return versions.relaunches(EVENTS.read(spark, source), LAST_DAY)
 
 
 def payload_value_drift(spark: SparkSession, source: str) -> DataFrame:

@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 
 from playmart.analytics.visits import VISIT_GAP_SECONDS, join_fragments, visit_fragments
 from playmart.functions.clock import HOUR, duration, tick
-from playmart.models.subsets import is_usable, placed_events, started_sessions, usable_sessions
+from playmart.models.subsets import (
+    is_usable,
+    named,
+    placed_events,
+    started_sessions,
+    usable_sessions,
+)
+from playmart.operators.joins import lookup, union_all
 from playmart.operators.rows import computed_once, fan_out
-from playmart.operators.running import Running, with_running
+from playmart.operators.running import Running, time_chunks, with_running
 from playmart.operators.span_join import SpanJoin
 from playmart.storage.scratch import materialize
 
-_START_IN_VISIT = SpanJoin("player_id", "session_start_at", "reach_from", "estimated_end_at")
+_START_IN_VISIT = SpanJoin("player_id", "session_start_at", "reach_from", "ended_at")
 
 
 def overlap_counts(sessions: DataFrame) -> DataFrame:
@@ -45,7 +52,8 @@ def estimated_ends(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Each distinct session with a start but no usable end, its ``problem``, and a better end.
 
     That is the last event of the visit under way at its start, or beginning within the visit gap
-    after it. Without such a visit ``estimated_end_at`` is null.
+    after it, but no later than the player's next closing of the game or start of a session. So no
+    repair runs into a later session. Without such a visit ``estimated_end_at`` is null.
     """
     problem = (
         F.when(F.isnull("session_end_at"), "no_end")
@@ -53,10 +61,24 @@ def estimated_ends(sessions: DataFrame, events: DataFrame) -> DataFrame:
         .when(~is_usable(), "too_long")
     )
     started = computed_once(started_sessions(sessions), "session_end_at")
-    flawed = started.withColumn("problem", problem).dropna(subset="problem")
+    closes = placed_events(events).where(named("game_closed"))
+    stops = union_all(
+        [
+            started.withColumns({"problem": problem, "at": F.col("session_start_at")}),
+            closes.select("player_id", F.col("event_at").alias("at")),
+        ]
+    )
+    instants = materialize(stops.select("player_id", "at").distinct())
+    later = Running(F.min, "at", backward=True, exclusive=True)
+    next_stops = with_running(instants, ["player_id"], ["at"], time_chunks("at"), next_stop=later)
+    flawed = lookup(stops.dropna(subset="problem").distinct(), next_stops, ["player_id", "at"])
+
     visits = join_fragments(visit_fragments(placed_events(events), {}), []).select(
         "player_id",
         (F.col("started_at") - duration(VISIT_GAP_SECONDS)).alias("reach_from"),
-        F.col("ended_at").alias("estimated_end_at"),
+        "ended_at",
+    )
+    estimate = F.when(F.isnotnull("ended_at"), F.least("ended_at", "next_stop"))
+    return _START_IN_VISIT.first_span(flawed, materialize(visits)).select(
+        *sessions.columns, "problem", estimate.alias("estimated_end_at")
     )
-    return _START_IN_VISIT.first_span(flawed.distinct(), materialize(visits)).drop("reach_from")

@@ -6,6 +6,6 @@ FROM (
     SELECT DISTINCT ON (player_id, event_date, platform) *, event_at::DATE AS event_date
     FROM ${placed_events}
     WHERE game_version IS NOT NULL
-    ORDER BY event_at DESC, game_version DESC
+    ORDER BY event_at DESC, regexp_extract_all(game_version, '\d+')::DOUBLE[] DESC, game_version DESC
 )
 GROUP BY event_date, platform, game_version

@@ -1,16 +1,18 @@
 """How game versions spread, and how they behave in players' hands."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR, MINUTE, date_of, duration, tick
+from playmart.functions.clock import DAY, MINUTE, date_of, duration
 from playmart.functions.payload import EVENT_FIELDS, Kind
 from playmart.functions.ratios import ratio, sum_if
 from playmart.models.subsets import distinct_events, named, placed_events
 from playmart.operators.joins import lookup
 from playmart.operators.quantiles import distribution_distance, exact_percentiles
 from playmart.operators.rows import first_row
-from playmart.operators.running import Running, with_running
+from playmart.operators.running import Running, time_chunks, with_running
 from playmart.storage.scratch import materialize
 
 _NUMERIC_FIELDS = {
@@ -63,7 +65,8 @@ def release_health(events: DataFrame) -> DataFrame:
 def adoption(events: DataFrame) -> DataFrame:
     """Per day and platform, the players who ended the day on each version, and their share.
 
-    Each player counts once, so the shares add up to 1. At equal times the greatest version wins.
+    Each player counts once, so the shares add up to 1. At equal times the greatest version wins,
+    by its numbers, so that 1.10.0 beats 1.2.0.
     """
     day = ["event_date", "platform"]
     versions_played = (
@@ -72,7 +75,8 @@ def adoption(events: DataFrame) -> DataFrame:
         .groupBy("player_id", date_of("event_at").alias("event_date"), "platform", "game_version")
         .agg(F.max("event_at").alias("until"))
     )
-    last_first = [F.desc("until"), F.desc("game_version")]
+    numbers = F.regexp_extract_all("game_version", F.lit(r"\d+"), 0).cast("array<double>")
+    last_first = [F.desc("until"), F.desc(numbers), F.desc("game_version")]
     return (
         first_row(versions_played, ["player_id", *day], last_first)
         .groupBy(*day, "game_version")
@@ -81,13 +85,17 @@ def adoption(events: DataFrame) -> DataFrame:
     )
 
 
-def relaunches(events: DataFrame, soon_seconds: int = 30 * MINUTE) -> DataFrame:
-    """Per version and reason for closing, how often players start the game again soon, or never.
+def relaunches(
+    events: DataFrame, last_day: date, soon_seconds: int = 30 * MINUTE, horizon_days: int = 14
+) -> DataFrame:
+    """Per version and reason for closing, how often players start again soon, or not at all.
 
-    Setting crashes beside ordinary quits shows what a crash costs. A start at the very instant of a
-    close does not count as following it.
+    Setting crashes beside ordinary quits shows what a crash costs. ``never_back_rate`` is the share
+    without a start within the horizon, among the ``judged_closes`` whose horizon is over by
+    ``last_day``. Later events are ignored, and so is a start at the very instant of a close.
     """
-    runs = placed_events(events).where(named("game_started", "game_closed"))
+    day = date_of("event_at")
+    runs = placed_events(events).where(named("game_started", "game_closed") & (day <= last_day))
     instants = materialize(
         distinct_events(runs, ["reason"], of=["game_closed"])
         .groupBy("player_id", "event_at", "event_name", "game_version", "reason")
@@ -95,7 +103,9 @@ def relaunches(events: DataFrame, soon_seconds: int = 30 * MINUTE) -> DataFrame:
     )
     closed, at = named("game_closed"), F.col("event_at")
     next_start = Running(F.min, F.when(~closed, at), backward=True)
-    timeline = with_running(instants, ["player_id"], [at, closed], tick(at, HOUR), back=next_start)
+    timeline = with_running(instants, ["player_id"], [at, closed], time_chunks(at), back=next_start)
+    judged = day <= last_day - timedelta(horizon_days)
+    gone = F.isnull("back") | (F.col("back") > at + duration(horizon_days * DAY))
     closes = F.sum("count")
     soon = sum_if(F.col("back") <= at + duration(soon_seconds), "count")
     return (
@@ -104,7 +114,8 @@ def relaunches(events: DataFrame, soon_seconds: int = 30 * MINUTE) -> DataFrame:
         .agg(
             closes.alias("closes"),
             ratio(soon, closes).alias("soon_back_rate"),
-            ratio(sum_if(F.isnull("back"), "count"), closes).alias("never_back_rate"),
+            sum_if(judged, "count").alias("judged_closes"),
+            ratio(sum_if(judged & gone, "count"), sum_if(judged, "count")).alias("never_back_rate"),
         )
     )
 

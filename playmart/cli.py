@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from playmart.concurrency import DEFAULT_THREADS
+from playmart.incremental.marts import MartJob
 from playmart.plans import refresh, validation
 from playmart.plans.warehouse import Warehouse
 from playmart.quality import quarantine
@@ -24,6 +25,7 @@ _SELECT = ("--select", {"nargs": "+", "help": "models, or staging, marts, core o
 _AS_OF = ("--as-of", {"type": datetime.fromisoformat, "help": "the time of recency; default now"})
 _THREADS = ("--threads", {"type": int, "default": DEFAULT_THREADS, "help": "jobs side by side"})
 _SCHEMA_PREFIX = ("--schema-prefix", {"default": "", "help": "for schema names, such as dev_"})
+_DEFAULT_SCHEMA = ("--default-schema", {"default": "default", "help": "for models without one"})
 _SEVERITY = ("--severity", {"choices": ("error", "warn"), "default": "error"})
 _STORE_FAILURES = ("--store-failures", {"action": "store_true", "help": "keep all failing rows"})
 _EXPORTS = ("--exports", {"required": True, "help": "a folder of CSV files for each raw table"})
@@ -98,8 +100,10 @@ def _quarantine(spark: SparkSession, options: Namespace) -> bool:
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> bool:
-    """Apply new deliveries to a stored table."""
-    job = INCREMENTAL_JOBS[options.job](spark, options.source, options.target)
+    """Apply new deliveries to a published mart or a player table."""
+    kind = INCREMENTAL_JOBS[options.job]
+    settings = {"as_of": options.as_of, **_naming(options)} if issubclass(kind, MartJob) else {}
+    job = kind(spark, options.source, options.target, **settings)
     print("applied new loads" if job.catch_up(options.through) else "no new loads")
     if options.output:
         job.result().write.parquet(options.output)
@@ -110,8 +114,7 @@ def _stream(spark: SparkSession, options: Namespace) -> bool:
     """Process the files that have arrived in a source's folders since the last time."""
     job = STREAM_JOBS[options.job](spark, options.source, options.target)
     if options.every:
-        query = job.start(files_per_batch=options.files_per_batch, processingTime=options.every)
-        query.awaitTermination()
+        job.run(files_per_batch=options.files_per_batch, processingTime=options.every)
     else:
         job.catch_up(files_per_batch=options.files_per_batch)
     if options.output:
@@ -137,7 +140,8 @@ def _unused(spark: SparkSession, options: Namespace) -> bool:
 
 
 def _parser() -> ArgumentParser:
-    warehouse = [_SOURCE, _TARGET, _SCHEMA_PREFIX, _THREADS]
+    places = [_SOURCE, _TARGET, _SCHEMA_PREFIX, _DEFAULT_SCHEMA]
+    warehouse = [*places, _THREADS]
     incremental = ("job", {"choices": INCREMENTAL_JOBS})
     streaming = ("job", {"choices": STREAM_JOBS})
     query = ("name", {"choices": ready_made_queries(), "metavar": "name", "help": "%(choices)s"})
@@ -150,7 +154,7 @@ def _parser() -> ArgumentParser:
         "load-csv": (_load_csv, [_EXPORTS, _TARGET]),
         "sample": (_sample, [_SOURCE, _TARGET, _FRACTION, _SEED]),
         "quarantine": (_quarantine, [_SOURCE, _TARGET]),
-        "catch-up": (_catch_up, [incremental, _SOURCE, _TARGET, _THROUGH, _OUTPUT]),
+        "catch-up": (_catch_up, [incremental, *places, _AS_OF, _THROUGH, _OUTPUT]),
         "stream": (_stream, [streaming, _SOURCE, _TARGET, _EVERY, _FILES, _OUTPUT]),
         "query": (_query, [query, _SOURCE, _OUTPUT]),
         "unused": (_unused, [_TARGET]),
@@ -166,7 +170,11 @@ def _parser() -> ArgumentParser:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.source, options.target, schema_prefix=options.schema_prefix)
+    return Warehouse(spark, options.source, options.target, **_naming(options))
+
+
+def _naming(options: Namespace) -> dict[str, str]:
+    return {"default_schema": options.default_schema, "schema_prefix": options.schema_prefix}
 
 
 def _print_statuses(statuses: Mapping[str, str]) -> bool:

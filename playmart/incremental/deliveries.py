@@ -1,7 +1,6 @@
 """Deliveries: records that arrive after the raw tables were filled, and replace rows by id."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import wall_clock
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.rows import first_row
-from playmart.storage.scratch import materialize
 
 
 def last_delivered(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -21,7 +19,8 @@ def last_delivered(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
 def merge_deliveries(rows: DataFrame, deliveries: DataFrame, id_column: str) -> DataFrame:
     """Let the last delivery of each id replace all rows with that id. Null ids replace nothing."""
     latest = last_delivered(deliveries.dropna(subset=id_column), [id_column])
-    return _replaced(rows, latest, id_column)
+    kept = lookup(rows, latest.select(id_column), [id_column], "anti")
+    return kept.unionByName(latest.select(*rows.columns))
 
 
 def increment_ends(deliveries: Iterable[DataFrame], increments: int) -> list[datetime]:
@@ -33,84 +32,6 @@ def increment_ends(deliveries: Iterable[DataFrame], increments: int) -> list[dat
     return [first + (last - first) * part // increments for part in range(1, increments + 1)]
 
 
-def loaded_by(mark: datetime | None) -> Column:
-    """Whether a delivery was loaded at or before ``mark``; without a mark, none was."""
-    return F.lit(False) if mark is None else F.col("loaded_at") <= wall_clock(mark)
-
-
-@dataclass(frozen=True)
-class Increment:
-    """One step of a staged table.
-
-    ``delivered`` holds its deliveries with an id up to and including this step's. Those loaded by
-    ``applied`` belong to earlier steps.
-    """
-
-    raw: DataFrame
-    delivered: DataFrame
-    id_column: str
-    applied: datetime | None
-
-    @property
-    def new(self) -> DataFrame:
-        """This step's deliveries."""
-        return self.delivered.where(~loaded_by(self.applied))
-
-
-class Merge:
-    """What an increment does to its table.
-
-    The last delivery of each id is stored once, so that Spark knows its true size and, while that
-    is small, joins it to the raw table without shuffling the latter.
-    """
-
-    def __init__(self, step: Increment) -> None:
-        self.raw = step.raw
-        self.latest = materialize(last_delivered(step.delivered, [step.id_column]))
-        self._step = step
-
-    @property
-    def before(self) -> DataFrame:
-        """The whole table before the step."""
-        step = self._step
-        earlier = step.delivered.where(loaded_by(step.applied))
-        return merge_deliveries(self.raw, earlier, step.id_column)
-
-    @property
-    def merged(self) -> DataFrame:
-        """The whole table after the step."""
-        return self.onto(self.raw)
-
-    def onto(self, some_raw_rows: DataFrame) -> DataFrame:
-        """Those of the given raw rows that are still current, and all current delivered rows."""
-        return _replaced(some_raw_rows, self.latest, self._step.id_column)
-
-    @property
-    def incoming(self) -> DataFrame:
-        """The rows that the step adds to the table."""
-        return self.latest.where(~loaded_by(self._step.applied)).select(*self.raw.columns)
-
-    @property
-    def standing(self) -> DataFrame:
-        """The rows that earlier steps added, and this one leaves."""
-        return self.latest.where(loaded_by(self._step.applied)).select(*self.raw.columns)
-
-    @property
-    def outgoing(self) -> DataFrame:
-        """The rows that the step replaces."""
-        return self._with_incoming_ids(self.before)
-
-    @property
-    def versions(self) -> DataFrame:
-        """Every row, past or present, that has had one of this step's ids."""
-        delivered = self._step.delivered.select(*self.raw.columns)
-        return self._with_incoming_ids(self.raw.unionByName(delivered))
-
-    def _with_incoming_ids(self, rows: DataFrame) -> DataFrame:
-        key = self._step.id_column
-        return lookup(rows, self.incoming.select(key), [key], "semi")
-
-
-def _replaced(rows: DataFrame, latest: DataFrame, id_column: str) -> DataFrame:
-    kept = lookup(rows, latest.select(id_column), [id_column], "anti")
-    return kept.unionByName(latest.select(*rows.columns))
+def loaded_by(mark: datetime) -> Column:
+    """Whether a delivery was loaded at or before ``mark``."""
+    return F.col("loaded_at") <= wall_clock(mark)

@@ -6,56 +6,53 @@ from datetime import datetime
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_concurrently
-from playmart.incremental.deliveries import Increment, increment_ends, loaded_by
+from playmart.incremental.deliveries import increment_ends, loaded_by
 from playmart.models.staging import Staging
 from playmart.operators.joins import union_all
 from playmart.sources.parquet import read_deliveries
 from playmart.sources.schemas import DELIVERY_COLUMNS
-from playmart.storage.keyed import KeyedTable
 from playmart.storage.scratch import temporary_scratch
 from playmart.storage.tables import Draft, TableStore
 
+# For each table and load, the number of its deliveries that have been applied.
+Ledger = dict[str, int]
+
 
 class IncrementalJob(ABC):
     """A stored ``table`` that is built from a source's raw tables and then follows its deliveries.
 
-    Each step commits its changes, its rejected deliveries and the last load applied together. A job
-    that dies is therefore simply run again, and a load that is offered twice is applied once. Loads
-    must reach the source whole and in order.
+    Each step commits its changes, its rejected deliveries and its ledger of loads together, so a
+    job that dies is simply run again. A load is applied whenever it has more rows than the ledger
+    says, and applying it twice does no harm. Loads may therefore arrive in parts and in any order.
     """
 
     follows: ClassVar[Sequence[Staging]]
     table: ClassVar[str]
-    keys: ClassVar[Sequence[str]]
 
     def __init__(self, spark: SparkSession, source: str, target: str) -> None:
         self.spark = spark
         self.source = source
         self.store = TableStore(spark, target)
-        self.store.declare({_rejects_table(s): s.raw.delivery_schema for s in self.follows})
-        self._table = KeyedTable(self.store, self.table, self.keys)
-        self._staged = {staging: staging.read(spark, source) for staging in self.follows}
-        self._deliveries = {s: read_deliveries(spark, source, s.raw) for s in self.follows}
 
     @abstractmethod
     def _build(self, *staged: DataFrame) -> list[Draft]:
         """Write what staged rows of the followed tables give, as a full refresh would."""
 
     @abstractmethod
-    def _apply(self, *steps: Increment) -> list[Draft]:
-        """Write the changes that one step of each followed table brings."""
+    def _apply(self, new: Mapping[Staging, DataFrame], ledger: Ledger) -> list[Draft]:
+        """Write what the staged deliveries of some tables change. ``ledger`` includes them."""
 
     def result(self) -> DataFrame:
         """The stored table."""
-        return self._table.read()
+        return self.store.read(self.table)
 
     def rejected(self, staging: Staging) -> DataFrame:
         """The deliveries set aside so far for lack of an id, with their raw values."""
-        return self.store.read(_rejects_table(staging))
+        return self.store.read(self._rejects(staging))
 
     def catch_up(self, through: datetime | None = None) -> bool:
         """Build the table if need be, then apply the new loads up to ``through`` in one step.
@@ -63,54 +60,76 @@ class IncrementalJob(ABC):
         By default all loads are applied. Returns whether there were any.
         """
         with temporary_scratch(self.spark):
-            if self.table not in self.store:
-                self._begin()
-            marks = self.store.notes["applied"]
-            applied = {name: datetime.fromisoformat(mark) for name, mark in marks.items()}
-            pending = self._pending(applied, through or datetime.max)
+            if self._ledger is None:
+                self.store.declare({self._rejects(s): s.raw.delivery_schema for s in self.follows})
+                self._commit(
+                    self._build(*(s.read(self.spark, self.source) for s in self.follows)), {}
+                )
+            deliveries = self._read_deliveries()
+            pending = self._pending(deliveries, through or datetime.max)
             if pending:
-                self._step(applied, pending)
+                self._step(deliveries, pending)
         return bool(pending)
 
     def catch_up_in_steps(self, increments: int) -> None:
         """Apply all loads in several steps, to bound the work that a failure can lose."""
-        for through in increment_ends(self._deliveries.values(), increments) or [None]:
+        for through in increment_ends(self._read_deliveries().values(), increments) or [None]:
             self.catch_up(through)
 
-    def _begin(self) -> None:
-        if "applied" in self.store.notes:
-            raise ValueError(f"{self.store.folder.location} is the target of another job")
-        self.store.commit(*self._build(*self._staged.values()), applied={})
+    @property
+    def _ledger(self) -> Ledger | None:
+        """None until the table is built."""
+        return self.store.notes.get(f"{self.table}.ledger")
+
+    def _commit(self, drafts: Sequence[Draft], ledger: Ledger) -> None:
+        self.store.commit(*drafts, **{f"{self.table}.ledger": ledger})
+
+    def _delivered(self, staging: Staging, ledger: Ledger) -> DataFrame:
+        """The staged deliveries of all loads in a ledger."""
+        deliveries = staging.read_deliveries(self.spark, self.source)
+        return deliveries.where(_load(staging).isin(list(ledger)))
+
+    def _read_deliveries(self) -> dict[Staging, DataFrame]:
+        return {s: read_deliveries(self.spark, self.source, s.raw) for s in self.follows}
 
-    def _pending(self, applied: Mapping[str, datetime], through: datetime) -> list[Row]:
-        """One row per table with loads to apply: the ``last`` of them, and their ``rejects``."""
-        deliveries = union_all(
-            rows.where(~loaded_by(applied.get(staging.name)) & loaded_by(through)).select(
+    def _rejects(self, staging: Staging) -> str:
+        return f"{self.table}.rejected_{staging.raw.deliveries}"
+
+    def _pending(self, deliveries: Mapping[Staging, DataFrame], through: datetime) -> list[Row]:
+        """One row per table and load that has grown, with its ``size`` and its ``rejects``."""
+        rows = union_all(
+            table.where(loaded_by(through) | F.isnull("loaded_at")).select(
                 F.lit(staging.name).alias("relation"),
-                "loaded_at",
+                _load(staging).alias("load"),
                 F.isnull(staging.raw.id_column).alias("rejected"),
             )
-            for staging, rows in self._deliveries.items()
+            for staging, table in deliveries.items()
+        )
+        measures = F.count("*").alias("size"), F.count_if("rejected").alias("rejects")
+        loads = rows.groupBy("relation", "load").agg(*measures).collect()
+        return [load for load in loads if load.size > self._ledger.get(load.load, 0)]
+
+    def _step(self, deliveries: Mapping[Staging, DataFrame], pending: Sequence[Row]) -> None:
+        new, set_aside = {}, []
+        for staging, table in deliveries.items():
+            loads = {load.load: load.rejects for load in pending if load.relation == staging.name}
+            rows, unnamed = table.where(
+                _load(staging).isin(list(loads))
+            ), F.isnull(staging.raw.id_column)
+            if loads:
+                new[staging] = staging.stage(rows.where(~unnamed), keep=DELIVERY_COLUMNS)
+            if any(loads.values()):
+                rejects = self._rejects(staging), rows.where(unnamed), _load(staging), loads
+                set_aside.append(partial(self.store.replace, *rejects))
+        ledger = self._ledger | {load.load: load.size for load in pending}
+        changes, *rejected = run_concurrently(
+            self.spark, partial(self._apply, new, ledger), *set_aside
         )
-        measures = F.max("loaded_at").alias("last"), F.count_if("rejected").alias("rejects")
-        return deliveries.groupBy("relation").agg(*measures).collect()
-
-    def _step(self, applied: dict[str, datetime], pending: Sequence[Row]) -> None:
-        marks = applied | {loads.relation: loads.last for loads in pending}
-        with_rejects = {loads.relation for loads in pending if loads.rejects}
-        steps, set_aside = [], []
-        for staging, deliveries in self._deliveries.items():
-            id_column, before = staging.raw.id_column, applied.get(staging.name)
-            so_far = deliveries.where(loaded_by(marks.get(staging.name)))
-            accepted = staging.stage(so_far.dropna(subset=id_column), keep=DELIVERY_COLUMNS)
-            steps.append(Increment(self._staged[staging], accepted, id_column, before))
-            if staging.name in with_rejects:
-                rejects = so_far.where(F.isnull(id_column) & ~loaded_by(before))
-                set_aside.append(partial(self.store.append, _rejects_table(staging), rejects))
-        changes, *rejected = run_concurrently(self.spark, partial(self._apply, *steps), *set_aside)
-        progress = {name: mark.isoformat() for name, mark in marks.items()}
-        self.store.commit(*changes, *rejected, applied=progress)
-
-
-def _rejects_table(staging: Staging) -> str:
-    return f"rejected_{staging.raw.deliveries}"
+        self._commit([*changes, *rejected], ledger)
+
+
+def _load(staging: Staging) -> Column:
+    """Names a delivery's table and load. Those without a time form a load before all others."""
+    return F.concat_ws(
+        "-", F.lit(staging.name), F.translate(F.col("loaded_at").cast("string"), " :", "T")
+    )

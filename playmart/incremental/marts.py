@@ -1,246 +1,294 @@
-"""Marts that follow the deliveries. Each always equals a full refresh on the merged tables.
+"""The warehouse's marts, following the deliveries.
 
-A step works out which keys its deliveries can affect, recomputes those with the same function as
-the full refresh, and writes nothing else.
+Each always equals a full refresh on the merged tables. A step works out which keys its deliveries
+can affect, recomputes those with the same function as the full refresh, and publishes the result.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+from abc import abstractmethod
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
+from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.concurrency import map_concurrently
-from playmart.functions.clock import date_of
-from playmart.incremental.deliveries import Increment, Merge
-from playmart.incremental.job import IncrementalJob
+from playmart.concurrency import map_concurrently, run_concurrently
+from playmart.incremental.job import IncrementalJob, Ledger
+from playmart.incremental.merged import Change, MergedTable
 from playmart.models import attribution, cohorts, core, daily
-from playmart.models.staging import EVENTS, PLAYERS, SESSIONS
-from playmart.operators.joins import having_keys, lookup, union_all, without_keys
-from playmart.operators.rows import computed_once
-from playmart.storage.keyed import KeyedTable
+from playmart.models.attribution import EVENT_IN_SESSION, SESSION_SPAN
+from playmart.models.staging import EVENTS, PLAYERS, SESSIONS, STAGING, Staging
+from playmart.operators.joins import having_keys, union_all, without_keys
+from playmart.plans.project import MODELS, MartInputs
+from playmart.plans.warehouse import Warehouse
+from playmart.storage.partitions import PartitionedTable, by_day, labels_in, reaching_into
 from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft
 
 _SESSION_TIME = ("session_start_at", "session_end_at")
-_EVENT_TIME = ("event_at",)
 
 
-class SessionFact(IncrementalJob):
+class MartJob(IncrementalJob):
+    """Keeps one mart of the warehouse in ``target`` current; ``naming`` is passed on to that.
+
+    The job goes on from the mart that a full refresh left there, or else builds it. Another full
+    refresh sets the mart back to the raw tables, and the job then applies all deliveries again.
+    """
+
+    keys: ClassVar[Sequence[str]]
+    needs_payloads: ClassVar[bool] = False
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        target: str,
+        as_of: datetime | None = None,
+        **naming: Any,
+    ) -> None:
+        super().__init__(spark, source, target)
+        self.warehouse = Warehouse(spark, source, target, **naming)
+        self.store = self.warehouse.store
+        self._as_of = as_of
+        self._mart = MODELS[self.table]
+        self._table = PartitionedTable(self.store, self.table, self.keys, self._mart.partition)
+
+    @abstractmethod
+    def _revise(self, *changes: Change) -> list[Draft]:
+        """Write what one change of each followed table does to the mart."""
+
+    def _first_state(self, inputs: MartInputs) -> list[Draft]:
+        """Write whatever else the job keeps, from the raw tables."""
+        return []
+
+    @property
+    def _ledger(self) -> Ledger | None:
+        return self._record.get("ledger")
+
+    @property
+    def _record(self) -> dict[str, Any]:
+        return self.warehouse.built.get(self.table, {})
+
+    def _commit(self, drafts: Sequence[Draft], ledger: Ledger) -> None:
+        record = self._record | {"source": self.warehouse.source, "ledger": ledger}
+        self.warehouse.publish(self._mart, *drafts, **record)
+
+    def _build(self, *staged: DataFrame) -> list[Draft]:
+        by_name = {staging.name: staging for staging in STAGING}
+        inputs = MartInputs(lambda name: by_name[name].read(self.spark, self.source), self._now)
+        copies = zip(map(self._merged, self.follows), map(self._needed, staged), strict=True)
+        writes = [
+            partial(self._first_state, inputs), *(partial(t.begin, rows) for t, rows in copies)
+        ]
+        if self._record.get("source") != self.warehouse.source:
+            writes.append(lambda: [self._table.replace(self._mart.compute(inputs))])
+        return [draft for drafts in run_concurrently(self.spark, *writes) for draft in drafts]
+
+    def _apply(self, new: Mapping[Staging, DataFrame], ledger: Ledger) -> list[Draft]:
+        needed = {staging: self._needed(rows) for staging, rows in new.items()}
+        changes = map_concurrently(
+            self.spark, lambda table: self._merged(table).merge(needed.get(table)), self.follows
+        )
+        return [*(draft for change in changes for draft in change.drafts), *self._revise(*changes)]
+
+    @property
+    def _now(self) -> datetime:
+        return self._as_of or datetime.now()
+
+    def _merged(self, staging: Staging) -> MergedTable:
+        return MergedTable(self.store, f"{self.table}.{staging.name}", staging)
+
+    def _needed(self, rows: DataFrame) -> DataFrame:
+        return rows if self.needs_payloads else rows.drop("properties")
+
+    def _replace_days(self, rows: DataFrame, days: set[str]) -> Draft:
+        affected = by_day("session_date").isin(sorted(days))
+        return self._table.replace(self.result().where(~affected).unionByName(rows.where(affected)))
+
+
+class SessionFact(MartJob):
     """The session fact. A step recomputes the ids that were delivered or hold a changed event."""
 
     follows = (SESSIONS, EVENTS)
-    table = "marts.fct_sessions"
+    table = "fct_sessions"
     keys = ("session_id",)
 
-    def _build(self, sessions: DataFrame, events: DataFrame) -> list[Draft]:
-        players = PLAYERS.read(self.spark, self.source)
-        tallies = attribution.event_tallies(sessions, events)
-        return self._table.upsert(core.session_fact(players, sessions, tallies))
-
-    def _apply(self, *steps: Increment) -> list[Draft]:
-        sessions, events = map_concurrently(self.spark, _merge_without_payloads, steps)
+    def _revise(self, sessions: Change, events: Change) -> list[Draft]:
         # Rows without an id never count events, and no delivery replaces them.
         affected = _affected_sessions(sessions, events).dropna(subset="session_id")
-        return self._build(affected, _events_around(affected, events))
+        players = PLAYERS.read(self.spark, self.source)
+        rows = core.session_fact(players, affected, _tallies(affected, events))
+        return [self._table.upsert(rows, removed=sessions.outgoing)]
 
 
-class EventFact(IncrementalJob):
+class EventFact(MartJob):
     """The event fact. A step recomputes the ids that were delivered or lie in a changed session."""
 
     follows = (SESSIONS, EVENTS)
-    table = "marts.fct_game_events"
+    table = "fct_game_events"
     keys = ("event_id",)
-
-    def _build(self, sessions: DataFrame, events: DataFrame) -> list[Draft]:
+    needs_payloads = True
+
+    def _revise(self, sessions: Change, events: Change) -> list[Draft]:
+        changed = materialize(sessions.versions.select(*SESSION_SPAN))
+        nearby = events.after.during(changed, *_SESSION_TIME).drop("properties")
+        held = EVENT_IN_SESSION.with_holders(nearby, changed).where("holders > 0")
+        ids = materialize(union_all([held, events.incoming]).select("event_id").distinct())
+        # Rows that share an id compete for it, so all are needed, wherever in time they lie.
+        affected = materialize(events.after.having(ids, "event_id"))
         players = PLAYERS.read(self.spark, self.source)
-        return self._table.upsert(core.event_fact(players, sessions, events))
-
-    def _apply(self, *steps: Increment) -> list[Draft]:
-        sessions, events = map_concurrently(self.spark, Merge, steps)
-        changed = materialize(_periods(sessions.versions, _SESSION_TIME))
-        # Raw rows that share an id compete for it, so all are needed, wherever in time they lie.
-        raw_ids = _during(events.raw, _EVENT_TIME, changed).select("event_id").distinct()
-        raw_ids = materialize(lookup(raw_ids, events.latest, self.keys, "anti"))
-        affected = union_all(
-            [
-                lookup(events.raw, raw_ids, self.keys, "semi", nulls_match=True),
-                _during(events.standing, _EVENT_TIME, changed),
-                events.incoming,
-            ]
-        )
-        return self._build(sessions.merged, affected)
+        rows = core.event_fact(players, _sessions_around(affected, sessions), affected)
+        return [self._table.upsert(rows, removed=affected.unionByName(events.outgoing))]
 
 
-class DailyActivePlayers(IncrementalJob):
-    """The daily-active mart. A step replaces only the dates that it affects.
+class DailyActivePlayers(MartJob):
+    """The daily-active mart, from stored totals per slice.
 
-    Those are the old and new dates of delivered sessions, and every date on which a player played
-    whose country or difficulty has changed.
+    A step takes what its players had contributed to its dates out of the totals, and puts in what
+    they contribute now. Nobody else's sessions are counted again.
     """
 
     follows = (PLAYERS, SESSIONS)
-    table = "marts.daily_active_players"
-    keys = ("session_date",)
+    table = "daily_active_players"
+    keys = daily.DAILY_SLICE
 
-    def _build(self, players: DataFrame, sessions: DataFrame) -> list[Draft]:
-        return self._table.upsert(daily.daily_activity(players, sessions))
+    @property
+    def _totals(self) -> PartitionedTable:
+        return PartitionedTable(self.store, f"{self.table}.totals", self.keys)
 
-    def _apply(self, *steps: Increment) -> list[Draft]:
-        players, sessions = map_concurrently(self.spark, Merge, steps)
-        dates = _affected_dates(players, sessions, sessions.incoming)
-        rows = daily.daily_activity(players.merged, _starting_on(sessions.merged, dates))
-        return self._table.upsert(rows, removed=dates)
+    def _first_state(self, inputs: MartInputs) -> list[Draft]:
+        return [self._totals.replace(daily.activity_totals(inputs.players, inputs.sessions))]
 
+    def _revise(self, players: Change, sessions: Change) -> list[Draft]:
+        moved = _resegmented(players)
+        days = _affected_days(moved, sessions, sessions.incoming)
+        affected = _players_in(moved, sessions.versions)
 
-class SessionFunnel(IncrementalJob):
+        def totals(players: MergedTable, sessions: MergedTable) -> DataFrame:
+            tables = players.read(), sessions.starting_on(days)
+            return daily.activity_totals(*(having_keys(t, affected, ["player_id"]) for t in tables))
+
+        before, after = totals(players.before, sessions.before), totals(
+            players.after, sessions.after
+        )
+        stored = self._totals.add(_difference(after, before, self.keys))
+        return [stored, self._replace_days(daily.activity_report(self.store.preview(stored)), days)]
+
+
+class SessionFunnel(MartJob):
     """The funnel mart, and the step flags of each session from which it is summed up.
 
     A step matches events only to the sessions that it affects, like the session fact. It then sums
-    up their dates again, and those of players who changed slice, from the stored flags.
+    up their dates again, and those of players who changed slice, from the stored flags: a count of
+    distinct session ids cannot be adjusted player by player.
     """
 
     follows = (PLAYERS, SESSIONS, EVENTS)
-    table = "marts.funnel_sessions"
-    keys = ("session_date",)
+    table = "funnel_sessions"
+    keys = daily.DAILY_SLICE
 
     @property
-    def _flags(self) -> KeyedTable:
-        return KeyedTable(self.store, "step_flags", ["session_id"])
+    def _flags(self) -> PartitionedTable:
+        partition = by_day("session_start_at")
+        return PartitionedTable(self.store, f"{self.table}.flags", ["session_id"], partition)
 
-    def _build(self, players: DataFrame, sessions: DataFrame, events: DataFrame) -> list[Draft]:
-        (flags,) = self._flags.upsert(_step_flags(sessions, events))
-        funnel = daily.session_funnel(players, self.store.preview(flags))
-        return [flags, *self._table.upsert(funnel)]
+    def _first_state(self, inputs: MartInputs) -> list[Draft]:
+        return [self._flags.replace(daily.step_flags(inputs.sessions, inputs.tallies))]
 
-    def _apply(self, *steps: Increment) -> list[Draft]:
-        players, sessions, events = map_concurrently(self.spark, _merge_without_payloads, steps)
+    def _revise(self, players: Change, sessions: Change, events: Change) -> list[Draft]:
         affected = _affected_sessions(sessions, events)
-        revised = materialize(_step_flags(affected, _events_around(affected, events)))
-        flags = without_keys(self._flags.read(), revised, self._flags.keys).unionByName(revised)
-        dates = _affected_dates(players, sessions, affected)
-        funnel = daily.session_funnel(players.merged, _starting_on(flags, dates))
-        return [*self._flags.upsert(revised), *self._table.upsert(funnel, removed=dates)]
+        revised = daily.step_flags(affected, _tallies(affected, events))
+        stored = self._flags.upsert(revised, removed=sessions.outgoing)
+        days = _affected_days(_resegmented(players), sessions, affected)
+        flags = self.store.after(stored).read(stored.table, days)
+        return [stored, self._replace_days(daily.session_funnel(players.after.read(), flags), days)]
 
 
-class PlayerDimension(IncrementalJob):
+class PlayerDimension(MartJob):
     """The player dimension. A step recomputes the players who or whose sessions were delivered.
 
-    Recency changes for everyone every day, so it is not stored but added on reading.
+    Recency changes for everyone every day, so it is renewed in all rows, as of ``as_of`` or now.
     """
 
     follows = (PLAYERS, SESSIONS)
-    table = "marts.dim_players"
+    table = "dim_players"
     keys = ("player_id",)
 
-    def result(self, as_of: datetime | None = None) -> DataFrame:
-        return core.with_recency(super().result(), as_of or datetime.now())
-
-    def _build(self, players: DataFrame, sessions: DataFrame) -> list[Draft]:
-        return self._table.upsert(core.player_lifetimes(players, sessions))
-
-    def _apply(self, *steps: Increment) -> list[Draft]:
-        merges = map_concurrently(self.spark, Merge, steps)
-        affected = _affected_players(*merges)
-        theirs = (lookup(table.merged, affected, self.keys, "semi") for table in merges)
-        return self._build(*theirs)
+    def _revise(self, players: Change, sessions: Change) -> list[Draft]:
+        affected = _players_in(players.incoming, sessions.versions)
+        revised = core.player_lifetimes(*_rows_of(affected, players.after, sessions.after))
+        others = without_keys(self.result().select(*revised.columns), affected, self.keys)
+        return [self._table.replace(core.with_recency(others.unionByName(revised), self._now))]
 
 
-class Retention(IncrementalJob):
-    """The retention mart, read from stored counts of each cohort's daily active players.
+class Retention(MartJob):
+    """The retention mart, from stored counts of each cohort's daily active players.
 
     Nearly every cohort has someone active in every load, so cohorts are not recomputed. A step
     takes what its players had contributed out of the counts, and puts in what they contribute now.
     """
 
     follows = (PLAYERS, SESSIONS)
-    table = "marts.cohort_days"
+    table = "retention"
     keys = ("cohort_date", *daily.SEGMENT, "days_since_cohort")
 
-    def result(self) -> DataFrame:
-        return cohorts.retention_from_first_active_day(super().result().where("active_players > 0"))
+    @property
+    def _counts(self) -> PartitionedTable:
+        return PartitionedTable(self.store, f"{self.table}.counts", self.keys)
 
-    def _build(self, players: DataFrame, sessions: DataFrame) -> list[Draft]:
-        return self._table.upsert(cohorts.cohort_days(players, sessions))
+    def _first_state(self, inputs: MartInputs) -> list[Draft]:
+        return [self._counts.replace(cohorts.cohort_days(inputs.players, inputs.sessions))]
 
-    def _apply(self, *steps: Increment) -> list[Draft]:
-        players, sessions = map_concurrently(self.spark, Merge, steps)
-        affected = _affected_players(players, sessions)
+    def _revise(self, players: Change, sessions: Change) -> list[Draft]:
+        affected = _players_in(players.incoming, sessions.versions)
+        before = cohorts.cohort_days(*_rows_of(affected, players.before, sessions.before))
+        after = cohorts.cohort_days(*_rows_of(affected, players.after, sessions.after))
+        stored = self._counts.add(_difference(after, before, self.keys))
+        days = self.store.preview(stored).where("active_players > 0")
+        return [stored, self._table.replace(cohorts.retention_from_first_active_day(days))]
 
-        def contribution(sign: int, *tables: DataFrame) -> DataFrame:
-            theirs = (lookup(table, affected, ["player_id"], "semi") for table in tables)
-            days = cohorts.cohort_days(*theirs)
-            return days.withColumn("active_players", F.col("active_players") * sign)
 
-        withdrawn = contribution(-1, players.before, sessions.before)
-        added = contribution(1, players.merged, sessions.merged)
-        return self._table.add(withdrawn.unionByName(added))
+def _players_in(*tables: DataFrame) -> DataFrame:
+    return materialize(union_all(rows.select("player_id") for rows in tables).distinct())
 
 
-def _merge_without_payloads(step: Increment) -> Merge:
-    raw, delivered = step.raw.drop("properties"), step.delivered.drop("properties")
-    return Merge(replace(step, raw=raw, delivered=delivered))
+def _rows_of(players: DataFrame, *tables: MergedTable) -> list[DataFrame]:
+    return [table.having(players, "player_id") for table in tables]
 
 
-def _affected_players(players: Merge, sessions: Merge) -> DataFrame:
-    changed = union_all([players.incoming, sessions.versions])
-    return materialize(changed.select("player_id").distinct())
+def _sessions_around(events: DataFrame, sessions: Change) -> DataFrame:
+    """The current sessions, less the partitions that can hold none of the events."""
+    return sessions.after.read(reaching_into(labels_in(events, by_day("event_at"))))
 
 
-def _affected_sessions(sessions: Merge, events: Merge) -> DataFrame:
-    """All current rows of the session ids that were delivered, or may gain or lose an event."""
-    merged = sessions.merged
-    holders = _during(merged, _SESSION_TIME, _periods(events.versions, _EVENT_TIME))
+def _affected_sessions(sessions: Change, events: Change) -> DataFrame:
+    """All current rows of the session ids that were delivered, or gain or lose an event."""
+    changed = materialize(events.versions.select("player_id", "event_at"))
+    holders = EVENT_IN_SESSION.tally(changed, _sessions_around(changed, sessions))
     ids = materialize(union_all([sessions.incoming, holders]).select("session_id").distinct())
-    return materialize(lookup(merged, ids, ["session_id"], "semi", nulls_match=True))
-
-
-def _affected_dates(players: Merge, sessions: Merge, changed: DataFrame) -> DataFrame:
-    """The start dates of the ``changed`` sessions, of replaced ones and of those in a new slice."""
-    reassigned = having_keys(sessions.merged, _resegmented(players), ["player_id"])
-    moved = union_all([changed, sessions.outgoing, reassigned])
-    return materialize(moved.select(date_of("session_start_at").alias("session_date")).distinct())
-
-
-def _starting_on(sessions: DataFrame, dates: DataFrame) -> DataFrame:
-    timed = computed_once(sessions, "session_start_at")
-    dated = timed.withColumn("session_date", date_of("session_start_at"))
-    return lookup(dated, dates, ["session_date"], "semi", nulls_match=True).drop("session_date")
+    return materialize(sessions.after.having(ids, "session_id"))
 
 
-def _step_flags(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    return daily.step_flags(sessions, attribution.event_tallies(sessions, events))
+def _tallies(sessions: DataFrame, events: Change) -> DataFrame:
+    return attribution.event_tallies(sessions, events.after.during(sessions, *_SESSION_TIME))
 
 
-def _events_around(sessions: DataFrame, events: Merge) -> DataFrame:
-    """The current events, less the raw ones that none of the sessions can hold."""
-    return events.onto(_during(events.raw, _EVENT_TIME, _periods(sessions, _SESSION_TIME)))
+def _affected_days(moved_players: DataFrame, sessions: Change, changed: DataFrame) -> set[str]:
+    """The start days of the ``changed`` sessions, of replaced ones and of those in a new slice."""
+    days = labels_in(changed.unionByName(sessions.outgoing), by_day("session_start_at"))
+    return days | sessions.after.days_of(moved_players, "player_id")
 
 
-def _periods(rows: DataFrame, times: Sequence[str]) -> DataFrame:
-    """The time that rows cover, as at most one period per player and day, however many they are."""
-    first, last = times[0], times[-1]
-    return (
-        computed_once(rows, *times)
-        .where(F.col(first) <= F.col(last))
-        .groupBy("player_id", date_of(first).alias("period_date"))
-        .agg(F.min(first).alias("period_start"), F.max(last).alias("period_end"))
-    )
-
-
-def _during(rows: DataFrame, times: Sequence[str], periods: DataFrame) -> DataFrame:
-    """The rows that share an instant with one of their player's periods."""
-    first, last = times[0], times[-1]
-    meets = (F.col(first) <= F.col("period_end")) & (F.col(last) >= F.col("period_start"))
-    return lookup(computed_once(rows, *times), periods, ["player_id"], "semi", where=meets)
+def _resegmented(players: Change) -> DataFrame:
+    """The players whose incoming row does not simply cancel out the rows that it replaces."""
+    slices = ["player_id", *daily.SEGMENT]
+    counts = (rows.groupBy(*slices).count() for rows in (players.incoming, players.outgoing))
+    balances = _difference(*counts, slices).groupBy(*slices).agg(F.sum("count").alias("balance"))
+    return materialize(balances.where("balance != 0"))
 
 
-def _resegmented(players: Merge) -> DataFrame:
-    """The players whose incoming row does not simply cancel out the rows that it replaces."""
-    signed = (
-        rows.withColumn("sign", F.lit(sign))
-        for rows, sign in ((players.incoming, 1), (players.outgoing, -1))
-    )
-    balances = union_all(signed).groupBy("player_id", *daily.SEGMENT)
-    return balances.agg(F.sum("sign").alias("balance")).where("balance != 0")
+def _difference(plus: DataFrame, minus: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows that add up, by ``keys``, to the one table's amounts less the other's."""
+    negated = {name: -F.col(name) for name in minus.columns if name not in keys}
+    return plus.unionByName(minus.withColumns(negated))

@@ -1,15 +1,18 @@
 """The player table over time: its current rows, its history, and lookups into that history."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playmart.incremental.deliveries import Increment, last_delivered
-from playmart.incremental.job import IncrementalJob
+from playmart.incremental.deliveries import last_delivered
+from playmart.incremental.job import IncrementalJob, Ledger
 from playmart.models.core import PLAYER_ATTRIBUTES
 from playmart.models.daily import SEGMENT
-from playmart.models.staging import PLAYERS
-from playmart.operators.joins import having_keys, lookup, union_all
+from playmart.models.staging import PLAYERS, Staging
+from playmart.operators.joins import having_keys, lookup, union_all, without_keys
 from playmart.operators.rows import first_row, nulls_last
+from playmart.storage.partitions import PartitionedTable
 from playmart.storage.tables import Draft
 
 
@@ -24,40 +27,48 @@ class CurrentPlayers(IncrementalJob):
 
     follows = (PLAYERS,)
     table = "players"
-    keys = ("player_id",)
 
     def _build(self, players: DataFrame) -> list[Draft]:
         untouched = {"updated_at": F.lit(None).cast("timestamp_ntz"), "action": F.lit("kept")}
-        return self._table.upsert(initial_players(players).withColumns(untouched))
+        return [self.store.replace(self.table, initial_players(players).withColumns(untouched))]
 
-    def _apply(self, step: Increment) -> list[Draft]:
-        stored = self.result().select("player_id", "action")
+    def _apply(self, new: Mapping[Staging, DataFrame], ledger: Ledger) -> list[Draft]:
+        stored, keys = self.result(), ["player_id"]
         had_raw_row = F.col("action").isin("kept", "updated")
-        rows = lookup(last_delivered(step.new, self.keys), stored, self.keys).select(
-            *step.raw.columns,
-            F.col("loaded_at").alias("updated_at"),
-            F.when(had_raw_row, "updated").otherwise("inserted").alias("action"),
+        outcome = {
+            "updated_at": F.col("loaded_at"),
+            "action": F.when(had_raw_row, "updated").otherwise("inserted"),
+        }
+        rows = (
+            last_delivered(new[PLAYERS], keys)
+            .transform(lookup, stored.select(*keys, *outcome), keys)
+            .where("updated_at IS NULL OR updated_at <= loaded_at")
+            .withColumns(outcome)
         )
-        return self._table.upsert(rows)
+        return [PartitionedTable(self.store, self.table, keys).upsert(rows.select(*stored.columns))]
 
 
 class PlayerHistory(IncrementalJob):
     """Every version of each player's country, language and difficulty, with its period of validity.
 
-    ``valid_from`` is null for a version from the raw table, and ``valid_to`` for the current one.
+    ``valid_from`` is null for a version from the raw table, and ``valid_to`` for the current one. A
+    late load can fall between two versions, so a step replays all deliveries of its players.
     """
 
     follows = (PLAYERS,)
     table = "players_history"
-    keys = ("player_id", "version_no")
 
     def _build(self, players: DataFrame) -> list[Draft]:
-        first = {"valid_from": F.lit(None).cast("timestamp_ntz"), "version_no": F.lit(1)}
-        return self._table.upsert(_as_versions(initial_players(players).withColumns(first)))
+        first = initial_players(players).withColumn("valid_from", F.lit(None).cast("timestamp_ntz"))
+        return [self.store.replace(self.table, _as_versions(first))]
 
-    def _apply(self, step: Increment) -> list[Draft]:
-        current = having_keys(self.result().where("is_current"), step.new, ["player_id"])
-        return self._table.upsert(_as_versions(union_all([current, _state_per_load(step.new)])))
+    def _apply(self, new: Mapping[Staging, DataFrame], ledger: Ledger) -> list[Draft]:
+        stored, keys = self.result(), ["player_id"]
+        first = having_keys(stored.where("valid_from IS NULL"), new[PLAYERS], keys)
+        later = _state_per_load(having_keys(self._delivered(PLAYERS, ledger), new[PLAYERS], keys))
+        revised = _as_versions(union_all([first, later]))
+        others = without_keys(stored, new[PLAYERS], keys)
+        return [self.store.replace(self.table, others.unionByName(revised))]
 
 
 def sessions_as_known(
@@ -99,16 +110,15 @@ def _in_load_order() -> WindowSpec:
 
 
 def _as_versions(states: DataFrame) -> DataFrame:
-    """Drop states that change nothing, and number the rest on from the first ``version_no``."""
+    """Drop states that change nothing, and number the rest."""
     state, in_order = F.struct(*PLAYER_ATTRIBUTES), _in_load_order()
-    first_number = F.coalesce(F.first("version_no").over(in_order), F.lit(1))
     valid_to = F.lead("valid_from").over(in_order)
     return (
         states.withColumn("unchanged", state.eqNullSafe(F.lag(state).over(in_order)))
         .where(~F.col("unchanged"))
         .select(
             "player_id",
-            (first_number + F.row_number().over(in_order) - 1).alias("version_no"),
+            F.row_number().over(in_order).alias("version_no"),
             *PLAYER_ATTRIBUTES,
             "valid_from",
             valid_to.alias("valid_to"),

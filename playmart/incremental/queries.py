@@ -8,6 +8,7 @@ from playmart.incremental import marts, players, reports
 from playmart.incremental.job import IncrementalJob
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS
 from playmart.period import AS_OF, LAST_DAY
+from playmart.plans.scratch import scratch_naming
 from playmart.storage.scratch import scratch_folder
 
 INCREMENTS = 2
@@ -42,7 +43,7 @@ def fct_sessions_incremental(spark: SparkSession, source: str) -> DataFrame:
 def fct_game_events_incremental(spark: SparkSession, source: str) -> DataFrame:
     """The event fact, built from the raw tables and then kept current.
 
-    Only changed events are written, which matters most for the largest table.
+    Only days with changed events are written, which matters most for the largest table.
     """
     return _caught_up(marts.EventFact, spark, source).result()
 
@@ -54,7 +55,7 @@ def daily_active_players_incremental(spark: SparkSession, source: str) -> DataFr
 
 def dim_players_incremental(spark: SparkSession, source: str) -> DataFrame:
     """The player dimension, built from the raw tables and then refreshed player by player."""
-    return _caught_up(marts.PlayerDimension, spark, source).result(AS_OF)
+    return _caught_up(marts.PlayerDimension, spark, source).result()
 
 
 def funnel_sessions_incremental(spark: SparkSession, source: str) -> DataFrame:
@@ -107,6 +108,7 @@ def delivery_lateness(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _caught_up(kind: type[Job], spark: SparkSession, source: str) -> Job:
-    job = kind(spark, source, scratch_folder(spark, "incremental"))
+    options = {"as_of": AS_OF, **scratch_naming(spark)} if issubclass(kind, marts.MartJob) else {}
+    job = kind(spark, source, scratch_folder(spark, "incremental"), **options)
     job.catch_up_in_steps(INCREMENTS)
     return job

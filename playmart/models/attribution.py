@@ -39,14 +39,16 @@ def with_first_session(sessions: DataFrame, events: DataFrame) -> DataFrame:
     return EVENT_IN_SESSION.first_span(events, sessions.select(*SESSION_SPAN), ["session_id"])
 
 
-def event_tallies(sessions: DataFrame, events: DataFrame) -> DataFrame:
+def event_tallies(
+    sessions: DataFrame, events: DataFrame, join: SpanJoin = EVENT_IN_SESSION
+) -> DataFrame:
     """Partial tallies of each session row's events, to be combined with sum, min and max.
 
     ``events`` counts them all, from ``first_at`` to ``last_at``. Each documented event name has a
     count column of its own, and any other name has rows of its own under ``other_name``. An event
     counts in every session that holds it, and once for each copy of the session's row.
     """
-    return EVENT_IN_SESSION.tally(events, sessions, labels=["event_name"]).select(
+    return join.tally(events, sessions, labels=["event_name"]).select(
         *sessions.columns,
         F.when(~named(*EVENT_NAMES), F.col("event_name")).alias("other_name"),
         "first_at",

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import SECOND, date_of, days_between, tick
 from playmart.functions.payload import EVENT_NAMES
 from playmart.functions.ratios import rounded_ratio
-from playmart.models.attribution import with_first_session
+from playmart.models.attribution import EVENT_IN_SESSION, SESSION_SPAN
 from playmart.operators.joins import lookup
-from playmart.operators.rows import first_row, nulls_last
+from playmart.operators.rows import first_row, nulls_last, repeat_rows
+from playmart.operators.span_join import SpanJoin
 
 PLAYER_ATTRIBUTES = ("country_code", "language_code", "difficulty_selected")
 
@@ -74,14 +75,19 @@ def session_fact(players: DataFrame, sessions: DataFrame, tallies: DataFrame) ->
     )
     minutes = F.col("session_duration_minutes")
     pace = F.when(minutes > 0, rounded_ratio("total_events", minutes)).otherwise(0.0)
+    # Copies of a player row join as one, and are multiplied out afterwards.
+    variants = players.groupBy("player_id", *PLAYER_ATTRIBUTES).agg(F.count("*").alias("copies"))
     return (
-        lookup(with_player_attributes(sessions, players), counts, ["session_id"])
-        .fillna(0, ["total_events", *_COUNTED_EVENTS])
+        lookup(lookup(sessions, variants, ["player_id"]), counts, ["session_id"])
+        .fillna({"copies": 1, **dict.fromkeys(["total_events", *_COUNTED_EVENTS], 0)})
         .withColumn("events_per_minute", pace)
+        .transform(repeat_rows, "copies")
     )
 
 
-def event_fact(players: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
+def event_fact(
+    players: DataFrame, sessions: DataFrame, events: DataFrame, join: SpanJoin = EVENT_IN_SESSION
+) -> DataFrame:
     """One row per event id with its session, its player's attributes and its time into the session.
 
     Where an id has several rows, sessions or player rows to choose from, the earliest session start
@@ -89,14 +95,15 @@ def event_fact(players: DataFrame, sessions: DataFrame, events: DataFrame) -> Da
     step multiplies rows: sessions and players are narrowed to one candidate before they are joined.
     """
     body = ("event_name", "platform", "game_version", "properties")
+    described = players.select("player_id", *PLAYER_ATTRIBUTES)
+    owners = first_row(described, ["player_id"], nulls_last(*PLAYER_ATTRIBUTES))
     chosen = first_row(
-        with_first_session(sessions, events),
+        join.first_span_and_owner(events, sessions.select(*SESSION_SPAN), owners, ["session_id"]),
         ["event_id"],
         nulls_last("session_start_at", "session_id", "event_at", "player_id", *body),
     )
-    one_per_player = first_row(players, ["player_id"], nulls_last(*PLAYER_ATTRIBUTES))
     offset = tick("event_at", SECOND) - tick("session_start_at", SECOND)
-    return with_player_attributes(chosen, one_per_player).select(
+    return chosen.select(
         "event_id",
         "event_at",
         "player_id",

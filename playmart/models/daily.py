@@ -35,6 +35,13 @@ def daily_activity(
     players: DataFrame, sessions: DataFrame, segment: Sequence[str] = SEGMENT
 ) -> DataFrame:
     """Active players, sessions and playtime per slice, with means per player."""
+    return activity_report(activity_totals(players, sessions, segment))
+
+
+def activity_totals(
+    players: DataFrame, sessions: DataFrame, segment: Sequence[str] = SEGMENT
+) -> DataFrame:
+    """The sums per slice behind :func:`daily_activity`. Those of different players add up."""
     player_days = sessions.groupBy(
         "player_id", date_of("session_start_at").alias("session_date"), "platform"
     ).agg(
@@ -48,12 +55,23 @@ def daily_activity(
             F.count("player_id").alias("active_players"),
             _weighted_sum("sessions").alias("total_sessions"),
             _weighted_sum("minutes").alias("total_playtime_minutes"),
-            _weighted_mean("sessions").alias("avg_sessions_per_player"),
-            _weighted_mean("minutes").alias("avg_playtime_minutes_per_player"),
+            F.sum("weight").alias("entries"),
+            sum_if(F.isnotnull("minutes"), "weight").alias("timed_entries"),
         )
     )
 
 
+def activity_report(totals: DataFrame) -> DataFrame:
+    """The slices of :func:`activity_totals` that have any activity, with their means."""
+    minutes = F.when(F.col("timed_entries") > 0, F.col("total_playtime_minutes"))
+    figures = {
+        "total_playtime_minutes": minutes,
+        "avg_sessions_per_player": rounded_ratio("total_sessions", "entries"),
+        "avg_playtime_minutes_per_player": rounded_ratio(minutes, "timed_entries"),
+    }
+    return totals.where("entries > 0").withColumns(figures).drop("entries", "timed_entries")
+
+
 def step_flags(sessions: DataFrame, tallies: DataFrame) -> DataFrame:
     """Each distinct session with the funnel steps it reached, in any order, and how often.
 

@@ -24,6 +24,11 @@ class Staging:
     raw: RawTable
     columns: Sequence[str]
 
+    @property
+    def names(self) -> list[str]:
+        """The names of the staged columns."""
+        return [column.rpartition(" ")[2] for column in self.columns]
+
     def stage(self, raw_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Stage a batch or stream of raw rows, passing the columns ``keep`` through."""
         return raw_rows.selectExpr(*keep, *self.columns)

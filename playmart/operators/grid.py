@@ -1,6 +1,5 @@
 """Cells of time that turn a range condition into a join on equal keys."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,95 +10,87 @@ from playmart.operators.joins import lookup
 from playmart.storage.scratch import materialize
 
 SLOT_SECONDS = 15 * MINUTE
-# A busy day has at least one in this many of the spans, so there are at most this many of them.
-MAX_BUSY_DAYS = 10_000
 
 _SLOTS_PER_DAY = DAY // SLOT_SECONDS
-_ANY_QUIET_DAY = -(2**30)
+_LEAST_REACH_DAYS = 32
+_CELLS_PER_DOUBLING = 2
 
 
 @dataclass(frozen=True)
 class Grid:
     """Cells per ``key``, such that a point and any span that holds it have just one in common.
 
-    Each busy day is a cell. All other days share one, so a session that claims to end in 2099 costs
-    no more than one that ends with the data. The days of ``crowded`` keys, if there are any, are
-    cut further into slots. Which days and keys these are affects speed only.
+    Each day within ``reach`` of the ``middle`` day is a cell. Further out, cells widen with their
+    distance, so a session that claims to end in 2099 touches some twenty more. The cells of
+    ``crowded`` keys, if there are any, are cut further by time of day. All this affects speed only.
 
     ``multiplies`` says that so many spans last for days that cutting may more than double them.
     """
 
     key: str
-    busy_days: Sequence[int]
+    middle: int
+    reach: int
     multiplies: bool
     crowded: DataFrame | None
 
     @classmethod
     def fit(cls, spans: DataFrame, key: str, start: str, end: str, crowd_limit: int) -> "Grid":
-        """Run one aggregation over the spans to find their busy days and crowded keys.
+        """Run one aggregation over the spans to find where most of them lie, and crowded keys.
 
         A key is crowded if over ``crowd_limit`` of its spans start on one day, or last for days.
         """
-        day = F.when(_is_brief(start, end), _day(start)).alias("day")
+        day = F.when(_day(end) - _day(start) <= 1, _day(start)).alias("day")
         load = spans.groupBy(key, day).agg(F.count("*").alias("spans"))
-        days = (
-            load.groupBy("day")
-            .agg(F.sum("spans").alias("spans"), F.max("spans").alias("of_one_key"))
-            .orderBy(F.desc("spans"))
-            .take(MAX_BUSY_DAYS)
-        )
-        brief = {row.day: row.spans for row in days}
-        lasting = brief.pop(None, 0)
-        total = sum(brief.values()) + lasting
-        busy_days = sorted(day for day, count in brief.items() if count * MAX_BUSY_DAYS >= total)
-        multiplies = lasting * len(busy_days) > total
-        if all(row.of_one_key <= crowd_limit for row in days):
-            return cls(key, busy_days, multiplies, crowded=None)
-        crowded = load.where(F.col("spans") > crowd_limit).select(key).distinct()
-        return cls(key, busy_days, multiplies, materialize(crowded))
+        quartiles, lasting_share, most = load.selectExpr(
+            "coalesce(percentile_approx(day, array(0.25, 0.5, 0.75)), array(0, 0, 0))",
+            "zeroifnull(sum(spans) FILTER (WHERE day IS NULL) / sum(spans))",
+            "zeroifnull(max(spans))",
+        ).first()
+        reach = max(2 * (quartiles[2] - quartiles[0]), _LEAST_REACH_DAYS)
+        crowded = None
+        if most > crowd_limit:
+            crowded = materialize(load.where(F.col("spans") > crowd_limit).select(key).distinct())
+        return cls(key, quartiles[1], reach, lasting_share * reach > 1, crowded)
 
     @property
     def columns(self) -> list[str]:
-        """The columns that are added to name a cell of a key."""
+        """The columns that are added to name a cell of a key. They are never null."""
         return ["_day"] if self.crowded is None else ["_day", "_slot"]
 
     def place(self, points: DataFrame, at: str) -> DataFrame:
         """Each point with its cell."""
-        placed = points.withColumn("_day", self._cell_day(at))
+        placed = points.withColumn("_day", F.zeroifnull(self._cell(at)))
         if self.crowded is None:
             return placed
-        slot = F.when(F.col("_crowded"), _slot(at)).otherwise(0)
+        slot = F.zeroifnull(F.when(F.col("_crowded"), _slot(at)))
         return self._flagged(placed).withColumn("_slot", slot).drop("_crowded")
 
     def cut(self, spans: DataFrame, start: str, end: str) -> DataFrame:
         """Each span once for every cell in which it may hold a point."""
-        first, last = _day(start), _day(end)
-        ends = F.array_distinct(F.array(self._cell_day(start), self._cell_day(end)))
-        crossed = F.filter(
-            F.expr(f"array({self._cell_days})"),
-            lambda day: day.between(first, last) | (day == _ANY_QUIET_DAY),
-        )
-        days = F.when(_is_brief(start, end), ends).otherwise(crossed)
+        cells = F.explode(F.sequence(self._cell(start), self._cell(end)))
         if self.crowded is None:
-            return spans.withColumn("_day", F.explode(days))
+            return spans.withColumn("_day", cells)
+
+        def bounded_by(time: str) -> Column:
+            is_one_day = F.abs(F.col("_day") - self.middle) <= self.reach
+            return (_day(start) == _day(end)) | is_one_day & (F.col("_day") == _day(time))
+
         slots = F.sequence(
-            F.when(F.col("_day") == first, _slot(start)).otherwise(0),
-            F.when(F.col("_day") == last, _slot(end)).otherwise(_SLOTS_PER_DAY - 1),
+            F.when(bounded_by(start), _slot(start)).otherwise(0),
+            F.when(bounded_by(end), _slot(end)).otherwise(_SLOTS_PER_DAY - 1),
         )
         return (
             self._flagged(spans)
-            .withColumn("_day", F.explode(days))
+            .withColumn("_day", cells)
             .withColumn("_slot", F.explode(F.when(F.col("_crowded"), slots).otherwise(F.lit([0]))))
             .drop("_crowded")
         )
 
-    @property
-    def _cell_days(self) -> str:
-        return ", ".join(map(str, [_ANY_QUIET_DAY, *self.busy_days]))
-
-    def _cell_day(self, time: str) -> Column:
-        day = _day_sql(time)
-        return F.expr(f"if({day} IN ({self._cell_days}), {day}, {_ANY_QUIET_DAY})")
+    def _cell(self, time: str) -> Column:
+        offset = f"({_day_sql(time)} - ({self.middle}))"
+        beyond = f"ceil({_CELLS_PER_DOUBLING} * log2(abs({offset}) / {self.reach}))"
+        far = f"int(sign({offset}) * ({self.reach} + {beyond}))"
+        return F.expr(f"{self.middle} + if(abs({offset}) <= {self.reach}, {offset}, {far})")
 
     def _flagged(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.crowded.withColumn("_crowded", F.lit(True)), [self.key])
@@ -113,9 +104,5 @@ def _day(time: str) -> Column:
     return F.expr(_day_sql(time))
 
 
-def _is_brief(start: str, end: str) -> Column:
-    return _day(end) - _day(start) <= 1
-
-
 def _slot(time: str) -> Column:
     return (tick(time, SLOT_SECONDS) % _SLOTS_PER_DAY).cast("int")

@@ -34,6 +34,11 @@ class SpanJoin:
     start: str
     end: str
     crowd_limit: int = 256
+    grid: Grid | None = None
+
+    def fitted_to(self, spans: DataFrame) -> "SpanJoin":
+        """The same join with its grid chosen, to be used several times on such spans."""
+        return replace(self, grid=self._grid(spans))
 
     def all_pairs(self, points: DataFrame, spans: DataFrame) -> DataFrame:
         """One row for each point and each span that holds it."""
@@ -48,19 +53,38 @@ class SpanJoin:
         Each span is cut down to the time that no earlier one holds, so a point finds at most one.
         """
         grid = self._grid(spans)
-        earlier = (
-            Window.partitionBy(self.key, *grid.columns)
-            .orderBy(*nulls_last(self.start, *tie_break, self.end))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        claims = (
-            self._pieces(grid, spans if grid.crowded is None else spans.distinct())
-            .withColumn("_from", F.greatest(self.start, just_after(F.max(self.end).over(earlier))))
-            .where(F.col("_from") <= F.col(self.end))
-        )
+        claims = self._claims(grid, spans, tie_break)
         claimed = F.col(self.at).between(F.col("_from"), F.col(self.end))
         return self._meet(grid, points, claims, claimed, "left").drop("_from")
 
+    def first_span_and_owner(
+        self, points: DataFrame, spans: DataFrame, owners: DataFrame, tie_break: Sequence[str] = ()
+    ) -> DataFrame:
+        """Like :meth:`first_span`, adding the columns of ``owners``, which has one row per key.
+
+        Both are gathered per cell first, at the price of a second look at the points' keys and
+        times. Wide points then pass through one join instead of two.
+        """
+        grid = self._grid(spans)
+        cell = [self.key, *grid.columns]
+        placed = grid.place(computed_once(points, self.at), self.at)
+        claims = self._claims(grid, spans, tie_break)
+        claims = claims.select(*cell, F.struct(*claims.drop(*cell).columns).alias("_claim"))
+        owned = lookup(placed.select(*cell).distinct(), owners, [self.key], "inner")
+        owned = owned.select(*cell, F.struct(*owners.drop(self.key).columns).alias("_owner"))
+        cells = union_all([claims, owned]).groupBy(*cell)
+        cells = cells.agg(*(F.collect_list(name).alias(name) for name in ("_claim", "_owner")))
+
+        def holds(claim: Column) -> Column:
+            return F.col(self.at).between(claim["_from"], claim[self.end])
+
+        return (
+            lookup(placed, cells, cell)
+            .select(*points.columns, "_owner", F.inline_outer(F.filter("_claim", holds)))
+            .select("*", F.inline_outer("_owner"))
+            .drop("_from", "_owner")
+        )
+
     def with_holders(self, points: DataFrame, spans: DataFrame) -> DataFrame:
         """Each point, once, with the number of distinct span rows that hold it as ``holders``.
 
@@ -130,11 +154,26 @@ class SpanJoin:
         return computed_once(spans, self.start, self.end).where(proper)
 
     def _grid(self, spans: DataFrame) -> Grid:
+        if self.grid is not None:
+            return self.grid
         return Grid.fit(self._proper(spans), self.key, self.start, self.end, self.crowd_limit)
 
     def _pieces(self, grid: Grid, spans: DataFrame) -> DataFrame:
         return grid.cut(self._proper(spans), self.start, self.end)
 
+    def _claims(self, grid: Grid, spans: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+        """The pieces of spans, each with the time ``_from`` which no earlier span holds a point."""
+        earlier = (
+            Window.partitionBy(self.key, *grid.columns)
+            .orderBy(*nulls_last(self.start, *tie_break, self.end))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        return (
+            self._pieces(grid, spans if grid.crowded is None else spans.distinct())
+            .withColumn("_from", F.greatest(self.start, just_after(F.max(self.end).over(earlier))))
+            .where(F.col("_from") <= F.col(self.end))
+        )
+
     def _meet(
         self, grid: Grid, points: DataFrame, pieces: DataFrame, where: Column, how: str
     ) -> DataFrame:

@@ -1,49 +1,133 @@
 """Names in the Spark catalog for data that lies elsewhere. Nothing here touches the data."""
 
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from threading import RLock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Replacing a view drops it for a moment, which other threads of this process must not see.
+from playmart.plans.descriptions import COLUMN_DESCRIPTIONS, MODEL_DESCRIPTIONS
+from playmart.storage.partitions import UNDATED
+
+_OWNER = "playmart.owner"
+# Replacing a relation drops it for a moment, which other threads of this process must not see.
 _LOCK = RLock()
 
 
-def ensure_schema(spark: SparkSession, name: str, location: str) -> None:
-    """Create a schema unless it exists."""
-    with _LOCK:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted(location)}")
-
-
-def point_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
-    """Make ``name`` an external Parquet table at ``location``, in one step if it already is one."""
-    with _LOCK:
-        if spark.catalog.tableExists(name):
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table; not replacing it")
-            described = spark.sql(f"DESCRIBE TABLE {name}").collect()
-            columns = [(field.name, field.dataType.simpleString()) for field in schema]
-            if [(row.col_name, row.data_type) for row in described] == columns:
-                spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
-                return
-            spark.sql(f"DROP TABLE {name}")
-        declared = schema.toNullable().toDDL()
-        spark.sql(
-            f"CREATE TABLE {name} ({declared}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(location)}"
+class NameTaken(ValueError):
+    """A name in the catalog stands for something that this warehouse must not replace."""
+
+
+@dataclass(frozen=True)
+class Catalog:
+    """Publishes names for one ``owner``.
+
+    Where the catalog outlives the session, others rely on its names. There, a relation is replaced
+    only by the owner that made it.
+    """
+
+    spark: SparkSession
+    owner: str
+
+    @property
+    def is_lasting(self) -> bool:
+        """Whether the names are kept in a metastore."""
+        return self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+    def ensure_schema(self, name: str, location: str) -> None:
+        """Create a schema unless it exists."""
+        with _LOCK:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted(location)}")
+
+    def point_table(
+        self, name: str, schema: StructType, location: str, nested: bool = False
+    ) -> None:
+        """Make ``name`` an external Parquet table at ``location``, in one step if it was one.
+
+        The files of a ``nested`` table may lie in subfolders of any name.
+        """
+        with _LOCK:
+            if self._claim(name, "EXTERNAL"):
+                described = self.spark.sql(f"DESCRIBE TABLE {name}").collect()
+                if [(row.col_name, row.data_type) for row in described] == _columns(schema):
+                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+                    return
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(
+                f"CREATE TABLE {name} ({_declared(name, _columns(schema))}) USING parquet "
+                f"OPTIONS (recursiveFileLookup {nested}) LOCATION {_quoted(location)} "
+                f"{self._labels(name)}"
+            )
+
+    def point_days(
+        self, name: str, schema: StructType, location: str, column: str, days: Mapping[str, str]
+    ) -> None:
+        """Make ``name`` an external table with a date ``column`` that partitions it into ``days``.
+
+        It is assembled under another name first, so that nobody reads a mix of old and new days.
+        """
+        draft, columns = f"{name}_{uuid4().hex}", [*_columns(schema), (column, "date")]
+        partitions = " ".join(
+            f"PARTITION ({column} = {'NULL' if day == UNDATED else _quoted(day)}) "
+            f"LOCATION {_quoted(folder)}"
+            for day, folder in days.items()
         )
+        with _LOCK:
+            exists = self._claim(name, "EXTERNAL")
+            self.spark.sql(
+                f"CREATE TABLE {draft} ({_declared(name, columns)}) USING parquet "
+                f"PARTITIONED BY ({column}) LOCATION {_quoted(location)} {self._labels(name)}"
+            )
+            if days:
+                self.spark.sql(f"ALTER TABLE {draft} ADD {partitions}")
+            if exists:
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+
+    def define_view(self, name: str, query: str, columns: Iterable[str]) -> None:
+        """Create or replace a view."""
+        declared = _declared(name, [(column, "") for column in columns])
+        with _LOCK:
+            if self.is_lasting:
+                self._claim(name, "VIEW")
+            labels = self._labels(name)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} ({declared}) {labels} AS {query}")
+
+    def read(self, name: str) -> DataFrame:
+        """The rows that a name stands for now, whatever it is pointed at later."""
+        with _LOCK:
+            return self.spark.table(name)
+
+    def _claim(self, name: str, kind: str) -> bool:
+        """Whether the name exists. Raises if it may not be replaced."""
+        if not self.spark.catalog.tableExists(name):
+            return False
+        if self.spark.catalog.getTable(name).tableType != kind:
+            raise NameTaken(f"{name} exists and is not of type {kind}; not replacing it")
+        if self.is_lasting:
+            owner = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_OWNER)
+            if owner != self.owner:
+                raise NameTaken(f"{name} belongs to {owner or 'someone else'}; use a schema prefix")
+        return True
+
+    def _labels(self, name: str) -> str:
+        comment = _comment(MODEL_DESCRIPTIONS.get(name.rpartition(".")[2]))
+        return f"{comment} TBLPROPERTIES ('{_OWNER}' = {_quoted(self.owner)})"
+
+
+def _columns(schema: StructType) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in schema]
 
 
-def define_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create or replace a view."""
-    with _LOCK:
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+def _declared(name: str, columns: Iterable[tuple[str, str]]) -> str:
+    texts = COLUMN_DESCRIPTIONS if name.rpartition(".")[2] in MODEL_DESCRIPTIONS else {}
+    return ", ".join(f"`{column}` {kind} {_comment(texts.get(column))}" for column, kind in columns)
 
 
-def read(spark: SparkSession, name: str) -> DataFrame:
-    """The rows that a name stands for now, whatever it is pointed at later."""
-    with _LOCK:
-        return spark.table(name)
+def _comment(text: str | None) -> str:
+    return f"COMMENT {_quoted(text)}" if text else ""
 
 
 def _quoted(text: str) -> str:

@@ -1,26 +1,35 @@
 """The models of the warehouse: what each reads, how it is computed and where it is published."""
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
+from threading import Lock
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.models import attribution, cohorts, core, daily
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS, STAGING, Staging
 from playmart.operators.rows import nulls_last
+from playmart.operators.span_join import SpanJoin
+from playmart.storage.partitions import by_day
+from playmart.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
 class MartInputs:
-    """What marts are computed from. ``read`` returns a staging view by name."""
+    """What marts are computed from. ``read`` returns a staging view by name.
+
+    Marts that are built side by side share one grid, and with ``store_tallies`` one tally.
+    """
 
     read: Callable[[str], DataFrame]
     as_of: datetime
-    shared_tallies: DataFrame | None = None
+    store_tallies: bool = False
+    _fitting: Lock = field(default_factory=Lock)
+    _tallying: Lock = field(default_factory=Lock)
 
     @cached_property
     def players(self) -> DataFrame:
@@ -37,12 +46,26 @@ class MartInputs:
         """The staged events."""
         return self.read(EVENTS.name)
 
+    @property
+    def join(self) -> SpanJoin:
+        """The join of events to sessions, fitted to these sessions."""
+        with self._fitting:
+            return self._join
+
     @property
     def tallies(self) -> DataFrame:
-        """Event counts per session and name: the shared ones, if the run stored them."""
-        if self.shared_tallies is not None:
-            return self.shared_tallies
-        return attribution.event_tallies(self.sessions, self.events)
+        """Event counts per session and name."""
+        with self._tallying:
+            return self._tallies
+
+    @cached_property
+    def _join(self) -> SpanJoin:
+        return attribution.EVENT_IN_SESSION.fitted_to(self.sessions)
+
+    @cached_property
+    def _tallies(self) -> DataFrame:
+        tallies = attribution.event_tallies(self.sessions, self.events, self.join)
+        return materialize(attribution.combined(tallies)) if self.store_tallies else tallies
 
 
 @dataclass(frozen=True)
@@ -73,8 +96,8 @@ class View:
 class Mart:
     """A model stored as a table.
 
-    Its files are each sorted by its ``time``, so that Parquet's statistics let a reader of one day
-    skip the others. A report is read newest first, and ``then_by`` other columns.
+    A fact is partitioned by the date of its ``time``, which the catalog shows as ``day_column``. A
+    report is small enough to lie in one folder; it is read newest first, and ``then_by`` others.
     """
 
     name: str
@@ -83,6 +106,7 @@ class Mart:
     compute: Callable[[MartInputs], DataFrame]
     time: str
     then_by: Sequence[str] = ()
+    day_column: str | None = None
     uses_tallies: bool = False
     schema: str | None = "marts"
     materialized: ClassVar[str] = "table"
@@ -98,9 +122,10 @@ class Mart:
             return rows
         return rows.orderBy(F.desc_nulls_first(self.time), *nulls_last(*self.then_by))
 
-    def rows_to_store(self, inputs: MartInputs) -> DataFrame:
-        """The mart's rows, arranged for writing."""
-        return self.compute(inputs).sortWithinPartitions(self.time)
+    @property
+    def partition(self) -> Column | None:
+        """The label of each row's folder, if the mart has several."""
+        return by_day(self.time) if self.day_column else None
 
 
 Model = View | Mart
@@ -114,8 +139,9 @@ MARTS = (
         "fct_game_events",
         "core",
         _WITH_EVENTS,
-        lambda staged: core.event_fact(staged.players, staged.sessions, staged.events),
+        lambda staged: core.event_fact(staged.players, staged.sessions, staged.events, staged.join),
         time="event_at",
+        day_column="event_date",
     ),
     Mart(
         "fct_sessions",
@@ -123,6 +149,7 @@ MARTS = (
         _WITH_EVENTS,
         lambda staged: core.session_fact(staged.players, staged.sessions, staged.tallies),
         time="session_start_at",
+        day_column="session_date",
         uses_tallies=True,
     ),
     Mart(

@@ -1,7 +1,6 @@
 """Ready-made queries that exercise a whole warehouse on a scratch target and report on it."""
 
 from collections.abc import Iterable
-from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from playmart.operators.rows import constant_rows
 from playmart.period import AS_OF
 from playmart.plans import refresh, validation
 from playmart.plans.project import MODELS, select_models
-from playmart.plans.scratch import empty_warehouse, scratch_warehouse
+from playmart.plans.scratch import empty_warehouse, scratch_naming, scratch_warehouse
 from playmart.plans.warehouse import Warehouse
 
 
@@ -23,7 +22,7 @@ def warehouse_run(spark: SparkSession, source: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, source)
     counts = _row_counts(warehouse, MODELS)
     rows = [
-        (model.name, model.schema, model.materialized, counts[model.name])
+        (model.name, warehouse.schema_of(model), model.materialized, counts[model.name])
         for model in MODELS.values()
     ]
     schema = "model string, schema_name string, materialized string, row_count bigint"
@@ -69,7 +68,11 @@ def warehouse_check_results(spark: SparkSession, source: str) -> DataFrame:
     This is where to look once a relation has failed.
     """
     report = validation.validate(scratch_warehouse(spark, source))
-    rows = [astuple(result) for results in report.results.values() for result in results]
+    rows = [
+        (result.relation, result.check_name, result.column_name, result.failures)
+        for results in report.results.values()
+        for result in results
+    ]
     schema = "relation string, check_name string, column_name string, failures bigint"
     return constant_rows(spark, rows, schema)
 
@@ -98,8 +101,7 @@ def warehouse_resume(spark: SparkSession, source: str) -> DataFrame:
     attempt.build(select_models(["staging", "dim_players", "fct_sessions"]))
     attempt.write(MODELS["fct_game_events"])
 
-    target, prefix = abandoned.store.folder.location, abandoned.schema_prefix
-    warehouse = Warehouse(spark, source, target, schema_prefix=prefix)
+    warehouse = Warehouse(spark, source, abandoned.store.folder.location, **scratch_naming(spark))
     refresh.resume(warehouse)
     counts = _row_counts(warehouse, MODELS)
     rows = [(model, warehouse.built[model]["attempt"], counts[model]) for model in MODELS]

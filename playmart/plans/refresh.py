@@ -7,10 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.concurrency import DEFAULT_THREADS, map_concurrently
-from playmart.models.attribution import combined
 from playmart.plans.project import VIEWS, Mart, MartInputs, Model, View, select_models
 from playmart.plans.warehouse import Warehouse
-from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft
 
 BUILT = "built"
@@ -40,7 +38,7 @@ def resume(warehouse: Warehouse, threads: int = DEFAULT_THREADS) -> dict[str, st
     last = warehouse.store.notes.get("run")
     if last is None:
         raise LookupError(f"no run to resume in {warehouse.store.folder.location}")
-    done = {name for name, record in warehouse.built.items() if record["run"] == last["number"]}
+    done = {name for name, built in warehouse.built.items() if built.get("run") == last["number"]}
     pending = select_models(set(last["models"]) - done)
     if not pending:
         return {}
@@ -55,7 +53,7 @@ def dry_run(
     staged = {view.name: view.staging.read(spark, source) for view in VIEWS}
     inputs = MartInputs(staged.__getitem__, datetime.now())
     return {
-        model.name: model.rows_to_store(inputs) if isinstance(model, Mart) else staged[model.name]
+        model.name: model.compute(inputs) if isinstance(model, Mart) else staged[model.name]
         for model in select_models(select)
     }
 
@@ -101,25 +99,19 @@ class Attempt:
                 self._publish(model)
         ready = [model for model in models if all(map(self.warehouse.has, model.inputs))]
         marts = [model for model in ready if isinstance(model, Mart)]
-        alone = [[mart] for mart in marts if not mart.uses_tallies]
-        together = [mart for mart in marts if mart.uses_tallies]
-        map_concurrently(self.warehouse.spark, self._build_marts, [together, *alone], self.threads)
-        return {model.name: BUILT if model in ready else MISSING_INPUT for model in models}
-
-    def write(self, mart: Mart, shared_tallies: DataFrame | None = None) -> Draft:
-        """Compute a mart into the target, where no reader sees it yet."""
-        inputs = MartInputs(self.warehouse.read, self.as_of, shared_tallies)
-        return self.warehouse.store.replace(mart.name, mart.rows_to_store(inputs))
+        shared = sum(mart.uses_tallies for mart in marts) > 1
+        inputs = MartInputs(self.warehouse.read, self.as_of, store_tallies=shared)
 
-    def _build_marts(self, marts: Sequence[Mart]) -> None:
-        """Build one mart, or several from one tally of the events per session."""
-        inputs = MartInputs(self.warehouse.read, self.as_of)
-        shared_tallies = materialize(combined(inputs.tallies)) if len(marts) > 1 else None
+        def build_mart(mart: Mart) -> None:
+            self._publish(mart, self.write(mart, inputs))
 
-        def build(mart: Mart) -> None:
-            self._publish(mart, self.write(mart, shared_tallies))
+        map_concurrently(self.warehouse.spark, build_mart, marts, self.threads)
+        return {model.name: BUILT if model in ready else MISSING_INPUT for model in models}
 
-        map_concurrently(self.warehouse.spark, build, marts, self.threads)
+    def write(self, mart: Mart, inputs: MartInputs | None = None) -> Draft:
+        """Compute a mart into the target, where no reader sees it yet."""
+        rows = mart.compute(inputs or MartInputs(self.warehouse.read, self.as_of))
+        return self.warehouse.store.replace(mart.name, rows, mart.partition)
 
     def _publish(self, model: Model, *drafts: Draft) -> None:
         self.warehouse.publish(model, *drafts, run=self.run, attempt=self.number)

@@ -10,15 +10,20 @@ from playmart.plans.project import MODELS, select_models
 from playmart.plans.warehouse import Warehouse
 from playmart.storage.scratch import scratch_folder
 
+SCHEMA_PREFIX_SETTING = "spark.playmart.scratchSchemaPrefix"
 
-def empty_warehouse(spark: SparkSession, source: str) -> Warehouse:
-    """A warehouse over ``source`` with a new target in the shared scratch folder.
 
-    Where the catalog outlives the session, it keeps clear of the names that others rely on.
+def scratch_naming(spark: SparkSession) -> dict[str, str]:
+    """How throwaway warehouses appear in the catalog: with a prefix only if the setting has one.
+
+    They share one owner, so each may replace the names of another but not those of a real target.
     """
-    private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-    target = scratch_folder(spark, "warehouse")
-    return Warehouse(spark, source, target, schema_prefix="" if private else "scratch_")
+    return {"schema_prefix": spark.conf.get(SCHEMA_PREFIX_SETTING, ""), "owner": "scratch"}
+
+
+def empty_warehouse(spark: SparkSession, source: str) -> Warehouse:
+    """A warehouse over ``source`` with a new target in the shared scratch folder."""
+    return Warehouse(spark, source, scratch_folder(spark, "warehouse"), **scratch_naming(spark))
 
 
 def scratch_warehouse(

@@ -3,26 +3,18 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from enum import Enum
 
 from playmart.concurrency import DEFAULT_THREADS, map_concurrently
 from playmart.plans.project import MARTS, MODELS, VIEWS
 from playmart.plans.refresh import Attempt
 from playmart.plans.warehouse import Warehouse
-from playmart.quality.checks import count_failures
+from playmart.quality.checks import Severity, count_failures
 from playmart.quality.suites import CHECKS
 from playmart.sources.schemas import RAW_TABLES
 
 SOURCES = tuple(table.name for table in RAW_TABLES)
 
 
-class Severity(Enum):
-    """What a failed check does to a build."""
-
-    ERROR = "error"
-    WARN = "warn"
-
-
 @dataclass(frozen=True)
 class CheckResult:
     """The number of failures that one check found."""
@@ -31,6 +23,7 @@ class CheckResult:
     check_name: str
     column_name: str
     failures: int
+    severity: Severity | None = None
 
 
 @dataclass(frozen=True)
@@ -45,6 +38,11 @@ class Report:
         """The relation's checks that found at least one failure."""
         return [result for result in self.results.get(relation, ()) if result.failures]
 
+    def clears(self, relation: str) -> bool:
+        """Whether the relation was checked, and at most warnings were found."""
+        severities = {result.severity or self.severity for result in self.failed(relation)}
+        return relation in self.results and Severity.ERROR not in severities
+
     def status(self, relation: str) -> str:
         """One of passed, failed and skipped."""
         if relation not in self.results:
@@ -59,7 +57,7 @@ class Report:
     @property
     def succeeded(self) -> bool:
         """Whether the caller may go on: everything passed, or failures are only warnings."""
-        return self.passed or self.severity is Severity.WARN
+        return not self.skipped and all(map(self.clears, self.results))
 
 
 def validate(
@@ -83,20 +81,15 @@ def build(
 ) -> Report:
     """Refresh all models, checking the sources and each layer before anything is built on it.
 
-    Under ``Severity.ERROR`` a model is skipped, and stays as it was in the target, unless all that
-    it reads has passed. Under ``Severity.WARN`` everything is built.
+    A model is skipped, and stays as it was in the target, if anything that it reads was skipped or
+    fails a check of ``Severity.ERROR``. ``severity`` applies to checks that name none themselves.
     """
     # No model is recorded as due, or resuming would build the skipped ones unchecked.
     attempt = Attempt.begin(warehouse, [], as_of, threads)
     results = _check(warehouse, SOURCES, SOURCES, threads)
     for layer in (VIEWS, MARTS):
-        so_far = Report(results, skipped=())
-        models = [
-            model
-            for model in layer
-            if severity is Severity.WARN
-            or all(so_far.status(name) == "passed" for name in model.inputs)
-        ]
+        so_far = Report(results, (), severity)
+        models = [model for model in layer if all(map(so_far.clears, model.inputs))]
         built = list(attempt.build(models))
         results = results | _check(warehouse, built, [*results, *built], threads)
     return Report(results, [name for name in MODELS if name not in results], severity)
@@ -113,8 +106,12 @@ def _check(
 
     def results_of(relation: str) -> list[CheckResult]:
         checks = [check for check in CHECKS[relation] if set(check.parents) <= set(available)]
-        counts = count_failures(warehouse.read, relation, checks, warehouse.store, store_all)
-        return [CheckResult(*row) for row in counts.collect()]
+        results = []
+        for severity in dict.fromkeys(check.severity for check in checks):
+            alike = [check for check in checks if check.severity is severity]
+            counts = count_failures(warehouse.read, relation, alike, warehouse.store, store_all)
+            results += [CheckResult(*row, severity) for row in counts.collect()]
+        return results
 
     results = map_concurrently(warehouse.spark, results_of, relations, threads)
     return dict(zip(relations, results, strict=True))

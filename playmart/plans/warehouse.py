@@ -6,8 +6,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playmart.plans import catalog
-from playmart.plans.project import MODELS, Model, View
+from playmart.models.staging import EVENTS
+from playmart.plans.catalog import Catalog
+from playmart.plans.project import MODELS, Mart, Model, View
 from playmart.sources.parquet import read_raw, table_path
 from playmart.sources.schemas import RAW_TABLES
 from playmart.storage.files import Folder
@@ -23,8 +24,9 @@ class Warehouse:
 
     The target holds the lasting record of what is built. Opening it points the catalog's names,
     such as ``marts.retention``, at what it holds, so no metastore is needed between sessions. A
-    catalog therefore serves one target at a time: the one opened or published to last. Give other
-    targets a ``schema_prefix``, such as ``dev_``, to keep them apart.
+    session's own catalog serves the target opened or published to last. In a metastore, a name
+    stays with its ``owner``, by default the target. Give other targets a ``schema_prefix``, such as
+    ``dev_``, to keep them apart.
     """
 
     def __init__(
@@ -34,12 +36,14 @@ class Warehouse:
         target: str,
         default_schema: str = "default",
         schema_prefix: str = "",
+        owner: str | None = None,
     ) -> None:
         self.spark = spark
         self.source = Folder(spark, source).location
         self.store = TableStore(spark, target)
         self.default_schema = default_schema
         self.schema_prefix = schema_prefix
+        self._catalog = Catalog(spark, owner or self.store.folder.location)
         self._lock = RLock()
         self._schemas: set[str] = set()
         for name in self.built:
@@ -66,7 +70,7 @@ class Warehouse:
             raise KeyError(f"{relation} is not built in {self.store.folder.location}")
         if relation in self.store:
             return self.store.read(relation)
-        return catalog.read(self.spark, f"{self.schema_of(MODELS[relation])}.{relation}")
+        return self._catalog.read(f"{self.schema_of(MODELS[relation])}.{relation}")
 
     def read_in_order(self, model: str) -> DataFrame:
         """The rows of a published model, sorted for reading if it is a report."""
@@ -85,17 +89,32 @@ class Warehouse:
     def _register(self, model: Model) -> None:
         name = self._name_in(self.schema_of(model), model.name)
         if isinstance(model, View):
-            raw = model.staging.raw
-            raw_name = self._name_in(self.schema_prefix + RAW_SCHEMA, raw.name)
-            location = table_path(self.built[model.name]["source"], raw.name)
-            catalog.point_table(self.spark, raw_name, StructType.fromDDL(raw.schema), location)
-            catalog.define_view(self.spark, name, model.staging.view_sql(raw_name))
+            self._register_view(name, model)
         else:
-            (location,) = self.store.paths(model.name)
-            catalog.point_table(self.spark, name, self.store.schema(model.name), location)
+            self._register_mart(name, model)
+
+    def _register_view(self, name: str, view: View) -> None:
+        staging, raw = view.staging, view.staging.raw
+        raw_name = self._name_in(self.schema_prefix + RAW_SCHEMA, raw.name)
+        location = table_path(self.built[view.name]["source"], raw.name)
+        self._catalog.point_table(raw_name, StructType.fromDDL(raw.schema), location, nested=True)
+        self._catalog.define_view(name, staging.view_sql(raw_name), staging.names)
+        if staging is EVENTS:
+            parsed = "* EXCEPT (properties), try_parse_json(properties) AS properties"
+            query = f"SELECT {parsed} FROM {raw_name}"
+            self._catalog.define_view(f"{raw_name}_variant", query, raw.columns)
+
+    def _register_mart(self, name: str, mart: Mart) -> None:
+        schema, paths = self.store.schema(mart.name), self.store.paths(mart.name)
+        if mart.day_column is None:
+            self._catalog.point_table(name, schema, *paths)
+        else:
+            days = dict(zip(self.store.folders(mart.name), paths, strict=True))
+            location = self.store.folder.path(f"tables/{mart.name}")
+            self._catalog.point_days(name, schema, location, mart.day_column, days)
 
     def _name_in(self, schema: str, relation: str) -> str:
         if schema not in self._schemas:
-            catalog.ensure_schema(self.spark, schema, self.store.folder.path(f"schemas/{schema}"))
+            self._catalog.ensure_schema(schema, self.store.folder.path(f"schemas/{schema}"))
             self._schemas.add(schema)
         return f"{schema}.{relation}"

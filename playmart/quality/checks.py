@@ -5,7 +5,8 @@ Null passes every check but :class:`NotNull`.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
+from enum import Enum
 from functools import reduce
 from operator import or_
 from typing import ClassVar
@@ -21,11 +22,23 @@ from playmart.storage.tables import TableStore
 Relations = Callable[[str], DataFrame]
 
 
+class Severity(Enum):
+    """Whether a failed check holds back the models that read its relation, or is only reported."""
+
+    ERROR = "error"
+    WARN = "warn"
+
+
 @dataclass(frozen=True)
 class Check(ABC):
-    """A rule for one column. ``stored_as`` names a table that keeps its failures, if any does."""
+    """A rule for one column. ``stored_as`` names a table that keeps its failures, if any does.
+
+    A check without a ``severity`` of its own has that of the build.
+    """
 
     column: str
+    _: KW_ONLY
+    severity: Severity | None = None
     name: ClassVar[str]
     stored_as: ClassVar[str | None] = None
 

@@ -30,7 +30,7 @@ def quarantine_table(staging: Staging) -> str:
 def quarantine(source: str, store: TableStore) -> None:
     """Replace the store's three clean tables, named like the staging models, and their quarantines.
 
-    A rejected row keeps its raw values and where it came from, and gets the first ``outcome`` that
+    A rejected row keeps its ``raw`` values and its ``origin``, and gets the first ``outcome`` that
     applies: null_value, bad_value, conflicting_id (another valid row has its id but differs), copy
     (all but one of identical rows) or unknown_player (its player has no clean row). Nothing
     is published unless the clean tables pass all staging checks.
@@ -72,11 +72,15 @@ def _split(
     )
     rows = _with_outcome(staging.stage(traced, keep=("raw", "origin")), staging, columns, players)
     is_clean = F.col("outcome") == CLEAN
-    tables = {
-        staging.name: rows.where(is_clean).select(*columns),
-        quarantine_table(staging): rows.where(~is_clean).select("raw.*", "origin.*", "outcome"),
+    tables = {staging.name: columns, quarantine_table(staging): ["raw", "origin", "outcome"]}
+    route = F.when(is_clean, staging.name).otherwise(quarantine_table(staging))
+    own_values = {
+        name: F.when(F.col("route") == table, F.col(name))
+        for table, names in tables.items()
+        for name in names
     }
-    return map_concurrently(store.spark, lambda name: store.replace(name, tables[name]), tables)
+    routed = rows.withColumn("route", route).withColumns(own_values).select("route", *own_values)
+    return store.split(routed, F.col("route"), tables)
 
 
 def _with_outcome(

@@ -6,7 +6,8 @@ that are current, along with the job's progress. Nothing is ever deleted here.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from threading import Lock
 from typing import Any
@@ -24,17 +25,20 @@ _WHOLE_TABLE = "all"
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but invisible until they are committed."""
+    """Rows that are written but invisible until they are committed.
+
+    They take the place of the partitions in ``replaces``, or of the whole table if that is None.
+    """
 
     table: str
     schema: StructType
     folders: dict[str, str]
-    replaces: bool
+    replaces: Collection[str] | None = None
 
     @classmethod
     def empty(cls, table: str, schema: StructType) -> "Draft":
         """A draft that leaves a table without rows."""
-        return cls(table, schema, folders={}, replaces=True)
+        return cls(table, schema, folders={})
 
 
 class TableStore:
@@ -92,24 +96,56 @@ class TableStore:
         """The rows of a draft, for the job that wrote it to check or build on."""
         return self._scan(draft.schema, [*map(self.folder.path, draft.folders.values())])
 
-    def replace(self, table: str, rows: DataFrame) -> Draft:
-        """Write rows that are to become the whole table."""
-        return self._write(table, rows, partition=None, replaces=True)
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition: Column | None = None,
+        only: Collection[str] | None = None,
+    ) -> Draft:
+        """Write rows that are to become the whole table, or ``only`` some of its partitions.
+
+        ``partition`` gives each row a label that is fit for a folder name, and never null.
+        """
+        return Draft(table, rows.schema, self._write(table, rows, partition), only)
 
     def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> Draft:
-        """Write rows that are to be added, in a folder per value of ``partition`` if given."""
-        return self._write(table, rows, partition, replaces=False)
+        """Write rows that are to be added."""
+        return self.replace(table, rows, partition, only=())
+
+    def split(
+        self, rows: DataFrame, route: Column, tables: Mapping[str, Sequence[str]]
+    ) -> list[Draft]:
+        """In one pass, write each row to the table that ``route`` names, with its columns."""
+        routed = rows.withColumn(_PARTITION, route)
+        folders = self._write_labelled(f"tables/{min(tables)}/{uuid4().hex}", routed)
+        return [
+            Draft(
+                table,
+                rows.select(*columns).schema,
+                {t: f for t, f in folders.items() if t == table},
+            )
+            for table, columns in tables.items()
+        ]
+
+    def after(self, *drafts: Draft) -> "TableStore":
+        """The store as it will read once the drafts are committed."""
+        future = copy(self)
+        future._state = self._state | {"tables": dict(self._state["tables"])}
+        for draft in drafts:
+            before = {} if draft.replaces is None else future.folders(draft.table)
+            folders = {label: before[label] for label in before if label not in draft.replaces}
+            for label, folder in draft.folders.items():
+                folders[label] = [*folders.get(label, ()), folder]
+            entry = {"schema": draft.schema.jsonValue(), "folders": folders}
+            future._state["tables"][draft.table] = entry
+        return future
 
     def commit(self, *drafts: Draft, **notes: Any) -> None:
         """Make the drafts visible and record the notes, in one step."""
         with self._lock:
-            tables = dict(self._state["tables"])
-            for draft in drafts:
-                folders = {} if draft.replaces else dict(self.folders(draft.table))
-                for label, folder in draft.folders.items():
-                    folders[label] = [*folders.get(label, ()), folder]
-                tables[draft.table] = {"schema": draft.schema.jsonValue(), "folders": folders}
-            state = {"version": self.version + 1, "tables": tables, "notes": self.notes | notes}
+            progress = {"version": self.version + 1, "notes": self.notes | notes}
+            state = self.after(*drafts)._state | progress
             self._commits.create_text(f"{state['version']:012d}.json", json.dumps(state))
             self._state = state
 
@@ -126,29 +162,34 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, for housekeeping to expire between runs."""
-        unused = []
-        for table in self.folder.names("tables"):
-            in_use = {
-                folder.split("/")[2] for group in self.folders(table).values() for folder in group
-            }
-            writes = self.folder.names(f"tables/{table}")
-            unused += [f"tables/{table}/{write}" for write in writes if write not in in_use]
-        return [self.folder.path(folder) for folder in unused]
+        in_use = {
+            "/".join(folder.split("/")[:3])
+            for table in self._state["tables"]
+            for group in self.folders(table).values()
+            for folder in group
+        }
+        writes = (
+            f"tables/{table}/{write}"
+            for table in self.folder.names("tables")
+            for write in self.folder.names(f"tables/{table}")
+        )
+        return [self.folder.path(write) for write in writes if write not in in_use]
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         if not paths:
             columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(*columns).where(F.lit(False))
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(
-        self, table: str, rows: DataFrame, partition: Column | None, replaces: bool
-    ) -> Draft:
+    def _write(self, table: str, rows: DataFrame, partition: Column | None) -> dict[str, str]:
         folder = f"tables/{table}/{uuid4().hex}"
         if partition is None:
             rows.write.parquet(self.folder.path(folder))
-            return Draft(table, rows.schema, {_WHOLE_TABLE: folder}, replaces)
-        writer = rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION)
-        writer.parquet(self.folder.path(folder))
-        folders = {name.partition("=")[2]: f"{folder}/{name}" for name in self.folder.names(folder)}
-        return Draft(table, rows.schema, folders, replaces)
+            return {_WHOLE_TABLE: folder}
+        # Rebalancing gives each partition files of a good size, and splits a large one.
+        labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        return self._write_labelled(folder, labelled)
+
+    def _write_labelled(self, folder: str, rows: DataFrame) -> dict[str, str]:
+        rows.write.partitionBy(_PARTITION).parquet(self.folder.path(folder))
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in self.folder.names(folder)}

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_concurrently
@@ -14,9 +14,9 @@ from playmart.models.subsets import started_sessions
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.rows import computed_once, fan_out
 from playmart.sources.schemas import RAW_EVENTS, RAW_SESSIONS
+from playmart.storage.partitions import PartitionedTable, by_day
 from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft
-from playmart.storage.timed import TimedLog
 from playmart.streaming.job import UpsertJob
 
 
@@ -63,19 +63,21 @@ class HourlyEventCounts(UpsertJob):
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:
         amounts = _member_counts(batch.where("aside IS NULL"), self.keys, self._COUNTED)
         aside = batch.where("aside IS NOT NULL").select("aside.*")
-        counts, set_aside = run_concurrently(
+        return run_concurrently(
             self.spark,
             lambda: self._result.add(amounts),
             lambda: self.store.append("set_aside", aside),
         )
-        return [*counts, set_aside]
+
+    def _partition(self) -> Column:
+        return by_day("hour_start")
 
 
 class DailyActives(UpsertJob):
     """From raw sessions in any order: distinct players and sessions per day and slice.
 
-    No session is too late, so the members seen so far are kept in a table by week rather than in
-    Spark's state, and a batch reads only the weeks that it has sessions for.
+    No session is too late, so the members seen so far are kept in a table by day rather than in
+    Spark's state, and a batch reads only the days that it has sessions for.
     """
 
     _SLICE = "session_date date, platform string, country_code string, difficulty_selected string"
@@ -95,14 +97,13 @@ class DailyActives(UpsertJob):
         return _members(lookup(dated, segments, ["player_id"]), self.keys, self._COUNTED)
 
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:
-        seen = TimedLog(self.store, "members", "session_date")
-        newcomers = materialize(seen.unseen(batch, batch.columns))
-        counts, members = run_concurrently(
+        seen = PartitionedTable(self.store, "members", batch.columns, by_day("session_date"))
+        newcomers = materialize(seen.unseen(batch))
+        return run_concurrently(
             self.spark,
             lambda: self._result.add(_member_counts(newcomers, self.keys, self._COUNTED)),
             lambda: seen.append(newcomers),
         )
-        return [*counts, members]
 
 
 def _members(rows: DataFrame, group: Sequence[str], counted: Mapping[str, str]) -> DataFrame:

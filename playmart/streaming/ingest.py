@@ -14,9 +14,9 @@ from playmart.quality.checks import Relationship, RowCheck
 from playmart.quality.suites import checks_of
 from playmart.sources.parquet import read_deliveries, read_raw
 from playmart.sources.schemas import RAW_EVENTS, RAW_PLAYERS
+from playmart.storage.partitions import PartitionedTable, by_day
 from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft
-from playmart.storage.timed import TimedLog
 from playmart.streaming.job import StreamJob, UpsertJob
 from playmart.streaming.marks import IDENTITY, with_identity
 
@@ -27,7 +27,7 @@ class StagedEvents(StreamJob):
     """From raw events: each distinct staged row once; rows without an id or time in quarantine.
 
     A copy may arrive any time later, so no watermark could ever free Spark's state. The table is
-    the memory instead: a batch reads only the identities of the weeks that it has rows for.
+    the memory instead: a batch reads only the identities of the days that it has rows for.
     """
 
     follows = (RAW_EVENTS.name,)
@@ -49,12 +49,12 @@ class StagedEvents(StreamJob):
         return staged.withColumn("rejection", rejection).drop("raw")
 
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:
-        events = TimedLog(self.store, "events", "event_at")
+        events = PartitionedTable(self.store, "events", IDENTITY, by_day("event_at"))
         usable = with_identity(batch.where("rejection IS NULL").drop("rejection"))
         rejected = batch.where("rejection IS NOT NULL").select("rejection.*")
         return run_concurrently(
             self.spark,
-            lambda: events.append(events.unseen(usable, IDENTITY)),
+            lambda: events.append(events.unseen(usable)),
             lambda: self.store.append("quarantine", rejected),
         )
 
@@ -102,12 +102,11 @@ class SourceChecks(UpsertJob):
         counts = checked.groupBy(*self.keys).agg(
             F.count("*").alias("checked_rows"), F.count_if("violated").alias("failing_rows")
         )
-        results, failing = run_concurrently(
+        return run_concurrently(
             self.spark,
             lambda: self._result.add(counts),
             lambda: self.store.append("failing_rows", checked.where("violated").drop("violated")),
         )
-        return [*results, failing]
 
     def _unknown_players(self, batch: DataFrame) -> DataFrame:
         """Each player and load of the batch for which there is no player row yet."""

@@ -2,16 +2,19 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.sources.parquet import read_arrivals
-from playmart.storage.keyed import KeyedTable
+from playmart.storage.partitions import PartitionedTable
 from playmart.storage.scratch import materialize, temporary_scratch
 from playmart.storage.tables import Draft, TableStore
 
+_LOSS_MARKER = "rows-were-dropped"
+
 
 class LoadsOutOfOrder(RuntimeError):
     """A load arrived so long after later ones that its state was freed, and is missing in part."""
@@ -33,6 +36,7 @@ class StreamJob(ABC):
         self.source = source
         self.store = TableStore(spark, target)
         self.store.declare(self.tables)
+        self._query: StreamingQuery | None = None
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -63,17 +67,43 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.store.folder.path("checkpoint"))
             .foreachBatch(self._apply_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        self._query = (writer.trigger(**trigger) if trigger else writer).start()
+        return self._query
+
+    def run(
+        self, inbox: str | None = None, files_per_batch: int | None = None, **trigger: Any
+    ) -> None:
+        """Start like :meth:`start`, and wait for the end.
+
+        Raises as soon as any row has come too late to count, and from then on at every run.
+        """
+        self._raise_on_loss()
+        query = self.start(inbox, files_per_batch, **trigger)
+        try:
+            while not query.awaitTermination(timeout=1):
+                self._raise_on_loss()
+        finally:
+            query.stop()
+        self._raise_on_loss()
 
     def catch_up(self, inbox: str | None = None, files_per_batch: int | None = None) -> None:
-        """Process what has arrived so far, then stop. Raises if any row came too late to count."""
-        query = self.start(inbox, files_per_batch, availableNow=True)
-        query.awaitTermination()
-        states = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if any(state.numRowsDroppedByWatermark for state in states):
+        """Process what has arrived so far, then stop."""
+        self.run(inbox, files_per_batch, availableNow=True)
+
+    def _record_loss(self) -> None:
+        """Spark forgets old progress, so each batch's is inspected before the next one begins."""
+        progress = self._query and self._query.lastProgress
+        if progress and any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            with suppress(FileExistsError):
+                self.store.folder.create_text(_LOSS_MARKER, progress.prettyJson)
+
+    def _raise_on_loss(self) -> None:
+        self._record_loss()
+        if _LOSS_MARKER in self.store.folder.names():
             raise LoadsOutOfOrder(f"rebuild {self.store.folder.location} by replaying its tables")
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._record_loss()
         with temporary_scratch(self.spark):
             # Even a repeated batch is computed, because Spark's own state must advance with it.
             rows = materialize(batch, self.spark)
@@ -94,6 +124,10 @@ class UpsertJob(StreamJob):
     def result(self) -> DataFrame:
         return self._result.read()
 
+    def _partition(self) -> Column | None:
+        """How the result is partitioned. One with a few rows per day or load is not."""
+        return None
+
     @property
-    def _result(self) -> KeyedTable:
-        return KeyedTable(self.store, self.table, self.keys)
+    def _result(self) -> PartitionedTable:
+        return PartitionedTable(self.store, self.table, self.keys, self._partition())

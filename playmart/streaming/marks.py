@@ -1,7 +1,6 @@
 """What the streaming jobs remember of an event."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart.functions.identity import fingerprint
 from playmart.models.staging import EVENTS
@@ -21,9 +20,3 @@ def marks_of(raw_events: DataFrame) -> DataFrame:
     """Events cut down to who did what when, and what it takes to know copies."""
     events = with_identity(placed_events(EVENTS.stage(raw_events)))
     return events.select(*IDENTITY, "player_id", "event_name")
-
-
-def time_covered(marks: DataFrame) -> DataFrame:
-    """Each player's ``earliest`` and ``latest`` time among some marks."""
-    bounds = F.min("event_at").alias("earliest"), F.max("event_at").alias("latest")
-    return marks.groupBy("player_id").agg(*bounds)

@@ -2,48 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.concurrency import run_concurrently
-from playmart.functions.clock import as_instant, tick
+from playmart.functions.clock import as_instant, date_of, tick
 from playmart.models.staging import EVENTS, SESSIONS
 from playmart.models.subsets import usable_rows
 from playmart.operators.grid import SLOT_SECONDS
-from playmart.operators.joins import union_all
+from playmart.operators.joins import union_all, without_keys
 from playmart.sources.schemas import DELIVERY_COLUMNS
+from playmart.storage.partitions import by_day
 from playmart.storage.tables import Draft
-from playmart.streaming.job import StreamJob
+from playmart.streaming.job import UpsertJob
 
 MAX_HOURS_APART = 72
 
 # Any delay will do to keep the rest of a load that is split over batches.
 _WATERMARK_DELAY = "1 hour"
+_SALTS = 8
 
 
-class EventSessionMatches(StreamJob):
+class EventSessionMatches(UpsertJob):
     """From event and session deliveries in load order: the usable sessions holding each event.
 
     Either may arrive first, by up to 72 hours; after that Spark frees it from the join's state. The
-    join is on player and quarter hour, which spreads a busy account. Events are stored as they come
-    and matches as they are found, so an event shows at once, without a session until it has one.
+    join is on player, quarter hour and a salt, which spreads a busy account. An event is stored at
+    once, under the day of its load, and without a session until it has one.
     """
 
-    _EVENT = ("event_delivery_id", "event_id", "player_id", "event_at")
-    _MATCH = ("event_delivery_id", "session_delivery_id", "session_id")
+    _EVENT = ("event_delivery_id", "event_id", "player_id", "event_at", "loaded_on")
+    _SESSION = ("session_delivery_id", "session_id")
     follows = (EVENTS.raw.deliveries, SESSIONS.raw.deliveries)
+    table = "matches"
+    keys = ("event_delivery_id", "session_delivery_id")
     tables = {
-        "events": (
-            "event_delivery_id bigint, event_id string, player_id string, event_at timestamp_ntz"
-        ),
-        "matches": "event_delivery_id bigint, session_delivery_id bigint, session_id string",
+        table: (
+            "event_delivery_id bigint, session_delivery_id bigint, event_id string, "
+            "player_id string, event_at timestamp_ntz, session_id string, loaded_on date"
+        )
     }
 
     def result(self) -> DataFrame:
-        events, matches = self.store.read("events"), self.store.read("matches")
-        return events.join(matches, "event_delivery_id", "left").select(
-            "event_delivery_id", "session_delivery_id", *self._EVENT[1:], "session_id"
-        )
+        return super().result().drop("loaded_on")
 
     def _plan(self, event_deliveries: DataFrame, session_deliveries: DataFrame) -> DataFrame:
         events = EVENTS.stage(event_deliveries, keep=DELIVERY_COLUMNS).select(
@@ -52,6 +52,8 @@ class EventSessionMatches(StreamJob):
             "player_id",
             "event_at",
             tick("event_at", SLOT_SECONDS).alias("slot"),
+            F.pmod(F.hash("delivery_id"), F.lit(_SALTS)).alias("salt"),
+            date_of("loaded_at").alias("loaded_on"),
             as_instant("loaded_at").alias("event_loaded"),
         )
         ends = (tick(time, SLOT_SECONDS) for time in ("session_start_at", "session_end_at"))
@@ -64,20 +66,26 @@ class EventSessionMatches(StreamJob):
             F.explode(F.sequence(*ends)).alias("slot"),
             as_instant("loaded_at").alias("session_loaded"),
         )
+        salted = sessions.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+        cell = ["player_id", "slot", "salt"]
         apart = f"INTERVAL {MAX_HOURS_APART} HOURS"
         matches = (
             events.withWatermark("event_loaded", _WATERMARK_DELAY)
-            .join(sessions.withWatermark("session_loaded", _WATERMARK_DELAY), ["player_id", "slot"])
+            .join(salted.withWatermark("session_loaded", _WATERMARK_DELAY), cell)
             .where("event_at >= session_start_at AND event_at <= session_end_at")
             .where(f"session_loaded >= event_loaded - {apart}")
             .where(f"session_loaded <= event_loaded + {apart}")
         )
-        return union_all([matches.select(*self._MATCH), events.select(*self._EVENT)])
+        return union_all(
+            [matches.select(*self._EVENT, *self._SESSION), events.select(*self._EVENT)]
+        )
 
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:
-        is_match = F.isnotnull("session_delivery_id")
-        return run_concurrently(
-            self.spark,
-            lambda: self.store.append("events", batch.where(~is_match).select(*self._EVENT)),
-            lambda: self.store.append("matches", batch.where(is_match).select(*self._MATCH)),
-        )
+        matches = batch.dropna(subset="session_delivery_id")
+        waiting = without_keys(batch, matches, ["event_delivery_id"])
+        no_longer_waiting = matches.select(*self._EVENT)
+        rows = matches.unionByName(waiting).select(*self.store.schema(self.table).names)
+        return [self._result.upsert(rows, removed=no_longer_waiting)]
+
+    def _partition(self) -> Column:
+        return by_day("loaded_on")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import date_of
@@ -12,6 +12,8 @@ from playmart.models.subsets import placed_events
 from playmart.storage.tables import Draft
 from playmart.streaming.job import UpsertJob
 
+_BUCKETS = 16
+
 
 class PlayerProgress(UpsertJob):
     """First and last activity, furthest chapter, best score and current version.
@@ -49,4 +51,7 @@ class PlayerProgress(UpsertJob):
         )
 
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:
-        return self._result.upsert(batch)
+        return [self._result.upsert(batch)]
+
+    def _partition(self) -> Column:
+        return F.pmod(F.hash("player_id"), F.lit(_BUCKETS)).cast("string")

@@ -1,20 +1,21 @@
 """Frustrated players, found live from raw events in any order. No event is ever too late."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_concurrently
-from playmart.functions.clock import HOUR, tick
+from playmart.functions.clock import date_of
 from playmart.models.staging import EVENTS
 from playmart.models.subsets import named
-from playmart.operators.joins import lookup, union_all
-from playmart.operators.running import Running, with_running
+from playmart.operators.joins import having_keys, lookup, union_all
+from playmart.operators.running import Running, time_chunks, with_running
+from playmart.storage.partitions import by_day, labels_in
 from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft
 from playmart.streaming.job import UpsertJob
-from playmart.streaming.marks import MARK_SCHEMA, marks_of, time_covered
+from playmart.streaming.marks import MARK_SCHEMA, marks_of
 
 MIN_STREAK_DEATHS = 3
 PROGRESS_EVENTS = ("checkpoint_reached", "chapter_completed")
@@ -23,8 +24,9 @@ PROGRESS_EVENTS = ("checkpoint_reached", "chapter_completed")
 class DeathStreaks(UpsertJob):
     """Runs of deaths without progress; see :func:`death_streaks`.
 
-    Late progress can split any old streak, so deaths and progress are kept, and a batch recomputes
-    only the stretch between the stored progress before and after a player's new events.
+    Late progress can split any old streak, so deaths and progress are kept, by day. A calendar of
+    each player's days tells how far the streaks around a new event reach, and a batch reads and
+    rewrites only those days.
     """
 
     follows = (EVENTS.raw.name,)
@@ -36,26 +38,33 @@ class DeathStreaks(UpsertJob):
             "deaths bigint, resolved_at timestamp_ntz"
         ),
         "marks": MARK_SCHEMA,
+        "calendar": (
+            "player_id string, day date, first_progress timestamp_ntz, last_progress timestamp_ntz"
+        ),
     }
 
     def _plan(self, raw_events: DataFrame) -> DataFrame:
         return marks_of(raw_events).where(named("player_died", *PROGRESS_EVENTS))
 
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:
-        streaks, marks = run_concurrently(
+        return run_concurrently(
             self.spark,
             lambda: self._revise_streaks(batch),
-            lambda: self.store.append("marks", batch),
+            lambda: self.store.append("marks", batch, by_day("event_at")),
+            lambda: self.store.append("calendar", _calendar(batch)),
         )
-        return [*streaks, marks]
 
-    def _revise_streaks(self, batch: DataFrame) -> list[Draft]:
+    def _partition(self) -> Column:
+        return by_day("first_death_at")
+
+    def _revise_streaks(self, batch: DataFrame) -> Draft:
         if not self.store.folders("marks"):
-            return self._result.upsert(death_streaks(batch.distinct()))
-        history = self.store.read("marks")
-        stretches = materialize(_open_stretches(history, batch))
-        marks = _within(history, "event_at", stretches).unionByName(batch).distinct()
-        outdated = _within(self.result(), "first_death_at", stretches)
+            return self._result.replace(death_streaks(batch.distinct()))
+        open_days = materialize(_open_days(self.store.read("calendar"), _calendar(batch)))
+        days = labels_in(open_days, by_day("day"))
+        history = _reopened(self.store.read("marks", days), "event_at", open_days)
+        outdated = _reopened(self._result.read(days), "first_death_at", open_days)
+        marks = materialize(history.unionByName(batch).distinct())
         return self._result.upsert(death_streaks(marks), removed=outdated)
 
 
@@ -71,7 +80,7 @@ def death_streaks(events: DataFrame, min_deaths: int = MIN_STREAK_DEATHS) -> Dat
     )
     next_progress = Running(F.min, F.when(F.col("progress"), F.col("event_at")), backward=True)
     resolved = with_running(
-        instants, ["player_id"], ["event_at"], tick("event_at", HOUR), resolved_at=next_progress
+        instants, ["player_id"], ["event_at"], time_chunks("event_at"), resolved_at=next_progress
     )
     return (
         resolved.where(F.col("deaths") > 0)
@@ -86,15 +95,40 @@ def death_streaks(events: DataFrame, min_deaths: int = MIN_STREAK_DEATHS) -> Dat
     )
 
 
-def _open_stretches(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per player of the batch, the stored progress on either side of it; null for an open end."""
-    covered = time_covered(batch)
-    progress = lookup(history.where(named(*PROGRESS_EVENTS)), covered, ["player_id"], "inner")
-    after = F.expr("max(event_at) FILTER (WHERE event_at < earliest) AS after")
-    through = F.expr("min(event_at) FILTER (WHERE event_at >= latest) AS through")
-    return union_all([progress, covered]).groupBy("player_id").agg(after, through)
+def _calendar(marks: DataFrame) -> DataFrame:
+    progress = F.when(named(*PROGRESS_EVENTS), F.col("event_at"))
+    days = marks.groupBy("player_id", date_of("event_at").alias("day"))
+    return days.agg(F.min(progress).alias("first_progress"), F.max(progress).alias("last_progress"))
 
 
-def _within(rows: DataFrame, time: str, stretches: DataFrame) -> DataFrame:
-    inside = F.expr(f"({time} <= after OR {time} > through) IS NOT TRUE")
-    return lookup(rows, stretches, ["player_id"], "semi", where=inside)
+def _open_days(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The players' days with ``new`` marks, and those whose ``head`` or ``tail`` a new day reaches.
+
+    A day reaches forwards and backwards as far as the nearest day with progress.
+    """
+
+    def reached(nearest: Callable[[Column], Column], order: Column) -> Column:
+        passed = Window.partitionBy("player_id").orderBy(order)
+        stop = F.when(F.col("new") | F.isnotnull("first_progress"), F.struct("day", "new"))
+        return nearest(stop).over(passed.rowsBetween(Window.unboundedPreceding, -1))["new"]
+
+    return (
+        union_all([having_keys(stored, new, ["player_id"]), new.withColumn("new", F.lit(True))])
+        .groupBy("player_id", "day")
+        .agg(
+            F.min("first_progress").alias("first_progress"),
+            F.max("last_progress").alias("last_progress"),
+            (F.count("new") > 0).alias("new"),
+        )
+        .withColumns({"head": reached(F.max, F.asc("day")), "tail": reached(F.min, F.desc("day"))})
+        .where("new OR head OR tail")
+    )
+
+
+def _reopened(rows: DataFrame, time: str, open_days: DataFrame) -> DataFrame:
+    inside = F.expr(
+        "new OR first_progress IS NULL "
+        f"OR head AND {time} <= first_progress OR tail AND {time} > last_progress"
+    )
+    dated = rows.withColumn("day", date_of(time))
+    return lookup(dated, open_days, ["player_id", "day"], "semi", where=inside).drop("day")

@@ -2,19 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.visits import VISIT_GAP_SECONDS, join_fragments, visit_fragments
 from playmart.concurrency import run_concurrently
+from playmart.functions.clock import duration
 from playmart.models.staging import EVENTS
 from playmart.models.subsets import named
-from playmart.operators.joins import lookup, union_all, without_keys
+from playmart.operators.joins import having_keys, union_all, without_keys
+from playmart.storage.partitions import (
+    PartitionedTable,
+    by_day,
+    by_start_day,
+    labels_in,
+    reaching_into,
+)
 from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft
-from playmart.storage.timed import TimedLog
 from playmart.streaming.job import UpsertJob
-from playmart.streaming.marks import IDENTITY, IDENTITY_SCHEMA, marks_of, time_covered
+from playmart.streaming.marks import IDENTITY, IDENTITY_SCHEMA, marks_of
 
 _COUNTED_EVENTS = {
     "deaths": "player_died",
@@ -41,21 +48,23 @@ class Visits(UpsertJob):
         return marks_of(raw_events)
 
     def _merge(self, batch: DataFrame) -> Sequence[Draft]:
-        seen = TimedLog(self.store, "seen", "event_at")
-        events = materialize(seen.unseen(batch, IDENTITY))
-        visits, identities = run_concurrently(
+        seen = PartitionedTable(self.store, "seen", IDENTITY, by_day("event_at"))
+        events = materialize(seen.unseen(batch))
+        return run_concurrently(
             self.spark,
             lambda: self._extend_visits(events),
             lambda: seen.append(events.select(*IDENTITY)),
         )
-        return [*visits, identities]
 
-    def _extend_visits(self, events: DataFrame) -> list[Draft]:
+    def _partition(self) -> Column:
+        return by_start_day("started_at", "ended_at")
+
+    def _extend_visits(self, events: DataFrame) -> Draft:
         counts = {name: F.count_if(named(event)) for name, event in _COUNTED_EVENTS.items()}
         counts = {"events": F.count("*"), **counts, "new_events": F.count("*")}
-        gap = f"INTERVAL {VISIT_GAP_SECONDS} SECONDS"
-        near = F.expr(f"started_at <= latest + {gap} AND ended_at >= earliest - {gap}")
-        stored = lookup(self.result(), time_covered(events), ["player_id"], "semi", where=near)
+        near = (by_day(F.col("event_at") + duration(side * VISIT_GAP_SECONDS)) for side in (-1, 1))
+        days = reaching_into(labels_in(events, F.explode(F.array(*near))))
+        stored = having_keys(self._result.read(days), events, ["player_id"])
         fragments = union_all([stored, visit_fragments(events, counts)])
         joined = materialize(join_fragments(fragments, list(counts)))
         changed = joined.where("new_events > 0").drop("new_events")

@@ -2,7 +2,8 @@
 
 import json
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -36,6 +37,19 @@ def write_source(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+@contextmanager
+def unreadable(folders: Iterable[str]) -> Iterator[None]:
+    """Fill the Parquet files of a test's own folders with zeros for a while, so reads fail."""
+    files = (f for folder in folders for f in Path(folder.removeprefix("file:")).glob("*.parquet"))
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def at(text: str) -> datetime:
     """A time written as in a raw table."""
     return datetime.fromisoformat(text)

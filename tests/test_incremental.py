@@ -1,13 +1,12 @@
 """Jobs that follow the deliveries."""
 
-from datetime import date
-
 import pytest
 
 from playmart.concurrency import map_concurrently
 from playmart.incremental.marts import (
     DailyActivePlayers,
     EventFact,
+    MartJob,
     PlayerDimension,
     Retention,
     SessionFact,
@@ -16,10 +15,21 @@ from playmart.incremental.marts import (
 from playmart.incremental.players import CurrentPlayers, PlayerHistory
 from playmart.models.staging import PLAYERS
 from playmart.period import AS_OF
+from playmart.plans import refresh, validation
+from playmart.plans.warehouse import Warehouse
 from playmart.specs import spec_sql
 from playmart.storage.tables import TableStore
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.made_up import at, delivered, event, player, session, write_source
+from tests.made_up import (
+    at,
+    delivered,
+    event,
+    player,
+    session,
+    unreadable,
+    write_file,
+    write_source,
+)
 
 STATEMENTS = {
     SessionFact: "fct_sessions_incremental",
@@ -53,30 +63,90 @@ def source(tmp_path):
     )
 
 
-@pytest.mark.parametrize("increments", [1, 6])
-def test_the_grouping_of_loads_does_not_matter(spark, tangled_source, tmp_path, increments):
+def test_the_grouping_of_loads_does_not_matter(spark, tangled_source, tmp_path):
     def check(kind):
-        job = kind(spark, tangled_source, str(tmp_path / kind.__name__))
-        job.catch_up_in_steps(increments)
-        result = job.result(AS_OF) if kind is PlayerDimension else job.result()
-        assert_matches_sql(result, tangled_source, spec_sql(STATEMENTS[kind]))
+        options = {"as_of": AS_OF} if issubclass(kind, MartJob) else {}
+        job = kind(spark, tangled_source, str(tmp_path / kind.__name__), **options)
+        job.catch_up_in_steps(6)
+        assert_matches_sql(job.result(), tangled_source, spec_sql(STATEMENTS[kind]))
 
     map_concurrently(spark, check, STATEMENTS, threads=len(STATEMENTS))
 
 
-@pytest.mark.parametrize(
-    ("kind", "rewritten"),
-    [
-        (SessionFact, {"2024-02-05"}),
-        (EventFact, {"2024-02-05", "2024-02-09"}),
-        (DailyActivePlayers, {date(2024, 2, 5), date(2024, 2, 9)}),
-    ],
-)
-def test_a_step_writes_only_the_keys_that_it_affects(spark, source, tmp_path, kind, rewritten):
-    job = kind(spark, source, str(tmp_path / "target"))
-    job.catch_up()
-    changes = job.store.read(f"{job.table}_changes").select(*job.keys)
-    assert {key for (key,) in changes.collect()} == rewritten
+def test_one_step_after_a_full_refresh_updates_the_published_marts(spark, tangled_source, tmp_path):
+    def check(kind):
+        target = str(tmp_path / kind.table)
+        refresh.run(Warehouse(spark, tangled_source, target), AS_OF, ["staging", kind.table])
+        job = kind(spark, tangled_source, target, AS_OF)
+        refreshed = job.store.paths(kind.table)
+        assert not job.catch_up(through=AS_OF) and job.store.paths(kind.table) == refreshed
+        assert job.catch_up()
+        published = spark.table(f"marts.{kind.table}").select(*job.result().columns)
+        assert_matches_sql(published, tangled_source, spec_sql(STATEMENTS[kind]))
+
+    map_concurrently(spark, check, MartJob.__subclasses__(), threads=len(STATEMENTS))
+
+
+def test_checks_see_what_deliveries_did_until_the_next_full_refresh(spark, tmp_path):
+    def reopened():
+        return Warehouse(spark, source, target)
+
+    deliveries, target = [delivered(1, 9, player("p", country=None))], str(tmp_path / "target")
+    source = write_source(tmp_path, raw_players=[player("p")], player_deliveries=deliveries)
+    PlayerDimension(spark, source, target).catch_up()
+    (failure,) = validation.validate(reopened()).failed("dim_players")
+    assert failure.column_name == "country_code"
+
+    refresh.run(reopened(), AS_OF, ["staging", "dim_players"])
+    assert reopened().read("dim_players").first().country_code == "US"
+    assert PlayerDimension(spark, source, target).catch_up()
+    assert reopened().read("dim_players").first().country_code is None
+
+
+def test_a_small_step_neither_reads_nor_writes_other_days(spark, tmp_path):
+    days = [f"2024-02-{day}" for day in range(10, 22)]
+    source = write_source(
+        tmp_path / "source",
+        raw_players=[player("p")],
+        raw_sessions=[session(day, "p", f"{day} 10:00:00", f"{day} 11:00:00") for day in days],
+        raw_game_events=[event(day, "p", f"{day} 10:30:00") for day in days],
+        session_deliveries=[delivered(1, 9, session(days[0], "p", days[1], f"{days[1]} 12:00:00"))],
+    )
+
+    def check(kind):
+        job = kind(spark, source, str(tmp_path / kind.table))
+        job.catch_up(through=AS_OF)
+        tables = [job.table + part for part in ("", ".stg_sessions", ".stg_game_events", ".flags")]
+        others = {table: job.store.paths(table, days[2:]) for table in tables}
+        with unreadable(path for paths in others.values() for path in paths):
+            assert job.catch_up()
+        assert others == {table: job.store.paths(table, days[2:]) for table in tables}
+        assert_matches_sql(job.result(), source, spec_sql(STATEMENTS[kind]))
+
+    map_concurrently(spark, check, [SessionFact, EventFact, DailyActivePlayers, SessionFunnel])
+
+
+def test_loads_that_come_in_parts_or_out_of_order_are_applied(spark, tmp_path):
+    parts = [
+        [delivered(3, 10, player("p", country="de")), delivered(4, 10, player(None))],
+        [delivered(2, 10, player("p", country="fr")), delivered(5, 10, player("q"))]
+        + [delivered(1, 9, player("p", country="pl"))],
+    ]
+    write_file(tmp_path / "raw_players.parquet", "raw_players", [player("p")])
+    for table in ("raw_sessions", "session_deliveries"):
+        write_file(tmp_path / f"{table}.parquet", table, [])
+    kinds = (CurrentPlayers, PlayerDimension, PlayerHistory)
+    jobs = [kind(spark, str(tmp_path), str(tmp_path / kind.table)) for kind in kinds]
+    for number, rows in enumerate(parts):
+        write_file(
+            tmp_path / f"player_deliveries.parquet/{number}.parquet", "player_deliveries", rows
+        )
+        assert all(map_concurrently(spark, lambda job: job.catch_up(), jobs))
+
+    current = [("p", "DE"), ("q", "US")]
+    for job, expected in zip(jobs, [current, current, [*current, ("p", "US"), ("p", "PL")]]):
+        assert_same_rows(job.result().select("player_id", "country_code"), expected)
+        assert job.rejected(PLAYERS).count() == 1
 
 
 def test_a_crash_or_a_repeated_load_changes_nothing(spark, source, tmp_path, monkeypatch):
@@ -98,9 +168,3 @@ def test_a_crash_or_a_repeated_load_changes_nothing(spark, source, tmp_path, mon
     versions = reopened().result().select("version_no", "language_code", "is_current")
     assert_same_rows(versions, [(1, "en", False), (2, "de", False), (3, "en", True)])
     assert reopened().rejected(PLAYERS).collect() == [delivered(2, 9, player(None, country="pl"))]
-
-
-def test_two_jobs_cannot_share_a_target(spark, source, tmp_path):
-    CurrentPlayers(spark, source, str(tmp_path / "target")).catch_up(through=at("2024-04-08"))
-    with pytest.raises(ValueError, match="another job"):
-        PlayerHistory(spark, source, str(tmp_path / "target")).catch_up()

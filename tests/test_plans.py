@@ -23,14 +23,23 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("mart", MARTS, ids=lambda mart: mart.name)
-def test_marts_scan_events_once_and_need_no_broadcast(spark, small_source, setting, plan_of, mart):
+def test_marts_scan_sparingly_and_need_no_broadcast(spark, small_source, setting, plan_of, mart):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = plan_of(dry_run(spark, small_source, [mart.name])[mart.name])
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
-    assert plan.count("raw_game_events.parquet") == ("stg_game_events" in mart.inputs)
+    scans = re.findall(r"ReadSchema: struct<.*event_time.*", plan)
+    with_payloads = [scan for scan in scans if "properties" in scan]
+    assert len(with_payloads) == (mart.name == "fct_game_events")
+    assert len(scans) - len(with_payloads) == ("stg_game_events" in mart.inputs)
     assert plan.count("regexp_extract(event_time") == plan.count("raw_game_events.parquet")
     assert not re.search("Condition : .*regexp_extract", plan)
-    assert ("properties" in plan) == (mart.name == "fct_game_events")
+
+
+def test_payloads_are_never_shuffled_by_player_alone(spark, small_source, setting, plan_of):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(dry_run(spark, small_source, ["fct_game_events"])["fct_game_events"])
+    by_cell, by_id = re.findall(r"\) Exchange\nInput .*properties.*\nArguments: (.*)", plan)
+    assert "_day" in by_cell and "event_id" in by_id
 
 
 def test_repeated_event_ids_are_thinned_before_the_shuffle(spark, small_source, plan_of):

@@ -84,7 +84,7 @@ def test_the_quarantine_keeps_raw_values_and_is_replaced_by_the_next_run(spark,
     assert [row.session_id for row in store.read(SESSIONS.name).collect()] == ["twice"]
     assert store.read(quarantine_table(SESSIONS)).first().outcome == "unknown_player"
     assert_same_rows(
-        store.read(quarantine_table(PLAYERS)).select(*PLAYERS.raw.columns, "outcome"),
+        store.read(quarantine_table(PLAYERS)).select("raw.*", "outcome"),
         [
             (*players[1], "copy"),
             (*players[2], "conflicting_id"),

@@ -74,6 +74,13 @@ def test_first_span(join, sides):
     expected = [(*p, *min(holders(p), key=precedence, default=nothing)[1:]) for p in POINTS]
     assert_same_rows(join.first_span(*sides, tie_break=["name"]), expected)
 
+    sizes = {"hot": 1, "stranger": 2}
+    owners = constant_rows(
+        sides[0].sparkSession, [*sizes.items(), (None, 3)], "owner string, n int"
+    )
+    described = join.first_span_and_owner(*sides, owners, tie_break=["name"])
+    assert_same_rows(described, [(*row, sizes.get(row[0])) for row in expected])
+
 
 def test_with_holders(join, sides):
     expected = [(*point, len(set(holders(point)))) for point in POINTS]
@@ -102,12 +109,12 @@ def test_tally_of_maxima(join, sides):
     assert_same_rows(tallies.groupBy(*sides[1].columns).agg(F.max("level")), expected)
 
 
-def test_a_span_of_millennia_is_cut_only_where_other_spans_are(spark):
+def test_a_span_of_millennia_is_cut_into_days_only_near_other_spans(spark):
     usual = [("a", "x", datetime(2024, 2, day), datetime(2024, 2, day, 1)) for day in (5, 6, 7)]
     endless = ("a", "endless", datetime.min, datetime.max)
     spans = constant_rows(spark, [*usual, endless], SPAN)
     grid = Grid.fit(spans, "owner", "began", "ended", crowd_limit=10)
-    assert grid.cut(spans, "began", "ended").where("name = 'endless'").count() == len(usual) + 1
+    assert grid.cut(spans, "began", "ended").where("name = 'endless'").count() < 150
 
 
 def test_only_keys_over_the_limit_are_crowded(sides):

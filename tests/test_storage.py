@@ -7,10 +7,9 @@ import pytest
 
 from playmart.concurrency import map_concurrently
 from playmart.operators.rows import constant_rows
-from playmart.storage.keyed import KeyedTable
+from playmart.storage.partitions import PartitionedTable, by_day
 from playmart.storage.scratch import materialize, scratch_folder, temporary_scratch
 from playmart.storage.tables import TableStore
-from playmart.storage.timed import TimedLog
 from tests.compare import assert_same_rows
 from tests.made_up import at
 
@@ -45,28 +44,33 @@ def test_replaced_folders_are_listed_but_not_removed(spark, store):
     assert old.count() == 1
 
 
-@pytest.mark.parametrize("fold_after", [1, 24])
-def test_upserts_replace_all_rows_of_a_key(spark, store, fold_after):
-    def rows(*pairs):
-        return constant_rows(spark, pairs, "id string, n int")
-
-    table = KeyedTable(store, "t", ["id"], fold_after)
-    store.commit(*table.upsert(rows(("a", 1), ("a", 1), ("b", 1), ("c", 1), (None, 1))))
-    store.commit(*table.upsert(rows(("a", 2), ("d", 2)), removed=rows(("a", 0), ("b", 0))))
-    store.commit(*table.upsert(rows((None, 3), (None, 3)), removed=rows(("d", 0))))
-    store.commit(*table.upsert(rows(("b", 4))))
-    assert_same_rows(table.read(), [("a", 2), ("b", 4), ("c", 1), (None, 3), (None, 3)])
-
-
-def test_a_log_knows_what_it_has_seen(spark, store):
-    def rows(*pairs):
-        return constant_rows(spark, pairs, "id string, at timestamp_ntz")
-
-    log = TimedLog(store, "log", "at")
-    old, older, new = ("a", at("2024-03-01")), (None, at("1970-01-01")), ("a", at("2024-03-02"))
-    store.commit(log.append(rows(old, older)))
-    assert set(store.folders("log")) == {"2024-02-26", "1969-12-29"}
-    assert log.unseen(rows(old, older, new, new), ["id", "at"]).collect() == [new]
+@pytest.fixture
+def rows(spark):
+    def on_days_of_march(*triples):
+        dated = [(key, day and at(f"2024-03-0{day}"), n) for key, day, n in triples]
+        return constant_rows(spark, dated, "id string, at timestamp_ntz, n bigint")
+
+    return on_days_of_march
+
+
+def test_upserts_replace_all_rows_of_a_key_and_leave_other_days_alone(store, rows):
+    table = PartitionedTable(store, "t", ["id"], by_day("at"))
+    store.commit(table.upsert(rows(*[("a", 1, 1)] * 2, ("b", 2, 1), ("c", 3, 1), (None, None, 1))))
+    untouched = store.paths("t", ["2024-03-03"])
+    moved = rows(("a", 2, 2), *[(None, None, 2)] * 2)
+    store.commit(table.upsert(moved, removed=rows(("a", 1, 1))))
+    assert_same_rows(table.read(), moved.union(rows(("b", 2, 1), ("c", 3, 1))))
+    assert set(store.folders("t")) == {"2024-03-02", "2024-03-03", "undated"}
+    assert store.paths("t", ["2024-03-03"]) == untouched
+
+
+def test_a_table_adds_amounts_and_knows_what_it_has_seen(store, rows):
+    table = PartitionedTable(store, "t", ["id", "at"], by_day("at"))
+    store.commit(table.append(rows(("a", 1, 1), (None, 2, 1))))
+    store.commit(table.add(rows(("a", 1, 5), ("a", 1, -2))))
+    assert_same_rows(table.read(), rows(("a", 1, 4), (None, 2, 1)))
+    offered = rows(("a", 1, 0), (None, 2, 0), ("a", 2, 0), ("a", 2, 0))
+    assert_same_rows(table.unseen(offered), rows(("a", 2, 0)))
 
 
 def test_scratch_lies_in_the_shared_folder_and_only_the_temporary_part_goes(spark):

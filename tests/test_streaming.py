@@ -16,7 +16,16 @@ from playmart.streaming.replay import replay
 from playmart.streaming.streaks import DeathStreaks
 from playmart.streaming.visits import Visits
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.made_up import at, delivered, event, player, session, write_file, write_source
+from tests.made_up import (
+    at,
+    delivered,
+    event,
+    player,
+    session,
+    unreadable,
+    write_file,
+    write_source,
+)
 
 
 @pytest.fixture
@@ -66,6 +75,33 @@ def test_a_load_far_out_of_order_is_reported_rather_than_lost_in_silence(feed):
         feed(HourlyEventCounts, [delivered(1, 9, happening("10:00"))])
 
 
+def test_a_continuous_run_stops_at_a_lost_row_and_stays_stopped(feed, tmp_path):
+    job = feed(HourlyEventCounts, [delivered(2, 15, event("new", "p", "2024-04-14 10:00:00"))])
+    late = tmp_path / "inbox/event_deliveries.parquet/late.parquet"
+    write_file(late, "event_deliveries", [delivered(1, 9, happening("10:00"))])
+    with pytest.raises(LoadsOutOfOrder):
+        job.run(str(tmp_path / "inbox"), processingTime="1 second")
+    with pytest.raises(LoadsOutOfOrder):
+        feed(HourlyEventCounts, [])
+
+
+@pytest.mark.parametrize(("kind", "memory"), [(DeathStreaks, "marks"), (Visits, "seen")])
+def test_a_batch_neither_reads_nor_writes_distant_days(feed, kind, memory):
+    names = ["player_died"] * 3 + ["checkpoint_reached"]
+    history = [
+        event(f"{day}-{n}", "p", f"2024-03-{day} 10:0{n}:00", name)
+        for day in range(10, 20)
+        for n, name in enumerate(names)
+    ]
+    store, distant = feed(kind, history).store, [f"2024-03-{day}" for day in range(11, 18)]
+    with unreadable(store.paths(memory, distant) + store.paths(kind.table, distant)):
+        job = feed(
+            kind, [event("x", "p", time, "player_died") for time in ("1970-01-01", "2024-03-19")]
+        )
+    assert job.store.paths(kind.table, distant) == store.paths(kind.table, distant)
+    assert sum(row.deaths for row in job.result().collect()) == 32
+
+
 def test_copies_are_dropped_across_batches_and_unusable_rows_kept_raw(feed):
     timeless = event("e", "p", "n/a", "PLAYER_DIED")
     feed(StagedEvents, [happening("10:00"), timeless])

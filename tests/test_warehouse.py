@@ -7,10 +7,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from playmart.period import AS_OF
-from playmart.plans import refresh, validation
+from playmart.plans import queries, refresh, validation
+from playmart.plans.catalog import Catalog, NameTaken
 from playmart.plans.project import MODELS, select_models
+from playmart.plans.scratch import SCHEMA_PREFIX_SETTING
 from playmart.plans.warehouse import Warehouse
-from tests.made_up import event, player, session, write_source
+from playmart.quality.checks import Severity
+from playmart.quality.suites import CHECKS
+from tests.made_up import event, player, session, unreadable, write_source
 
 CLEAN = {
     "raw_players": [player("p"), player("q")],
@@ -36,6 +40,46 @@ def test_models_are_published_as_views_and_tables_in_their_schemas(spark, open_w
     assert spark.catalog.getTable("staging.stg_players").tableType == "VIEW"
     assert spark.catalog.getTable("marts.dim_players").tableType == "EXTERNAL"
     assert spark.sql("SELECT sum(total_playtime_minutes) FROM marts.dim_players").first()[0] == 60
+    for name in ("staging.stg_players", "marts.dim_players"):
+        assert "player" in spark.catalog.getTable(name).description
+        assert "Account" in spark.catalog.listColumns(name)[0].description
+    assert dict(spark.table("raw.raw_game_events_variant").dtypes)["properties"] == "variant"
+
+
+def test_a_reader_of_one_day_of_a_fact_opens_no_other(spark, open_warehouse):
+    days = ["2024-02-05", "2024-02-06", "2024-02-07", None]
+    warehouse = open_warehouse(
+        raw_sessions=[session(str(day), "p", day, day) for day in days],
+        raw_game_events=[event(str(day), "p", day) for day in days],
+    )
+    refresh.run(warehouse, AS_OF, ["staging", "fct_sessions", "fct_game_events"])
+    for fact, column in [("fct_sessions", "session_date"), ("fct_game_events", "event_date")]:
+        table = spark.table(f"marts.{fact}")
+        assert table.columns == [*warehouse.read(fact).columns, column]
+        with unreadable(warehouse.store.paths(fact, days[::2])):
+            assert [row[0] for row in table.where(f"{column} = '{days[1]}'").collect()] == [days[1]]
+            assert [row[0] for row in table.where(f"{column} IS NULL").collect()] == ["None"]
+
+
+def test_a_lasting_name_stays_with_its_target(spark, tmp_path, monkeypatch):
+    def publish(target):
+        warehouse = Warehouse(spark, source, str(tmp_path / target), schema_prefix="lasting_")
+        refresh.run(warehouse, AS_OF, ["stg_players"])
+
+    source = write_source(tmp_path / "source")
+    monkeypatch.setattr(Catalog, "is_lasting", True)
+    publish("first")
+    publish("first")
+    with pytest.raises(NameTaken, match="first"):
+        publish("second")
+
+
+def test_a_trial_run_reports_the_schemas_that_it_used(spark, tmp_path, request):
+    spark.conf.set(SCHEMA_PREFIX_SETTING, "asked_")
+    request.addfinalizer(lambda: spark.conf.unset(SCHEMA_PREFIX_SETTING))
+    for row in queries.warehouse_run(spark, write_source(tmp_path)).collect():
+        assert row.schema_name.startswith("asked_")
+        assert spark.catalog.tableExists(f"{row.schema_name}.{row.model}")
 
 
 def test_only_a_model_without_a_schema_gets_the_default(spark, open_warehouse, monkeypatch):
@@ -122,6 +166,20 @@ def test_a_failed_check_skips_just_the_models_downstream(open_warehouse):
     assert refresh.resume(broken) == {}
 
 
+def test_a_warning_lets_dependents_through_while_an_error_stops_them(open_warehouse, monkeypatch):
+    lenient = [
+        replace(check, severity=Severity.WARN) if check.column == "country_code" else check
+        for check in CHECKS["stg_players"]
+    ]
+    monkeypatch.setitem(CHECKS, "stg_players", lenient)
+    warehouse = open_warehouse(
+        raw_players=[player("p", country="xx")], raw_game_events=[event("e", "p", "no time")]
+    )
+    report = validation.build(warehouse, AS_OF)
+    assert report.status("stg_players") == report.status("stg_game_events") == "failed"
+    assert set(report.skipped) == {"fct_sessions", "fct_game_events", "funnel_sessions"}
+
+
 def test_stored_overlaps_are_replaced_by_the_next_check(open_warehouse):
     inner = session("t", "p", "2024-02-05 10:10:00", "2024-02-05 10:20:00")
     overlapping = open_warehouse(raw_sessions=[*CLEAN["raw_sessions"], inner])

@@ -80,7 +80,8 @@ def open_archive(path: str) -> Iterator[BinaryIO]:
     """An archive's bytes as a stream, decompressed if it begins like gzip."""
     with open_file(path) as file:
         stream = io.BufferedReader(file, 1 << 20)
-        yield gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2)[:2] == b"\x1f\x8b" else stream
+        compressed = stream.peek(2).startswith(b"\x1f\x8b")
+        yield gzip.GzipFile(fileobj=stream, mode="rb") if compressed else stream
 
 
 def split_http(content: bytes) -> tuple[bytes, bytes]:

@@ -37,13 +37,13 @@ def convert_archives(
     precedence: Column | None = None,
     compression_level: int = 4,
 ) -> DataFrame:
-    """Write a ``.warc.gz`` into ``folder`` for the ARC file at each ``path``, and list the new files.
+    """Write a ``.warc.gz`` into ``folder`` for the ARC file at each ``path``, and list them.
 
     Of captures with the same payload of ``min_revisit_bytes`` or more, the one with the least
     ``precedence`` keeps it and the others revisit that one. It may use ``url``, ``date`` and
     ``http_head``, and defaults to the date; ties go by path and offset. Empty payloads are kept.
     Null paths are ignored and repeated ones converted once; no paths give no files. The result has
-    ``path``, ``source``, ``n_records``, ``n_revisits`` and the ``skipped_bytes`` that were no record.
+    ``path``, ``source``, ``n_records``, ``n_revisits`` and ``skipped_bytes``, which were no record.
     """
     folder = new_folder(archives.sparkSession, folder)
     files = archives.select("path").dropna().distinct()
@@ -64,7 +64,9 @@ def convert_archives(
     captures = materialize(_map_files(files, index, schema))
     rank = (F.col("date") if precedence is None else precedence).alias("rank")
     first = F.min(F.struct(rank.isNull().alias("last"), rank, "path", "offset", "url", "date"))
-    originals = captures.groupBy("digest").agg(first.alias("original"), F.count("*").alias("copies"))
+    originals = captures.groupBy("digest").agg(
+        first.alias("original"), F.count("*").alias("copies")
+    )
     revisits = lookup(captures, originals.where("copies > 1"), ["digest"], "inner").where(
         "path != original.path OR offset != original.offset"
     )

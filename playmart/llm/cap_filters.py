@@ -95,7 +95,8 @@ def _list_decode(scores: np.ndarray, height: float) -> tuple[np.ndarray, np.ndar
         needed = height - best[block + 1 :].sum(axis=0)[rows] - sums
         partial, part = np.nonzero(block_scores[rows] >= needed[:, None])
         rows = rows[partial]
-        words, sums = words[partial] * scores.shape[2] + part, sums[partial] + block_scores[rows, part]
+        words = words[partial] * scores.shape[2] + part
+        sums = sums[partial] + block_scores[rows, part]
     return rows, words
 
 

@@ -42,7 +42,8 @@ _STRETCH_BITS = 10
 _MULTIPLIER = 0x9E37_79B9_7F4A_7C15
 
 # A parcel holds edges for a bucket, or else a chunk's own repeats and the list of its documents.
-_PARCELS = f"bucket long, chunk long, data binary, documents array<struct<key: {ROW_KEY}, at: long>>"
+_DOCUMENTS = f"array<struct<key: {ROW_KEY}, at: long>>"
+_PARCELS = f"bucket long, chunk long, data binary, documents {_DOCUMENTS}"
 _NAMED = np.dtype([("place", "<u4"), ("name", "<i8")])
 
 
@@ -64,7 +65,9 @@ def repeated_paths(documents: DataFrame, k: int, bucket_bytes: int, hash_bits: i
     # Sorting gives a repeated task the same chunks, in whatever order its rows arrive.
     parcels = map_batches(documents.sortWithinPartitions("key"), send_edges, _PARCELS)
     named = map_groups(parcels, "bucket", _name_repeated_edges, _PARCELS)
-    walks = map_groups(named, "chunk", _thread_walks, f"key {ROW_KEY}, at long, head long, end long")
+    walks = map_groups(
+        named, "chunk", _thread_walks, f"key {ROW_KEY}, at long, head long, end long"
+    )
     return _cut_at_junctions(materialize(walks))
 
 

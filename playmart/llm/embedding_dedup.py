@@ -99,7 +99,9 @@ def _cliques(nodes: DataFrame, cosine: float, crowd: int) -> DataFrame:
 
 def _clique_links(cliques: DataFrame) -> DataFrame:
     """Per member, its clique's first node as ``root``, and the rows of the others as ``links``."""
-    sizes = cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    sizes = cliques.groupBy("clique").agg(
+        F.min("node").alias("root"), F.sum("copies").alias("size")
+    )
     others = F.col("size") - F.col("copies")
     return lookup(cliques, sizes, ["clique"]).select("node", "root", others.alias("links"))
 

@@ -95,7 +95,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumns({"lang_pred": found["lang"], "score": found["score"]})
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.8) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.8
+) -> DataFrame:
     """The rows, unchanged, whose text is in one of the model's languages with ``min_score``."""
     rows = identify_languages(documents.select(F.struct("*").alias("row"), "text"), model)
     return computed_once(rows, "score").where(F.col("score") >= min_score).select("row.*")
@@ -145,13 +147,17 @@ def _expected_counts(words: DataFrame, log_probabilities: np.ndarray, path: str)
         counts = np.zeros(shared.value.size)
         for batch in batches:
             for part, lattice in _lattices(batch["word"], path):
-                language, uses = (batch[c][part].to_numpy()[lattice.words] for c in ("language", "uses"))
+                language, uses = (
+                    batch[c][part].to_numpy()[lattice.words] for c in ("language", "uses")
+                )
                 cells = np.ravel_multi_index((lattice.pieces, language), shape)
                 np.add.at(counts, cells, uses * lattice.edge_posteriors(shared.value.take(cells)))
         yield np.flatnonzero(counts), counts[counts > 0]
 
     spread = words.repartition(min(shuffle_tasks(words), 2 * shape[1]))
-    found = map_batches(spread, expect, "cell long, uses double").groupBy("cell").sum("uses").toArrow()
+    found = map_batches(
+        spread, expect, "cell long, uses double"
+    ).groupBy("cell").sum("uses").toArrow()
     expected = np.zeros(shape)
     expected.put(found[0].to_numpy(), found[1].to_numpy())
     return expected

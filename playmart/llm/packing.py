@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import binary_array, offsets_of, ranges, text_slices
+from playmart.llm.arrays import binary_array, ranges, text_slices
 from playmart.llm.dealing import deal
 from playmart.llm.tasks import ids_and_texts, map_batches, map_groups
 from playmart.llm.tokens import SLICE_BYTES, encoder, tokenizer_path
@@ -45,7 +45,8 @@ def cut_pieces(
                 piece = ranges(np.zeros_like(counts), counts)
                 ends = offsets[document + 1] - (counts[document] - 1 - piece) * capacity
                 bounds = np.append(0, ends)
-                doc_ids, starts = batch["doc_id"][part].take(document), bounds[:-1] - offsets[document]
+                doc_ids = batch["doc_id"][part].take(document)
+                starts = bounds[:-1] - offsets[document]
                 yield doc_ids, piece, starts, np.diff(bounds), binary_array(ids, bounds)
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
@@ -87,7 +88,9 @@ def assemble(placed: DataFrame) -> DataFrame:
         .agg(pieces.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -26,7 +26,9 @@ _CUES = (
     ('token = "', '"'),
     ("postgres://admin:", "@db.example.com"),
 )
-_NEUTRAL = (("", ""), ("", ""), ("", "."), ("(", ")"), ("id=", ""), ('"name": "', '",'), ("see ", ","))
+_NEUTRAL = (
+    ("", ""), ("", ""), ("", "."), ("(", ")"), ("id=", ""), ('"name": "', '",'), ("see ", ",")
+)
 _WORDS = "user file request value index build cache server required wrong reset missing".split()
 
 

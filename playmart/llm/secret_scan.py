@@ -65,7 +65,9 @@ def self_labelled(documents: DataFrame, sample_size: int = 1000) -> DataFrame:
         for batch in batches:
             for text in batch["text"].to_pylist():
                 examples = [_planted(text, Random(f"{use} {text}")) for use in range(uses)]
-                yield [text for text, _ in examples], pa.array([s for _, s in examples], _ARROW_SPANS)
+                yield [text for text, _ in examples], pa.array(
+                    [s for _, s in examples], _ARROW_SPANS
+                )
 
     sample = thinned.orderBy(text_draw()).limit(sample_size)
     return map_batches(sample, plant, f"text string, spans {_SPANS}")
@@ -74,8 +76,8 @@ def self_labelled(documents: DataFrame, sample_size: int = 1000) -> DataFrame:
 def fit_tagger(examples: DataFrame, max_windows: int = 10_000) -> ChainModel:
     """Learn from ``text`` and its secret ``spans``; without examples the tagger tags nothing.
 
-    The model is fitted on a repeatable sample of at most ``max_windows`` windows of 16 tokens, which
-    lie around secrets, around other unusual tokens, and anywhere.
+    The model is fitted on a repeatable sample of at most ``max_windows`` windows of 16 tokens,
+    which lie around secrets, around other unusual tokens, and anywhere.
     """
 
     def windows(batches):
@@ -92,8 +94,8 @@ def fit_tagger(examples: DataFrame, max_windows: int = 10_000) -> ChainModel:
 def find_secrets(documents: DataFrame, tagger: ChainModel) -> DataFrame:
     """Add or replace ``spans``: kind, start and exclusive end in code points, by start.
 
-    All pattern matches are listed, and as ``tagged`` whatever else the tagger marks. A null or empty
-    text has none. Texts are scanned whole, and every row on its own.
+    All pattern matches are listed, and as ``tagged`` whatever else the tagger marks. A null or
+    empty text has none. Texts are scanned whole, and every row on its own.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
 
@@ -179,7 +181,9 @@ def _training_windows(text: str, spans: list[dict]) -> tuple[list, list]:
     _, shape, alike = np.unique(tokens.features[0], return_inverse=True, return_counts=True)
     rarest = np.argsort(alike[shape] + count * tags + random.random(count))
     kinds = [random.permutation(np.flatnonzero(tags == BEGIN)), rarest]
-    centres = np.concatenate([*(k[:_WINDOWS_PER_KIND] for k in kinds), random.integers(count, size=1)])
+    centres = np.concatenate(
+        [*(k[:_WINDOWS_PER_KIND] for k in kinds), random.integers(count, size=1)]
+    )
     windows = (centres[:, None] + np.arange(_WINDOW_TOKENS) - _WINDOW_TOKENS // 2) % count
     features = np.stack([feature[windows] for feature in tokens.features], axis=2)
     return list(features.reshape(len(windows), -1)), list(tags[windows])

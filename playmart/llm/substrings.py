@@ -75,7 +75,9 @@ def _originals(rows: DataFrame, window: int) -> DataFrame:
                 ordered, firsts = batch[part].sort_by("key"), {}
                 texts, walks = utf8(ordered["text"]), ordered["walks"].to_pylist()
                 for row, words in enumerate(map(bytes.split, texts)):
-                    for start, end in (path for cuts in sorted(walks[row]) for path in pairwise(cuts)):
+                    for start, end in (
+                        path for cuts in sorted(walks[row]) for path in pairwise(cuts)
+                    ):
                         wording = sha256(b" ".join(words[start : end + window - 1])).digest()
                         firsts.setdefault(wording, (row, [start, end]))
                 found_in, spans = map(list, zip(*firsts.values()))
@@ -86,7 +88,9 @@ def _originals(rows: DataFrame, window: int) -> DataFrame:
     return firsts.groupBy("first.key").agg(F.collect_list("first.span").alias("firsts"))
 
 
-def _cut(text: bytes, walks: list | None, firsts: list | None, window: int) -> tuple[int, int, bytes]:
+def _cut(
+    text: bytes, walks: list | None, firsts: list | None, window: int
+) -> tuple[int, int, bytes]:
     count = len(text.split())
     if not walks:
         return count, 0, text

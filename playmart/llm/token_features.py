@@ -47,7 +47,9 @@ class Tokens:
     def code_points(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Where in their text the tokens ``first`` start and the tokens ``last`` end."""
         continuations = np.flatnonzero(self.data & 0xC0 == 0x80)
-        places = np.stack([self.text_offsets[self.rows[first]], self.starts[first], self.ends[last]])
+        places = np.stack(
+            [self.text_offsets[self.rows[first]], self.starts[first], self.ends[last]]
+        )
         places -= np.searchsorted(continuations, places)
         return places[1:] - places[0]
 

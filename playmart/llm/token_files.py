@@ -103,7 +103,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class TokenFile:
-    """Random access to one file. Document ``i`` has the ids ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Random access to one file. Document ``i`` has ids ``offsets[i]`` to ``offsets[i + 1]``."""
 
     def __init__(self, stream: pa.NativeFile) -> None:
         self._stream = stream
@@ -113,7 +113,9 @@ class TokenFile:
             raise ValueError("this is no token file, or it is cut off")
         self._shard_ids, shards, documents, _ = _FOOTER.unpack(footer)
         layout = [("<i8", shards + 1), ("<i8", documents), ("<i8", documents + 1), ("?", documents)]
-        self._shard_starts, doc_ids, self.offsets, is_null = self._arrays(end - _size(layout), layout)
+        self._shard_starts, doc_ids, self.offsets, is_null = self._arrays(
+            end - _size(layout), layout
+        )
         self.doc_ids = pa.array(doc_ids, mask=is_null)
 
     def read(self, start: int, stop: int) -> np.ndarray:

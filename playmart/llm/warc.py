@@ -78,7 +78,9 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def _record(fields: Mapping[str, str], block: bytes) -> bytes:
     sizes = {"WARC-Block-Digest": _digest(block), "Content-Length": len(block)}
-    return b"".join([b"WARC/1.1\r\n", _field_lines({**fields, **sizes}), b"\r\n", block, b"\r\n\r\n"])
+    return b"".join(
+        [b"WARC/1.1\r\n", _field_lines({**fields, **sizes}), b"\r\n", block, b"\r\n\r\n"]
+    )
 
 
 def _field_lines(fields: Mapping) -> bytes:

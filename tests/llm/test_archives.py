@@ -58,7 +58,10 @@ def test_both_versions_round_trip_with_repeats_as_revisits(spark, tmp_path):
     assert len({row.record_id for row in records}) == len(records) == 11
     captures = [row for row in records if row.record_type != "warcinfo"]
     assert_same_rows(
-        [(r.url, r.record_type, r.date, r.payload, r.original and r.original.url) for r in captures],
+        [
+            (row.url, row.record_type, row.date, row.payload, row.original and row.original.url)
+            for row in captures
+        ],
         [
             ("http://a/late", "revisit", "2001-02-03T04:05:06Z", b"", "http://b/early"),
             ("http://a/with%20space", "response", "1999-01-02T03:04:00Z", b"", None),
@@ -87,7 +90,9 @@ def test_other_files_are_refused(content):
 
 
 def test_a_changed_record_is_noticed():
-    (capture,) = ArcReader(io.BytesIO(opening(1) + entry(1, "http://a/", "20010203", HEAD + b"abc")))
+    (capture,) = ArcReader(
+        io.BytesIO(opening(1) + entry(1, "http://a/", "20010203", HEAD + b"abc"))
+    )
     record = warc.capture_record("old.arc", capture)
     with pytest.raises(ValueError, match="damaged"):
         list(warc.read_records(io.BytesIO(record.replace(b"\nabc", b"\nabd"))))

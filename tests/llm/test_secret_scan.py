@@ -76,7 +76,9 @@ def test_the_tagger_finds_new_secrets_in_unseen_texts(tagger, unseen_texts):
     def recall(found):
         return np.mean([span in [s[1:] for s in spans] for span, spans in zip(wanted, found)])
 
-    assert recall(all_spans(pa.array(texts), tagger)) > 0.95 > 0.4 > recall(map(pattern_spans, texts))
+    assert recall(all_spans(pa.array(texts), tagger)) > 0.95 > 0.4 > recall(
+        map(pattern_spans, texts)
+    )
 
 
 def test_clean_texts_and_lookalikes_are_left_alone(tagger, unseen_texts):
@@ -89,7 +91,9 @@ def test_clean_texts_and_lookalikes_are_left_alone(tagger, unseen_texts):
 def test_odd_rows_are_kept_and_only_secrets_are_masked(spark, tagger):
     secret = (30, "字 token=" + "0f" * 12 + "Z and ghp_" + "aB3xY7" * 6 + " end")
     given = documents(spark, [*odd_rows(), secret])
-    found = {row.doc_id: row.spans for row in find_secrets(given, tagger).collect() if row.spans != []}
+    found = {
+        row.doc_id: row.spans for row in find_secrets(given, tagger).collect() if row.spans != []
+    }
     assert found == {30: [("assign", 8, 33), ("hex", 8, 32), ("tagged", 38, 78)]}
     masked = redact_secrets(given, tagger, "#")
     assert masked.columns == given.columns
@@ -99,7 +103,9 @@ def test_odd_rows_are_kept_and_only_secrets_are_masked(spark, tagger):
 def test_without_documents_only_the_patterns_are_left(spark):
     tagger = fit_tagger(self_labelled(documents(spark, [])))
     assert find_secrets(documents(spark, []), tagger).collect() == []
-    assert all_spans(pa.array([None, "", "secret:abcdef x"]), tagger) == [[], [], [("assign", 7, 13)]]
+    assert all_spans(pa.array([None, "", "secret:abcdef x"]), tagger) == [
+        [], [], [("assign", 7, 13)]
+    ]
     assert all_spans(pa.array([""]), tagger) == [[]]
 
 

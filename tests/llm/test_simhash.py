@@ -47,7 +47,9 @@ def test_groups_equal_brute_force(spark, rows, distance, block_rows):
     prints, groups = plain_groups(rows, distance)
     ids = [doc_id for doc_id, _ in rows]
     expected = list(zip(ids, prints.view(np.int64).tolist(), (least(ids, g) for g in groups)))
-    assert_same_rows(near_duplicate_groups(documents(spark, rows), 3, distance, block_rows), expected)
+    assert_same_rows(
+        near_duplicate_groups(documents(spark, rows), 3, distance, block_rows), expected
+    )
 
 
 def test_one_whole_row_of_each_group_stays(spark, rows):

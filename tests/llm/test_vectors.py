@@ -25,7 +25,9 @@ def clustered(seed, loose, clusters):
 
 
 def exact_neighbours(rows, query_id, vector, k=10):
-    distances = np.linalg.norm(np.array([v for _, v in rows], float) - np.array(vector, float), axis=1)
+    distances = np.linalg.norm(
+        np.array([v for _, v in rows], float) - np.array(vector, float), axis=1
+    )
     return sorted((d, i) for d, (i, _) in zip(distances.tolist(), rows) if i != query_id)[:k]
 
 
@@ -94,7 +96,9 @@ def test_recall_holds_beside_large_groups_of_copies(spark):
 
 
 def test_few_candidates_are_all_returned_with_ties_to_the_smaller_id(spark):
-    rows = [(5, [1.0, 0.0]), (3, [1.0]), (3, [1.0]), (4, [1.0, 0.0]), (None, [1.0]), (6, [1.0, 2.0])]
+    rows = [
+        (5, [1.0, 0.0]), (3, [1.0]), (3, [1.0]), (4, [1.0, 0.0]), (None, [1.0]), (6, [1.0, 2.0])
+    ]
     given = embeddings(spark, rows)
     expected = [(5, 1, 3, 0.0), (5, 2, 4, 0.0), (5, 3, 6, 2.0)]
     assert_same_rows(search(build_index(given, shard_rows=2), given.where("vec_id = 5")), expected)

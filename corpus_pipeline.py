@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and update ``n_chars``. Rows without secrets, nulls too, stay as they are."""
+    """Mask every secret and update ``n_chars``. Other rows, null texts too, stay as they are."""
     tagger = secret_scan.fit_tagger(secret_scan.self_labelled(docs))
     rows = secret_scan.redact_secrets(docs.select(F.struct("*").alias("row"), "text"), tagger)
     length = F.when(F.col("text") != F.col("row.text"), F.length("text"))

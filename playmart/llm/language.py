@@ -6,7 +6,9 @@ learned. Texts are lower-cased and split at white space, and each word is read w
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
+from uuid import UUID, uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,15 @@ from playmart.llm.arrays import flat_bytes, text_slices
 from playmart.llm.lattice import Lattice, vocabulary
 from playmart.llm.tasks import map_batches, map_texts, shuffle_tasks, text_draw
 from playmart.llm.tokens import public_file
+from playmart.llm.word_cache import WordCache
 from playmart.operators.rows import computed_once, top_rows
 from playmart.storage.scratch import materialize
 
 UNDETERMINED = "und"
 
 _UNSEEN_MASS = 1e-3
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 1 << 20
+_CACHE_BYTES = 96 << 20
 _LATTICE_BYTES = 1 << 16
 
 
@@ -36,15 +40,14 @@ class LanguageModel:
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    identity: UUID = field(default_factory=uuid4, init=False)
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """A row per text and a column per language. Each distinct word is scored once."""
+        """A row per text and a column per language."""
         rows, words = _words(texts)
-        scores = [np.empty((0, len(self.languages)))]
-        for _, lattice in _lattices(words.dictionary, self.vocabulary_path):
-            scores.append(lattice.log_likelihoods(self.log_probabilities.take(lattice.pieces, 0)))
-        by_language, word = np.concatenate(scores).T.copy(), words.indices.to_numpy()
-        return np.stack([np.bincount(rows, s.take(word), len(texts)) for s in by_language], axis=1)
+        cache = _scores_seen(self.identity, len(self.languages))
+        scores = cache.look_up(*flat_bytes(words), self._word_scores)
+        return np.stack([np.bincount(rows, column, len(texts)) for column in scores.T], axis=1)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The most probable language of each text, and its posterior probability."""
@@ -57,6 +60,13 @@ class LanguageModel:
             scores[rows] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
 
+    def _word_scores(self, words: pa.Array) -> np.ndarray:
+        scores = [
+            lattice.log_likelihoods(self.log_probabilities.take(lattice.pieces, 0))
+            for _, lattice in _lattices(words, self.vocabulary_path)
+        ]
+        return np.concatenate(scores)
+
 
 def fit_languages(
     labelled: DataFrame,
@@ -103,12 +113,18 @@ def keep_identified(
     return computed_once(rows, "score").where(F.col("score") >= min_score).select("row.*")
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+@lru_cache(maxsize=1)
+def _scores_seen(model: UUID, languages: int) -> WordCache:
+    """A worker remembers words for one model at a time."""
+    return WordCache(languages, np.float64, _CACHE_BYTES)
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The number of each word's text, and the words."""
     split = pc.ascii_split_whitespace(pc.utf8_lower(texts))
     rows, words = pc.list_parent_indices(split), pc.list_flatten(split)
     filled = pc.not_equal(pc.binary_length(words), 0)
-    return rows.filter(filled).to_numpy(), words.filter(filled).dictionary_encode()
+    return rows.filter(filled).to_numpy(), words.filter(filled)
 
 
 def _lattices(words: pa.Array, path: str) -> Iterator[tuple[slice, Lattice]]:

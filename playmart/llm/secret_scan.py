@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ PATTERNS = {
     "hex": (re.compile("[0-9a-f]{24,}"), 0, 24),
 }
 
+# Arrow rules out most texts with this, at a fraction of the cost of Python's patterns.
+_ANY_PATTERN = "(?i)" + "|".join(pattern.pattern for pattern, _, _ in PATTERNS.values())
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _SLICE_BYTES = 1 << 19
@@ -120,7 +123,8 @@ def redact_secrets(documents: DataFrame, tagger: ChainModel, mask: str = "<REDAC
 
 def all_spans(texts: pa.Array, tagger: ChainModel) -> list[list[Span]]:
     """For each text the pattern matches, and the tagged spans that reach beyond them."""
-    spans = [pattern_spans(text or "") for text in texts.to_pylist()]
+    suspects = zip(texts, pc.match_substring_regex(texts, _ANY_PATTERN).to_pylist())
+    spans = [pattern_spans(text.as_py()) if suspect else [] for text, suspect in suspects]
     tokens = tokenize(texts)
     tags = tagger.decode(tokens.features, tokens.rows)
     marked = np.flatnonzero(tags)

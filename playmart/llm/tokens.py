@@ -2,7 +2,7 @@
 
 import os
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +10,17 @@ from pyspark.sql import Column, DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from playmart.llm.arrays import binary_array, flat_bytes, offsets_of, ranges, utf8
+from playmart.llm.arrays import flat_bytes, offsets_of, ranges
 from playmart.llm.tasks import map_texts
+from playmart.llm.word_cache import WordCache
 
 END_ID = 0
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 4096
+_CACHE_BYTES = 128 << 20
+_REMEMBERED_IDS = 1 << 24
+_WORDS_PER_CALL = 256
 
 
 def public_file(name: str) -> str:
@@ -42,17 +44,21 @@ def token_count(documents: DataFrame, tokenizer: str | None = None) -> Column:
 
 
 class Encoder:
-    """Gives the tokenizer's ids, but asks it about each distinct word only once.
+    """Gives the tokenizer's ids, but asks it only about words that it has not seen lately.
 
     Byte-level BPE never merges across the borders of its split pattern, so a text may be cut at any
-    of them. The words remembered are bounded; when there are too many, all are forgotten.
+    of them. The ids remembered are bounded; when there are too many, all are forgotten.
     """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         if not _splits_into_words(self._tokenizer):
             raise ValueError(f"{path} is no plain byte-level BPE tokenizer")
+        names = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.array(list(map(len, names)))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,43 +67,33 @@ class Encoder:
         cuts = _sure_borders(data)
         cuts[offsets] = True
         borders = np.flatnonzero(cuts)
-        words = binary_array(data, borders).dictionary_encode()
-        entries = self._entries(utf8(words.dictionary))[words.indices.to_numpy()]
-
         words_before = np.searchsorted(borders, offsets)
-        entries = np.insert(entries, words_before[1:], 0)
-        starts = self._offsets[entries]
-        lengths = self._offsets[entries + 1] - starts
+        if len(self._ids) > _REMEMBERED_IDS * ID_TYPE.itemsize:
+            self._forget()
+        entries = self._cache.look_up(data, borders, self._learn)[:, 0]
+        entries = np.insert(entries, words_before[1:], 1)
+        starts, lengths = entries >> 32, entries & 0xFFFF_FFFF
         ends = offsets_of(lengths)[words_before + np.arange(len(offsets))]
-        return self._ids[ranges(starts, lengths)], ends
+        return np.frombuffer(self._ids, ID_TYPE).take(ranges(starts, lengths)), ends
 
     def _forget(self) -> None:
-        """Entry 0 is no word but the end of a document."""
-        self._entry_of = {b"": 0}
-        self._ids = np.array([END_ID], ID_TYPE)
-        self._offsets = np.array([0, 1])
+        """The first id remembered is that of a document's end."""
+        self._cache = WordCache(1, np.int64, _CACHE_BYTES)
+        self._ids = bytearray(np.array([END_ID], ID_TYPE))
 
-    def _entries(self, words: list[bytes]) -> np.ndarray:
-        if len(self._entry_of) > _REMEMBERED_WORDS:
-            self._forget()
-        entries = np.fromiter(map(self._entry_of.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._entry_of) + np.arange(len(unknown))
-        if new_words := [words[place] for place in unknown.tolist()]:
-            ids = self._tokenize(new_words)
-            ends = self._offsets[-1] + np.cumsum(list(map(len, ids)))
-            self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(ids), ID_TYPE))
-            self._offsets = np.append(self._offsets, ends)
-            self._entry_of.update(zip(new_words, entries[unknown].tolist()))
-        return entries
-
-    def _tokenize(self, words: list[bytes]) -> list[list[int]]:
-        ids = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            texts = [w.decode(errors="replace") for w in words[first : first + _WORDS_PER_CALL]]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids += [encoding.ids for encoding in encodings]
-        return ids
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """For each word, where its ids now start and, in the low half, how many they are.
+
+        Many words go into one call; the tokens' lengths tell where each of them ends.
+        """
+        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        calls = [texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL)]
+        encoded = self._tokenizer.encode_batch_fast(calls, True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encoded), ID_TYPE)
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1])
+        starts = len(self._ids) // ID_TYPE.itemsize + bounds[:-1]
+        self._ids += ids.tobytes()
+        return (starts << 32 | np.diff(bounds))[:, None]
 
 
 @lru_cache(maxsize=1)
@@ -136,6 +132,7 @@ def _splits_into_words(tokenizer: Tokenizer) -> bool:
         and not any(
             token.lstrip
             or token.rstrip
+            or not token.content.isascii()
             or _sure_borders(np.frombuffer(token.content.encode(), np.uint8)).any()
             for token in tokenizer.get_added_tokens_decoder().values()
         )

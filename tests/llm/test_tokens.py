@@ -28,7 +28,8 @@ def test_encoding_by_words_equals_encoding_whole_texts(texts):
 
 
 def test_forgetting_words_changes_nothing(monkeypatch, small_source):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(tokens, "_REMEMBERED_IDS", 5000)
+    monkeypatch.setattr(tokens, "_CACHE_BYTES", 2048)
     encoder = tokens.Encoder(tokens.tokenizer_path(None))
     for (text,) in stored_rows(small_source, "documents", "text")[:60]:
         assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(text)
@@ -57,23 +58,33 @@ def test_repeats_become_nested_rules(phrase):
 
 
 def test_files_hold_every_row_in_id_order(spark, tmp_path, small_source):
-    rows = odd_rows() + [(i + 10, t) for i, t in stored_rows(small_source, "documents", "doc_id", "text")]
+    rows = odd_rows() + [
+        (i + 10, t) for i, t in stored_rows(small_source, "documents", "doc_id", "text")
+    ]
     folder = str(tmp_path / "token files")
     write_token_files(documents(spark, rows), folder, shard_ids=50_000, file_ids=100_000)
     stored = read_token_files(spark, folder).orderBy("start").collect()
 
     found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored]
     assert_same_rows(found, [(doc_id, plain_ids(text)) for doc_id, text in rows])
-    assert [row.doc_id for row in stored] == sorted(i for i, _ in rows if i is not None) + [None] * 2
-    assert [row.start for row in stored] == np.cumsum([0] + [len(i) for _, i in found])[:-1].tolist()
+    assert [row.doc_id for row in stored] == sorted(
+        i for i, _ in rows if i is not None
+    ) + [None] * 2
+    assert [row.start for row in stored] == np.cumsum(
+        [0] + [len(i) for _, i in found]
+    )[:-1].tolist()
     assert [row.n_tokens for row in stored] == [len(ids) for _, ids in found]
 
     everything = np.concatenate([ids for _, ids in found])
-    assert sum(file.stat().st_size for file in Path(folder).glob("*.repair")) < 1.7 * len(everything)
+    assert sum(
+        file.stat().st_size for file in Path(folder).glob("*.repair")
+    ) < 1.7 * len(everything)
     for entry in spark.read.parquet(f"{folder}/manifest").collect():
         with open_file(f"{folder}/{entry.file}") as stream:
             file = TokenFile(stream)
-            for start, stop in np.sort(np.random.default_rng(0).integers(entry.n_ids, size=(20, 2))):
+            for start, stop in np.sort(
+                np.random.default_rng(0).integers(entry.n_ids, size=(20, 2))
+            ):
                 assert (file.read(start, stop) == everything[entry.start :][start:stop]).all()
             with pytest.raises(IndexError):
                 file.read(0, entry.n_ids + 1)

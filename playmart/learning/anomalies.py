@@ -50,6 +50,11 @@ def session_anomalies(sessions: DataFrame, events: DataFrame) -> DataFrame:
     return with_rank(materialize(scored), ["session_date"], "anomaly_score", "rank_in_day")
 
 
+def _logarithmic(value: Column) -> Column:
+    """Spark's own ``asinh`` loses its precision far below zero."""
+    return F.signum(value) * F.asinh(F.abs(value))
+
+
 def _by_size(trait: str) -> Column:
     z = F.col(f"z_{trait}")
     return F.struct(F.abs(z).alias("size"), F.lit(trait).alias("trait"), z.alias("z"))
@@ -61,7 +66,7 @@ def _profiles(sessions: DataFrame, events: DataFrame) -> DataFrame:
     for field, event_name in PAYLOAD_TRAITS.items():
         value = F.when(named(event_name), F.col(field).cast("double"))
         # A logarithmic scale tames long tails, and whole thousandths add up alike in any order.
-        scaled = (F.asinh(value) * 1000).try_cast("bigint")
+        scaled = (_logarithmic(value) * 1000).try_cast("bigint")
         amounts |= {f"{field}_sum": scaled, f"{field}_count": scaled.isNotNull().cast("int")}
     carriers = sorted(set(PAYLOAD_TRAITS.values()))
     points = distinct_events(placed_events(events), list(PAYLOAD_TRAITS), of=carriers)
@@ -80,7 +85,7 @@ def _z_scores(profiles: DataFrame) -> dict[str, Column]:
     pace = F.when(minutes >= 0, F.log1p(events) - F.log1p(minutes))
     traits = {
         "no_length": (minutes.isNull().cast("double"), once),
-        "length": (F.asinh(minutes), minutes.isNotNull().cast("int")),
+        "length": (_logarithmic(minutes), minutes.isNotNull().cast("int")),
         "event_rate": (pace, pace.isNotNull().cast("int")),
         **{f"{name}_share": (ratio(name, events), events) for name in EVENT_NAMES},
         **{f: (ratio(f"{f}_sum", f"{f}_count"), F.col(f"{f}_count")) for f in PAYLOAD_TRAITS},

@@ -94,10 +94,9 @@ def test_a_batch_neither_reads_nor_writes_distant_days(feed, kind, memory):
         for n, name in enumerate(names)
     ]
     store, distant = feed(kind, history).store, [f"2024-03-{day}" for day in range(11, 18)]
+    late = ["1970-01-01", "2024-03-19 09:00:00"]
     with unreadable(store.paths(memory, distant) + store.paths(kind.table, distant)):
-        job = feed(
-            kind, [event("x", "p", time, "player_died") for time in ("1970-01-01", "2024-03-19")]
-        )
+        job = feed(kind, [event("x", "p", time, "player_died") for time in late])
     assert job.store.paths(kind.table, distant) == store.paths(kind.table, distant)
     assert sum(row.deaths for row in job.result().collect()) == 32
 

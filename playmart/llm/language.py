@@ -163,17 +163,15 @@ def _expected_counts(words: DataFrame, log_probabilities: np.ndarray, path: str)
         counts = np.zeros(shared.value.size)
         for batch in batches:
             for part, lattice in _lattices(batch["word"], path):
-                language, uses = (
-                    batch[c][part].to_numpy()[lattice.words] for c in ("language", "uses")
-                )
+                language = batch["language"][part].to_numpy()[lattice.words]
+                uses = batch["uses"][part].to_numpy()[lattice.words]
                 cells = np.ravel_multi_index((lattice.pieces, language), shape)
                 np.add.at(counts, cells, uses * lattice.edge_posteriors(shared.value.take(cells)))
         yield np.flatnonzero(counts), counts[counts > 0]
 
     spread = words.repartition(min(shuffle_tasks(words), 2 * shape[1]))
-    found = map_batches(
-        spread, expect, "cell long, uses double"
-    ).groupBy("cell").sum("uses").toArrow()
+    partial_counts = map_batches(spread, expect, "cell long, uses double")
+    found = partial_counts.groupBy("cell").sum("uses").toArrow()
     expected = np.zeros(shape)
     expected.put(found[0].to_numpy(), found[1].to_numpy())
     return expected

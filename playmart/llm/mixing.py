@@ -72,9 +72,8 @@ def mix(
     )
     blocks = materialize(rows.groupBy("block").agg(F.sum("row.n_tokens").alias("tokens")))
     blocks = blocks.withColumn("source", F.col("block.source"))
-    readings = _readings(
-        lookup(blocks, _budgets(blocks, target), ["source"], nulls_match=True), seed
-    )
+    budgeted = lookup(blocks, _budgets(blocks, target), ["source"], nulls_match=True)
+    readings = _readings(budgeted, seed)
 
     so_far = Window.partitionBy("block").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     tokens = F.col("row.n_tokens")

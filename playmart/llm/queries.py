@@ -86,9 +86,8 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 def source_mixture(spark: SparkSession, source: str) -> DataFrame:
     """Every reading of a document in a mix of the corpus's own size with flatter source shares."""
     documents = _table(spark, source, "documents")
-    return mixing.mix(
-        documents.select("doc_id", "source", token_count(documents).alias("n_tokens"))
-    )
+    tokens = token_count(documents).alias("n_tokens")
+    return mixing.mix(documents.select("doc_id", "source", tokens))
 
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:

@@ -67,10 +67,9 @@ def self_labelled(documents: DataFrame, sample_size: int = 1000) -> DataFrame:
     def plant(batches):
         for batch in batches:
             for text in batch["text"].to_pylist():
-                examples = [_planted(text, Random(f"{use} {text}")) for use in range(uses)]
-                yield [text for text, _ in examples], pa.array(
-                    [s for _, s in examples], _ARROW_SPANS
-                )
+                randoms = (Random(f"{use} {text}") for use in range(uses))
+                planted, spans = zip(*(_planted(text, random) for random in randoms))
+                yield list(planted), pa.array(spans, _ARROW_SPANS)
 
     sample = thinned.orderBy(text_draw()).limit(sample_size)
     return map_batches(sample, plant, f"text string, spans {_SPANS}")

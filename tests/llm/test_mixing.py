@@ -15,9 +15,8 @@ from tests.llm.corpus import documents, odd_rows, plain_ids, with_clashes
 SIZES = np.array([1e6, 1e5, 1e3])
 SOURCES = np.array([1.0, 2.0, 1.0])
 ROWS = [
-    (
-        i, "big" if i % 10 < 8 else "middle" if i % 50 != 49 else None, 5 + i % 37
-    ) for i in range(3000)
+    (i, "big" if i % 10 < 8 else "middle" if i % 50 != 49 else None, 5 + i % 37)
+    for i in range(3000)
 ]
 
 
@@ -62,14 +61,11 @@ def test_sources_are_read_gaplessly_up_to_their_budgets(spark):
 
 
 def test_a_mix_depends_on_the_seed_but_not_on_partitioning(spark):
-    rows = counted(spark, ROWS)
-    one, same, other = (
-        mix(
-            rows.repartition(parts), seed=seed, block_rows=200
-        ).select("doc_id", "position").collect()
-        for parts, seed in [(2, 1), (5, 1), (2, 2)]
-    )
-    assert sorted(one) == sorted(same) != sorted(other)
+    def positions(partitions, seed):
+        mixed = mix(counted(spark, ROWS).repartition(partitions), seed=seed, block_rows=200)
+        return sorted(mixed.select("doc_id", "position").collect())
+
+    assert positions(2, seed=1) == positions(5, seed=1) != positions(2, seed=2)
 
 
 def test_one_source_of_odd_rows_comes_back_once(spark):

@@ -76,9 +76,8 @@ def test_the_tagger_finds_new_secrets_in_unseen_texts(tagger, unseen_texts):
     def recall(found):
         return np.mean([span in [s[1:] for s in spans] for span, spans in zip(wanted, found)])
 
-    assert recall(all_spans(pa.array(texts), tagger)) > 0.95 > 0.4 > recall(
-        map(pattern_spans, texts)
-    )
+    assert recall(all_spans(pa.array(texts), tagger)) > 0.95
+    assert recall(map(pattern_spans, texts)) < 0.4
 
 
 def test_clean_texts_and_lookalikes_are_left_alone(tagger, unseen_texts):
@@ -103,9 +102,8 @@ def test_odd_rows_are_kept_and_only_secrets_are_masked(spark, tagger):
 def test_without_documents_only_the_patterns_are_left(spark):
     tagger = fit_tagger(self_labelled(documents(spark, [])))
     assert find_secrets(documents(spark, []), tagger).collect() == []
-    assert all_spans(pa.array([None, "", "secret:abcdef x"]), tagger) == [
-        [], [], [("assign", 7, 13)]
-    ]
+    found = all_spans(pa.array([None, "", "secret:abcdef x"]), tagger)
+    assert found == [[], [], [("assign", 7, 13)]]
     assert all_spans(pa.array([""]), tagger) == [[]]
 
 

@@ -76,9 +76,8 @@ def test_files_hold_every_row_in_id_order(spark, tmp_path, small_source):
     assert [row.n_tokens for row in stored] == [len(ids) for _, ids in found]
 
     everything = np.concatenate([ids for _, ids in found])
-    assert sum(
-        file.stat().st_size for file in Path(folder).glob("*.repair")
-    ) < 1.7 * len(everything)
+    size = sum(file.stat().st_size for file in Path(folder).glob("*.repair"))
+    assert size < 1.7 * len(everything)
     for entry in spark.read.parquet(f"{folder}/manifest").collect():
         with open_file(f"{folder}/{entry.file}") as stream:
             file = TokenFile(stream)

@@ -62,9 +62,8 @@ class IncrementalJob(ABC):
         with temporary_scratch(self.spark):
             if self._ledger is None:
                 self.store.declare({self._rejects(s): s.raw.delivery_schema for s in self.follows})
-                self._commit(
-                    self._build(*(s.read(self.spark, self.source) for s in self.follows)), {}
-                )
+                staged = (staging.read(self.spark, self.source) for staging in self.follows)
+                self._commit(self._build(*staged), ledger={})
             deliveries = self._read_deliveries()
             pending = self._pending(deliveries, through or datetime.max)
             if pending:
@@ -113,9 +112,8 @@ class IncrementalJob(ABC):
         new, set_aside = {}, []
         for staging, table in deliveries.items():
             loads = {load.load: load.rejects for load in pending if load.relation == staging.name}
-            rows, unnamed = table.where(
-                _load(staging).isin(list(loads))
-            ), F.isnull(staging.raw.id_column)
+            rows = table.where(_load(staging).isin(list(loads)))
+            unnamed = F.isnull(staging.raw.id_column)
             if loads:
                 new[staging] = staging.stage(rows.where(~unnamed), keep=DELIVERY_COLUMNS)
             if any(loads.values()):

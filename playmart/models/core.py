@@ -81,7 +81,7 @@ def session_fact(players: DataFrame, sessions: DataFrame, tallies: DataFrame) ->
         lookup(lookup(sessions, variants, ["player_id"]), counts, ["session_id"])
         .fillna({"copies": 1, **dict.fromkeys(["total_events", *_COUNTED_EVENTS], 0)})
         .withColumn("events_per_minute", pace)
-        .transform(repeat_rows, "copies")
+        .transform(repeat_rows, "copies", spread=False)
     )
 
 

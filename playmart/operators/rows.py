@@ -50,21 +50,19 @@ def fan_out(variants: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, spread: bool = True) -> DataFrame:
     """Replace the count column ``times`` by that many copies of the row.
 
-    Copies are made in blocks, which are spread over the cluster, so a count may be billions.
+    Copies are made in blocks, so a count may be billions. With ``spread`` a shuffle deals the
+    blocks over the cluster, which rows that are many and evenly dealt already can do without.
     """
     count, tasks = F.col(times), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     offsets = F.sequence(F.lit(0), count - 1, F.lit(_REPEAT_BLOCK))
     block = F.sequence(F.lit(1), F.least(count - F.col("_offset"), F.lit(_REPEAT_BLOCK)))
-    return (
-        rows.where(count > 0)
-        .withColumn("_offset", F.explode(offsets))
-        .repartition(tasks, *rows.columns, "_offset")
-        .withColumn("_copy", F.explode(block))
-        .drop(times, "_offset", "_copy")
-    )
+    blocks = rows.where(count > 0).withColumn("_offset", F.explode(offsets))
+    if spread:
+        blocks = blocks.repartition(tasks, *rows.columns, "_offset")
+    return blocks.withColumn("_copy", F.explode(block)).drop(times, "_offset", "_copy")
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -7,7 +7,7 @@ learned. Texts are lower-cased and split at white space, and each word is read w
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import partial
 from uuid import UUID, uuid4
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.arrays import flat_bytes, text_slices
 from playmart.llm.lattice import Lattice, vocabulary
-from playmart.llm.tasks import map_batches, map_texts, shuffle_tasks, text_draw
+from playmart.llm.tasks import map_batches, map_texts, resident, shuffle_tasks, text_draw
 from playmart.llm.tokens import public_file
 from playmart.llm.word_cache import WordCache
 from playmart.operators.rows import computed_once, top_rows
@@ -45,8 +45,8 @@ class LanguageModel:
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per language."""
         rows, words = _words(texts)
-        cache = _scores_seen(self.identity, len(self.languages))
-        scores = cache.look_up(*flat_bytes(words), self._word_scores)
+        new_cache = partial(WordCache, len(self.languages), np.float64, _CACHE_BYTES)
+        scores = resident(self.identity, new_cache).look_up(*flat_bytes(words), self._word_scores)
         return np.stack([np.bincount(rows, column, len(texts)) for column in scores.T], axis=1)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -113,12 +113,6 @@ def keep_identified(
     return computed_once(rows, "score").where(F.col("score") >= min_score).select("row.*")
 
 
-@lru_cache(maxsize=1)
-def _scores_seen(model: UUID, languages: int) -> WordCache:
-    """A worker remembers words for one model at a time."""
-    return WordCache(languages, np.float64, _CACHE_BYTES)
-
-
 def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The number of each word's text, and the words."""
     split = pc.ascii_split_whitespace(pc.utf8_lower(texts))

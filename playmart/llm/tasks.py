@@ -2,9 +2,10 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from pathlib import Path
 from threading import Lock
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +18,14 @@ from playmart.storage.files import Folder
 from playmart.storage.scratch import application_folder
 
 Columns = Sequence
+Helper = TypeVar("Helper")
 
 ROW_KEY = "struct<unnamed: boolean, doc_id: long, content: long>"
 
 _LIBRARY = Path(__file__).parents[1]
 _SHIPPED_TO: set[str] = set()
 _SHIPPING = Lock()
+_RESIDENT = {}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -41,6 +44,14 @@ def ship_library(spark: SparkSession) -> None:
         _SHIPPED_TO.add(context.applicationId)
 
 
+def resident(key: Hashable, make: Callable[[], Helper]) -> Helper:
+    """A large helper that a Python worker keeps between tasks, until another one is asked for."""
+    if key not in _RESIDENT:
+        _RESIDENT.clear()
+        _RESIDENT[key] = make()
+    return _RESIDENT[key]
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], ddl: str
 ) -> DataFrame:
@@ -51,6 +62,7 @@ def map_batches(
     def run(batches):
         for columns in work(batches):
             yield from as_table(columns, schema).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, ddl)
 
@@ -75,7 +87,9 @@ def map_texts(
     ship_library(documents.sparkSession)
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[part]) for part in text_slices(texts, slice_bytes)])
+        results = [work(texts[part]) for part in text_slices(texts, slice_bytes)]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(run, ddl)(F.col("text").cast("string"))
 

@@ -1,7 +1,6 @@
 """Token ids of documents, from a byte-level BPE file of the ``tokenizers`` library."""
 
 import os
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -11,7 +10,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from playmart.llm.arrays import flat_bytes, offsets_of, ranges
-from playmart.llm.tasks import map_texts
+from playmart.llm.tasks import map_texts, resident
 from playmart.llm.word_cache import WordCache
 
 END_ID = 0
@@ -96,10 +95,9 @@ class Encoder:
         return (starts << 32 | np.diff(bounds))[:, None]
 
 
-@lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
     """The encoder that the tasks of one Python worker share."""
-    return Encoder(path)
+    return resident(path, lambda: Encoder(path))
 
 
 def _sure_borders(data: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from playmart.llm.lattice import Lattice, vocabulary
 from playmart.llm.tasks import map_batches, map_texts, resident, shuffle_tasks, text_draw
 from playmart.llm.tokens import public_file
 from playmart.llm.word_cache import WordCache
-from playmart.operators.rows import computed_once, top_rows
+from playmart.operators.rows import computed_once
 from playmart.storage.scratch import materialize
 
 UNDETERMINED = "und"
@@ -128,11 +128,20 @@ def _lattices(words: pa.Array, path: str) -> Iterator[tuple[slice, Lattice]]:
 
 
 def _sample(labelled: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
-    """Thinning first keeps all but about twice the sample out of the shuffle."""
+    """The distinct texts with each language's ``size`` least draws.
+
+    The cutoff is found among about twice that many draws, so no texts are gathered by language.
+    """
     language = F.array_position(F.lit(list(counts)), F.col("lang")).cast("int") - 1
-    rate = F.lit([2 * size / count for count in counts.values()])[F.col("language")]
-    thinned = labelled.select("text", language.alias("language")).where(text_draw() < rate)
-    return top_rows(thinned.distinct(), ["language"], [text_draw()], size).drop("place")
+    numbered = labelled.select("text", language.alias("language"))
+
+    def drawn_up_to(limits: list[float]) -> DataFrame:
+        return numbered.where(text_draw() <= F.lit(limits)[F.col("language")])
+
+    least_draws = F.slice(F.sort_array(F.collect_set(text_draw())), 1, size)
+    thinned = drawn_up_to([2 * size / count for count in counts.values()])
+    cutoffs = dict(thinned.groupBy("language").agg(F.array_max(least_draws)).collect())
+    return drawn_up_to([cutoffs.get(number, 0.0) for number in range(len(counts))]).distinct()
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group: that with the least id, nulls last."""
     groups = _groups(_fingerprints(documents, shingle_words), max_distance, block_rows)
     keepers = groups.where(F.col("label") == F.col("component")).select(F.col("label").alias("key"))
-    rows = documents.select(F.struct("*").alias("row"), row_key().alias("key"))
+    # With the very type of the stored keys, the window and the join share one shuffle.
+    rows = documents.select(F.struct("*").alias("row"), row_key().cast(ROW_KEY).alias("key"))
     return first_row(rows, ["key"], [F.col("key")]).join(keepers, "key", "semi").select("row.*")
 
 

@@ -53,7 +53,7 @@ class Target:
 
 
 def mix(
-    documents: DataFrame, target: Target = Target(), seed: int = 0, block_rows: int = 4096
+    documents: DataFrame, target: Target = Target(), seed: int = 0, block_rows: int = 512
 ) -> DataFrame:
     """Repeat and omit rows so that each ``source`` gets its weight's share of ``n_tokens``.
 

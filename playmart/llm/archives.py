@@ -72,7 +72,9 @@ def convert_archives(
     )
     orders = union_all([revisits.select("path", "offset", "original"), files])
     report = "path string, source string, n_records long, n_revisits long, skipped_bytes long"
-    return materialize(map_groups(orders, "path", convert, report))
+    # A key of its own keeps Spark from reusing, and coalescing, the tiny shuffle of the paths.
+    orders = orders.withColumn("file", F.struct("path"))
+    return materialize(map_groups(orders, "file", convert, report))
 
 
 def read_warc(files: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.llm.arrays import text_slices, utf8
 from playmart.llm.bitmap import broadcast_bitmap, contains
 from playmart.llm.de_bruijn import repeated_paths
-from playmart.llm.tasks import ROW_KEY, ids_and_texts, map_batches, row_key
+from playmart.llm.tasks import ROW_KEY, ids_and_texts, map_batches, releasing_shuffles, row_key
 from playmart.operators.joins import lookup, union_all
 from playmart.storage.scratch import materialize
 
@@ -38,10 +38,11 @@ def remove_repeats(
     if window < 2:
         raise ValueError("a window has at least two words")
     rows = ids_and_texts(documents).select(row_key().alias("key"), "text")
-    paths = materialize(repeated_paths(rows, window, bucket_bytes, hash_bits))
-    suspects, others = _sieve(rows, paths)
-    originals = _originals(lookup(suspects, paths, ["key"], "inner"), window)
-    judged = lookup(suspects, materialize(paths.join(originals, "key", "left")), ["key"])
+    with releasing_shuffles(documents.sparkSession):
+        paths = materialize(repeated_paths(rows, window, bucket_bytes, hash_bits))
+        suspects, others = _sieve(rows, paths)
+        originals = _originals(lookup(suspects, paths, ["key"], "inner"), window)
+        judged = lookup(suspects, materialize(paths.join(originals, "key", "left")), ["key"])
 
     def cut(batches):
         for batch in batches:

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Hashable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 from typing import TypeVar
@@ -22,6 +23,7 @@ Helper = TypeVar("Helper")
 
 ROW_KEY = "struct<unnamed: boolean, doc_id: long, content: long>"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LIBRARY = Path(__file__).parents[1]
 _SHIPPED_TO: set[str] = set()
 _SHIPPING = Lock()
@@ -94,6 +96,20 @@ def map_texts(
     return F.arrow_udf(run, ddl)(F.col("text").cast("string"))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files as it ends, not at a later garbage collection.
+
+    The setting holds for the whole session while the block runs.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -43,10 +43,11 @@ def near_duplicate_vectors(
     count, dimension = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
     filters = CapFilters.designed_for(count, dimension or 0, cosine, miss_rate, seed)
 
-    filtered = materialize(_with_filters(nodes, filters))
-    cliques = materialize(_cliques(filtered, cosine, crowd=block_rows // 8))
-    filtered = lookup(filtered, cliques.select("node", "clique"), ["node"])
-    found = materialize(_verified_links(filtered, cosine, block_rows).union(_clique_links(cliques)))
+    members = materialize(_telling_buckets(materialize(_passed_filters(nodes, filters))))
+    crowds = members.where(F.col("count") > block_rows // 8)
+    cliques = materialize(_cliques(nodes, crowds, cosine))
+    verified = _verified_links(nodes, members, cliques, cosine, block_rows)
+    found = materialize(verified.union(_clique_links(cliques)))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = with_components(lookup(nodes, counts, ["node"]), found.where("node != root"))
 
@@ -59,27 +60,41 @@ def near_duplicate_vectors(
     )
 
 
-def _with_filters(nodes: DataFrame, filters: CapFilters) -> DataFrame:
+def _passed_filters(nodes: DataFrame, filters: CapFilters) -> DataFrame:
     def decode(batches):
         for batch in batches:
             units = unit_rows(padded(batch["vector"], filters.dimension))
-            yield *batch.columns, list_array(*filters.passed(units))
+            yield batch["node"], list_array(*filters.passed(units))
 
-    nodes = nodes.select("node", "copies", "vector").repartition(shuffle_tasks(nodes), "node")
-    return map_batches(nodes, decode, f"{nodes.schema.toDDL()}, filters array<long>")
+    nodes = nodes.select("node", "vector").repartition(shuffle_tasks(nodes), "node")
+    return map_batches(nodes, decode, "node long, filters array<long>")
 
 
-def _cliques(nodes: DataFrame, cosine: float, crowd: int) -> DataFrame:
+def _telling_buckets(passed: DataFrame) -> DataFrame:
+    """The members and ``count`` of each filter that several nodes pass.
+
+    Near copies meet in dozens of filters. Of those with the very same members, one is enough.
+    """
+    members = passed.select("node", F.explode("filters").alias("bucket"))
+    company = F.struct(F.min("node"), F.bit_xor(F.xxhash64("node"))).alias("company")
+    buckets = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("count"), company)
+        .where("count > 1")
+        .groupBy("count", "company")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    return lookup(members, buckets.drop("company"), ["bucket"], "inner")
+
+
+def _cliques(nodes: DataFrame, crowds: DataFrame, cosine: float) -> DataFrame:
     """Groups of near copies that are certain to be linked throughout, however large they are.
 
     Vectors gather at the most crowded of their filters. Those within half the linking angle of
     their gathering's mean are within the whole angle of one another.
     """
-    members = nodes.select("node", F.explode("filters").alias("bucket"))
-    crowded = members.groupBy("bucket").count().where(F.col("count") > crowd)
     gathering = F.max(F.struct("count", "bucket"))["bucket"].alias("clique")
-    homes = lookup(members, crowded, ["bucket"], "inner").groupBy("node").agg(gathering)
-    gathered = materialize(nodes.drop("filters").join(homes, "node"))
+    gathered = materialize(nodes.join(crowds.groupBy("node").agg(gathering), "node"))
     parts = gathered.select("clique", F.posexplode("vector").alias("axis", "part"))
     means = parts.groupBy("clique", "axis").agg(F.avg("part").alias("part"))
     centre = F.sort_array(F.collect_list(F.struct("axis", "part")))["part"].alias("centre")
@@ -106,9 +121,13 @@ def _clique_links(cliques: DataFrame) -> DataFrame:
     return lookup(cliques, sizes, ["clique"]).select("node", "root", others.alias("links"))
 
 
-def _verified_links(nodes: DataFrame, cosine: float, block_rows: int) -> DataFrame:
+def _verified_links(
+    nodes: DataFrame, members: DataFrame, cliques: DataFrame, cosine: float, block_rows: int
+) -> DataFrame:
     """Per tile and node, the rows outside its clique that it ``links`` to, and a ``root``."""
-    members = materialize(nodes.select("node", "clique", F.explode("filters").alias("bucket")))
+    members = materialize(lookup(members.drop("count"), cliques.drop("copies"), ["node"]))
+    filter_lists = members.groupBy("node", "clique").agg(F.collect_list("bucket").alias("filters"))
+    nodes = nodes.drop("label").join(filter_lists, "node")
     largest = (
         members.where(F.col("clique").isNotNull())
         .groupBy("bucket", "clique")
@@ -125,10 +144,11 @@ def _verified_links(nodes: DataFrame, cosine: float, block_rows: int) -> DataFra
         clique = table["clique"].fill_null(-1).to_numpy()
         for left, right in tiles:
             linked = (units[left] @ units[right].T >= cosine) & in_order(left, right)
+            if linked.any():
+                linked &= (clique[left, None] != clique[right]) | (clique[right] < 0)
+                linked &= ~_met_before(*filters, left, right, bucket[left.start])
             if not linked.any():
                 continue
-            linked &= (clique[left, None] != clique[right]) | (clique[right] < 0)
-            linked &= ~_met_before(*filters, left, right, bucket[left.start])
             one, other = np.nonzero(linked)
             one, other = one + left.start, other + right.start
             ends, end = np.unique(np.append(node[one], node[other]), return_inverse=True)

@@ -42,10 +42,13 @@ _WINDOW_TOKENS = 16
 _WINDOWS_PER_KIND = 4
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """Each pattern's leftmost matches that are long enough, by start and then by kind."""
+def pattern_spans(text: str, whole_matches: bool = False) -> list[Span]:
+    """Each pattern's leftmost matches that are long enough, by start and then by kind.
+
+    The span of an assignment is its value, or with ``whole_matches`` all from its keyword on.
+    """
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, shortest) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[group]) >= shortest
@@ -93,16 +96,19 @@ def fit_tagger(examples: DataFrame, max_windows: int = 10_000) -> ChainModel:
     return ChainModel.fitted(features, flat_lists(sample["y"])[0].reshape(-1, _WINDOW_TOKENS))
 
 
-def find_secrets(documents: DataFrame, tagger: ChainModel) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, tagger: ChainModel, whole_matches: bool = False
+) -> DataFrame:
     """Add or replace ``spans``: kind, start and exclusive end in code points, by start.
 
     All pattern matches are listed, and as ``tagged`` whatever else the tagger marks. A null or
-    empty text has none. Texts are scanned whole, and every row on its own.
+    empty text has none. Texts are scanned whole, and every row on its own. ``whole_matches`` is
+    as in :func:`pattern_spans`.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array(all_spans(texts, shared.value), _ARROW_SPANS)
+        return pa.array(all_spans(texts, shared.value, whole_matches), _ARROW_SPANS)
 
     return documents.withColumn("spans", map_texts(documents, scan, _SPANS, _SLICE_BYTES))
 
@@ -120,10 +126,12 @@ def redact_secrets(documents: DataFrame, tagger: ChainModel, mask: str = "<REDAC
     return documents.withColumn("text", F.coalesce(changed, "text"))
 
 
-def all_spans(texts: pa.Array, tagger: ChainModel) -> list[list[Span]]:
+def all_spans(texts: pa.Array, tagger: ChainModel, whole_matches: bool = False) -> list[list[Span]]:
     """For each text the pattern matches, and the tagged spans that reach beyond them."""
     suspects = zip(texts, pc.match_substring_regex(texts, _ANY_PATTERN).to_pylist())
-    spans = [pattern_spans(text.as_py()) if suspect else [] for text, suspect in suspects]
+    spans = [
+        pattern_spans(text.as_py(), whole_matches) if suspect else [] for text, suspect in suspects
+    ]
     tokens = tokenize(texts)
     tags = tagger.decode(tokens.features, tokens.rows)
     marked = np.flatnonzero(tags)

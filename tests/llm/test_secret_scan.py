@@ -112,7 +112,17 @@ def test_the_findings_of_a_corpus(spark, small_source):
     found = queries.secret_findings(spark, small_source).collect()
     assert len(found) == len(texts) and any(row.spans for row in found)
     for row in found:
-        spans = [":".join(map(str, span)) for span in pattern_spans(texts[row.doc_id])]
+        matches = pattern_spans(texts[row.doc_id], whole_matches=True)
+        spans = [":".join(map(str, span)) for span in matches]
         assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert set(spans) <= set(row.spans.split(",")) and bool(spans) == bool(row.spans)
+
+
+def test_a_reported_assignment_begins_at_its_keyword(spark, tmp_path):
+    # The credentials are made up for this test.
+    text = "😀 Api_Key = '" + "0f" * 12 + "' token=short AKIA" + "7" * 16
+    documents(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_findings(spark, str(tmp_path)).drop("spans")
+    digest = sha256(b"assign:2:37,hex:13:37,access:51:71").hexdigest()
+    assert_same_rows(found, [(1, 1, 1, 1, digest), (2, 0, 0, 0, sha256().hexdigest())])

@@ -11,6 +11,7 @@ from playmart.operators.joins import union_all
 from playmart.operators.rows import fan_out
 from playmart.storage.scratch import scratch_folder
 from playmart.storage.tables import Draft, TableStore
+from playmart.storage.writing import write_subfolders
 
 OTHER_EVENTS = "other_events"
 
@@ -34,7 +35,7 @@ def write_typed_tables(events: DataFrame, store: TableStore) -> None:
         "table", F.when(named(*EVENT_FIELDS), F.col("event_name")).otherwise(OTHER_EVENTS)
     )
     folder = scratch_folder(spark, "routed-events")
-    routed.write.partitionBy("table").parquet(folder)
+    write_subfolders(routed, folder, "table")
     routed = spark.read.schema(routed.schema).parquet(folder)
 
     def write(table: str) -> Draft:

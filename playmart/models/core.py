@@ -11,7 +11,9 @@ from playmart.functions.ratios import rounded_ratio
 from playmart.models.attribution import EVENT_IN_SESSION, SESSION_SPAN
 from playmart.operators.joins import lookup
 from playmart.operators.rows import first_row, nulls_last, repeat_rows
+from playmart.operators.sieve import Sieve
 from playmart.operators.span_join import SpanJoin
+from playmart.storage.scratch import materialize
 
 PLAYER_ATTRIBUTES = ("country_code", "language_code", "difficulty_selected")
 
@@ -93,15 +95,23 @@ def event_fact(
     Where an id has several rows, sessions or player rows to choose from, the earliest session start
     wins, then the least session id, then the least other values, so input order never matters. No
     step multiplies rows: sessions and players are narrowed to one candidate before they are joined.
+
+    Only rows whose id may repeat meet by id. All others are shuffled once, into ranges of days.
     """
     body = ("event_name", "platform", "game_version", "properties")
     described = players.select("player_id", *PLAYER_ATTRIBUTES)
     owners = first_row(described, ["player_id"], nulls_last(*PLAYER_ATTRIBUTES))
-    chosen = first_row(
-        join.first_span_and_owner(events, sessions.select(*SESSION_SPAN), owners, ["session_id"]),
+    spans = sessions.select(*SESSION_SPAN)
+    join = join.fitted_to(spans)
+    contested = Sieve.of_repeats(events, ["event_id"]).passes("event_id")
+    rivals = join.first_span(events.where(contested), spans, ["session_id"])
+    winners = first_row(
+        materialize(lookup(rivals, owners, ["player_id"])),
         ["event_id"],
         nulls_last("session_start_at", "session_id", "event_at", "player_id", *body),
     )
+    unrivalled = join.first_span_and_owner(events.where(~contested), spans, owners, ["session_id"])
+    chosen = unrivalled.unionByName(winners)
     offset = tick("event_at", SECOND) - tick("session_start_at", SECOND)
     return chosen.select(
         "event_id",

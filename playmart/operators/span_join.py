@@ -14,7 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import just_after
+from playmart.functions.clock import date_of, just_after
+from playmart.operators.day_ranges import DayRanges
 from playmart.operators.grid import Grid
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.rows import computed_once, fan_out, nulls_last
@@ -62,27 +63,40 @@ class SpanJoin:
     ) -> DataFrame:
         """Like :meth:`first_span`, adding the columns of ``owners``, which has one row per key.
 
-        Both are gathered per cell first, at the price of a second look at the points' keys and
-        times. Wide points then pass through one join instead of two.
+        Both are sorted in among the points and carried forward, at the price of further looks at
+        the points' keys and times. Wide points are then shuffled once, into ranges of dates, from
+        which they can be stored by day as they are.
         """
         grid = self._grid(spans)
         cell = [self.key, *grid.columns]
+        group = ["_date", *cell]
         placed = grid.place(computed_once(points, self.at), self.at)
-        claims = self._claims(grid, spans, tie_break)
-        claims = claims.select(*cell, F.struct(*claims.drop(*cell).columns).alias("_claim"))
-        owned = lookup(placed.select(*cell).distinct(), owners, [self.key], "inner")
-        owned = owned.select(*cell, F.struct(*owners.drop(self.key).columns).alias("_owner"))
-        cells = union_all([claims, owned]).groupBy(*cell)
-        cells = cells.agg(*(F.collect_list(name).alias(name) for name in ("_claim", "_owner")))
-
-        def holds(claim: Column) -> Column:
-            return F.col(self.at).between(claim["_from"], claim[self.end])
+        placed = placed.withColumn("_date", date_of(self.at))
+        layout = DayRanges.fit(placed, "_date", cell)
 
+        claim = F.struct(*spans.drop(self.key).columns).alias("_claim")
+        owner = F.struct(*owners.drop(self.key).columns).alias("_owner")
+        visited = placed.select(*group).distinct()
+        claims = self._claims(grid, spans, tie_break)
+        claims = claims.select(*cell, F.col("_from").alias(self.at), claim)
+        owned = lookup(visited, owners.select(self.key, owner), [self.key])
+        marks = owned.join(claims, cell, "left").withColumn("_point", F.lit(False))
+        placed = placed.withColumn("_point", F.lit(True))
+        dealt = layout.deal(union_all([layout.in_one_share(placed), layout.in_every_share(marks)]))
+
+        in_time = Window.partitionBy(*layout.columns).orderBy(self.at, "_point")
+        so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        throughout = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        latest = {
+            "_claim": F.last("_claim", ignorenulls=True).over(so_far),
+            "_owner": F.last("_owner", ignorenulls=True).over(throughout),
+        }
+        holder = F.when(F.col(self.at) <= F.col("_claim")[self.end], F.col("_claim"))
         return (
-            lookup(placed, cells, cell)
-            .select(*points.columns, "_owner", F.inline_outer(F.filter("_claim", holds)))
-            .select("*", F.inline_outer("_owner"))
-            .drop("_from", "_owner")
+            dealt.withColumns(latest)
+            .where("_point")
+            .withColumn("_claim", holder)
+            .select(*points.columns, "_claim.*", "_owner.*")
         )
 
     def with_holders(self, points: DataFrame, spans: DataFrame) -> DataFrame:

@@ -98,6 +98,7 @@ class Mart:
 
     A fact is partitioned by the date of its ``time``, which the catalog shows as ``day_column``. A
     report is small enough to lie in one folder; it is read newest first, and ``then_by`` others.
+    A fact that is ``arranged`` comes out of its computation grouped by day.
     """
 
     name: str
@@ -107,6 +108,7 @@ class Mart:
     time: str
     then_by: Sequence[str] = ()
     day_column: str | None = None
+    arranged: bool = False
     uses_tallies: bool = False
     schema: str | None = "marts"
     materialized: ClassVar[str] = "table"
@@ -142,6 +144,7 @@ MARTS = (
         lambda staged: core.event_fact(staged.players, staged.sessions, staged.events, staged.join),
         time="event_at",
         day_column="event_date",
+        arranged=True,
     ),
     Mart(
         "fct_sessions",

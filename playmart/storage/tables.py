@@ -18,11 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.storage.files import Folder
+from playmart.storage.writing import write_folder, write_subfolders
 
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 
 
+def arrange(rows: DataFrame, partition: Column) -> DataFrame:
+    """Shuffle rows so that each partition gets files of a good size, and a large one is split."""
+    return rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).drop(_PARTITION)
+
+
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written but invisible until they are committed.
@@ -102,12 +108,15 @@ class TableStore:
         rows: DataFrame,
         partition: Column | None = None,
         only: Collection[str] | None = None,
+        arranged: bool = False,
     ) -> Draft:
         """Write rows that are to become the whole table, or ``only`` some of its partitions.
 
-        ``partition`` gives each row a label that is fit for a folder name, and never null.
+        ``partition`` gives each row a label that is fit for a folder name, and never null. Rows
+        that are ``arranged``, with few labels in each task, are written without another shuffle.
         """
-        return Draft(table, rows.schema, self._write(table, rows, partition), only)
+        placed = rows if arranged or partition is None else arrange(rows, partition)
+        return Draft(table, rows.schema, self._write(table, placed, partition), only)
 
     def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> Draft:
         """Write rows that are to be added."""
@@ -184,12 +193,10 @@ class TableStore:
     def _write(self, table: str, rows: DataFrame, partition: Column | None) -> dict[str, str]:
         folder = f"tables/{table}/{uuid4().hex}"
         if partition is None:
-            rows.write.parquet(self.folder.path(folder))
+            write_folder(rows, self.folder.path(folder))
             return {_WHOLE_TABLE: folder}
-        # Rebalancing gives each partition files of a good size, and splits a large one.
-        labelled = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        return self._write_labelled(folder, labelled)
+        return self._write_labelled(folder, rows.withColumn(_PARTITION, partition))
 
     def _write_labelled(self, folder: str, rows: DataFrame) -> dict[str, str]:
-        rows.write.partitionBy(_PARTITION).parquet(self.folder.path(folder))
+        write_subfolders(rows, self.folder.path(folder), _PARTITION)
         return {name.partition("=")[2]: f"{folder}/{name}" for name in self.folder.names(folder)}

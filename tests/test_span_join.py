@@ -82,6 +82,17 @@ def test_first_span(join, sides):
     assert_same_rows(described, [(*row, sizes.get(row[0])) for row in expected])
 
 
+def test_a_day_too_large_for_a_task_is_shared_out(join, sides, monkeypatch):
+    monkeypatch.setattr("playmart.operators.day_ranges.MOST_ROWS", 20)
+    points, spans = sides
+    spark, held = points.sparkSession, next(point for point in POINTS if holders(point))
+    points = constant_rows(spark, [(*held[:3], n, *held[4:]) for n in range(100)], POINT)
+    owners = constant_rows(spark, [(held[0], 1)], "owner string, n int")
+    described = join.first_span_and_owner(points, spans, owners, ["name"])
+    assert_same_rows(described, join.first_span(points, spans, ["name"]).withColumn("n", F.lit(1)))
+    assert described.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_with_holders(join, sides):
     expected = [(*point, len(set(holders(point)))) for point in POINTS]
     assert_same_rows(join.with_holders(*sides), expected)

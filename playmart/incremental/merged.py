@@ -8,14 +8,16 @@ A step reads that index and the days that it concerns, and rewrites only days th
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import run_concurrently
+from playmart.functions.clock import date_of
 from playmart.incremental.deliveries import last_delivered
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS, Staging
-from playmart.operators.joins import having_keys, lookup
+from playmart.operators.joins import having_keys, lookup, union_all
 from playmart.operators.rows import computed_once
+from playmart.operators.sieve import Sieve
 from playmart.sources.schemas import DELIVERY_COLUMNS
 from playmart.storage.partitions import LASTING, PartitionedTable, by_day, by_start_day, labels_in
 from playmart.storage.scratch import materialize
@@ -59,26 +61,44 @@ class MergedTable:
 
     def days_of(self, wanted: DataFrame, key: str) -> set[str]:
         """The days on which the ids or the players in ``wanted`` have, or had, rows."""
-        return labels_in(having_keys(self.store.read(self._index), wanted, [key]), F.col("day"))
+        return self._days_of(wanted, key, Sieve.of(wanted, [key]))
 
-    def having(self, wanted: DataFrame, key: str) -> DataFrame:
-        """The rows of the ids or the players in ``wanted``; null is a key like any other."""
-        return self._having(wanted, key).drop(*DELIVERY_COLUMNS)
+    def having(
+        self, wanted: DataFrame, key: str, table: PartitionedTable | None = None
+    ) -> DataFrame:
+        """The rows of the ids or the players in ``wanted``; null is a key like any other.
 
-    def during(self, spans: DataFrame, start: str, end: str) -> DataFrame:
-        """The rows of the days that any of the spans touches."""
+        They are taken from ``table`` if given, which must keep them on the same days.
+        """
+        return self._having(wanted, key, table or self._rows).drop(*DELIVERY_COLUMNS)
+
+    def during(
+        self, spans: DataFrame, start: str, end: str, *others: PartitionedTable
+    ) -> DataFrame:
+        """The rows, here and in ``others``, of the days that their player's spans may touch."""
         proper = spans.where(F.col(start) <= F.col(end))
         periods = proper.groupBy(by_day(start)).agg(F.max(by_day(end))).collect()
-        days = self.store.folders(self.name)
-        return self.read({day for day in days if any(a <= day <= b for a, b in periods)})
-
-    def begin(self, staged: DataFrame) -> list[Draft]:
-        """Write the copy of a staged raw table."""
+        tables = (self._rows, *others)
+        days = {day for table in tables for day in self.store.folders(table.name)}
+        touched = {day for day in days if any(a <= day <= b for a, b in periods)}
+        rows = union_all(table.read(touched) for table in tables).select(self.read(()).columns)
+
+        # A span that lasts beyond the next day is listed without a date, which stands for all.
+        any_day = F.lit(None).cast("date")
+        dates = F.when(F.datediff(end, start) <= 1, F.array(date_of(start), date_of(end)))
+        visits = proper.select("player_id", F.explode_outer(dates).alias("day"))
+        sieve, day = Sieve.of(visits, visits.columns), date_of(self._times[0])
+        return rows.where(sieve.passes("player_id", day) | sieve.passes("player_id", any_day))
+
+    def begin(self, staged: DataFrame, only: Column | None = None) -> list[Draft]:
+        """Write the copy of a staged raw table, or of ``only`` some rows. The index lists all."""
         undelivered = "bigint(NULL) AS delivery_id", "cast(NULL AS timestamp_ntz) AS loaded_at"
-        rows = self._rows.replace(computed_once(staged, *self._times).selectExpr("*", *undelivered))
+        copied = staged if only is None else staged.where(only)
+        rows = self._rows.replace(computed_once(copied, *self._times).selectExpr("*", *undelivered))
         if not self._times:
             return [rows]
-        return [rows, self.store.replace(self._index, self._entries(self.store.preview(rows)))]
+        listed = self.store.preview(rows) if only is None else staged
+        return [rows, self.store.replace(self._index, self._entries(listed))]
 
     def merge(self, deliveries: DataFrame | None) -> Change:
         """Write what some deliveries change. Those older than an id's stored row change nothing."""
@@ -86,7 +106,7 @@ class MergedTable:
             return Change(self, self, self.read(()), self.read(()), drafts=())
         key = self.staging.raw.id_column
         offered = materialize(last_delivered(deliveries, [key]))
-        stored = materialize(self._having(offered, key))
+        stored = materialize(self._having(offered, key, self._rows))
         order = F.struct("loaded_at", "delivery_id")
         known = stored.dropna(subset="delivery_id").select(key, order.alias("known"))
         incoming = lookup(offered, known, [key], "anti", where=order <= F.col("known"))
@@ -118,6 +138,13 @@ class MergedTable:
         day = by_day(self._times[0]).alias("day")
         return rows.select(self.staging.raw.id_column, "player_id", day)
 
-    def _having(self, wanted: DataFrame, key: str) -> DataFrame:
-        labels = {*self.days_of(wanted, key), LASTING} if self._times else None
-        return having_keys(self._rows.read(labels), wanted, [key])
+    def _days_of(self, wanted: DataFrame, key: str, sieve: Sieve) -> set[str]:
+        entries = self.store.read(self._index).where(sieve.passes(key))
+        return labels_in(having_keys(entries, wanted, [key]), F.col("day"))
+
+    def _having(self, wanted: DataFrame, key: str, table: PartitionedTable) -> DataFrame:
+        if not self._times:
+            return having_keys(table.read(), wanted, [key])
+        sieve = Sieve.of(wanted, [key])
+        rows = table.read({*self._days_of(wanted, key, sieve), LASTING})
+        return having_keys(rows.where(sieve.passes(key)), wanted, [key])

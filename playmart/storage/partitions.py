@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from playmart.functions import ColumnOrName
 from playmart.functions.clock import date_of
-from playmart.operators.joins import having_keys, union_all, without_keys
+from playmart.operators.joins import union_all, without_keys
 from playmart.operators.rows import first_row
+from playmart.operators.sieve import Sieve
 from playmart.storage.scratch import materialize
-from playmart.storage.tables import Draft, TableStore
+from playmart.storage.tables import Draft, TableStore, arrange
 
 UNDATED = "undated"
 LASTING = "lasting"
@@ -55,9 +56,9 @@ class PartitionedTable:
         """The rows of the table, or of some partitions."""
         return self.store.read(self.name, labels)
 
-    def replace(self, rows: DataFrame) -> Draft:
-        """Write rows that are to become the whole table."""
-        return self.store.replace(self.name, rows, self.partition)
+    def replace(self, rows: DataFrame, arranged: bool = False) -> Draft:
+        """Write rows, which may be ``arranged`` by partition, to become the whole table."""
+        return self.store.replace(self.name, rows, self.partition, arranged=arranged)
 
     def append(self, rows: DataFrame) -> Draft:
         """Write rows that are to be added."""
@@ -66,15 +67,21 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> Draft:
         """Write the partitions of ``rows`` and ``removed`` anew, with ``rows`` for all their keys.
 
-        A key that moves to another partition must be in ``removed`` with its former values.
+        A key that moves to another partition must be in ``removed`` with its former values. Rows
+        that are sure to stay are copied from file to file, without a shuffle.
         """
         if self._is_empty:
             return self.replace(rows)
         rows = materialize(rows)
         stale = rows if removed is None else union_all([rows, removed])
         labels = self._labels(stale)
-        kept = without_keys(self.read(labels), stale, self.keys)
-        return self.store.replace(self.name, kept.unionByName(rows), self.partition, labels)
+        stored = self.read(labels)
+        if self.partition is None:
+            return self.replace(without_keys(stored, stale, self.keys).unionByName(rows))
+        doubtful = Sieve.of(stale, self.keys).passes(*self.keys)
+        moved = without_keys(stored.where(doubtful), stale, self.keys).unionByName(rows)
+        revised = stored.where(~doubtful).unionByName(arrange(moved, self.partition))
+        return self.store.replace(self.name, revised, self.partition, labels, arranged=True)
 
     def add(self, amounts: DataFrame) -> Draft:
         """Write the partitions of ``amounts`` anew, with these added to the rows of their keys."""
@@ -85,14 +92,15 @@ class PartitionedTable:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One of the ``rows`` for each key that its partition does not hold yet."""
-        candidates = [rows.withColumn("_stored", F.lit(False))]
-        if not self._is_empty:
-            stored = self.read(self._labels(rows)).select(*self.keys)
-            candidates.append(
-                having_keys(stored, rows, self.keys).withColumn("_stored", F.lit(True))
-            )
+        stored = rows.limit(0) if self._is_empty else self.read(self._labels(rows))
+        stored = stored.select(*self.keys)
+        doubtful = Sieve.of_repeats(union_all([rows, stored]), self.keys).passes(*self.keys)
+        candidates = [
+            rows.where(doubtful).withColumn("_stored", F.lit(False)),
+            stored.where(doubtful).withColumn("_stored", F.lit(True)),
+        ]
         first = first_row(union_all(candidates), self.keys, [F.desc("_stored")])
-        return first.where(~F.col("_stored")).drop("_stored")
+        return rows.where(~doubtful).unionByName(first.where(~F.col("_stored")).drop("_stored"))
 
     @property
     def _is_empty(self) -> bool:

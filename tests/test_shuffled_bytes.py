@@ -48,3 +48,7 @@ def trips(spark, setting, tmp_path):
 
 def test_the_event_fact_shuffles_payloads_once(trips):
     assert trips("fct_game_events") < 1.3
+
+
+def test_a_step_of_the_session_fact_does_not_shuffle_unchanged_events(trips):
+    assert trips("fct_sessions_incremental", bulky="version") < 1.3

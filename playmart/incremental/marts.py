@@ -20,6 +20,7 @@ from playmart.models import attribution, cohorts, core, daily
 from playmart.models.attribution import EVENT_IN_SESSION, SESSION_SPAN
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS, STAGING, Staging
 from playmart.operators.joins import having_keys, union_all, without_keys
+from playmart.operators.sieve import Sieve
 from playmart.plans.project import MODELS, MartInputs
 from playmart.plans.warehouse import Warehouse
 from playmart.storage.partitions import PartitionedTable, by_day, labels_in, reaching_into
@@ -62,6 +63,10 @@ class MartJob(IncrementalJob):
         """Write whatever else the job keeps, from the raw tables."""
         return []
 
+    def _first_copy(self, staging: Staging, rows: DataFrame) -> list[Draft]:
+        """Write the job's copy of a followed table, from its staged raw rows."""
+        return self._merged(staging).begin(rows)
+
     @property
     def _ledger(self) -> Ledger | None:
         return self._record.get("ledger")
@@ -77,12 +82,12 @@ class MartJob(IncrementalJob):
     def _build(self, *staged: DataFrame) -> list[Draft]:
         by_name = {staging.name: staging for staging in STAGING}
         inputs = MartInputs(lambda name: by_name[name].read(self.spark, self.source), self._now)
-        copies = zip(map(self._merged, self.follows), map(self._needed, staged), strict=True)
-        writes = [
-            partial(self._first_state, inputs), *(partial(t.begin, rows) for t, rows in copies)
-        ]
+        copies = zip(self.follows, map(self._needed, staged), strict=True)
+        writes = [partial(self._first_state, inputs)]
+        writes += [partial(self._first_copy, staging, rows) for staging, rows in copies]
         if self._record.get("source") != self.warehouse.source:
-            writes.append(lambda: [self._table.replace(self._mart.compute(inputs))])
+            mart = self._mart
+            writes.append(lambda: [self._table.replace(mart.compute(inputs), mart.arranged)])
         return [draft for drafts in run_concurrently(self.spark, *writes) for draft in drafts]
 
     def _apply(self, new: Mapping[Staging, DataFrame], ledger: Ledger) -> list[Draft]:
@@ -123,23 +128,37 @@ class SessionFact(MartJob):
 
 
 class EventFact(MartJob):
-    """The event fact. A step recomputes the ids that were delivered or lie in a changed session."""
+    """The event fact. A step recomputes the ids that were delivered or lie in a changed session.
+
+    The fact itself holds the raw events that have their id to themselves. So the job copies only
+    those that may share it, and the delivered ones.
+    """
 
     follows = (SESSIONS, EVENTS)
     table = "fct_game_events"
     keys = ("event_id",)
     needs_payloads = True
 
+    def _first_copy(self, staging: Staging, rows: DataFrame) -> list[Draft]:
+        only = Sieve.of_repeats(rows, self.keys).passes(*self.keys) if staging is EVENTS else None
+        return self._merged(staging).begin(rows, only)
+
     def _revise(self, sessions: Change, events: Change) -> list[Draft]:
         changed = materialize(sessions.versions.select(*SESSION_SPAN))
-        nearby = events.after.during(changed, *_SESSION_TIME).drop("properties")
+        nearby = events.after.during(changed, *_SESSION_TIME, self._table).drop("properties")
         held = EVENT_IN_SESSION.with_holders(nearby, changed).where("holders > 0")
         ids = materialize(union_all([held, events.incoming]).select("event_id").distinct())
         # Rows that share an id compete for it, so all are needed, wherever in time they lie.
-        affected = materialize(events.after.having(ids, "event_id"))
+        copied, published = run_concurrently(
+            self.spark,
+            lambda: materialize(events.after.having(ids, "event_id")),
+            lambda: materialize(events.before.having(ids, "event_id", self._table)),
+        )
+        unrivalled = without_keys(published.select(*copied.columns), copied, self.keys)
+        affected = copied.unionByName(materialize(unrivalled))
         players = PLAYERS.read(self.spark, self.source)
         rows = core.event_fact(players, _sessions_around(affected, sessions), affected)
-        return [self._table.upsert(rows, removed=affected.unionByName(events.outgoing))]
+        return [self._table.upsert(rows, removed=published)]
 
 
 class DailyActivePlayers(MartJob):

@@ -52,3 +52,7 @@ def test_the_event_fact_shuffles_payloads_once(trips):
 
 def test_a_step_of_the_session_fact_does_not_shuffle_unchanged_events(trips):
     assert trips("fct_sessions_incremental", bulky="version") < 1.3
+
+
+def test_following_deliveries_adds_no_shuffle_of_all_payloads(trips):
+    assert trips("fct_game_events_incremental") < 1.3

@@ -56,3 +56,7 @@ def test_a_step_of_the_session_fact_does_not_shuffle_unchanged_events(trips):
 
 def test_following_deliveries_adds_no_shuffle_of_all_payloads(trips):
     assert trips("fct_game_events_incremental") < 1.3
+
+
+def test_the_quarantine_shuffles_only_doubtful_payloads(trips):
+    assert trips("source_quarantine") < 0.3

@@ -9,6 +9,7 @@ from playmart.concurrency import map_concurrently
 from playmart.incremental.deliveries import increment_ends, loaded_by
 from playmart.sources.parquet import read_table, table_path
 from playmart.storage.files import Folder
+from playmart.storage.writing import write_subfolders
 from playmart.streaming.job import StreamJob
 
 
@@ -25,8 +26,8 @@ def replay(
     wave = _wave_of_row(tables.values(), waves)
 
     def lay_out(name: str) -> None:
-        writer = tables[name].withColumn("wave", wave).write.partitionBy("wave")
-        writer.parquet(inbox.path(f"_waiting/{name}"))
+        rows = tables[name].withColumn("wave", wave)
+        write_subfolders(rows, inbox.path(f"_waiting/{name}"), "wave")
         inbox.make_subfolder(table_path(".", name))
 
     map_concurrently(spark, lay_out, tables)

@@ -60,3 +60,7 @@ def test_following_deliveries_adds_no_shuffle_of_all_payloads(trips):
 
 def test_the_quarantine_shuffles_only_doubtful_payloads(trips):
     assert trips("source_quarantine") < 0.3
+
+
+def test_staging_a_stream_shuffles_payloads_once(trips):
+    assert trips("stream_stage_events") < 1.3

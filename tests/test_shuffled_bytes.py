@@ -64,3 +64,7 @@ def test_the_quarantine_shuffles_only_doubtful_payloads(trips):
 
 def test_staging_a_stream_shuffles_payloads_once(trips):
     assert trips("stream_stage_events") < 1.3
+
+
+def test_each_attempt_of_a_run_shuffles_payloads_once(trips):
+    assert trips("warehouse_resume") < 2.6

@@ -61,7 +61,7 @@ class MergedTable:
 
     def days_of(self, wanted: DataFrame, key: str) -> set[str]:
         """The days on which the ids or the players in ``wanted`` have, or had, rows."""
-        return self._days_of(wanted, key, Sieve.of(wanted, [key]))
+        return self._days_of(wanted, key, self._rows.may_have(wanted, [key]))
 
     def having(
         self, wanted: DataFrame, key: str, table: PartitionedTable | None = None
@@ -82,6 +82,8 @@ class MergedTable:
         days = {day for table in tables for day in self.store.folders(table.name)}
         touched = {day for day in days if any(a <= day <= b for a, b in periods)}
         rows = union_all(table.read(touched) for table in tables).select(self.read(()).columns)
+        if not any(table.is_large for table in tables):
+            return rows
 
         # A span that lasts beyond the next day is listed without a date, which stands for all.
         any_day = F.lit(None).cast("date")
@@ -138,13 +140,11 @@ class MergedTable:
         day = by_day(self._times[0]).alias("day")
         return rows.select(self.staging.raw.id_column, "player_id", day)
 
-    def _days_of(self, wanted: DataFrame, key: str, sieve: Sieve) -> set[str]:
-        entries = self.store.read(self._index).where(sieve.passes(key))
+    def _days_of(self, wanted: DataFrame, key: str, possible: Column) -> set[str]:
+        entries = self.store.read(self._index).where(possible)
         return labels_in(having_keys(entries, wanted, [key]), F.col("day"))
 
     def _having(self, wanted: DataFrame, key: str, table: PartitionedTable) -> DataFrame:
-        if not self._times:
-            return having_keys(table.read(), wanted, [key])
-        sieve = Sieve.of(wanted, [key])
-        rows = table.read({*self._days_of(wanted, key, sieve), LASTING})
-        return having_keys(rows.where(sieve.passes(key)), wanted, [key])
+        possible = table.may_have(wanted, [key])
+        labels = {*self._days_of(wanted, key, possible), LASTING} if self._times else None
+        return having_keys(table.read(labels).where(possible), wanted, [key])

@@ -28,6 +28,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(folder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in an entry."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def make_subfolder(self, name: str) -> None:
         """Create a subfolder unless it exists."""
         self._fs.mkdirs(self._entry(name))

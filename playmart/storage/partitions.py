@@ -3,6 +3,7 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from playmart.storage.tables import Draft, TableStore, arrange
 UNDATED = "undated"
 LASTING = "lasting"
 
+# Shuffling a table up to this size takes less time than the jobs that build a sieve.
+SMALL_TABLE_BYTES = 16 << 20
+
 
 def by_day(time: ColumnOrName) -> Column:
     """The label of the partition for a date or time."""
@@ -56,6 +60,17 @@ class PartitionedTable:
         """The rows of the table, or of some partitions."""
         return self.store.read(self.name, labels)
 
+    @property
+    def is_large(self) -> bool:
+        """Whether the table is worth sifting. This affects speed only."""
+        folders = chain.from_iterable(self.store.folders(self.name).values())
+        totals = accumulate(map(self.store.folder.size, folders))
+        return any(total > SMALL_TABLE_BYTES for total in totals)
+
+    def may_have(self, wanted: DataFrame, keys: Sequence[str]) -> Column:
+        """True for the rows whose keys occur in ``wanted``, and in a large table for few others."""
+        return Sieve.of(wanted, keys).passes(*keys) if self.is_large else F.lit(True)
+
     def replace(self, rows: DataFrame, arranged: bool = False) -> Draft:
         """Write rows, which may be ``arranged`` by partition, to become the whole table."""
         return self.store.replace(self.name, rows, self.partition, arranged=arranged)
@@ -67,8 +82,8 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> Draft:
         """Write the partitions of ``rows`` and ``removed`` anew, with ``rows`` for all their keys.
 
-        A key that moves to another partition must be in ``removed`` with its former values. Rows
-        that are sure to stay are copied from file to file, without a shuffle.
+        A key that moves to another partition must be in ``removed`` with its former values. In a
+        large table, rows that are sure to stay are copied from file to file, without a shuffle.
         """
         if self._is_empty:
             return self.replace(rows)
@@ -78,7 +93,7 @@ class PartitionedTable:
         stored = self.read(labels)
         if self.partition is None:
             return self.replace(without_keys(stored, stale, self.keys).unionByName(rows))
-        doubtful = Sieve.of(stale, self.keys).passes(*self.keys)
+        doubtful = self.may_have(stale, self.keys)
         moved = without_keys(stored.where(doubtful), stale, self.keys).unionByName(rows)
         revised = stored.where(~doubtful).unionByName(arrange(moved, self.partition))
         return self.store.replace(self.name, revised, self.partition, labels, arranged=True)

@@ -73,6 +73,17 @@ def test_the_grouping_of_loads_does_not_matter(spark, tangled_source, tmp_path):
     map_concurrently(spark, check, STATEMENTS, threads=len(STATEMENTS))
 
 
+def test_sifting_large_tables_changes_no_result(spark, tangled_source, tmp_path, monkeypatch):
+    monkeypatch.setattr("playmart.storage.partitions.SMALL_TABLE_BYTES", 0)
+
+    def check(kind):
+        job = kind(spark, tangled_source, str(tmp_path / kind.table))
+        job.catch_up_in_steps(2)
+        assert_matches_sql(job.result(), tangled_source, spec_sql(STATEMENTS[kind]))
+
+    map_concurrently(spark, check, [EventFact, SessionFunnel])
+
+
 def test_one_step_after_a_full_refresh_updates_the_published_marts(spark, tangled_source, tmp_path):
     def check(kind):
         target = str(tmp_path / kind.table)

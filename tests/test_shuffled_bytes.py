@@ -14,8 +14,9 @@ BULK_BYTES = 10_000
 
 
 @pytest.fixture
-def trips(spark, setting, tmp_path):
+def trips(spark, setting, tmp_path, monkeypatch):
     """Runs a query on bulky events, and tells how many times their size its shuffle files take."""
+    monkeypatch.setattr("playmart.storage.partitions.SMALL_TABLE_BYTES", EVENTS * BULK_BYTES // 10)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "false")
 

@@ -86,10 +86,14 @@ class MartJob(IncrementalJob):
         writes = [partial(self._first_state, inputs)]
         writes += [partial(self._first_copy, staging, rows) for staging, rows in copies]
         if self._record.get("source") != self.warehouse.source:
-            mart = self._mart
-            writes.append(lambda: [self._table.replace(mart.compute(inputs), mart.arranged)])
+            writes.append(partial(self._whole_mart, inputs))
         return [draft for drafts in run_concurrently(self.spark, *writes) for draft in drafts]
 
+    def _whole_mart(self, inputs: MartInputs) -> list[Draft]:
+        rows = self._mart.compute(inputs)
+        with self._mart.writing(self.spark):
+            return [self._table.replace(rows, self._mart.arranged)]
+
     def _apply(self, new: Mapping[Staging, DataFrame], ledger: Ledger) -> list[Draft]:
         needed = {staging: self._needed(rows) for staging, rows in new.items()}
         changes = map_concurrently(

@@ -97,6 +97,7 @@ def event_fact(
     step multiplies rows: sessions and players are narrowed to one candidate before they are joined.
 
     Only rows whose id may repeat meet by id. All others are shuffled once, into ranges of days.
+    Tasks sort the events that they read; see :func:`~playmart.storage.writing.short_scans`.
     """
     body = ("event_name", "platform", "game_version", "properties")
     described = players.select("player_id", *PLAYER_ATTRIBUTES)
@@ -110,7 +111,9 @@ def event_fact(
         ["event_id"],
         nulls_last("session_start_at", "session_id", "event_at", "player_id", *body),
     )
-    unrivalled = join.first_span_and_owner(events.where(~contested), spans, owners, ["session_id"])
+    unrivalled = join.first_span_and_owner(
+        events.where(~contested), spans, owners, ["session_id"], alike=body
+    )
     chosen = unrivalled.unionByName(winners)
     offset = tick("event_at", SECOND) - tick("session_start_at", SECOND)
     return chosen.select(

@@ -66,11 +66,18 @@ class DayRanges:
         """Each row once for every share of its group."""
         return rows.withColumn("_share", F.explode(F.sequence(F.lit(0), self.shares - 1)))
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows that have their share. A window by ``columns`` needs no further shuffle."""
-        place = self.stretch[0] + F.pmod("_hash", self.stretch[1])
+    def deal(self, rows: DataFrame, alike: Sequence[str] = ()) -> DataFrame:
+        """Shuffle rows that have their share. A window by ``columns`` needs no further shuffle.
+
+        A shuffle compresses a few rows at a time, so each task first sorts its rows by the columns
+        in which many are ``alike``. These go last, where their lengths shift no other column.
+        """
+        name = F.xxhash64(*self.group, "_share")
+        place = self.stretch[0] + F.pmod(name, self.stretch[1])
+        if alike:
+            rows = rows.select(*rows.drop(*alike).columns, *alike).sortWithinPartitions(*alike)
         return (
-            rows.withColumn("_hash", F.xxhash64(*self.group, "_share"))
-            .withColumn("_day_range", (place * self.tasks / self.total).cast("int"))
+            rows.withColumn("_day_range", (place * self.tasks / self.total).cast("int"))
             .repartitionById(self.tasks, "_day_range")
+            .withColumn("_hash", name)
         )

@@ -59,13 +59,19 @@ class SpanJoin:
         return self._meet(grid, points, claims, claimed, "left").drop("_from")
 
     def first_span_and_owner(
-        self, points: DataFrame, spans: DataFrame, owners: DataFrame, tie_break: Sequence[str] = ()
+        self,
+        points: DataFrame,
+        spans: DataFrame,
+        owners: DataFrame,
+        tie_break: Sequence[str] = (),
+        alike: Sequence[str] = (),
     ) -> DataFrame:
         """Like :meth:`first_span`, adding the columns of ``owners``, which has one row per key.
 
         Both are sorted in among the points and carried forward, at the price of further looks at
         the points' keys and times. Wide points are then shuffled once, into ranges of dates, from
-        which they can be stored by day as they are.
+        which they can be stored by day as they are. They travel in the order of the columns in
+        which many are ``alike``, which affects only the size of that shuffle.
         """
         grid = self._grid(spans)
         cell = [self.key, *grid.columns]
@@ -82,7 +88,8 @@ class SpanJoin:
         owned = lookup(visited, owners.select(self.key, owner), [self.key])
         marks = owned.join(claims, cell, "left").withColumn("_point", F.lit(False))
         placed = placed.withColumn("_point", F.lit(True))
-        dealt = layout.deal(union_all([layout.in_one_share(placed), layout.in_every_share(marks)]))
+        shared_out = union_all([layout.in_one_share(placed), layout.in_every_share(marks)])
+        dealt = layout.deal(shared_out, alike)
 
         in_time = Window.partitionBy(*layout.columns).orderBy(self.at, "_point")
         so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,13 +1,14 @@
 """The models of the warehouse: what each reads, how it is computed and where it is published."""
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
 from threading import Lock
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.models import attribution, cohorts, core, daily
@@ -16,6 +17,7 @@ from playmart.operators.rows import nulls_last
 from playmart.operators.span_join import SpanJoin
 from playmart.storage.partitions import by_day
 from playmart.storage.scratch import materialize
+from playmart.storage.writing import short_scans
 
 
 @dataclass(frozen=True)
@@ -129,6 +131,10 @@ class Mart:
         """The label of each row's folder, if the mart has several."""
         return by_day(self.time) if self.day_column else None
 
+    def writing(self, spark: SparkSession) -> AbstractContextManager[None]:
+        """The block in which to write the whole mart. An arranged one sorts what it scans."""
+        return short_scans(spark) if self.arranged else nullcontext()
+
 
 Model = View | Mart
 

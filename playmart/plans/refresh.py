@@ -111,7 +111,9 @@ class Attempt:
     def write(self, mart: Mart, inputs: MartInputs | None = None) -> Draft:
         """Compute a mart into the target, where no reader sees it yet."""
         rows = mart.compute(inputs or MartInputs(self.warehouse.read, self.as_of))
-        return self.warehouse.store.replace(mart.name, rows, mart.partition, arranged=mart.arranged)
+        with mart.writing(self.warehouse.spark):
+            store = self.warehouse.store
+            return store.replace(mart.name, rows, mart.partition, arranged=mart.arranged)
 
     def _publish(self, model: Model, *drafts: Draft) -> None:
         self.warehouse.publish(model, *drafts, run=self.run, attempt=self.number)

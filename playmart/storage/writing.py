@@ -1,8 +1,9 @@
 """How the Parquet files of stored tables are written."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,12 @@ _CODEC = "zstd"
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 # More than the files that Spark packs into one scan task by default.
 _MOST_OPEN_FILES = 40
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+_MOST_SCAN_BYTES = 16 << 20
 
 _LOCK = Lock()
-_WRITES: Counter[SparkSession] = Counter()
-_FORMER_SETTING: dict[SparkSession, str] = {}
+_WRITES: Counter[tuple[SparkSession, str]] = Counter()
+_FORMER_SETTING: dict[tuple[SparkSession, str], str] = {}
 
 
 def write_folder(rows: DataFrame, path: str) -> None:
@@ -27,23 +30,31 @@ def write_subfolders(rows: DataFrame, path: str, label: str) -> None:
 
     A task with few labels keeps a file open for each, instead of sorting and spilling its rows.
     """
-    with _keeping_files_open(rows.sparkSession):
+    with _holding(rows.sparkSession, _OPEN_FILES, _MOST_OPEN_FILES):
         rows.write.parquet(path, partitionBy=label, compression=_CODEC)
 
 
+def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, a task reads so little of a table that it can sort it without spilling."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SCAN_BYTES).lower()).groups()
+    current = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return _holding(spark, _SCAN_BYTES, min(current, _MOST_SCAN_BYTES))
+
+
 @contextmanager
-def _keeping_files_open(spark: SparkSession) -> Iterator[None]:
+def _holding(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
     """The setting is the session's, so it holds until the last of concurrent writes has ended."""
+    held = (spark, setting)
     with _LOCK:
-        if not _WRITES[spark]:
-            _FORMER_SETTING[spark] = spark.conf.get(_OPEN_FILES)
-            spark.conf.set(_OPEN_FILES, _MOST_OPEN_FILES)
-        _WRITES[spark] += 1
+        if not _WRITES[held]:
+            _FORMER_SETTING[held] = spark.conf.get(setting)
+            spark.conf.set(setting, value)
+        _WRITES[held] += 1
     try:
         yield
     finally:
         with _LOCK:
-            _WRITES[spark] -= 1
-            if not _WRITES[spark]:
-                del _WRITES[spark]
-                spark.conf.set(_OPEN_FILES, _FORMER_SETTING.pop(spark))
+            _WRITES[held] -= 1
+            if not _WRITES[held]:
+                del _WRITES[held]
+                spark.conf.set(setting, _FORMER_SETTING.pop(held))

@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 from playmart.functions import ColumnOrName
 from playmart.storage.scratch import materialize
 
+# Up to this many rows, a shuffle takes a few MB and is not worth the jobs that make a sieve.
+FEW_ROWS = 200_000
+
 _KEYS_PER_WORD = 3
 _MOST_WORDS = 1 << 21
 
 
+def worth_sifting(rows: int) -> bool:
+    """Whether a sieve pays for so many rows. This affects speed only."""
+    return rows > FEW_ROWS
+
+
 @dataclass(frozen=True)
 class Sieve:
     """A row of ``size`` 64-bit ``words``, 16 MB at most. Each key sets three bits in one of them.

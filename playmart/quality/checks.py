@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.overlaps import overlapping_pairs
 from playmart.operators.rows import fan_out
+from playmart.operators.sieve import Sieve, worth_sifting
 from playmart.storage.tables import TableStore
 
 Relations = Callable[[str], DataFrame]
@@ -114,11 +115,16 @@ class AcceptedValues(RowCheck):
 
 
 class Unique(Check):
-    """Fails once for each value that occurs in several rows."""
+    """Fails once for each value that occurs in several rows.
+
+    In a large relation, only the values whose hash repeats are shuffled and compared.
+    """
 
     name = "unique"
 
     def failures(self, rows: DataFrame, read: Relations) -> DataFrame:
+        if worth_sifting(rows.count()):
+            rows = rows.where(Sieve.of_repeats(rows, [self.column]).passes(self.column))
         return _value_counts(rows, self.column).where(F.col("n_records") > 1)
 
 

@@ -8,7 +8,9 @@ from pathlib import Path
 import pytest
 
 from playmart.models import core
+from playmart.quality.checks import Unique
 from playmart.storage.writing import short_scans
+from tests.compare import assert_same_rows
 
 ROWS = 20_000
 NOON = "TIMESTAMP_NTZ '2024-02-05 12:00:00'"
@@ -32,6 +34,12 @@ def shuffled(spark, setting):
     return lambda: sum(map(size, set(folder.rglob("shuffle_*.data")) - before)) / ROWS
 
 
+@pytest.fixture
+def sifting(monkeypatch):
+    """Every table counts as large."""
+    monkeypatch.setattr("playmart.operators.sieve.FEW_ROWS", 0)
+
+
 def table(spark, rows=ROWS, **columns):
     return spark.range(0, rows, 1, 2).selectExpr(*(f"{v} AS {k}" for k, v in columns.items()))
 
@@ -82,3 +90,10 @@ def test_short_scans_only_lower_the_setting_and_restore_it(spark, setting, given
             pass
         assert spark.conf.get(SCAN_BYTES) == str(held)
     assert spark.conf.get(SCAN_BYTES) == given
+
+
+def test_a_unique_check_shuffles_only_values_that_may_repeat(spark, sifting, shuffled):
+    odd = table(spark, 5, event_id="if(id < 3, 'thrice', NULL)")
+    rows = table(spark, event_id="sha2(string(id), 512)").union(odd)
+    assert_same_rows(Unique("event_id").failures(rows, None), [("thrice", 3)])
+    assert shuffled() < 20

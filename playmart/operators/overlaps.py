@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
 from playmart.operators.rows import repeat_rows
+from playmart.operators.sieve import Sieve, worth_sifting
+from playmart.storage.scratch import materialize
 
 # Lengths at which ISO time text names an hour, a day, ten days, a month and anything at all.
 # Cutting keeps the order of any text, so other spellings cost speed but never a pair.
@@ -19,34 +21,38 @@ def overlapping_pairs(ranges: DataFrame, key: str, name: str, start: str, end: s
     multiply theirs.
 
     Of two overlapping ranges, the later start lies within the other range. So starts are grouped
-    in cells, and a range is compared only with the starts in the cells that it reaches.
+    in cells, and a range is compared only with the starts in the cells that it reaches. Most reach
+    no start but their own, and in a large table take no part in that comparison.
     """
-    distinct = (
-        ranges.select(key, name, start, end)
-        .dropna()
-        .toDF(key, "name", "start", "end")
-        .groupBy(key, "name", "start", "end")
-        .agg(F.count("*").alias("copies"))
-    )
+    is_large = worth_sifting(ranges.count())
+    complete = ranges.select(key, name, start, end).dropna().toDF(key, "name", "start", "end")
+    placed = complete.withColumn("cell", _cell("start"))
     row = F.struct("name", "start", "end")
-    starts = distinct.select(
-        key, _cell("start").alias("cell"), row.alias("late"), F.col("copies").alias("late_copies")
-    )
 
     # A range finds its cells under the longest stem that its two bounds share.
-    stems = F.array_distinct(F.array(*(_stem("cell", length) for length in _STEM_LENGTHS)))
-    cells = starts.select(key, "cell").distinct().withColumn("stem", F.explode(stems))
     shared = [
         F.when(_stem("start", length) == _stem("end", length), _stem("start", length))
         for length in _STEM_LENGTHS
     ]
+    proper = complete.where(F.col("start") < F.col("end")).withColumn("stem", F.coalesce(*shared))
+    stems = F.array_distinct(F.array(*(_stem("cell", length) for length in _STEM_LENGTHS)))
+    cells = placed.groupBy(key, "cell").agg(F.count("*").alias("starts"))
+    cells = cells.withColumn("stem", F.explode(stems))
+    if is_large:
+        cells = cells.where(Sieve.of(proper, [key, "stem"]).passes(key, "stem"))
     reaches = F.col("cell").between(_cell("start"), _cell("end"))
+    has_others = (F.col("starts") > 1) | (F.col("cell") != _cell("start"))
     pieces = (
-        distinct.where(F.col("start") < F.col("end"))
-        .withColumn("stem", F.coalesce(*shared))
-        .transform(lookup, cells, [key, "stem"], "inner", where=reaches)
+        _with_copies(proper)
+        .transform(lookup, cells, [key, "stem"], "inner", where=reaches & has_others)
         .select(key, "cell", row.alias("early"), "copies")
     )
+    if is_large:
+        pieces = materialize(pieces)
+        placed = placed.where(Sieve.of(pieces, [key, "cell"]).passes(key, "cell"))
+    starts = _with_copies(placed).select(
+        key, "cell", row.alias("late"), F.col("copies").alias("late_copies")
+    )
 
     early, late = F.col("early"), F.col("late")
     same_start = (early["start"] == late["start"]) & (early["name"] < late["name"])
@@ -63,6 +69,10 @@ def overlapping_pairs(ranges: DataFrame, key: str, name: str, start: str, end: s
     return repeat_rows(counted, "copies")
 
 
+def _with_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def _stem(text: str, length: int) -> Column:
     return F.substring(text, 1, length)
 

@@ -9,6 +9,8 @@ import pytest
 
 from playmart.models import core
 from playmart.quality.checks import Unique
+from playmart.quality.suites import SESSION_OVERLAP
+from playmart.sources.parquet import read_table
 from playmart.storage.writing import short_scans
 from tests.compare import assert_same_rows
 
@@ -97,3 +99,23 @@ def test_a_unique_check_shuffles_only_values_that_may_repeat(spark, sifting, shu
     rows = table(spark, event_id="sha2(string(id), 512)").union(odd)
     assert_same_rows(Unique("event_id").failures(rows, None), [("thrice", 3)])
     assert shuffled() < 20
+
+
+def test_lone_sessions_stay_out_of_the_search_for_overlaps(spark, sifting, shuffled):
+    sessions = table(
+        spark,
+        session_id="sha2(string(id), 512)",
+        player_id="sha2(string(greatest(id, 1)), 384)",
+        session_start="'2024-02-05 10:00:00'",
+        session_end="'2024-02-05 11:30:00'",
+    )
+    assert len(SESSION_OVERLAP.failures(sessions, None).collect()) == 1
+    assert shuffled() < 4 * (128 + 96)
+
+
+def test_sifting_loses_no_overlap(spark, tangled_source, request):
+    sessions = read_table(spark, tangled_source, "raw_sessions")
+    expected = SESSION_OVERLAP.failures(sessions, None).collect()
+    request.getfixturevalue("sifting")
+    assert expected
+    assert_same_rows(SESSION_OVERLAP.failures(sessions, None), expected)

@@ -18,6 +18,8 @@ FEW_ROWS = 200_000
 
 _KEYS_PER_WORD = 3
 _MOST_WORDS = 1 << 21
+# Enough to choose a word and three of its bits. Any more would only be shuffled.
+_HASH_BITS = 40
 
 
 def worth_sifting(rows: int) -> bool:
@@ -38,17 +40,17 @@ class Sieve:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Sieve":
         """The sieve for the keys of some rows, which are read twice. Null is a key like others."""
-        return cls._of_hashes(rows.select(F.xxhash64(*keys).alias("hash")))
+        return cls._of_hashes(rows.select(_hash(*keys).alias("hash")))
 
     @classmethod
     def of_repeats(cls, rows: DataFrame, keys: Sequence[str]) -> "Sieve":
         """The sieve for the keys that several rows share. Only their hashes are shuffled."""
-        counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
+        counts = rows.groupBy(_hash(*keys).alias("hash")).count()
         return cls._of_hashes(materialize(counts.where("count > 1").select("hash")))
 
     def passes(self, *key: ColumnOrName) -> Column:
         """True for each of the sieve's keys, given in the same types, and for few others."""
-        word, bits = _place(F.xxhash64(*key), self.size)
+        word, bits = _place(_hash(*key), self.size)
         return F.get(self.words.scalar(), word).bitwiseAND(bits) == bits
 
     @classmethod
@@ -61,6 +63,10 @@ class Sieve:
         return cls(materialize(words.agg(in_order["bits"].alias("words"))), size)
 
 
+def _hash(*key: ColumnOrName) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS)
+
+
 def _place(hashed: Column, size: int) -> tuple[Column, Column]:
     """A key's word, from the high end of its hash, and its bits there, from the low end."""
     first, second, third = (

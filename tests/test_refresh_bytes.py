@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from playmart.models import core
+from playmart.operators.sieve import Sieve
 from playmart.quality.checks import Unique
 from playmart.quality.suites import SESSION_OVERLAP
 from playmart.sources.parquet import read_table
@@ -119,3 +120,8 @@ def test_sifting_loses_no_overlap(spark, tangled_source, request):
     request.getfixturevalue("sifting")
     assert expected
     assert_same_rows(SESSION_OVERLAP.failures(sessions, None), expected)
+
+
+def test_the_search_for_repeats_shuffles_short_hashes(spark, shuffled):
+    Sieve.of_repeats(staged_events(spark), ["event_id"])
+    assert shuffled() < 10

@@ -105,7 +105,7 @@ def event_fact(
     spans = sessions.select(*SESSION_SPAN)
     join = join.fitted_to(spans)
     contested = Sieve.of_repeats(events, ["event_id"]).passes("event_id")
-    rivals = join.first_span(events.where(contested), spans, ["session_id"])
+    rivals = join.first_span_of_few(events.where(contested), spans, ["session_id"])
     winners = first_row(
         materialize(lookup(rivals, owners, ["player_id"])),
         ["event_id"],

@@ -25,6 +25,7 @@ class Grid:
     ``crowded`` keys, if there are any, are cut further by time of day. All this affects speed only.
 
     ``multiplies`` says that so many spans last for days that cutting may more than double them.
+    ``spans`` is the number that the grid was fitted to.
     """
 
     key: str
@@ -32,6 +33,7 @@ class Grid:
     reach: int
     multiplies: bool
     crowded: DataFrame | None
+    spans: int
 
     @classmethod
     def fit(cls, spans: DataFrame, key: str, start: str, end: str, crowd_limit: int) -> "Grid":
@@ -41,16 +43,17 @@ class Grid:
         """
         day = F.when(_day(end) - _day(start) <= 1, _day(start)).alias("day")
         load = spans.groupBy(key, day).agg(F.count("*").alias("spans"))
-        quartiles, lasting_share, most = load.selectExpr(
+        quartiles, lasting_share, most, total = load.selectExpr(
             "coalesce(percentile_approx(day, array(0.25, 0.5, 0.75)), array(0, 0, 0))",
             "zeroifnull(sum(spans) FILTER (WHERE day IS NULL) / sum(spans))",
             "zeroifnull(max(spans))",
+            "zeroifnull(sum(spans))",
         ).first()
         reach = max(2 * (quartiles[2] - quartiles[0]), _LEAST_REACH_DAYS)
         crowded = None
         if most > crowd_limit:
             crowded = materialize(load.where(F.col("spans") > crowd_limit).select(key).distinct())
-        return cls(key, quartiles[1], reach, lasting_share * reach > 1, crowded)
+        return cls(key, quartiles[1], reach, lasting_share * reach > 1, crowded, total)
 
     @property
     def columns(self) -> list[str]:

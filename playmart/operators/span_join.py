@@ -19,7 +19,9 @@ from playmart.operators.day_ranges import DayRanges
 from playmart.operators.grid import Grid
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.rows import computed_once, fan_out, nulls_last
+from playmart.operators.sieve import Sieve, worth_sifting
 from playmart.operators.span_sweep import SpanSweep
+from playmart.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,21 @@ class SpanJoin:
         claimed = F.col(self.at).between(F.col("_from"), F.col(self.end))
         return self._meet(grid, points, claims, claimed, "left").drop("_from")
 
+    def first_span_of_few(
+        self, points: DataFrame, spans: DataFrame, tie_break: Sequence[str] = ()
+    ) -> DataFrame:
+        """Like :meth:`first_span`, for points that are far fewer than the spans.
+
+        Of many spans, those within a date on which their key has no point are not shuffled.
+        """
+        join = self.fitted_to(spans)
+        if worth_sifting(join.grid.spans):
+            points = materialize(points)
+            visits = Sieve.of(points.withColumn("_date", date_of(self.at)), [self.key, "_date"])
+            first, last = date_of(self.start), date_of(self.end)
+            spans = self._proper(spans).where((first < last) | visits.passes(self.key, first))
+        return join.first_span(points, spans, tie_break)
+
     def first_span_and_owner(
         self,
         points: DataFrame,

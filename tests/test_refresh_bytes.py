@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from playmart.models import core
+from playmart.models.staging import STAGING
 from playmart.operators.sieve import Sieve
 from playmart.quality.checks import Unique
 from playmart.quality.suites import SESSION_OVERLAP
@@ -125,3 +126,18 @@ def test_sifting_loses_no_overlap(spark, tangled_source, request):
 def test_the_search_for_repeats_shuffles_short_hashes(spark, shuffled):
     Sieve.of_repeats(staged_events(spark), ["event_id"])
     assert shuffled() < 10
+
+
+def test_repeated_events_do_not_shuffle_all_sessions_again(spark, sifting, shuffled):
+    events = staged_events(spark, 2, event_id="'twice'", player_id="string(id div 2)")
+    fact = core.event_fact(staged_players(spark), staged_sessions(spark), events)
+    # So far only the repeated events have been matched; the others wait for the fact to be read.
+    assert shuffled() < 0.5 * 128
+    assert [row.seconds_since_session_start for row in fact.collect()] == [0]
+
+
+def test_sifting_loses_no_session_of_a_repeated_event(spark, crowded_source, request):
+    staged = [model.read(spark, crowded_source) for model in STAGING]
+    expected = core.event_fact(*staged)
+    request.getfixturevalue("sifting")
+    assert_same_rows(core.event_fact(*staged), expected)

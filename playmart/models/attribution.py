@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.payload import EVENT_NAMES
 from playmart.models.subsets import named
+from playmart.operators.joins import union_all
 from playmart.operators.span_join import SpanJoin
 
 EVENT_IN_SESSION = SpanJoin(
@@ -58,11 +59,15 @@ def event_tallies(
     )
 
 
-def combined(tallies: DataFrame) -> DataFrame:
-    """The same tallies in the fewest rows, about one per session, for storing."""
+def combined(sessions: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The same tallies in the fewest rows, for storing.
+
+    Each distinct session has just one row without an ``other_name``, with nulls if it counts none.
+    """
     counts = dict.fromkeys(["events", *EVENT_NAMES], F.sum)
     measures = {"first_at": F.min, "last_at": F.max, **counts}
     grain = [name for name in tallies.columns if name not in measures]
-    return tallies.groupBy(*grain).agg(
+    stacked = union_all([tallies, sessions])
+    return stacked.groupBy(*grain).agg(
         *(combine(name).alias(name) for name, combine in measures.items())
     )

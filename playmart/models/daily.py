@@ -72,21 +72,24 @@ def activity_report(totals: DataFrame) -> DataFrame:
     return totals.where("entries > 0").withColumns(figures).drop("entries", "timed_entries")
 
 
-def step_flags(sessions: DataFrame, tallies: DataFrame) -> DataFrame:
+def step_flags(sessions: DataFrame, tallies: DataFrame, combined: bool = False) -> DataFrame:
     """Each distinct session with the funnel steps it reached, in any order, and how often.
 
     ``tallies`` come from :func:`~playmart.models.attribution.event_tallies`. Stacking the sessions
-    under them keeps those without events, at no cost of a join.
+    under them keeps those without events, at no cost of a join. Tallies that are
+    :func:`~playmart.models.attribution.combined` have had that done, and need no shuffle.
     """
-    events = {step: F.zeroifnull(F.sum(step)) for step in FUNNEL_STEPS}
+    if combined:
+        totals = tallies.where(F.isnull("other_name"))
+    else:
+        stacked = union_all([tallies, sessions]).groupBy(*sessions.columns)
+        totals = stacked.agg(*(F.sum(step).alias(step) for step in FUNNEL_STEPS))
+    events = {step: F.zeroifnull(step) for step in FUNNEL_STEPS}
     counted = {"game_started": "game_started", **_REPEATED_STEPS}
-    return (
-        union_all([tallies, sessions])
-        .groupBy(*sessions.columns)
-        .agg(
-            *((events[step] > 0).cast("int").alias(f"has_{step}") for step in FUNNEL_STEPS),
-            *(events[step].alias(f"{name}_count") for name, step in counted.items()),
-        )
+    return totals.select(
+        *sessions.columns,
+        *((events[step] > 0).cast("int").alias(f"has_{step}") for step in FUNNEL_STEPS),
+        *(events[step].alias(f"{name}_count") for name, step in counted.items()),
     )
 
 

@@ -67,7 +67,9 @@ class MartInputs:
     @cached_property
     def _tallies(self) -> DataFrame:
         tallies = attribution.event_tallies(self.sessions, self.events, self.join)
-        return materialize(attribution.combined(tallies)) if self.store_tallies else tallies
+        if not self.store_tallies:
+            return tallies
+        return materialize(attribution.combined(self.sessions, tallies))
 
 
 @dataclass(frozen=True)
@@ -173,7 +175,7 @@ MARTS = (
         "analytics",
         _WITH_EVENTS,
         lambda staged: daily.session_funnel(
-            staged.players, daily.step_flags(staged.sessions, staged.tallies)
+            staged.players, daily.step_flags(staged.sessions, staged.tallies, staged.store_tallies)
         ),
         time="session_date",
         then_by=("platform", *daily.SEGMENT),

@@ -10,6 +10,8 @@ import pytest
 from playmart.models import core
 from playmart.models.staging import STAGING
 from playmart.operators.sieve import Sieve
+from playmart.period import AS_OF
+from playmart.plans.project import MODELS, MartInputs
 from playmart.quality.checks import Unique
 from playmart.quality.suites import SESSION_OVERLAP
 from playmart.sources.parquet import read_table
@@ -141,3 +143,28 @@ def test_sifting_loses_no_session_of_a_repeated_event(spark, crowded_source, req
     expected = core.event_fact(*staged)
     request.getfixturevalue("sifting")
     assert_same_rows(core.event_fact(*staged), expected)
+
+
+def inputs_of_one_event_per_session(spark):
+    staged = {
+        "stg_players": staged_players(spark),
+        "stg_sessions": staged_sessions(spark),
+        "stg_game_events": staged_events(spark, player_id="string(id)"),
+    }
+    return MartInputs(staged.__getitem__, AS_OF, store_tallies=True)
+
+
+def test_the_funnel_does_not_regroup_stored_tallies(spark, request):
+    inputs = inputs_of_one_event_per_session(spark)
+    assert inputs.tallies.count() == ROWS
+    shuffled = request.getfixturevalue("shuffled")
+    funnel = MODELS["funnel_sessions"].compute(inputs)
+    assert sum(row.sessions_with_game_started for row in funnel.collect()) == ROWS
+    assert shuffled() < 3 * 128
+
+
+@pytest.mark.parametrize("mart", ["fct_sessions", "funnel_sessions"])
+def test_stored_tallies_give_the_same_mart(spark, tangled_source, mart):
+    read = {model.name: model.read(spark, tangled_source) for model in STAGING}.__getitem__
+    stored, plain = MartInputs(read, AS_OF, store_tallies=True), MartInputs(read, AS_OF)
+    assert_same_rows(MODELS[mart].compute(stored), MODELS[mart].compute(plain))

@@ -16,7 +16,7 @@ from playmart.models.staging import EVENTS, PLAYERS, SESSIONS, STAGING, Staging
 from playmart.operators.rows import nulls_last
 from playmart.operators.span_join import SpanJoin
 from playmart.storage.partitions import by_day
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import scratch_store
 from playmart.storage.writing import short_scans
 
 
@@ -69,7 +69,8 @@ class MartInputs:
         tallies = attribution.event_tallies(self.sessions, self.events, self.join)
         if not self.store_tallies:
             return tallies
-        return materialize(attribution.combined(self.sessions, tallies))
+        store = scratch_store(tallies.sparkSession, "tallies")
+        return store.save("tallies", attribution.combined(self.sessions, tallies))
 
 
 @dataclass(frozen=True)

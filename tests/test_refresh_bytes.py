@@ -168,3 +168,9 @@ def test_stored_tallies_give_the_same_mart(spark, tangled_source, mart):
     read = {model.name: model.read(spark, tangled_source) for model in STAGING}.__getitem__
     stored, plain = MartInputs(read, AS_OF, store_tallies=True), MartInputs(read, AS_OF)
     assert_same_rows(MODELS[mart].compute(stored), MODELS[mart].compute(plain))
+
+
+def test_shared_tallies_are_stored_as_compactly_as_marts(spark):
+    files = inputs_of_one_event_per_session(spark).tallies.inputFiles()
+    stored = sum(Path(file.removeprefix("file:")).stat().st_size for file in files)
+    assert 0 < stored / ROWS < 0.7 * 128

@@ -141,14 +141,23 @@ class Relationship(Check):
         return (self.parent,)
 
     def failures(self, rows: DataFrame, read: Relations) -> DataFrame:
-        known = read(self.parent).select(F.col(self.field or self.column).alias(self.column))
         referring = rows.where(F.col(self.column).isNotNull())
-        return lookup(referring, known.distinct(), [self.column], "anti")
+        return lookup(referring, self._known(read).distinct(), [self.column], "anti")
 
     def count(self, rows: DataFrame, read: Relations) -> DataFrame:
-        # Counting per value first shuffles one row per parent instead of one per child.
-        orphans = self.failures(_value_counts(rows, self.column), read)
-        return orphans.agg(F.zeroifnull(F.sum("n_records")).alias("failures"))
+        # Counting both sides per value shuffles each value once, and needs no join after that.
+        known = self._known(read).withColumn("_known", F.lit(True))
+        orphans = (
+            union_all([rows.select(self.column), known])
+            .where(F.col(self.column).isNotNull())
+            .groupBy(self.column)
+            .agg(F.count("*").alias("_rows"), F.count("_known").alias("_parents"))
+            .where("_parents = 0")
+        )
+        return orphans.agg(F.zeroifnull(F.sum("_rows")).alias("failures"))
+
+    def _known(self, read: Relations) -> DataFrame:
+        return read(self.parent).select(F.col(self.field or self.column).alias(self.column))
 
 
 class NoOverlap(Check):

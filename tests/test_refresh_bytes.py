@@ -12,7 +12,7 @@ from playmart.models.staging import STAGING
 from playmart.operators.sieve import Sieve
 from playmart.period import AS_OF
 from playmart.plans.project import MODELS, MartInputs
-from playmart.quality.checks import Unique
+from playmart.quality.checks import Relationship, Unique
 from playmart.quality.suites import SESSION_OVERLAP
 from playmart.sources.parquet import read_table
 from playmart.storage.writing import short_scans
@@ -174,3 +174,11 @@ def test_shared_tallies_are_stored_as_compactly_as_marts(spark):
     files = inputs_of_one_event_per_session(spark).tallies.inputFiles()
     stored = sum(Path(file.removeprefix("file:")).stat().st_size for file in files)
     assert 0 < stored / ROWS < 0.7 * 128
+
+
+def test_counting_orphans_shuffles_each_side_once(spark, shuffled):
+    sessions = staged_sessions(spark).select("session_id")
+    events = sessions.union(table(spark, 5, session_id="if(id < 3, 'unknown', NULL)"))
+    orphans = Relationship("session_id", "fct_sessions").count(events, lambda _: sessions)
+    assert orphans.collect() == [(3,)]
+    assert shuffled() < 2.5 * 128

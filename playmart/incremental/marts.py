@@ -20,7 +20,6 @@ from playmart.models import attribution, cohorts, core, daily
 from playmart.models.attribution import EVENT_IN_SESSION, SESSION_SPAN
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS, STAGING, Staging
 from playmart.operators.joins import having_keys, union_all, without_keys
-from playmart.operators.sieve import Sieve
 from playmart.plans.project import MODELS, MartInputs
 from playmart.plans.warehouse import Warehouse
 from playmart.storage.partitions import PartitionedTable, by_day, labels_in, reaching_into
@@ -63,7 +62,7 @@ class MartJob(IncrementalJob):
         """Write whatever else the job keeps, from the raw tables."""
         return []
 
-    def _first_copy(self, staging: Staging, rows: DataFrame) -> list[Draft]:
+    def _first_copy(self, staging: Staging, rows: DataFrame, inputs: MartInputs) -> list[Draft]:
         """Write the job's copy of a followed table, from its staged raw rows."""
         return self._merged(staging).begin(rows)
 
@@ -84,7 +83,7 @@ class MartJob(IncrementalJob):
         inputs = MartInputs(lambda name: by_name[name].read(self.spark, self.source), self._now)
         copies = zip(self.follows, map(self._needed, staged), strict=True)
         writes = [partial(self._first_state, inputs)]
-        writes += [partial(self._first_copy, staging, rows) for staging, rows in copies]
+        writes += [partial(self._first_copy, staging, rows, inputs) for staging, rows in copies]
         if self._record.get("source") != self.warehouse.source:
             writes.append(partial(self._whole_mart, inputs))
         return [draft for drafts in run_concurrently(self.spark, *writes) for draft in drafts]
@@ -143,9 +142,8 @@ class EventFact(MartJob):
     keys = ("event_id",)
     needs_payloads = True
 
-    def _first_copy(self, staging: Staging, rows: DataFrame) -> list[Draft]:
-        only = Sieve.of_repeats(rows, self.keys).passes(*self.keys) if staging is EVENTS else None
-        return self._merged(staging).begin(rows, only)
+    def _first_copy(self, staging: Staging, rows: DataFrame, inputs: MartInputs) -> list[Draft]:
+        return self._merged(staging).begin(rows, inputs.contested if staging is EVENTS else None)
 
     def _revise(self, sessions: Change, events: Change) -> list[Draft]:
         changed = materialize(sessions.versions.select(*SESSION_SPAN))
@@ -153,16 +151,17 @@ class EventFact(MartJob):
         held = EVENT_IN_SESSION.with_holders(nearby, changed).where("holders > 0")
         ids = materialize(union_all([held, events.incoming]).select("event_id").distinct())
         # Rows that share an id compete for it, so all are needed, wherever in time they lie.
-        copied, published = run_concurrently(
+        copied, candidates = run_concurrently(
             self.spark,
             lambda: materialize(events.after.having(ids, "event_id")),
-            lambda: materialize(events.before.having(ids, "event_id", self._table)),
+            lambda: events.before.candidates_in(self._table, ids, "event_id"),
         )
+        published = materialize(having_keys(candidates.sifted.rows, ids, self.keys))
         unrivalled = without_keys(published.select(*copied.columns), copied, self.keys)
         affected = copied.unionByName(materialize(unrivalled))
         players = PLAYERS.read(self.spark, self.source)
         rows = core.event_fact(players, _sessions_around(affected, sessions), affected)
-        return [self._table.upsert(rows, removed=published)]
+        return [self._table.upsert(rows, removed=published, candidates=candidates)]
 
 
 class DailyActivePlayers(MartJob):

@@ -17,9 +17,16 @@ from playmart.incremental.deliveries import last_delivered
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS, Staging
 from playmart.operators.joins import having_keys, lookup, union_all
 from playmart.operators.rows import computed_once
-from playmart.operators.sieve import Sieve
+from playmart.operators.sieve import Sieve, Sifted
 from playmart.sources.schemas import DELIVERY_COLUMNS
-from playmart.storage.partitions import LASTING, PartitionedTable, by_day, by_start_day, labels_in
+from playmart.storage.partitions import (
+    LASTING,
+    Candidates,
+    PartitionedTable,
+    by_day,
+    by_start_day,
+    labels_in,
+)
 from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft, TableStore
 
@@ -61,16 +68,20 @@ class MergedTable:
 
     def days_of(self, wanted: DataFrame, key: str) -> set[str]:
         """The days on which the ids or the players in ``wanted`` have, or had, rows."""
-        return self._days_of(wanted, key, self._rows.may_have(wanted, [key]))
+        return self._days_of(wanted, key, self._rows.may_have(wanted, [key]), [self._index])
 
-    def having(
-        self, wanted: DataFrame, key: str, table: PartitionedTable | None = None
-    ) -> DataFrame:
-        """The rows of the ids or the players in ``wanted``; null is a key like any other.
+    def having(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The rows of the ids or the players in ``wanted``; null is a key like any other."""
+        return self._having(wanted, key).drop(*DELIVERY_COLUMNS)
+
+    def candidates_in(self, table: PartitionedTable, wanted: DataFrame, key: str) -> Candidates:
+        """The rows of another ``table`` that may be of the ids or the players in ``wanted``.
 
-        They are taken from ``table`` if given, which must keep them on the same days.
+        That table must keep its rows on the same days, and may have those that were not copied.
         """
-        return self._having(wanted, key, table or self._rows).drop(*DELIVERY_COLUMNS)
+        possible = table.may_have(wanted, [key])
+        indexes = [name for name in (self._index, self._uncopied_index) if name in self.store]
+        return table.sift({*self._days_of(wanted, key, possible, indexes), LASTING}, possible)
 
     def during(
         self, spans: DataFrame, start: str, end: str, *others: PartitionedTable
@@ -92,15 +103,20 @@ class MergedTable:
         sieve, day = Sieve.of(visits, visits.columns), date_of(self._times[0])
         return rows.where(sieve.passes("player_id", day) | sieve.passes("player_id", any_day))
 
-    def begin(self, staged: DataFrame, only: Column | None = None) -> list[Draft]:
-        """Write the copy of a staged raw table, or of ``only`` some rows. The index lists all."""
+    def begin(self, staged: DataFrame, only: Sifted | None = None) -> list[Draft]:
+        """Write the copy of a staged raw table, or of ``only`` some rows.
+
+        The other rows get an index of their own, which a search of the copy need not read.
+        """
         undelivered = "bigint(NULL) AS delivery_id", "cast(NULL AS timestamp_ntz) AS loaded_at"
-        copied = staged if only is None else staged.where(only)
+        copied = staged if only is None else only.rows
         rows = self._rows.replace(computed_once(copied, *self._times).selectExpr("*", *undelivered))
         if not self._times:
             return [rows]
-        listed = self.store.preview(rows) if only is None else staged
-        return [rows, self.store.replace(self._index, self._entries(listed))]
+        listed = {self._index: self.store.preview(rows) if only is None else copied}
+        if only is not None:
+            listed[self._uncopied_index] = staged.where(~only.passes)
+        return [rows, *(self.store.replace(name, self._entries(listed[name])) for name in listed)]
 
     def merge(self, deliveries: DataFrame | None) -> Change:
         """Write what some deliveries change. Those older than an id's stored row change nothing."""
@@ -108,12 +124,12 @@ class MergedTable:
             return Change(self, self, self.read(()), self.read(()), drafts=())
         key = self.staging.raw.id_column
         offered = materialize(last_delivered(deliveries, [key]))
-        stored = materialize(self._having(offered, key, self._rows))
+        stored = materialize(self._having(offered, key))
         order = F.struct("loaded_at", "delivery_id")
         known = stored.dropna(subset="delivery_id").select(key, order.alias("known"))
-        incoming = lookup(offered, known, [key], "anti", where=order <= F.col("known"))
-        outgoing = having_keys(stored, incoming, [key])
-        writes = [lambda: self._rows.upsert(incoming, removed=outgoing)]
+        incoming = materialize(lookup(offered, known, [key], "anti", where=order <= F.col("known")))
+        outgoing = materialize(having_keys(stored, incoming, [key]))
+        writes = [lambda: self._rows.upsert(incoming, removed=outgoing, materialized=True)]
         if self._times:
             writes.append(lambda: self.store.append(self._index, self._entries(incoming)))
         drafts = run_concurrently(self.store.spark, *writes)
@@ -136,15 +152,22 @@ class MergedTable:
     def _index(self) -> str:
         return f"{self.name}_index"
 
+    @property
+    def _uncopied_index(self) -> str:
+        return f"{self.name}_uncopied_index"
+
     def _entries(self, rows: DataFrame) -> DataFrame:
         day = by_day(self._times[0]).alias("day")
         return rows.select(self.staging.raw.id_column, "player_id", day)
 
-    def _days_of(self, wanted: DataFrame, key: str, possible: Column) -> set[str]:
-        entries = self.store.read(self._index).where(possible)
+    def _days_of(
+        self, wanted: DataFrame, key: str, possible: Column, indexes: Sequence[str]
+    ) -> set[str]:
+        entries = union_all(map(self.store.read, indexes)).where(possible)
         return labels_in(having_keys(entries, wanted, [key]), F.col("day"))
 
-    def _having(self, wanted: DataFrame, key: str, table: PartitionedTable) -> DataFrame:
-        possible = table.may_have(wanted, [key])
-        labels = {*self._days_of(wanted, key, possible), LASTING} if self._times else None
-        return having_keys(table.read(labels).where(possible), wanted, [key])
+    def _having(self, wanted: DataFrame, key: str) -> DataFrame:
+        possible, labels = self._rows.may_have(wanted, [key]), None
+        if self._times:
+            labels = {*self._days_of(wanted, key, possible, [self._index]), LASTING}
+        return having_keys(self._rows.read(labels).where(possible), wanted, [key])

@@ -11,7 +11,7 @@ from playmart.functions.ratios import rounded_ratio
 from playmart.models.attribution import EVENT_IN_SESSION, SESSION_SPAN
 from playmart.operators.joins import lookup
 from playmart.operators.rows import first_row, nulls_last, repeat_rows
-from playmart.operators.sieve import Sieve
+from playmart.operators.sieve import Sieve, Sifted
 from playmart.operators.span_join import SpanJoin
 from playmart.storage.scratch import materialize
 
@@ -87,8 +87,17 @@ def session_fact(players: DataFrame, sessions: DataFrame, tallies: DataFrame) ->
     )
 
 
+def contested_events(events: DataFrame) -> Sifted:
+    """The event rows that share their id with another, and a few others, in a scratch table."""
+    return Sieve.of_repeats(events, ["event_id"]).sift(events, "event_id").stored()
+
+
 def event_fact(
-    players: DataFrame, sessions: DataFrame, events: DataFrame, join: SpanJoin = EVENT_IN_SESSION
+    players: DataFrame,
+    sessions: DataFrame,
+    events: DataFrame,
+    join: SpanJoin = EVENT_IN_SESSION,
+    contested: Sifted | None = None,
 ) -> DataFrame:
     """One row per event id with its session, its player's attributes and its time into the session.
 
@@ -98,21 +107,22 @@ def event_fact(
 
     Only rows whose id may repeat meet by id. All others are shuffled once, into ranges of days.
     Tasks sort the events that they read; see :func:`~playmart.storage.writing.short_scans`.
+    A caller that has the :func:`contested_events` already may pass them as ``contested``.
     """
     body = ("event_name", "platform", "game_version", "properties")
     described = players.select("player_id", *PLAYER_ATTRIBUTES)
     owners = first_row(described, ["player_id"], nulls_last(*PLAYER_ATTRIBUTES))
     spans = sessions.select(*SESSION_SPAN)
     join = join.fitted_to(spans)
-    contested = Sieve.of_repeats(events, ["event_id"]).passes("event_id")
-    rivals = join.first_span_of_few(events.where(contested), spans, ["session_id"])
+    contested = contested or contested_events(events)
+    rivals = join.first_span_of_few(contested.rows, spans, ["session_id"])
     winners = first_row(
         materialize(lookup(rivals, owners, ["player_id"])),
         ["event_id"],
         nulls_last("session_start_at", "session_id", "event_at", "player_id", *body),
     )
     unrivalled = join.first_span_and_owner(
-        events.where(~contested), spans, owners, ["session_id"], alike=body
+        events.where(~contested.passes), spans, owners, ["session_id"], alike=body
     )
     chosen = unrivalled.unionByName(winners)
     offset = tick("event_at", SECOND) - tick("session_start_at", SECOND)

@@ -53,6 +53,11 @@ class Sieve:
         word, bits = _place(_hash(*key), self.size)
         return F.get(self.words.scalar(), word).bitwiseAND(bits) == bits
 
+    def sift(self, rows: DataFrame, *key: ColumnOrName) -> "Sifted":
+        """The rows whose key passes."""
+        passes = self.passes(*key)
+        return Sifted(passes, rows.where(passes))
+
     @classmethod
     def _of_hashes(cls, hashes: DataFrame) -> "Sieve":
         size = min(hashes.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
@@ -63,6 +68,18 @@ class Sieve:
         return cls(materialize(words.agg(in_order["bits"].alias("words"))), size)
 
 
+@dataclass(frozen=True, eq=False)
+class Sifted:
+    """The ``rows`` of a table for which ``passes`` is true. That condition is never null."""
+
+    passes: Column
+    rows: DataFrame
+
+    def stored(self) -> "Sifted":
+        """The same rows in a scratch table, so that several readers share one scan."""
+        return Sifted(self.passes, materialize(self.rows))
+
+
 def _hash(*key: ColumnOrName) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS)
 

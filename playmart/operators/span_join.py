@@ -21,7 +21,6 @@ from playmart.operators.joins import lookup, union_all
 from playmart.operators.rows import computed_once, fan_out, nulls_last
 from playmart.operators.sieve import Sieve, worth_sifting
 from playmart.operators.span_sweep import SpanSweep
-from playmart.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -66,10 +65,10 @@ class SpanJoin:
         """Like :meth:`first_span`, for points that are far fewer than the spans.
 
         Of many spans, those within a date on which their key has no point are not shuffled.
+        The points are then read several times, so store them first if they are costly to find.
         """
         join = self.fitted_to(spans)
         if worth_sifting(join.grid.spans):
-            points = materialize(points)
             visits = Sieve.of(points.withColumn("_date", date_of(self.at)), [self.key, "_date"])
             first, last = date_of(self.start), date_of(self.end)
             spans = self._proper(spans).where((first < last) | visits.passes(self.key, first))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playmart.models import attribution, cohorts, core, daily
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS, STAGING, Staging
 from playmart.operators.rows import nulls_last
+from playmart.operators.sieve import Sifted
 from playmart.operators.span_join import SpanJoin
 from playmart.storage.partitions import by_day
 from playmart.storage.scratch import scratch_store
@@ -32,6 +33,7 @@ class MartInputs:
     store_tallies: bool = False
     _fitting: Lock = field(default_factory=Lock)
     _tallying: Lock = field(default_factory=Lock)
+    _sifting: Lock = field(default_factory=Lock)
 
     @cached_property
     def players(self) -> DataFrame:
@@ -60,6 +62,16 @@ class MartInputs:
         with self._tallying:
             return self._tallies
 
+    @property
+    def contested(self) -> Sifted:
+        """The events whose id may repeat."""
+        with self._sifting:
+            return self._contested
+
+    @cached_property
+    def _contested(self) -> Sifted:
+        return core.contested_events(self.events)
+
     @cached_property
     def _join(self) -> SpanJoin:
         return attribution.EVENT_IN_SESSION.fitted_to(self.sessions)
@@ -150,7 +162,9 @@ MARTS = (
         "fct_game_events",
         "core",
         _WITH_EVENTS,
-        lambda staged: core.event_fact(staged.players, staged.sessions, staged.events, staged.join),
+        lambda staged: core.event_fact(
+            staged.players, staged.sessions, staged.events, staged.join, staged.contested
+        ),
         time="event_at",
         day_column="event_date",
         arranged=True,

@@ -12,7 +12,7 @@ from playmart.functions import ColumnOrName
 from playmart.functions.clock import date_of
 from playmart.operators.joins import union_all, without_keys
 from playmart.operators.rows import first_row
-from playmart.operators.sieve import Sieve
+from playmart.operators.sieve import Sieve, Sifted
 from playmart.storage.scratch import materialize
 from playmart.storage.tables import Draft, TableStore, arrange
 
@@ -44,6 +44,14 @@ def labels_in(rows: DataFrame, partition: Column) -> set[str]:
     return {label for (label,) in rows.select(partition).distinct().collect()}
 
 
+@dataclass(frozen=True)
+class Candidates:
+    """All rows of a table that may have some keys: those ``sifted`` from partitions ``labels``."""
+
+    labels: set[str]
+    sifted: Sifted
+
+
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
     """A stored table whose rows are known by ``keys``. A key may have several rows, and be null.
@@ -71,6 +79,11 @@ class PartitionedTable:
         """True for the rows whose keys occur in ``wanted``, and in a large table for few others."""
         return Sieve.of(wanted, keys).passes(*keys) if self.is_large else F.lit(True)
 
+    def sift(self, labels: set[str], possible: Column) -> Candidates:
+        """The rows of some partitions that pass :meth:`may_have`. A large table is read once."""
+        sifted = Sifted(possible, self.read(labels).where(possible))
+        return Candidates(labels, sifted.stored() if self.is_large else sifted)
+
     def replace(self, rows: DataFrame, arranged: bool = False) -> Draft:
         """Write rows, which may be ``arranged`` by partition, to become the whole table."""
         return self.store.replace(self.name, rows, self.partition, arranged=arranged)
@@ -79,23 +92,37 @@ class PartitionedTable:
         """Write rows that are to be added."""
         return self.store.append(self.name, rows, self.partition)
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> Draft:
+    def upsert(
+        self,
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        candidates: Candidates | None = None,
+        materialized: bool = False,
+    ) -> Draft:
         """Write the partitions of ``rows`` and ``removed`` anew, with ``rows`` for all their keys.
 
         A key that moves to another partition must be in ``removed`` with its former values. In a
         large table, rows that are sure to stay are copied from file to file, without a shuffle.
+        Given the ``candidates`` for all those keys, the table is not searched for them again.
         """
         if self._is_empty:
             return self.replace(rows)
-        rows = materialize(rows)
+        if not materialized:
+            rows = materialize(rows)
         stale = rows if removed is None else union_all([rows, removed])
         labels = self._labels(stale)
-        stored = self.read(labels)
         if self.partition is None:
-            return self.replace(without_keys(stored, stale, self.keys).unionByName(rows))
-        doubtful = self.may_have(stale, self.keys)
-        moved = without_keys(stored.where(doubtful), stale, self.keys).unionByName(rows)
-        revised = stored.where(~doubtful).unionByName(arrange(moved, self.partition))
+            return self.replace(without_keys(self.read(), stale, self.keys).unionByName(rows))
+        if candidates is None:
+            stored, possible = self.read(labels), self.may_have(stale, self.keys)
+            staying, doubtful = stored.where(~possible), stored.where(possible)
+        else:
+            searched, sifted = candidates.labels, candidates.sifted
+            staying = self.read(labels & searched).where(~sifted.passes)
+            staying = staying.unionByName(self.read(labels - searched))
+            doubtful = sifted.rows.where(self.partition.isin(sorted(labels)))
+        moved = without_keys(doubtful, stale, self.keys).unionByName(rows)
+        revised = staying.unionByName(arrange(moved, self.partition))
         return self.store.replace(self.name, revised, self.partition, labels, arranged=True)
 
     def add(self, amounts: DataFrame) -> Draft:

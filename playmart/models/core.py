warehouse_resume: store a run's intermediate results for reuse

Symptom: A resumed run tallied all events and searched them for repeated ids again, though the stopped attempt had done both.
Evidence: On 1.96M events the two attempts scanned the raw events 13 times: twice for the same tallies, five times for each write of the event fact (twice just to group them by player and day) and once to count them.
Fix: Keep the tallies and the repeated events in the target until the run is complete; a later attempt uses them only if the raw files are unchanged. Large tables are grouped by player and day once per write. The unpublished fact is still written anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4087 -> 3352 s, shuffle 6.78 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 4.06 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 285 -> 319 MB; at 6 GB of input CPU 19088 -> 14431 s, shuffle 47.87 -> 43.85 GB, spill 0.00 -> 0.00 GB, read 37.34 -> 26.75 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 4358 -> 3397 s, shuffle 8.20 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 4.40 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -87,9 +87,14 @@ def session_fact(players: DataFrame, sessions: DataFrame, tallies: DataFrame) ->
     )
 
 
+def repeated_ids(events: DataFrame) -> Sieve:
+    """The sieve for the ids that several event rows share."""
+    return Sieve.of_repeats(events, ["event_id"])
+
+
 def contested_events(events: DataFrame) -> Sifted:
     """The event rows that share their id with another, and a few others, in a scratch table."""
-    return Sieve.of_repeats(events, ["event_id"]).sift(events, "event_id").stored()
+    return repeated_ids(events).sift(events, "event_id").stored()
 
 
 def event_fact(

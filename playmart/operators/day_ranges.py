@@ -29,14 +29,16 @@ class DayRanges:
     shares: Column
 
     @classmethod
-    def fit(cls, rows: DataFrame, date: str, keys: Sequence[str]) -> "DayRanges":
-        """Run one aggregation, which collects a row per day and the few oversized groups."""
+    def fit(cls, groups: DataFrame, date: str, keys: Sequence[str]) -> "DayRanges":
+        """Run one aggregation, which collects a row per day and the few oversized groups.
+
+        ``groups`` has a row for each date and keys, with the ``count`` of the rows to be dealt.
+        """
         day, name = f"coalesce(unix_date(`{date}`), {_NO_DATE})", F.xxhash64(date, *keys)
-        groups = rows.groupBy(F.expr(day).alias("day"), name.alias("name")).count()
-        days = groups.groupBy("day").agg(
+        days = groups.groupBy(F.expr(day).alias("day")).agg(
             F.sum("count").alias("size"),
             F.max("count").alias("largest"),
-            F.collect_list(F.when(F.col("count") > MOST_ROWS, F.col("name"))).alias("oversized"),
+            F.collect_list(F.when(F.col("count") > MOST_ROWS, name)).alias("oversized"),
         )
         # A map is searched from its start, so the busiest days go first.
         days = sorted(days.collect(), key=lambda d: (-d.size, d.day))
@@ -48,7 +50,7 @@ class DayRanges:
         is_oversized = name.isin([group for d in days for group in d.oversized])
         largest = max((d.largest for d in days), default=0)
         shares = F.when(is_oversized, largest // MOST_ROWS + 1).otherwise(1)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
+        cores = groups.sparkSession.sparkContext.defaultParallelism
         tasks = max(total // MOST_ROWS + 1, min(total // _FEWEST_ROWS, cores))
         return cls([date, *keys], max(total, 1), tasks, stretch, shares)
 

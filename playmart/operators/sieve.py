@@ -48,6 +48,11 @@ class Sieve:
         counts = rows.groupBy(_hash(*keys).alias("hash")).count()
         return cls._of_hashes(materialize(counts.where("count > 1").select("hash")))
 
+    @classmethod
+    def of_words(cls, words: DataFrame) -> "Sieve":
+        """The sieve whose ``words`` were stored."""
+        return cls(words, words.select(F.size("words")).first()[0])
+
     def passes(self, *key: ColumnOrName) -> Column:
         """True for each of the sieve's keys, given in the same types, and for few others."""
         word, bits = _place(_hash(*key), self.size)

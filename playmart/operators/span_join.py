@@ -21,6 +21,7 @@ from playmart.operators.joins import lookup, union_all
 from playmart.operators.rows import computed_once, fan_out, nulls_last
 from playmart.operators.sieve import Sieve, worth_sifting
 from playmart.operators.span_sweep import SpanSweep
+from playmart.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ class SpanJoin:
     ) -> DataFrame:
         """Like :meth:`first_span`, adding the columns of ``owners``, which has one row per key.
 
-        Both are sorted in among the points and carried forward, at the price of further looks at
+        Both are sorted in among the points and carried forward, at the price of a further look at
         the points' keys and times. Wide points are then shuffled once, into ranges of dates, from
         which they can be stored by day as they are. They travel in the order of the columns in
         which many are ``alike``, which affects only the size of that shuffle.
@@ -94,11 +95,15 @@ class SpanJoin:
         group = ["_date", *cell]
         placed = grid.place(computed_once(points, self.at), self.at)
         placed = placed.withColumn("_date", date_of(self.at))
-        layout = DayRanges.fit(placed, "_date", cell)
+        sizes = placed.groupBy(*group).count()
+        if worth_sifting(grid.spans):
+            # Both the layout and the marks need the groups; small tables are just grouped twice.
+            sizes = materialize(sizes)
+        layout = DayRanges.fit(sizes, "_date", cell)
 
         claim = F.struct(*spans.drop(self.key).columns).alias("_claim")
         owner = F.struct(*owners.drop(self.key).columns).alias("_owner")
-        visited = placed.select(*group).distinct()
+        visited = sizes.select(*group)
         claims = self._claims(grid, spans, tie_break)
         claims = claims.select(*cell, F.col("_from").alias(self.at), claim)
         owned = lookup(visited, owners.select(self.key, owner), [self.key])

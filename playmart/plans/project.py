@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from playmart.models import attribution, cohorts, core, daily
 from playmart.models.staging import EVENTS, PLAYERS, SESSIONS, STAGING, Staging
 from playmart.operators.rows import nulls_last
-from playmart.operators.sieve import Sifted
+from playmart.operators.sieve import Sieve, Sifted
 from playmart.operators.span_join import SpanJoin
+from playmart.plans.kept import KeptResults
 from playmart.storage.partitions import by_day
 from playmart.storage.scratch import scratch_store
 from playmart.storage.writing import short_scans
@@ -26,11 +27,13 @@ class MartInputs:
     """What marts are computed from. ``read`` returns a staging view by name.
 
     Marts that are built side by side share one grid, and with ``store_tallies`` one tally.
+    That tally and the contested events are stored in ``kept`` if given, or else in scratch space.
     """
 
     read: Callable[[str], DataFrame]
     as_of: datetime
     store_tallies: bool = False
+    kept: KeptResults | None = None
     _fitting: Lock = field(default_factory=Lock)
     _tallying: Lock = field(default_factory=Lock)
     _sifting: Lock = field(default_factory=Lock)
@@ -62,6 +65,11 @@ class MartInputs:
         with self._tallying:
             return self._tallies
 
+    @property
+    def has_kept_tallies(self) -> bool:
+        """Whether the tallies of these very sessions and events are stored already."""
+        return self.kept is not None and self.kept.has("tallies", [self.sessions, self.events])
+
     @property
     def contested(self) -> Sifted:
         """The events whose id may repeat."""
@@ -70,7 +78,12 @@ class MartInputs:
 
     @cached_property
     def _contested(self) -> Sifted:
-        return core.contested_events(self.events)
+        events, kept = self.events, self.kept
+        if kept is None:
+            return core.contested_events(events)
+        words = kept.get("repeated_ids", [events], lambda: core.repeated_ids(events).words)
+        found = Sieve.of_words(words).sift(events, "event_id")
+        return Sifted(found.passes, kept.get("contested_events", [events], lambda: found.rows))
 
     @cached_property
     def _join(self) -> SpanJoin:
@@ -78,11 +91,15 @@ class MartInputs:
 
     @cached_property
     def _tallies(self) -> DataFrame:
-        tallies = attribution.event_tallies(self.sessions, self.events, self.join)
+        def compute() -> DataFrame:
+            tallies = attribution.event_tallies(self.sessions, self.events, self.join)
+            return attribution.combined(self.sessions, tallies) if self.store_tallies else tallies
+
         if not self.store_tallies:
-            return tallies
-        store = scratch_store(tallies.sparkSession, "tallies")
-        return store.save("tallies", attribution.combined(self.sessions, tallies))
+            return compute()
+        if self.kept is None:
+            return scratch_store(self.events.sparkSession, "tallies").save("tallies", compute())
+        return self.kept.get("tallies", [self.sessions, self.events], compute)
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,13 @@
 """The full refresh: building models in dependency order, and finishing a run that stopped."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.concurrency import DEFAULT_THREADS, map_concurrently
+from playmart.plans.kept import KeptResults
 from playmart.plans.project import VIEWS, Mart, MartInputs, Model, View, select_models
 from playmart.plans.warehouse import Warehouse
 from playmart.storage.tables import Draft
@@ -38,8 +39,7 @@ def resume(warehouse: Warehouse, threads: int = DEFAULT_THREADS) -> dict[str, st
     last = warehouse.store.notes.get("run")
     if last is None:
         raise LookupError(f"no run to resume in {warehouse.store.folder.location}")
-    done = {name for name, built in warehouse.built.items() if built.get("run") == last["number"]}
-    pending = select_models(set(last["models"]) - done)
+    pending = _unfinished(warehouse)
     if not pending:
         return {}
     record = last | {"attempt": last["attempt"] + 1}
@@ -60,7 +60,10 @@ def dry_run(
 
 @dataclass(frozen=True)
 class Attempt:
-    """One try at a run. Models are published as they finish, so a stop loses only the rest."""
+    """One try at a run. Models are published as they finish, so a stop loses only the rest.
+
+    Until the run is complete, the target also keeps what attempts have found out about the events.
+    """
 
     warehouse: Warehouse
     run: int
@@ -99,21 +102,42 @@ class Attempt:
                 self._publish(model)
         ready = [model for model in models if all(map(self.warehouse.has, model.inputs))]
         marts = [model for model in ready if isinstance(model, Mart)]
-        shared = sum(mart.uses_tallies for mart in marts) > 1
-        inputs = MartInputs(self.warehouse.read, self.as_of, store_tallies=shared)
+        inputs = self._inputs(marts)
 
         def build_mart(mart: Mart) -> None:
             self._publish(mart, self.write(mart, inputs))
 
         map_concurrently(self.warehouse.spark, build_mart, marts, self.threads)
+        if not _unfinished(self.warehouse):
+            self._kept.release()
         return {model.name: BUILT if model in ready else MISSING_INPUT for model in models}
 
     def write(self, mart: Mart, inputs: MartInputs | None = None) -> Draft:
         """Compute a mart into the target, where no reader sees it yet."""
-        rows = mart.compute(inputs or MartInputs(self.warehouse.read, self.as_of))
+        rows = mart.compute(inputs or self._inputs([mart]))
         with mart.writing(self.warehouse.spark):
             store = self.warehouse.store
             return store.replace(mart.name, rows, mart.partition, arranged=mart.arranged)
 
+    @property
+    def _kept(self) -> KeptResults:
+        return KeptResults(self.warehouse.store, self.run)
+
+    def _inputs(self, marts: Sequence[Mart]) -> MartInputs:
+        """Inputs for some marts, which share their tallies with the rest of the run."""
+        due = [model for model in _unfinished(self.warehouse) if isinstance(model, Mart)]
+        inputs = MartInputs(self.warehouse.read, self.as_of, kept=self._kept if due else None)
+        if not any(mart.uses_tallies for mart in marts):
+            return inputs
+        users = {mart.name for mart in (*marts, *due) if mart.uses_tallies}
+        return replace(inputs, store_tallies=len(users) > 1 or inputs.has_kept_tallies)
+
     def _publish(self, model: Model, *drafts: Draft) -> None:
         self.warehouse.publish(model, *drafts, run=self.run, attempt=self.number)
+
+
+def _unfinished(warehouse: Warehouse) -> list[Model]:
+    """The models that the target's last run was to build, and has not published."""
+    last = warehouse.store.notes["run"]
+    done = {name for name, built in warehouse.built.items() if built.get("run") == last["number"]}
+    return select_models(set(last["models"]) - done)

@@ -2,9 +2,25 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from hashlib import sha256
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def files_digest(rows: DataFrame) -> str:
+    """A digest of the names, sizes and modification times of the files that ``rows`` come from."""
+    spark, files = rows.sparkSession, set(rows.inputFiles())
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    versions = []
+    # One listing per folder is far cheaper on an object store than one request per file.
+    for parent in {file.rpartition("/")[0] for file in files}:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(f"{parent}/"))
+        for status in folder.getFileSystem(configuration).listStatus(folder):
+            name = status.getPath().toUri().toString().rpartition("/")[2]
+            if f"{parent}/{name}" in files:
+                versions.append((parent, name, status.getLen(), status.getModificationTime()))
+    return sha256(repr((sorted(files), sorted(versions))).encode()).hexdigest()
 
 
 class Folder:

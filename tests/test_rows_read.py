@@ -9,9 +9,12 @@ import pytest
 
 from playmart.incremental.marts import EventFact
 from playmart.period import AS_OF
+from playmart.plans import refresh
+from playmart.plans.project import MODELS, select_models
+from playmart.plans.warehouse import Warehouse
 from playmart.specs import spec_sql
 from tests.compare import assert_matches_sql
-from tests.made_up import delivered, event, player, session, write_source
+from tests.made_up import delivered, event, player, session, write_file, write_source
 
 EVENTS = 20_000
 
@@ -93,3 +96,40 @@ def test_a_step_keeps_the_rows_that_pass_its_sieve_by_chance(spark, source, tmp_
     job = EventFact(spark, source, str(tmp_path / "target"))
     assert job.catch_up()
     assert_matches_sql(job.result(), source, spec_sql("fct_game_events_incremental"))
+
+
+def stop_midway(warehouse):
+    """Leaves a run with the event fact written but unpublished, and the funnel not begun."""
+    finished, left = ["staging", "fct_sessions"], ["fct_game_events", "funnel_sessions"]
+    attempt = refresh.Attempt.begin(warehouse, select_models(finished + left), AS_OF)
+    attempt.build(select_models(finished))
+    attempt.write(MODELS["fct_game_events"])
+    return left
+
+
+def test_a_resumed_run_does_not_tally_or_sift_again(spark, source, tmp_path, monkeypatch, passes):
+    monkeypatch.setattr("playmart.operators.sieve.FEW_ROWS", 0)
+    left = stop_midway(Warehouse(spark, source, str(tmp_path / "target")))
+    warehouse = Warehouse(spark, source, str(tmp_path / "target"))
+    assert not any("/kept." in folder for folder in warehouse.store.unused_folders())
+    assert 1 < passes(lambda: refresh.resume(warehouse)) < 2.5
+    for mart in left:
+        assert_matches_sql(warehouse.read(mart), source, spec_sql(mart))
+    assert sum("/kept." in folder for folder in warehouse.store.unused_folders()) == 3
+
+
+def test_a_resumed_run_sees_events_that_were_rewritten_meanwhile(spark, tmp_path):
+    folder, target = tmp_path / "a source", str(tmp_path / "target")
+    source = write_source(
+        folder,
+        raw_players=[player("p")],
+        raw_sessions=[session("s", "p", "2024-02-05 10:00:00", "2024-02-05 11:00:00")],
+        raw_game_events=[event(name, "p", "2024-02-05 10:30:00") for name in "aab"],
+    )
+    left = stop_midway(Warehouse(spark, source, target))
+    rewritten = [event(name, "p", "2024-02-05 10:30:00", "game_started") for name in "abb"]
+    write_file(folder / "raw_game_events.parquet", "raw_game_events", rewritten)
+    warehouse = Warehouse(spark, source, target)
+    refresh.resume(warehouse)
+    for mart in left:
+        assert_matches_sql(warehouse.read(mart), source, spec_sql(mart))

@@ -13,7 +13,9 @@ from playmart.storage.scratch import materialize
 _STEM_LENGTHS = (13, 10, 9, 7, 0)
 
 
-def overlapping_pairs(ranges: DataFrame, key: str, name: str, start: str, end: str) -> DataFrame:
+def overlapping_pairs(
+    ranges: DataFrame, key: str, name: str, start: str, end: str, row_count: int | None = None
+) -> DataFrame:
     """Pairs of one key's rows in which each starts before the other ends, compared as text.
 
     Returns the key and the structs ``first`` and ``second`` (``name``, ``start``, ``end``), where
@@ -22,9 +24,10 @@ def overlapping_pairs(ranges: DataFrame, key: str, name: str, start: str, end: s
 
     Of two overlapping ranges, the later start lies within the other range. So starts are grouped
     in cells, and a range is compared only with the starts in the cells that it reaches. Most reach
-    no start but their own, and in a large table take no part in that comparison.
+    no start but their own, and in a large table take no part in that comparison. Its ``row_count``,
+    which affects speed only, is found by counting unless it is given.
     """
-    is_large = worth_sifting(ranges.count())
+    is_large = worth_sifting(ranges.count() if row_count is None else row_count)
     complete = ranges.select(key, name, start, end).dropna().toDF(key, "name", "start", "end")
     placed = complete.withColumn("cell", _cell("start"))
     row = F.struct("name", "start", "end")

@@ -1,6 +1,6 @@
 """Ready-made queries that exercise a whole warehouse on a scratch target and report on it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +34,12 @@ def warehouse_build(spark: SparkSession, source: str) -> DataFrame:
 
     It shows what a strict build would hold back, and what a lenient one lets through.
     """
-    rows = []
+    rows, sources = [], None
     for severity in validation.Severity:
         warehouse = empty_warehouse(spark, source)
-        report = validation.build(warehouse, AS_OF, severity)
-        counts = _row_counts(warehouse, report.results)
+        report = validation.build(warehouse, AS_OF, severity, sources=sources)
+        sources = report.sources
+        counts = _row_counts(warehouse, report.results, report.row_counts)
         for name in (*report.results, *report.skipped):
             failed = len(report.failed(name)) if name in counts else None
             rows.append((severity.value, name, report.status(name), counts.get(name), failed))
@@ -108,9 +109,13 @@ def warehouse_resume(spark: SparkSession, source: str) -> DataFrame:
     return constant_rows(spark, rows, "model string, attempt int, row_count bigint")
 
 
-def _row_counts(warehouse: Warehouse, relations: Iterable[str]) -> dict[str, int]:
+def _row_counts(
+    warehouse: Warehouse, relations: Iterable[str], known: Mapping[str, int] | None = None
+) -> dict[str, int]:
+    known = dict(known or {})
     counts = [
         warehouse.read(name).agg(F.lit(name).alias("relation"), F.count("*").alias("row_count"))
         for name in relations
+        if name not in known
     ]
-    return dict(union_all(counts).collect()) if counts else {}
+    return known | dict(union_all(counts).collect()) if counts else known

@@ -1,16 +1,26 @@
 """Checking a warehouse, after it is built or layer by layer while building it."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from playmart.concurrency import DEFAULT_THREADS, map_concurrently
-from playmart.plans.project import MARTS, MODELS, VIEWS
+from playmart.plans.project import MARTS, MODELS, VIEWS, View
 from playmart.plans.refresh import Attempt
 from playmart.plans.warehouse import Warehouse
-from playmart.quality.checks import Severity, count_failures
+from playmart.quality.checks import (
+    Check,
+    Relationship,
+    Severity,
+    SiftingCheck,
+    Unique,
+    count_failures,
+)
 from playmart.quality.suites import CHECKS
 from playmart.sources.schemas import RAW_TABLES
+from playmart.storage.files import files_digest
 
 SOURCES = tuple(table.name for table in RAW_TABLES)
 
@@ -28,11 +38,16 @@ class CheckResult:
 
 @dataclass(frozen=True)
 class Report:
-    """The results of the checks of each relation, and the models that were not checked."""
+    """The results of the checks of each relation, and the models that were not checked.
+
+    ``row_counts`` has the relations that were counted on the way. A build leaves its ``sources``.
+    """
 
     results: dict[str, list[CheckResult]]
     skipped: Sequence[str]
     severity: Severity = Severity.ERROR
+    row_counts: Mapping[str, int] = field(default_factory=dict)
+    sources: "CheckedSources | None" = field(default=None, compare=False, repr=False)
 
     def failed(self, relation: str) -> list[CheckResult]:
         """The relation's checks that found at least one failure."""
@@ -60,6 +75,15 @@ class Report:
         return not self.skipped and all(map(self.clears, self.results))
 
 
+@dataclass(frozen=True)
+class CheckedSources:
+    """Digests of the raw tables' ``files``, the ``report`` on them and the ``stored`` failures."""
+
+    files: Sequence[str]
+    report: Report
+    stored: Mapping[str, DataFrame]
+
+
 def validate(
     warehouse: Warehouse, threads: int = DEFAULT_THREADS, store_all: bool = False
 ) -> Report:
@@ -69,8 +93,8 @@ def validate(
     overlapping sessions are stored in the target; with ``store_all``, the failures of every check.
     """
     present = [name for name in (*SOURCES, *MODELS) if warehouse.has(name)]
-    results = _check(warehouse, present, present, threads, store_all)
-    return Report(results, skipped=[name for name in MODELS if name not in results])
+    skipped = [name for name in MODELS if name not in present]
+    return _check(warehouse, present, Report({}, skipped), threads, store_all)
 
 
 def build(
@@ -78,40 +102,99 @@ def build(
     as_of: datetime | None = None,
     severity: Severity = Severity.ERROR,
     threads: int = DEFAULT_THREADS,
+    sources: CheckedSources | None = None,
 ) -> Report:
     """Refresh all models, checking the sources and each layer before anything is built on it.
 
     A model is skipped, and stays as it was in the target, if anything that it reads was skipped or
     fails a check of ``Severity.ERROR``. ``severity`` applies to checks that name none themselves.
+
+    Given the ``sources`` of an earlier build's report, the raw tables are checked again only if
+    their files have changed since.
     """
     # No model is recorded as due, or resuming would build the skipped ones unchecked.
     attempt = Attempt.begin(warehouse, [], as_of, threads)
-    results = _check(warehouse, SOURCES, SOURCES, threads)
+    sources = _check_sources(warehouse, sources, threads)
+    report = replace(sources.report, severity=severity, sources=sources)
     for layer in (VIEWS, MARTS):
-        so_far = Report(results, (), severity)
-        models = [model for model in layer if all(map(so_far.clears, model.inputs))]
-        built = list(attempt.build(models))
-        results = results | _check(warehouse, built, [*results, *built], threads)
-    return Report(results, [name for name in MODELS if name not in results], severity)
+        models = [model for model in layer if all(map(report.clears, model.inputs))]
+        report = _check(warehouse, list(attempt.build(models)), report, threads)
+    return replace(report, skipped=[name for name in MODELS if name not in report.results])
+
+
+def _check_sources(
+    warehouse: Warehouse, earlier: CheckedSources | None, threads: int
+) -> CheckedSources:
+    """Check the raw tables and store their failures, or take both over from an earlier build."""
+    files = [files_digest(warehouse.read(name)) for name in SOURCES]
+    if earlier is not None and earlier.files == files:
+        for table, failures in earlier.stored.items():
+            warehouse.store.save(table, failures)
+        return earlier
+    report = _check(warehouse, SOURCES, Report({}, ()), threads)
+    tables = [check.stored_as for name in SOURCES for check in CHECKS[name] if check.stored_as]
+    return CheckedSources(files, report, {table: warehouse.store.read(table) for table in tables})
 
 
 def _check(
     warehouse: Warehouse,
     relations: Sequence[str],
-    available: Collection[str],
+    so_far: Report,
     threads: int,
     store_all: bool = False,
-) -> dict[str, list[CheckResult]]:
-    """Check relations side by side, leaving out checks against one that is not ``available``."""
+) -> Report:
+    """Check more relations side by side, leaving out checks against one that is not checked.
 
-    def results_of(relation: str) -> list[CheckResult]:
-        checks = [check for check in CHECKS[relation] if set(check.parents) <= set(available)]
+    If a raw table was checked ``so_far``, its view must have been built on that very table.
+    """
+    available = {*so_far.results, *relations}
+
+    def findings_of(relation: str) -> tuple[list[CheckResult], int | None]:
+        checks = [check for check in CHECKS[relation] if set(check.parents) <= available]
+        row_count = so_far.row_counts.get(_raw_table_of(relation))
+        if row_count is None and any(isinstance(check, SiftingCheck) for check in checks):
+            row_count = warehouse.read(relation).count()
         results = []
         for severity in dict.fromkeys(check.severity for check in checks):
-            alike = [check for check in checks if check.severity is severity]
-            counts = count_failures(warehouse.read, relation, alike, warehouse.store, store_all)
-            results += [CheckResult(*row, severity) for row in counts.collect()]
-        return results
-
-    results = map_concurrently(warehouse.spark, results_of, relations, threads)
-    return dict(zip(relations, results, strict=True))
+            due = []
+            for check in (check for check in checks if check.severity is severity):
+                if settled := _result_on_raw_table(relation, check, so_far):
+                    results.append(replace(settled, relation=relation, severity=severity))
+                elif isinstance(check, SiftingCheck):
+                    due.append(replace(check, row_count=row_count))
+                else:
+                    due.append(check)
+            if due:
+                counts = count_failures(warehouse.read, relation, due, warehouse.store, store_all)
+                results += [CheckResult(*row, severity) for row in counts.collect()]
+        return results, row_count
+
+    results, row_counts = dict(so_far.results), dict(so_far.row_counts)
+    findings = map_concurrently(warehouse.spark, findings_of, relations, threads)
+    for relation, (found, row_count) in zip(relations, findings, strict=True):
+        results[relation] = found
+        if row_count is not None:
+            row_counts[relation] = row_count
+    return replace(so_far, results=results, row_counts=row_counts)
+
+
+def _result_on_raw_table(relation: str, check: Check, so_far: Report) -> CheckResult | None:
+    """What a view's check of keys has found on the raw tables already, if the keys are the same."""
+    raw = _raw_table_of(relation, check.column)
+    if raw not in so_far.results or not isinstance(check, Unique | Relationship):
+        return None
+    if isinstance(check, Relationship):
+        check = replace(check, parent=_raw_table_of(check.parent, check.field or check.column))
+    label = (check.name, check.column)
+    declared = [other for other in CHECKS[raw] if (other.name, other.column) == label]
+    if [replace(other, severity=check.severity) for other in declared] != [check]:
+        return None
+    return next(r for r in so_far.results[raw] if (r.check_name, r.column_name) == label)
+
+
+def _raw_table_of(relation: str, *unchanged: str) -> str | None:
+    """The raw table whose every row a view shows, if it passes the columns on ``unchanged``."""
+    model = MODELS.get(relation)
+    if isinstance(model, View) and set(unchanged) <= set(model.staging.columns):
+        return model.staging.raw.name
+    return None

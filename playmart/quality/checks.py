@@ -114,7 +114,14 @@ class AcceptedValues(RowCheck):
         return _value_counts(rows.where(self.violated()), self.column)
 
 
-class Unique(Check):
+@dataclass(frozen=True, kw_only=True)
+class SiftingCheck(Check):
+    """A check that sifts a large relation first. It counts the rows unless given ``row_count``."""
+
+    row_count: int | None = None
+
+
+class Unique(SiftingCheck):
     """Fails once for each value that occurs in several rows.
 
     In a large relation, only the values whose hash repeats are shuffled and compared.
@@ -123,7 +130,7 @@ class Unique(Check):
     name = "unique"
 
     def failures(self, rows: DataFrame, read: Relations) -> DataFrame:
-        if worth_sifting(rows.count()):
+        if worth_sifting(rows.count() if self.row_count is None else self.row_count):
             rows = rows.where(Sieve.of_repeats(rows, [self.column]).passes(self.column))
         return _value_counts(rows, self.column).where(F.col("n_records") > 1)
 
@@ -160,7 +167,7 @@ class Relationship(Check):
         return read(self.parent).select(F.col(self.field or self.column).alias(self.column))
 
 
-class NoOverlap(Check):
+class NoOverlap(SiftingCheck):
     """Fails once for each pair of raw sessions with the same ``column`` that overlap in time.
 
     It guards the source, so times are compared as the text they are. Touching is no overlap.
@@ -170,7 +177,9 @@ class NoOverlap(Check):
     stored_as = "sessions_no_overlap"
 
     def failures(self, rows: DataFrame, read: Relations) -> DataFrame:
-        pairs = overlapping_pairs(rows, self.column, "session_id", "session_start", "session_end")
+        pairs = overlapping_pairs(
+            rows, self.column, "session_id", "session_start", "session_end", self.row_count
+        )
         return pairs.select(
             self.column,
             F.col("first.name").alias("session_id_1"),

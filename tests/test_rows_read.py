@@ -4,16 +4,17 @@ All rows here are made up for the tests.
 """
 
 import json
+from dataclasses import replace
 
 import pytest
 
 from playmart.incremental.marts import EventFact
 from playmart.period import AS_OF
-from playmart.plans import refresh
+from playmart.plans import refresh, validation
 from playmart.plans.project import MODELS, select_models
 from playmart.plans.warehouse import Warehouse
 from playmart.specs import spec_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import delivered, event, player, session, write_file, write_source
 
 EVENTS = 20_000
@@ -133,3 +134,36 @@ def test_a_resumed_run_sees_events_that_were_rewritten_meanwhile(spark, tmp_path
     refresh.resume(warehouse)
     for mart in left:
         assert_matches_sql(warehouse.read(mart), source, spec_sql(mart))
+
+
+def test_builds_do_not_check_the_same_values_twice(spark, source, tmp_path, monkeypatch, passes):
+    monkeypatch.setattr(validation, "MARTS", ())
+    strict, lenient = (Warehouse(spark, source, str(tmp_path / name)) for name in "ab")
+    reports = [validation.build(strict, AS_OF)]
+
+    def build_again():
+        warn, sources = validation.Severity.WARN, reports[0].sources
+        reports.append(validation.build(lenient, AS_OF, warn, sources=sources))
+
+    assert 1 < passes(build_again) < 1.5
+    assert reports[1].row_counts["stg_game_events"] == lenient.read("stg_game_events").count()
+    overlaps = lenient.store.read("sessions_no_overlap")
+    assert_same_rows(overlaps.select("session_id_1", "session_id_2"), [("s", "t")])
+    assert reports[1].results == validation.validate(lenient).results
+
+
+def test_a_build_checks_what_changed_in_the_source_or_in_staging(spark, tmp_path, monkeypatch):
+    view = MODELS["stg_players"]
+    columns = ("lower(player_id) AS player_id", *view.staging.columns[1:])
+    view = replace(view, staging=replace(view.staging, columns=columns))
+    monkeypatch.setitem(MODELS, view.name, view)
+    monkeypatch.setattr(validation, "VIEWS", (view,))
+
+    source = write_source(tmp_path / "source", raw_players=[player("p"), player("P")])
+    warehouse = Warehouse(spark, source, str(tmp_path / "target"))
+    first = validation.build(warehouse, AS_OF)
+    assert (first.status("raw_players"), first.status("stg_players")) == ("passed", "failed")
+
+    write_file(tmp_path / "source/raw_players.parquet", "raw_players", [player("p")] * 2)
+    second = validation.build(warehouse, AS_OF, sources=first.sources)
+    assert (second.status("raw_players"), second.status("stg_players")) == ("failed", "skipped")
